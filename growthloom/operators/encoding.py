@@ -1,0 +1,92 @@
+"""Feature spaces: numeric columns followed by one 0/1 indicator for each level of each category."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
+
+import numpy as np
+from pyspark.sql import DataFrame
+
+from growthloom.functions.indicators import level_code_sql
+from growthloom.functions.numeric import finite_sql
+from growthloom.functions.sql import array_sql, literal, quoted, rows_sql
+
+
+@dataclass(frozen=True)
+class FeatureSpace:
+    """The ``measures`` (numeric or boolean columns) and the ``levels`` of the category columns.
+
+    A measure that is not finite takes the value ``missing``. Rows travel through Spark with one small code
+    per category; indicators are spelt out only inside tasks and in saved tables.
+    """
+
+    measures: Sequence[str]
+    levels: Mapping[str, Sequence] = field(default_factory=dict)
+    missing: float | None = 0.0
+
+    @property
+    def names(self) -> list[str]:
+        """The features in order. An indicator is called ``<column>_<level>``."""
+        indicators = [
+            f"{column}_{str(level).lower() if isinstance(level, bool) else level}"
+            for column, levels in self.levels.items()
+            for level in levels
+        ]
+        return [*self.measures, *indicators]
+
+    @property
+    def boundaries(self) -> list[int]:
+        """Where the measures end and where each category's indicators end; the last is the total width."""
+        return np.cumsum([len(self.measures), *map(len, self.levels.values())]).tolist()
+
+    @property
+    def measure_sql(self) -> list[str]:
+        """Each measure as a double."""
+        return [finite_sql(name, self.missing) for name in self.measures]
+
+    @property
+    def feature_sql(self) -> list[str]:
+        """One expression for each of ``names``."""
+        indicators = [
+            f"int({quoted(column)} <=> {literal(level)})"
+            for column, levels in self.levels.items()
+            for level in levels
+        ]
+        return [*self.measure_sql, *indicators]
+
+    def encode(self, df: DataFrame, *extra: str) -> DataFrame:
+        """The compact form of ``df``: measures and codes as ``_x0``, ``_x1``..., then ``extra`` expressions."""
+        codes = [level_code_sql(quoted(column), levels) for column, levels in self.levels.items()]
+        compact = [f"{value} AS _x{index}" for index, value in enumerate([*self.measure_sql, *codes])]
+        return df.selectExpr(*compact, *extra)
+
+    def with_nearest(self, df: DataFrame, centres: Sequence[Sequence[float]], name: str) -> DataFrame:
+        """Add the number of the nearest centre by Euclidean distance. Ties go to the lower number."""
+        distances = [
+            f"named_struct('distance', {self._distance_sql(np.asarray(centre, float))}, 'number', {number})"
+            for number, centre in enumerate(centres)
+        ]
+        nearest = f"array_min({array_sql(distances)}).number AS {quoted(name)}"
+        return self.encode(df, "*").selectExpr(*map(quoted, df.columns), nearest)
+
+    def _distance_sql(self, centre: np.ndarray) -> str:
+        """Squared distance of a compact row. A category's part of it is looked up by the row's code."""
+        location, *categories, _ = np.split(centre, self.boundaries)
+        offsets = [f"(_x{index} - {literal(value)})" for index, value in enumerate(location)]
+        parts = [f"{offset} * {offset}" for offset in offsets]
+        for index, shares in enumerate(categories, len(location)):
+            by_code = shares @ shares + np.concatenate([[0.0], 1 - 2 * shares])
+            parts.append(f"{literal(by_code)}[_x{index}]")
+        return " + ".join(parts)
+
+
+def nonzero_features(
+    df: DataFrame, key: str, measures: Sequence[str], categories: Sequence[str]
+) -> DataFrame:
+    """The same features in sparse form, ``(key, feature, feature_value)``, with no vocabulary or shuffle."""
+    cells = [{"feature": literal(name), "feature_value": finite_sql(name)} for name in measures] + [
+        {"feature": f"concat({literal(f'{name}_')}, string({quoted(name)}))", "feature_value": "1D"}
+        for name in categories
+    ]
+    return df.selectExpr(quoted(key), rows_sql(cells)).where("feature IS NOT NULL AND feature_value != 0")

@@ -1,0 +1,144 @@
+"""K-means for many starts, cluster counts and row subsets in the same passes over the data.
+
+Fitting one model at a time, an elbow search reads the table thousands of times. Here each pass moves the
+centres of all unfinished runs at once. Runs start from k-means++ seeds that were first settled on a small
+coreset, so a handful of passes over all points suffices.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import partial
+
+import numpy as np
+
+from growthloom.operators.points import Coreset, Points
+
+CORESET_SIZE = 4096
+MAX_STEPS = 300
+
+# A run has settled once moving its centres would lower its sum of squares by no more than this share.
+LABELLING_TOLERANCE = 1e-5
+CURVE_TOLERANCE = 5e-4
+
+Run = tuple[int, np.ndarray]
+
+
+@dataclass(frozen=True)
+class Clustering:
+    """The partition of the rows by their nearest of ``centres``.
+
+    For each cluster: its ``sizes``, its ``means`` (an empty cluster keeps its centre) and its ``spreads``,
+    the sum of squared distances to that mean.
+    """
+
+    centres: np.ndarray
+    means: np.ndarray
+    sizes: np.ndarray
+    spreads: np.ndarray
+
+    @property
+    def inertia(self) -> float:
+        """The within-cluster sum of squares."""
+        return float(self.spreads.sum())
+
+    @property
+    def drifts(self) -> np.ndarray:
+        """How much larger each cluster's sum of squares is about its centre than about its mean."""
+        return self.sizes * ((self.means - self.centres) ** 2).sum(axis=1)
+
+    def numbered_by(self, feature: int) -> Clustering:
+        """The same clusters in order of one feature's mean, then of the others; empty clusters come last."""
+        order = np.lexsort([*self.means.T[::-1], self.means[:, feature], self.sizes == 0])
+        return Clustering(self.centres[order], self.means[order], self.sizes[order], self.spreads[order])
+
+
+def fit_kmeans(
+    points: Points,
+    cluster_counts: Sequence[int],
+    starts: int = 10,
+    tolerance: float = LABELLING_TOLERANCE,
+    seed: int = 0,
+) -> dict[tuple[int, int], Clustering]:
+    """The best of ``starts`` runs on all points, keyed by the subset's position and the cluster count."""
+    runs = starting_runs(points.coreset(CORESET_SIZE, seed), cluster_counts, starts, tolerance, seed)
+    best: dict[tuple[int, int], Clustering] = {}
+    for (subset, centres), result in zip(runs, settle(points, runs, tolerance)):
+        key = (subset, len(centres))
+        best[key] = min(best.get(key, result), result, key=lambda fit: ((fit.sizes == 0).sum(), fit.inertia))
+    return best
+
+
+def starting_runs(
+    coreset: Coreset, cluster_counts: Sequence[int], starts: int, tolerance: float, seed: int
+) -> list[Run]:
+    """``starts`` sets of centres for each subset and number of clusters, settled on the coreset."""
+    random = np.random.default_rng(seed)
+    runs = []
+    for subset, weights in enumerate(coreset.weights.T):
+        for _ in range(starts):
+            seeds = _spread_seeds(coreset.features, weights, max(cluster_counts), random)
+            runs += [(subset, seeds[:count]) for count in cluster_counts]
+    return [(subset, fit.means) for (subset, _), fit in zip(runs, settle(coreset, runs, tolerance))]
+
+
+def settle(
+    points: Points | Coreset, runs: Sequence[Run], tolerance: float = 0.0, max_steps: int = MAX_STEPS
+) -> list[Clustering]:
+    """Lloyd's algorithm for every run of ``(subset, centres)``. Ties go to the lower centre.
+
+    With a tolerance of 0 a run ends when no row changes its cluster.
+    """
+    results: dict[int, Clustering] = {}
+    active = dict(enumerate(runs))
+    for _ in range(max_steps + 1):
+        ends = np.cumsum([len(centres) for _, centres in active.values()])
+        tallies = points.total(partial(_tally, runs=list(active.values())), int(ends[-1]))
+        for (number, (subset, centres)), tally in zip(list(active.items()), np.split(tallies, ends)):
+            fit = results[number] = _summarise(centres, tally)
+            if fit.drifts.sum() <= tolerance * fit.inertia or (fit.inertia == 0 and tolerance > 0):
+                del active[number]
+            else:
+                active[number] = (subset, fit.means)
+        if not active:
+            break
+    return [results[number] for number in range(len(runs))]
+
+
+def _tally(features: np.ndarray, weights: np.ndarray, runs: Sequence[Run]) -> np.ndarray:
+    """For every centre of every run: squared norms, weight and coordinates, summed over its points."""
+    stacked = np.vstack([centres for _, centres in runs])
+    moments = np.column_stack([(features**2).sum(axis=1), np.ones(len(features)), features])
+    # A point's own squared norm is the same for every centre, so it is left out of the comparison.
+    distances = moments[:, 1:] @ np.column_stack([(stacked**2).sum(axis=1), -2 * stacked]).T
+    members = np.zeros_like(distances)
+    rows, start = np.arange(len(features)), 0
+    for subset, centres in runs:
+        members[rows, start + distances[:, start : start + len(centres)].argmin(axis=1)] = weights[:, subset]
+        start += len(centres)
+    return members.T @ moments
+
+
+def _summarise(centres: np.ndarray, tally: np.ndarray) -> Clustering:
+    squares, sizes, sums = tally[:, 0], tally[:, 1], tally[:, 2:]
+    means = np.divide(sums, sizes[:, None], out=centres.astype(float), where=sizes[:, None] > 0)
+    spreads = squares - (sums * means).sum(axis=1)
+    return Clustering(centres, means, sizes, np.where(spreads > 1e-14 * squares, spreads, 0.0))
+
+
+def _spread_seeds(
+    features: np.ndarray, weights: np.ndarray, count: int, random: np.random.Generator
+) -> np.ndarray:
+    """Greedy k-means++ (Arthur and Vassilvitskii, 2007). Seeds repeat once every point is one."""
+    if not weights.any():
+        return np.zeros((count, features.shape[1]))
+    norms = (features**2).sum(axis=1)
+    chosen, nearest, appeal = [], np.full(len(features), np.inf), weights
+    while len(chosen) < count and appeal.any():
+        candidates = random.choice(len(features), size=4 if chosen else 1, p=appeal / appeal.sum())
+        distances = norms[candidates, None] + norms - 2 * features[candidates] @ features.T
+        chosen.append(candidates[(np.minimum(nearest, distances) @ weights).argmin()])
+        nearest = np.minimum(nearest, ((features - features[chosen[-1]]) ** 2).sum(axis=1))
+        appeal = weights * nearest
+    return features[np.resize(chosen, count)]

@@ -1,0 +1,123 @@
+"""Gaussian mixtures with full covariances, fitted by expectation-maximisation over distinct points.
+
+Item counts are small whole numbers, so a component often has no spread at all in some direction. A ridge on
+the diagonals keeps its density defined.
+"""
+
+from __future__ import annotations
+
+import math
+from dataclasses import dataclass, replace
+from functools import partial
+
+import numpy as np
+from pyspark.sql import DataFrame
+
+from growthloom.functions.sql import array_sql, literal, quoted
+from growthloom.operators.encoding import FeatureSpace
+from growthloom.operators.kmeans import CORESET_SIZE, LABELLING_TOLERANCE, settle, starting_runs
+from growthloom.operators.points import Coreset, Points
+
+RIDGE = 1e-6
+
+
+@dataclass(frozen=True)
+class Mixture:
+    """The components' parameters, the mean log-likelihood last measured, and whether it had levelled off."""
+
+    weights: np.ndarray
+    means: np.ndarray
+    covariances: np.ndarray
+    log_likelihood: float = -math.inf
+    converged: bool = False
+
+    def numbered_by(self, feature: int) -> Mixture:
+        """The same components in order of one feature's mean."""
+        order = np.argsort(self.means[:, feature], kind="stable")
+        return replace(
+            self, weights=self.weights[order], means=self.means[order], covariances=self.covariances[order]
+        )
+
+    def density_terms(self) -> list[tuple[float, np.ndarray, np.ndarray]]:
+        """Per component ``(c, m, W)``, so that its weighted log-density at x is ``c - |(x - m) W|^2 / 2``."""
+        terms = []
+        for weight, mean, covariance in zip(self.weights, self.means, self.covariances):
+            variances, axes = np.linalg.eigh(covariance)
+            variances = variances.clip(RIDGE)
+            peak = math.log(weight) - np.log(2 * math.pi * variances).sum() / 2
+            terms.append((peak, mean, axes / np.sqrt(variances)))
+        return terms
+
+    def with_memberships(self, df: DataFrame, space: FeatureSpace) -> DataFrame:
+        """Add the probabilities ``p0``, ``p1``... and the most probable ``component``, ties to the lower."""
+        densities = []
+        for peak, mean, whitener in self.density_terms():
+            offsets = [f"(_x{index} - {literal(value)})" for index, value in enumerate(mean)]
+            scores = [" + ".join(f"{literal(w)} * {x}" for w, x in zip(axis, offsets)) for axis in whitener.T]
+            densities.append(f"{literal(peak)} - ({' + '.join(f'pow({z}, 2)' for z in scores)}) / 2")
+        numbers = range(len(densities))
+        total = " + ".join(f"_odds[{number}]" for number in numbers)
+        return (
+            space.encode(df, "*")
+            .selectExpr("*", f"{array_sql(densities)} AS _logs")
+            .selectExpr("*", f"{array_sql(f'exp(_logs[{n}] - array_max(_logs))' for n in numbers)} AS _odds")
+            .selectExpr(
+                *map(quoted, df.columns),
+                *(f"_odds[{number}] / ({total}) AS p{number}" for number in numbers),
+                "int(array_position(_odds, array_max(_odds))) - 1 AS component",
+            )
+        )
+
+
+def fit_mixture(
+    points: Points, components: int = 3, tolerance: float = 1e-3, max_steps: int = 100, seed: int = 0
+) -> Mixture:
+    """Fit all points until a step raises the mean log-likelihood by less than ``tolerance``.
+
+    The fit starts from the best of ten k-means partitions of a coreset, refined on that coreset.
+    """
+    if points.space.levels:
+        raise ValueError("a Gaussian mixture takes measures only, no category indicators")
+    coreset = points.coreset(CORESET_SIZE, seed)
+    runs = starting_runs(coreset, [components], 10, LABELLING_TOLERANCE, seed)
+    centres = min(settle(coreset, runs, LABELLING_TOLERANCE), key=lambda fit: fit.inertia).means
+    # With such narrow components, the first step gives every point wholly to its nearest centre.
+    narrow = np.tile(RIDGE * np.eye(centres.shape[1]), (components, 1, 1))
+    start = Mixture(np.full(components, 1 / components), centres, narrow)
+    if len(points) == 0:
+        return start
+    return _maximise(points, _maximise(coreset, start, tolerance / 100, 5 * max_steps), tolerance, max_steps)
+
+
+def _maximise(points: Points | Coreset, mixture: Mixture, tolerance: float, max_steps: int) -> Mixture:
+    previous = -math.inf
+    for _ in range(max_steps):
+        sums = points.total(partial(_expected_moments, terms=mixture.density_terms()))
+        components, width = mixture.means.shape
+        moments = sums[1:].reshape(components, width + 1, width + 1)
+        sizes = moments[:, 0, 0] + np.finfo(float).eps
+        shifts = moments[:, 0, 1:] / sizes[:, None]
+        scatter = moments[:, 1:, 1:] / sizes[:, None, None] - shifts[:, :, None] * shifts[:, None, :]
+        likelihood = float(sums[0] / sizes.sum())
+        mixture = Mixture(
+            weights=sizes / sizes.sum(),
+            means=mixture.means + shifts,
+            covariances=scatter + RIDGE * np.eye(width),
+            log_likelihood=likelihood,
+            converged=abs(likelihood - previous) < tolerance,
+        )
+        if mixture.converged:
+            break
+        previous = likelihood
+    return mixture
+
+
+def _expected_moments(features: np.ndarray, weights: np.ndarray, terms: list) -> np.ndarray:
+    """The log-likelihood, then each component's weighted sums of products of ``[1, x - mean]``, flattened."""
+    logs = np.array([peak - (((features - mean) @ axes) ** 2).sum(axis=1) / 2 for peak, mean, axes in terms])
+    totals = np.logaddexp.reduce(logs, axis=0)
+    parts = [[weights[:, 0] @ totals]]
+    for (_, mean, _), shares in zip(terms, np.exp(logs - totals) * weights[:, 0]):
+        offsets = np.column_stack([np.ones(len(features)), features - mean])
+        parts.append(((offsets.T * shares) @ offsets).ravel())
+    return np.concatenate(parts)

@@ -1,0 +1,107 @@
+"""The input of iterative fits: a table's distinct feature vectors, each with its number of rows.
+
+Identical rows collapse before the only shuffle, so a very common basket or profile is one weighted point and
+every later pass reads the cached points instead of the table.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
+
+import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from growthloom.functions.draws import fast_draw_sql
+from growthloom.functions.sql import array_sql, literal
+from growthloom.operators.blocks import Summarise, expand, fold_blocks
+from growthloom.operators.encoding import FeatureSpace
+from growthloom.sources.workspace import cached
+
+MIN_POINTS_PER_TASK = 4096
+
+
+@dataclass(frozen=True)
+class Coreset:
+    """A small reweighted sample of the points, used only to choose where a fit starts."""
+
+    features: np.ndarray
+    weights: np.ndarray
+
+    def total(self, summarise: Summarise, working_width: int = 0) -> np.ndarray:
+        """``summarise(features, weights)``, as an estimate of the same total over all points."""
+        return summarise(self.features, self.weights)
+
+
+class Points:
+    """Cached points with one weight for each of several, possibly overlapping, subsets of the rows."""
+
+    def __init__(self, frame: DataFrame, space: FeatureSpace):
+        self.space = space
+        self._compact = [name for name in frame.columns if name.startswith("_x")]
+        self._weights = [name for name in frame.columns if name.startswith("_w")]
+        self._measures = self._compact[: len(space.measures)]
+        self._mass = f"({' + '.join(self._weights)})"
+        norm = " + ".join(["0", *(f"{x} * {x}" for x in self._measures)])
+        self._summary = frame.selectExpr("*", "spark_partition_id() AS part").selectExpr(
+            "count(*) AS n_points",
+            "coalesce(max(part), 0) + 1 AS n_partitions",
+            f"sum({self._mass}) AS mass",
+            f"{array_sql(f'sum({self._mass} * {x})' for x in self._measures)} AS sums",
+            f"sum({self._mass} * ({norm})) AS squares",
+        ).first()
+        self._tasks = min(self._summary.n_partitions, max(1, math.ceil(len(self) / MIN_POINTS_PER_TASK)))
+        self._frame = frame.coalesce(self._tasks)
+
+    def __len__(self) -> int:
+        return self._summary.n_points
+
+    def total(self, summarise: Summarise, working_width: int = 0) -> np.ndarray:
+        """The sum of ``summarise(features, weights)`` over all points: one distributed pass."""
+        if len(self) == 0:
+            return self.coreset(0).total(summarise)
+        return fold_blocks(self._frame, self.space.boundaries, summarise, np.add, working_width, self._tasks)
+
+    def coreset(self, size: int, seed: int = 0) -> Coreset:
+        """Sample at most about ``size`` points, whatever the number of rows and their order.
+
+        Heavy points and points far from the mean are favoured (Bachem, Lucic and Krause, 2018). A third of
+        the chance is spread evenly, so a table with few distinct points yields them all.
+        """
+        if len(self) == 0:
+            return Coreset(np.zeros((0, self.space.boundaries[-1])), np.zeros((0, len(self._weights))))
+        mean = np.array(self._summary.sums) / self._summary.mass
+        squares = self._summary.squares
+        spread = max(squares - self._summary.mass * (mean @ mean), 1e-12 * squares) or 1.0
+        offsets = [f"pow({x} - {literal(centre)}, 2)" for x, centre in zip(self._measures, mean)]
+        shares = [
+            literal(1 / len(self)),
+            f"{self._mass} / {literal(float(self._summary.mass))}",
+            f"{self._mass} * ({' + '.join(['0', *offsets])}) / {literal(float(spread))}",
+        ]
+        sample = (
+            self._frame.selectExpr(
+                "*",
+                f"least(1D, {literal(size / 3)} * ({' + '.join(shares)})) AS chance",
+                f"{fast_draw_sql(seed, *self._compact)} AS draw",
+            )
+            .where("draw < chance")
+            .selectExpr(*self._compact, *(f"{name} / chance AS {name}" for name in self._weights), "draw")
+            .toArrow()
+        )
+        return Coreset(*expand(sample.sort_by("draw").drop_columns("draw"), self.space.boundaries))
+
+
+@contextmanager
+def distinct_points(
+    df: DataFrame, space: FeatureSpace, subsets: Sequence[str] = ("TRUE",)
+) -> Iterator[Points]:
+    """Hold the points of ``df`` within the block. Each of ``subsets`` is a SQL condition on its rows."""
+    flags = [f"{condition} AS _in{index}" for index, condition in enumerate(subsets)]
+    encoded = space.encode(df, *flags)
+    weights = [F.expr(f"count_if(_in{index}) AS _w{index}") for index in range(len(subsets))]
+    with cached(encoded.groupBy(*encoded.columns[: -len(flags)]).agg(*weights)) as frame:
+        yield Points(frame, space)
