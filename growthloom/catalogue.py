@@ -8,6 +8,7 @@ from growthloom.jobs.attribution import plan_budget, report_acquisition_costs, s
 from growthloom.jobs.churn import backtest_retention
 from growthloom.jobs.economics import report_tier_economics
 from growthloom.jobs.experiments import evaluate_trial, ingest_exposures, update_daily_summary
+from growthloom.jobs.streams import follow, follow_offers
 from growthloom.jobs.subscribers import (
     correlate_subscribers,
     explain_segments,
@@ -18,7 +19,16 @@ from growthloom.jobs.subscribers import (
     segment_subscribers,
 )
 from growthloom.jobs.tickets import fit_ticket_mixture, segment_tickets
-from growthloom.plans import attribution, churn, economics, experiments, profiling, streams, subscribers, tickets
+from growthloom.plans import (
+    attribution,
+    churn,
+    economics,
+    experiments,
+    profiling,
+    streams,
+    subscribers,
+    tickets,
+)
 
 JOBS = {
     "ingest-exposures": ingest_exposures,
@@ -38,6 +48,8 @@ JOBS = {
     "explain-segments": explain_segments,
     "report-segments": report_segments,
     "report-tier-mix": report_tier_mix,
+    "follow": follow,
+    "follow-offers": follow_offers,
 }
 
 ANALYSES = {

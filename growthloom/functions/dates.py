@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Spark's casts also accept padding, short fields, zones and the year 0000, so the form is checked first.
@@ -20,6 +20,15 @@ def strict_timestamp(name: str) -> Column:
     return _cast_exact_form(name, f"{_DAY} {_CLOCK}", "timestamp_ntz")
 
 
+def keep_parsed(df: DataFrame, name: str, parsed: Column) -> DataFrame:
+    """Add ``parsed`` as ``name`` and keep the rows where it is not null.
+
+    A plain filter would be pushed below the projection and parse every row twice. It cannot pass a
+    generator, while filters on other columns still can.
+    """
+    return df.withColumn(name, F.explode(F.array(parsed))).where(F.col(name).isNotNull())
+
+
 def _cast_exact_form(name: str, pattern: str, data_type: str) -> Column:
     text = F.col(name)
     return F.when(text.rlike(rf"\A{pattern}\z"), text.try_cast(data_type))

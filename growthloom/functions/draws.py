@@ -10,8 +10,23 @@ def keyed_draw_sql(salt: str | int, key: str) -> str:
 
     It is the first eight hexadecimal digits of the MD5 of ``<salt>:<key>``, divided by 2^32.
     """
-    digest = f"md5(concat({literal(f'{salt}:')}, string({quoted(key)})))"
-    return f"(bigint(conv(substr({digest}, 1, 8), 16, 10)) / {literal(2.0**32)})"
+    return f"(bigint(conv(substr({digest_sql(salt, key)}, 1, 8), 16, 10)) / {literal(2.0**32)})"
+
+
+def draws_below_sql(salt: str | int, key: str, share: float) -> str:
+    """Whether the keyed draw is under ``share``."""
+    return f"({digest_sql(salt, key)} < {digest_bound_sql(literal(float(share)))})"
+
+
+def digest_sql(salt: str | int, key: str) -> str:
+    """The text behind a keyed draw. Comparing it costs half as much as converting it to a number."""
+    return f"md5(concat({literal(f'{salt}:')}, string({quoted(key)})))"
+
+
+def digest_bound_sql(share: str) -> str:
+    """The text below which lie exactly the digests whose draw is under ``share``."""
+    bound = f"ceil(greatest({share}, 0) * {literal(2.0**32)})"
+    return f"IF({bound} < {2**32}, lpad(lower(hex({bound})), 8, '0'), 'g')"
 
 
 def fast_draw_sql(salt: str | int, *keys: str) -> str:

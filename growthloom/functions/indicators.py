@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from growthloom.functions.sql import literal
+from growthloom.functions.sql import array_sql, literal
 
 
 def level_code_sql(value: str, levels: Sequence) -> str:
@@ -19,13 +19,18 @@ def one_hot_sql(value: str, levels: Sequence) -> str:
     return f"slice(concat({padding}, array(1), {padding}), {start}, {len(levels)})"
 
 
-def multi_hot_sql(values: str, levels: Sequence) -> str:
-    """Indicators of an array of non-null values."""
-    single = one_hot_sql(f"try_element_at({values}, 1)", levels)
-    if not levels:
-        return single
-    several = f"transform({literal(levels)}, level -> int(array_contains({values}, level)))"
-    return f"IF(size({values}) > 1, {several}, {single})"
+def code_bits_sql(code: str, n_levels: int) -> str:
+    """An aggregate that records a group's level codes in 64-bit words, with a buffer of fixed size."""
+    return array_sql(
+        f"bit_or(IF({code} DIV 64 = {word}, shiftleft(1L, {code} % 64), 0L))"
+        for word in range(n_levels // 64 + 1)
+    )
+
+
+def multi_hot_sql(bits: str, n_levels: int) -> str:
+    """Indicators of all the levels that ``code_bits_sql`` recorded."""
+    flags = array_sql(f"int(getbit({bits}[{code // 64}], {code % 64}))" for code in range(1, n_levels + 1))
+    return f"CAST({flags} AS array<int>)"
 
 
 def decoded_level_sql(indicators: str, levels: Sequence) -> str:

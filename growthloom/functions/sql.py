@@ -9,7 +9,7 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Iterable, Mapping
-from datetime import date
+from datetime import date, datetime
 from numbers import Integral, Real
 
 _PLAIN_TEXT = re.compile(r"[A-Za-z0-9_ :]*")
@@ -36,6 +36,8 @@ def literal(value: object) -> str:
         return f"({float(value)!r}D)" if math.isfinite(value) else f"double('{value}')"
     if isinstance(value, str):
         return f"'{value}'" if _PLAIN_TEXT.fullmatch(value) else f"string(X'{value.encode().hex()}')"
+    if isinstance(value, datetime):
+        return f"TIMESTAMP_NTZ'{value.isoformat(' ')}'"
     if isinstance(value, date):
         return f"DATE'{value.isoformat()}'"
     if isinstance(value, Iterable):

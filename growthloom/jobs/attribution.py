@@ -14,6 +14,7 @@ from growthloom.operators.attribution import MODELS, SINGLE_TOUCH_MODELS, Credit
 from growthloom.operators.levels import distinct_levels
 from growthloom.operators.spend import unpack_spend
 from growthloom.sources.csv_files import write_csv
+from growthloom.sources.folders import replacing_writer
 from growthloom.sources.reports import save_report, save_reports
 from growthloom.sources.schemas import CAMPAIGN_SPEND, JOURNEYS
 from growthloom.sources.tables import read_input
@@ -93,14 +94,17 @@ def plan_budget(
 
 
 def _write_credits(journeys: DataFrame, output_dir: str, rules: CreditRules) -> None:
-    overwrite = "static" if set(rules.models) == set(MODELS) else "dynamic"
-    writer = attribution.journey_credits(journeys, rules).write.option("partitionOverwriteMode", overwrite)
-    writer.parquet(f"{output_dir}/credits", mode="overwrite", partitionBy="model")
+    path = f"{output_dir}/credits"
+    writer = replacing_writer(attribution.journey_credits(journeys, rules), path)
+    if set(rules.models) != set(MODELS):
+        writer = writer.option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy("model").parquet(path)
 
 
 def _credit_totals(credits: DataFrame, journeys: DataFrame, rules: CreditRules) -> DataFrame:
     """Sum stored credits per tier. Channels that earned none are not stored and come from the journeys."""
-    channels = attribution.with_path(journeys, rules.direct).selectExpr("explode(path) AS channel").distinct()
+    paths = attribution.with_path(journeys, rules.direct)
+    channels = paths.selectExpr("explode_outer(path) AS channel").distinct()
     zeros = channels.selectExpr("channel", f"explode({literal(rules.models)}) AS model", "0D AS conversions")
     totals = credits.groupBy("model", "channel", "tier").agg(F.sum("credit").alias("conversions"))
     return totals.unionByName(zeros, allowMissingColumns=True)

@@ -3,19 +3,28 @@
 from __future__ import annotations
 
 import logging
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from growthloom.functions.sql import literal
 from growthloom.operators import experiments
 from growthloom.operators.experiments import Trial
+from growthloom.sources.folders import replacing_writer
 from growthloom.sources.keyed_table import KeyedTable
 from growthloom.sources.reports import save_report, save_reports
 from growthloom.sources.schemas import EXPOSURES
 from growthloom.sources.tables import read_input
 from growthloom.sources.workspace import cached
 
-RAW_COLUMNS = ("id", "exposure_date", "arm", "purchase_tf")
+_TESTED_COLUMNS = ("id", "exposure_date", "arm", "purchase_tf")
+_SUMMARY_KEYS = ("exposure_day", "arm")
+_SUMMARY_SCHEMA = (
+    "exposure_day date, arm string, exposures bigint, purchases bigint, conversion_rate double, "
+    "last_loaded_at timestamp_ntz"
+)
+_VERSION_FORMAT = "%Y%m%d%H%M%S%f"
 
 log = logging.getLogger(__name__)
 
@@ -27,7 +36,7 @@ def evaluate_trial(
 
     Writes ``monthly_summary``, ``trial_test``, ``sample_summary`` (returned) and ``rejection_rate``.
     """
-    with cached(read_input(spark, exposures_path, EXPOSURES).select(*RAW_COLUMNS)) as exposures:
+    with cached(read_input(spark, exposures_path, EXPOSURES).select(*_TESTED_COLUMNS)) as exposures:
         usable = experiments.usable_exposures(exposures, trial)
         samples = save_reports(
             output_dir,
@@ -55,40 +64,32 @@ def ingest_exposures(
     The two tables are ``exposures/destination=usable`` and ``exposures/destination=quarantine``. One scan and
     one commit replace both, so together they always hold each input row once. Returns the rows of both.
     """
-    raw = read_input(spark, exposures_path, EXPOSURES).select(*RAW_COLUMNS)
-    routed = experiments.classify_exposures(raw, trial).selectExpr(
+    routed = experiments.classify_exposures(read_input(spark, exposures_path, EXPOSURES), trial).selectExpr(
         "*", "IF(status = 'ok', 'usable', 'quarantine') AS destination"
     )
     path = f"{output_dir}/exposures"
-    routed.write.option("partitionOverwriteMode", "static").parquet(path, "overwrite", "destination")
+    replacing_writer(routed, path).partitionBy("destination").parquet(path)
     return spark.read.schema(routed.schema).parquet(path).drop("destination")
 
 
-def merge_loads(batch: DataFrame, output_dir: str) -> DataFrame:
-    """Add a batch of whole loads to the stored daily summary, and return the summary.
+def merge_loads(batch: DataFrame, output_dir: str, through: datetime | None = None) -> None:
+    """Add a batch of whole loads to the stored daily summary, updating known days and adding new ones.
 
-    Batches must come in order of ``loaded_at``. The summary records the latest load that it holds and takes
-    only later ones, so a batch that is delivered again, or that overlaps the last, adds nothing twice.
+    Batches must come in order of ``loaded_at``; ``through`` is where this one ends, by default at its latest
+    load. That time is the summary's version and only later loads are taken, so a batch that is delivered
+    again changes nothing and one that overlaps the last adds nothing twice.
     """
     spark, table = batch.sparkSession, _summary_table(output_dir)
-    version = table.latest_version(spark)
-    if version is None:
-        table.upsert(_daily_counts(batch), 0)
+    merged_through = _merged_through(spark, output_dir)
+    through = through or batch.agg(F.max("loaded_at")).first()[0] or datetime.min
+    if merged_through is None:
+        summary = _daily_counts(batch)
+    elif through > merged_through:
+        fresh = _daily_counts(batch.where(f"loaded_at > {literal(merged_through)}"))
+        summary = _added_up(table.read(spark).unionByName(fresh))
     else:
-        stored = table.read(spark)
-        merged_up_to = stored.select(F.max("last_loaded_at")).scalar()
-        fresh = _daily_counts(batch.where(F.coalesce(F.col("loaded_at") > merged_up_to, F.lit(True))))
-        totals = (
-            stored.unionByName(fresh)
-            .groupBy(*table.keys)
-            .agg(
-                F.sum("exposures").alias("exposures"),
-                F.sum("purchases").alias("purchases"),
-                F.max("last_loaded_at").alias("last_loaded_at"),
-            )
-        )
-        table.upsert(experiments.with_conversion_rate(totals), version + 1)
-    return table.read(spark).selectExpr("* EXCEPT (last_loaded_at)", "last_loaded_at")
+        return
+    table.write_snapshot(summary, int(through.strftime(_VERSION_FORMAT)))
 
 
 def update_daily_summary(
@@ -99,22 +100,37 @@ def update_daily_summary(
     The loads that it does not hold yet are merged in ``batches`` steps of equal duration. Each step is
     committed on its own, and a restart goes on after the last one that finished.
     """
-    table = _summary_table(output_dir)
     pending = read_input(spark, exposures_path, EXPOSURES)
-    if table.latest_version(spark) is not None:
-        merged_up_to = table.read(spark).selectExpr("max(last_loaded_at)").first()[0]
-        pending = pending.where(f"loaded_at > TIMESTAMP_NTZ'{merged_up_to}'") if merged_up_to else pending
-    first, last = pending.selectExpr("min(loaded_at)", "max(loaded_at)").first()
-    for step in range(1, batches if first else 0):
-        due = f"loaded_at <= TIMESTAMP_NTZ'{first + (last - first) * step / batches}'"
-        merge_loads(pending.where(due), output_dir)
-        pending = pending.where(f"NOT {due}")
-    return merge_loads(pending, output_dir)
+    if merged_through := _merged_through(spark, output_dir):
+        pending = pending.where(f"loaded_at > {literal(merged_through)}")
+    first, last = (end or datetime.min for end in pending.agg(F.min("loaded_at"), F.max("loaded_at")).first())
+    for step in range(1, batches + 1):
+        through = first + (last - first) * step / batches
+        merge_loads(pending.where(f"loaded_at <= {literal(through)}"), output_dir, through)
+    return read_daily_summary(spark, output_dir)
+
+
+def read_daily_summary(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The stored exposures, purchases, conversion rate and latest load per day and arm."""
+    return _summary_table(output_dir).read(spark)
 
 
 def _summary_table(output_dir: str) -> KeyedTable:
-    """One row per day and arm is small enough to write as a snapshot every time."""
-    return KeyedTable(f"{output_dir}/daily_summary", ("exposure_day", "arm"), max_changes=0)
+    return KeyedTable(f"{output_dir}/daily_summary", _SUMMARY_KEYS, _SUMMARY_SCHEMA)
+
+
+def _merged_through(spark: SparkSession, output_dir: str) -> datetime | None:
+    version = _summary_table(output_dir).latest_version(spark)
+    return None if version is None else datetime.strptime(f"{version:020d}", _VERSION_FORMAT)
+
+
+def _added_up(summaries: DataFrame) -> DataFrame:
+    totals = summaries.groupBy(*_SUMMARY_KEYS).agg(
+        F.sum("exposures").alias("exposures"),
+        F.sum("purchases").alias("purchases"),
+        F.max("last_loaded_at").alias("last_loaded_at"),
+    )
+    return experiments.with_conversion_rate(totals)
 
 
 def _daily_counts(exposures: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from growthloom.operators.kmeans import Clustering
 from growthloom.operators.segments import CLUSTERS
 from growthloom.operators.subscriber_segments import has_full_profile
 from growthloom.sources.csv_files import read_csv, read_indexed_csv, write_indexed_csv
+from growthloom.sources.folders import replacing_writer
 from growthloom.sources.reports import save_report, save_reports
 from growthloom.sources.schemas import (
     SUBSCRIBER_CATEGORIES,
@@ -130,7 +131,7 @@ def report_tier_mix(
 
     def save_tags() -> None:
         tagged, _, _ = _tag(_read_features(spark, subscribers_path), clusters)
-        tagged.select("subid", "cluster").write.parquet(tags_path, mode="overwrite")
+        replacing_writer(tagged.select("subid", "cluster"), tags_path).parquet(tags_path)
 
     build_once(spark, tags_path, subscribers_path, clusters, save_tags)
     tags = spark.read.schema("subid bigint, cluster int").parquet(tags_path)

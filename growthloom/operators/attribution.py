@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from growthloom.functions.sql import array_sql, literal, quoted
+from growthloom.functions.sql import literal, quoted
 from growthloom.operators.levels import distinct_levels
 from growthloom.sources.schemas import TOUCH_COLUMN
 
@@ -54,8 +54,9 @@ def touch_columns(columns: Sequence[str]) -> list[str]:
 
 def with_path(journeys: DataFrame, untouched: str | None = None) -> DataFrame:
     """Add ``path`` and ``n_touches``. A journey without touches gets the path ``[untouched]``, if given."""
-    touches = array_sql(map(quoted, touch_columns(journeys.columns)))
-    compact = journeys.withColumn("path", F.expr(f"array_compact({touches})"))
+    # array_compact would say the same, but it takes the stage out of generated code.
+    touches = [f"IF({name} IS NULL, array(), array({name}))" for name in touch_columns(journeys.columns)]
+    compact = journeys.withColumn("path", F.expr(f"concat({', '.join(touches)})"))
     path = "path" if untouched is None else f"IF(size(path) = 0, array({literal(untouched)}), path)"
     return compact.withColumns({"n_touches": F.size("path"), "path": F.expr(path)})
 
@@ -195,9 +196,14 @@ def _last_nondirect_sql(rules: CreditRules) -> str:
 
 
 def _per_channel(paths: DataFrame) -> DataFrame:
-    """One row per journey and distinct channel, with the number of ``visits`` to it."""
-    return paths.selectExpr("*", "explode(array_distinct(path)) AS channel").selectExpr(
-        "*", "size(path) - size(array_remove(path, channel)) AS visits"
+    """One row per journey and distinct channel, with the number of ``visits`` to it.
+
+    The explode is outer because Spark guards an inner one with a filter that would build each path again.
+    """
+    return (
+        paths.selectExpr("*", "posexplode_outer(path) AS (step, channel)")
+        .where("step + 1 = array_position(path, channel)")
+        .selectExpr("*", "size(path) - size(array_remove(path, channel)) AS visits")
     )
 
 

@@ -11,8 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from growthloom.functions.dates import strict_timestamp
-from growthloom.functions.indicators import decoded_level_sql, multi_hot_sql, one_hot_sql
+from growthloom.functions import indicators
+from growthloom.functions.dates import keep_parsed, strict_timestamp
 from growthloom.functions.numeric import all_finite
 from growthloom.functions.sql import literal, quoted
 from growthloom.operators.levels import distinct_levels
@@ -23,8 +23,7 @@ MENU = ("burger", "fries", "salad", "shake")
 
 def usable_lines(lines: DataFrame) -> DataFrame:
     """The lines that have a store and a readable time, which is added as ``ordered_at``."""
-    timed = lines.withColumn("ordered_at", strict_timestamp("order_timestamp"))
-    return timed.where("location_id IS NOT NULL AND ordered_at IS NOT NULL")
+    return keep_parsed(lines.where("location_id IS NOT NULL"), "ordered_at", strict_timestamp("order_timestamp"))
 
 
 def build_baskets(lines: DataFrame, menu: Sequence[str] = MENU) -> DataFrame:
@@ -56,7 +55,7 @@ def hourly_demand(lines: DataFrame, menu: Sequence[str] = MENU) -> DataFrame:
 def with_store_flags(baskets: DataFrame) -> DataFrame:
     """Add ``store_flags``, with an indicator for each store of any basket in rising order."""
     baskets = checkpointed(baskets)
-    flags = one_hot_sql("location_id", distinct_levels(baskets, "location_id"))
+    flags = indicators.one_hot_sql("location_id", distinct_levels(baskets, "location_id"))
     return baskets.withColumn("store_flags", F.expr(flags))
 
 
@@ -64,27 +63,52 @@ def store_indicators(lines: DataFrame) -> DataFrame:
     """Per ticket: an indicator for each store that any line names, and the store of its last 1."""
     stores = distinct_levels(lines, "location_id")
     return (
-        lines.groupBy("ticket_id")
-        .agg(F.collect_set("location_id").alias("named"))
-        .selectExpr("ticket_id", f"{multi_hot_sql('named', stores)} AS indicators")
-        .selectExpr("*", f"bigint({decoded_level_sql('indicators', stores)}) AS decoded_store")
+        lines.selectExpr("ticket_id", f"{indicators.level_code_sql('location_id', stores)} AS code")
+        .groupBy("ticket_id")
+        .agg(F.expr(f"{indicators.code_bits_sql('code', len(stores))} AS named"))
+        .selectExpr("ticket_id", f"{indicators.multi_hot_sql('named', len(stores))} AS indicators")
+        .selectExpr("*", f"bigint({indicators.decoded_level_sql('indicators', stores)}) AS decoded_store")
     )
 
 
 def audit_tickets(lines: DataFrame, menu: Sequence[str] = MENU) -> DataFrame:
-    """The tickets that lack one line per menu item, one readable time or one store, with their defects."""
+    """The tickets that lack one line per menu item, one readable time or one store, with their defects.
+
+    Each line states a time, a store and, rarely, an off-menu name. Grouping these statements once gives all
+    three distinct counts, at half the rows that separate ``count(DISTINCT)`` columns expand to. Menu items
+    need no such grouping, since there is one count for each.
+    """
+    time, store, name = (f"aspect = {number}" for number in range(3))
+    items = [f"item{number}" for number in range(len(menu))]
+    off_menu = f"NOT array_contains({literal(menu)}, item_name)"
+    statements = (
+        lines.withColumn("ordered_at", strict_timestamp("order_timestamp"))
+        .selectExpr("*", f"explode(IF({off_menu}, array(0, 1, 2), array(0, 1))) AS aspect")
+        .groupBy(
+            "ticket_id",
+            "aspect",
+            F.expr(f"IF({time}, ordered_at, NULL) AS ordered_at"),
+            F.expr(f"IF({store}, location_id, NULL) AS store"),
+            F.expr(f"IF({name}, item_name, NULL) AS other_name"),
+        )
+        .agg(
+            F.count("*").alias("n"),
+            *(F.expr(f"count_if(item_name = {literal(text)}) AS {item}") for text, item in zip(menu, items)),
+        )
+    )
+    menu_repeats = " + ".join(f"greatest(sum(IF({time}, {item}, 0)) - 1, 0)" for item in items)
     defects = {
-        "repeated_items": "count(item_name) - count(DISTINCT item_name)",
-        "off_menu_lines": f"count(*) - count_if(array_contains({literal(menu)}, item_name))",
-        "bad_time_lines": "count(*) - count(ordered_at)",
-        "no_store_lines": "count(*) - count(location_id)",
-        "extra_times": "greatest(count(DISTINCT ordered_at) - 1, 0)",
-        "extra_stores": "greatest(count(DISTINCT location_id) - 1, 0)",
+        "repeated_items": f"{menu_repeats} + sum(IF({name}, n - 1, 0))",
+        "off_menu_lines": f"sum(IF({time}, n - {' - '.join(items)}, 0))",
+        "bad_time_lines": f"sum(IF({time} AND ordered_at IS NULL, n, 0))",
+        "no_store_lines": f"sum(IF({store} AND store IS NULL, n, 0))",
+        "extra_times": "greatest(count(ordered_at) - 1, 0)",
+        "extra_stores": "greatest(count(store) - 1, 0)",
     }
+    figures = {"n_lines": f"sum(IF({time}, n, 0))", **defects}
     return (
-        lines.withColumn("ordered_at", strict_timestamp("order_timestamp"))
-        .groupBy("ticket_id")
-        .agg(F.count("*").alias("n_lines"), *(F.expr(f"{sql} AS {name}") for name, sql in defects.items()))
+        statements.groupBy("ticket_id")
+        .agg(*(F.expr(f"{sql} AS {figure}") for figure, sql in figures.items()))
         .where(f"{' + '.join(defects)} > 0")
     )
 

@@ -23,11 +23,20 @@ TRACKED_CHANNEL = CHANNEL_SOURCES["technical"]
 
 @dataclass(frozen=True)
 class Pricing:
-    """A current subscriber of tier N is valued at ``monthly_price * months_per_tier * N``."""
+    """A current subscriber of tier N is valued at ``monthly_price * months_per_tier * N``.
+
+    Profit and lifetime value bear the tier's cumulative spend, or only its added spend if not ``cumulative``.
+    """
 
     monthly_price: float = 4.7343
     months_per_tier: int = 4
     reinvested_share: float = 0.1
+    cumulative: bool = True
+
+    @property
+    def cost_column(self) -> str:
+        """The column of ``total_spend_steps`` that is set against revenue."""
+        return "spend" if self.cumulative else "spend_rise"
 
     @property
     def gross_value_sql(self) -> str:
@@ -78,6 +87,15 @@ def status_counts(members: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
+def tier_conversion(members: DataFrame) -> DataFrame:
+    """Current and lapsed members with a tracked channel per tier, and their shares of the tier."""
+    return _tracked_counts(members).selectExpr(
+        "*",
+        "subscribed / (subscribed + lapsed) AS subscribed_share",
+        "lapsed / (subscribed + lapsed) AS lapsed_share",
+    )
+
+
 def channel_conversion(members: DataFrame) -> DataFrame:
     """Current and lapsed members per channel source, tier and channel, with their shares."""
     return status_counts(_per_source(members), ["channel_source", "tier", "channel"]).selectExpr(
@@ -117,8 +135,8 @@ def cac_decomposition(members: DataFrame, spend: DataFrame, channel: str = TRACK
 def tier_economics(members: DataFrame, spend: DataFrame, pricing: Pricing = Pricing()) -> DataFrame:
     """Each tier's customers, blended cost, revenue, profit, lifetime value and reinvestment budget.
 
-    Cost per customer uses the tier's added spend and profit its cumulative spend. The budget is cut toward
-    zero to a whole amount, and is negative after a loss.
+    Cost per customer uses the tier's added spend. The budget is cut toward zero to a whole amount, and is
+    negative after a loss.
     """
     revenue = f"{pricing.gross_value_sql} * subscribed"
     return (
@@ -132,7 +150,7 @@ def tier_economics(members: DataFrame, spend: DataFrame, pricing: Pricing = Pric
             "try_divide(spend_rise, subscribed) AS blended_cac",
             "try_divide(spend_rise, lapsed) AS lapsed_cac",
             f"{revenue} AS revenue",
-            f"{revenue} - spend AS profit",
+            f"{revenue} - {pricing.cost_column} AS profit",
         )
         .selectExpr(
             "*",
@@ -143,14 +161,15 @@ def tier_economics(members: DataFrame, spend: DataFrame, pricing: Pricing = Pric
 
 
 def clv_vs_cac(members: DataFrame, spend: DataFrame, pricing: Pricing = Pricing()) -> DataFrame:
-    """Lifetime value against cumulative spend per current member.
+    """Lifetime value against the cost per current member.
 
     ``clv`` is already net of cost, so ``clv_minus_cac`` is what remains after paying for a second customer.
     Lapsed members bring no revenue.
     """
     return (
         _tier_history(members, spend)
-        .selectExpr("*", f"{pricing.gross_value_sql} AS gross_value", "try_divide(spend, subscribed) AS cac")
+        .withColumnRenamed(pricing.cost_column, "cost")
+        .selectExpr("*", f"{pricing.gross_value_sql} AS gross_value", "try_divide(cost, subscribed) AS cac")
         .selectExpr(
             "tier",
             "subscribed",
@@ -160,7 +179,7 @@ def clv_vs_cac(members: DataFrame, spend: DataFrame, pricing: Pricing = Pricing(
             "gross_value - cac AS clv",
             "gross_value - cac - cac AS clv_minus_cac",
             "try_divide(gross_value - cac, cac) AS clv_to_cac",
-            "try_divide(0 - spend, lapsed) AS lapsed_clv",
+            "try_divide(0 - cost, lapsed) AS lapsed_clv",
         )
     )
 
@@ -219,5 +238,8 @@ def _channel_history(members: DataFrame, spend: DataFrame, channel: str) -> Data
 
 
 def _tier_history(members: DataFrame, spend: DataFrame) -> DataFrame:
-    counts = status_counts(members.where(f"{TRACKED_CHANNEL} != ''"), ["tier"])
-    return total_spend_steps(spend).join(counts, "tier", "left").fillna(0)
+    return total_spend_steps(spend).join(_tracked_counts(members), "tier", "left").fillna(0)
+
+
+def _tracked_counts(members: DataFrame) -> DataFrame:
+    return status_counts(members.where(f"{TRACKED_CHANNEL} != ''"), ["tier"])

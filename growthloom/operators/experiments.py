@@ -13,9 +13,9 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from growthloom.functions.dates import strict_date
+from growthloom.functions.dates import keep_parsed, strict_date
 from growthloom.functions.distributions import SMALLEST_REPORTED_P, normal_quantile, normal_tail_sql
-from growthloom.functions.draws import fast_draw_sql, keyed_draw_sql
+from growthloom.functions.draws import digest_bound_sql, digest_sql, fast_draw_sql
 from growthloom.functions.sql import array_sql, literal, quoted, rows_sql
 from growthloom.operators.sampling import smallest_draws_sql, with_row_key
 from growthloom.sources.workspace import broadcast_if_small, checkpointed
@@ -27,6 +27,11 @@ _ARM_COUNTS = {
     "purchases_a": "NOT treated AND purchase_tf",
     "purchases_b": "treated AND purchase_tf",
 }
+_CALENDAR = (
+    "year(exposure_day) AS exposure_year",
+    "month(exposure_day) AS exposure_month",
+    "day(exposure_day) AS day_of_month",
+)
 
 
 @dataclass(frozen=True)
@@ -48,21 +53,11 @@ class Trial:
         return normal_quantile(1 - self.alpha / sides)
 
 
-def with_calendar(exposures: DataFrame) -> DataFrame:
-    """Add ``exposure_day`` and its year, month and day of month; all null if the date is unreadable."""
-    return exposures.withColumn("exposure_day", strict_date("exposure_date")).selectExpr(
-        "*",
-        "year(exposure_day) AS exposure_year",
-        "month(exposure_day) AS exposure_month",
-        "day(exposure_day) AS day_of_month",
-    )
-
-
 def classify_exposures(exposures: DataFrame, trial: Trial = Trial()) -> DataFrame:
-    """Add the calendar fields, ``in_trial`` and a ``status`` of 'bad_date', 'bad_arm' or 'ok'."""
+    """Add ``exposure_day``, its parts, ``in_trial`` and a ``status`` of 'bad_date', 'bad_arm' or 'ok'."""
     status = f"IF(exposure_day IS NULL, 'bad_date', IF({_in_arms_sql(trial)}, 'ok', 'bad_arm'))"
-    return with_calendar(exposures).selectExpr(
-        "*", f"exposure_day >= {literal(trial.start)} AS in_trial", f"{status} AS status"
+    return exposures.withColumn("exposure_day", strict_date("exposure_date")).selectExpr(
+        "*", *_CALENDAR, f"exposure_day >= {literal(trial.start)} AS in_trial", f"{status} AS status"
     )
 
 
@@ -71,23 +66,18 @@ def usable_exposures(exposures: DataFrame, trial: Trial = Trial()) -> DataFrame:
 
     ``in_trial`` compares the date as text, which is the same for readable dates and reaches the file scan.
     """
-    return (
-        exposures.where(_in_arms_sql(trial))
-        .withColumn("exposure_day", strict_date("exposure_date"))
-        .where("exposure_day IS NOT NULL")
-        .selectExpr(
-            "*",
-            f"exposure_date >= {literal(trial.start.isoformat())} AS in_trial",
-            f"arm = {literal(trial.treatment)} AS treated",
-        )
+    return _dated(exposures.where(_in_arms_sql(trial))).selectExpr(
+        "*",
+        f"exposure_date >= {literal(trial.start.isoformat())} AS in_trial",
+        f"arm = {literal(trial.treatment)} AS treated",
     )
 
 
 def conversion_summary(exposures: DataFrame, by: Sequence[str], *extra: Column) -> DataFrame:
     """Identified exposures, purchases and their ratio per arm and ``by``, which may name calendar fields."""
     counts = (
-        with_calendar(exposures)
-        .where("arm IS NOT NULL AND exposure_day IS NOT NULL")
+        _dated(exposures.where("arm IS NOT NULL"))
+        .selectExpr("*", *_CALENDAR)
         .groupBy(*by, "arm")
         .agg(F.count("id").alias("exposures"), F.count_if("purchase_tf").alias("purchases"), *extra)
     )
@@ -106,20 +96,26 @@ def arm_counts(usable: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def z_test(
-    counts: DataFrame, trial: Trial = Trial(), sides: int | str = 2, smallest_p: float = SMALLEST_REPORTED_P
+    counts: DataFrame,
+    trial: Trial = Trial(),
+    sides: int | str = 2,
+    signed: bool = False,
+    smallest_p: float = SMALLEST_REPORTED_P,
 ) -> DataFrame:
-    """Test the treatment's rate against the control's, which is taken as known, in each row of ``arm_counts``.
+    """In each row of ``arm_counts``, test the treatment's rate against the control's, taken as known.
 
     ``sides`` is 1 (is the treatment better?), 2 (is it different?) or the name of a column that holds either.
-    The test is null when an arm is empty or the control's rate is 0 or 1. A p-value under ``smallest_p`` is
-    shown as 0.
+    A ``signed`` two-sided test doubles the upper tail of the score itself, so only a better treatment can
+    reject. The test is null when an arm is empty or the control's rate is 0 or 1. A p-value under
+    ``smallest_p`` is shown as 0.
     """
     sides = quoted(sides) if isinstance(sides, str) else literal(sides)
+    tested = "z_score" if signed else f"IF({sides} = 1, z_score, abs(z_score))"
     standard_error = "sqrt(try_divide(rate_a * (1 - rate_a), n_b))"
     return (
         counts.selectExpr("*", *(f"try_divide(purchases_{arm}, n_{arm}) AS rate_{arm}" for arm in "ab"))
         .selectExpr("*", f"try_divide(rate_b - rate_a, {standard_error}) AS z_score")
-        .selectExpr("*", f"{sides} * {normal_tail_sql(f'IF({sides} = 1, z_score, abs(z_score))')} AS tail")
+        .selectExpr("*", f"{sides} * {normal_tail_sql(tested)} AS tail")
         .selectExpr(
             "* EXCEPT (purchases_a, purchases_b, tail)",
             f"IF(tail < {literal(smallest_p)}, 0D, tail) AS p_value",
@@ -191,14 +187,14 @@ def rejection_rates(
     size are left out.
     """
     keys = list(by)
-    sizes = checkpointed(sample_sizes(usable.dropna(subset=keys), trial, keys).where("required_n IS NOT NULL"))
-    shares = sizes.select(*keys, F.try_divide("required_n", "n_b").alias("share"))
-    draws = array_sql(keyed_draw_sql(number, "id") for number in range(samples))
+    sizes = checkpointed(sample_sizes(usable, trial, keys).dropna(subset=[*keys, "required_n"]))
+    bounds = sizes.select(*keys, F.expr(digest_bound_sql("try_divide(required_n, n_b)")).alias("bound"))
+    drawn = array_sql(f"{digest_sql(number, 'id')} < bound" for number in range(samples))
     sampled = (
         usable.where("in_trial AND treated AND id IS NOT NULL")
-        .join(broadcast_if_small(shares), keys)
-        .selectExpr("*", f"posexplode({draws}) AS (sample_number, draw)")
-        .where("draw < share")
+        .join(broadcast_if_small(bounds), keys)
+        .selectExpr("*", f"posexplode({drawn}) AS (sample_number, drawn)")
+        .where("drawn")
     )
     counts = arm_counts(sampled, [*keys, "sample_number"]).select(*keys, "n_b", "purchases_b")
     return (
@@ -258,5 +254,9 @@ def unique_visitors(usable: DataFrame, by: Sequence[str], precision: int = 14) -
     return usable.groupBy(*by).agg(F.count("*").alias("n_rows"), *estimates)
 
 
+def _dated(exposures: DataFrame) -> DataFrame:
+    return keep_parsed(exposures, "exposure_day", strict_date("exposure_date"))
+
+
 def _in_arms_sql(trial: Trial) -> str:
     return f"arm IN ({literal(trial.control)}, {literal(trial.treatment)})"

@@ -10,19 +10,35 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 
 from growthloom.operators.points import Coreset, Points
 
+STARTS = 10
 CORESET_SIZE = 4096
 MAX_STEPS = 300
+CATCH_UP_STEPS = 10
 
 # A run has settled once moving its centres would lower its sum of squares by no more than this share.
 LABELLING_TOLERANCE = 1e-5
 CURVE_TOLERANCE = 5e-4
 
-Run = tuple[int, np.ndarray]
+# The position of a subset of the rows, and a number of clusters.
+Problem = tuple[int, int]
+
+
+class Run(NamedTuple):
+    """Centres to be fitted to one subset of the rows."""
+
+    subset: int
+    centres: np.ndarray
+
+    @property
+    def problem(self) -> Problem:
+        """What this run competes with others to solve."""
+        return self.subset, len(self.centres)
 
 
 @dataclass(frozen=True)
@@ -48,6 +64,14 @@ class Clustering:
         """How much larger each cluster's sum of squares is about its centre than about its mean."""
         return self.sizes * ((self.means - self.centres) ** 2).sum(axis=1)
 
+    def has_settled(self, tolerance: float) -> bool:
+        """Whether moving the centres to the means would gain no more than this share of the inertia."""
+        return self.drifts.sum() <= tolerance * self.inertia or (tolerance > 0 and self.inertia == 0)
+
+    def trails(self, leader: Clustering) -> bool:
+        """Whether this fit improves too slowly to overtake the leader."""
+        return self.inertia - CATCH_UP_STEPS * self.drifts.sum() > leader.inertia
+
     def numbered_by(self, feature: int) -> Clustering:
         """The same clusters in order of one feature's mean, then of the others; empty clusters come last."""
         order = np.lexsort([*self.means.T[::-1], self.means[:, feature], self.sizes == 0])
@@ -57,67 +81,87 @@ class Clustering:
 def fit_kmeans(
     points: Points,
     cluster_counts: Sequence[int],
-    starts: int = 10,
+    starts: int = STARTS,
     tolerance: float = LABELLING_TOLERANCE,
     seed: int = 0,
-) -> dict[tuple[int, int], Clustering]:
-    """The best of ``starts`` runs on all points, keyed by the subset's position and the cluster count."""
-    runs = starting_runs(points.coreset(CORESET_SIZE, seed), cluster_counts, starts, tolerance, seed)
-    best: dict[tuple[int, int], Clustering] = {}
-    for (subset, centres), result in zip(runs, settle(points, runs, tolerance)):
-        key = (subset, len(centres))
-        best[key] = min(best.get(key, result), result, key=lambda fit: ((fit.sizes == 0).sum(), fit.inertia))
-    return best
+) -> dict[Problem, Clustering]:
+    """The best of ``starts`` runs on all points, for every subset and cluster count."""
+    coreset = points.coreset(CORESET_SIZE, seed)
+    seeded = seed_runs(coreset, cluster_counts, starts, seed)
+    warmed = [Run(run.subset, fit.means) for run, fit in zip(seeded, settle(coreset, seeded, tolerance))]
+    return best_fits(warmed, settle(points, warmed, tolerance, racing=True))
 
 
-def starting_runs(
-    coreset: Coreset, cluster_counts: Sequence[int], starts: int, tolerance: float, seed: int
-) -> list[Run]:
-    """``starts`` sets of centres for each subset and number of clusters, settled on the coreset."""
+def seed_runs(coreset: Coreset, cluster_counts: Sequence[int], starts: int = STARTS, seed: int = 0) -> list[Run]:
+    """``starts`` runs from k-means++ seeds, for every subset and cluster count."""
     random = np.random.default_rng(seed)
     runs = []
     for subset, weights in enumerate(coreset.weights.T):
         for _ in range(starts):
             seeds = _spread_seeds(coreset.features, weights, max(cluster_counts), random)
-            runs += [(subset, seeds[:count]) for count in cluster_counts]
-    return [(subset, fit.means) for (subset, _), fit in zip(runs, settle(coreset, runs, tolerance))]
+            runs += [Run(subset, seeds[:count]) for count in cluster_counts]
+    return runs
 
 
 def settle(
-    points: Points | Coreset, runs: Sequence[Run], tolerance: float = 0.0, max_steps: int = MAX_STEPS
+    points: Points | Coreset, runs: Sequence[Run], tolerance: float = 0.0, racing: bool = False
 ) -> list[Clustering]:
-    """Lloyd's algorithm for every run of ``(subset, centres)``. Ties go to the lower centre.
+    """Lloyd's algorithm for every run. Ties go to the lower centre.
 
-    With a tolerance of 0 a run ends when no row changes its cluster.
+    With a tolerance of 0 a run ends when no row changes its cluster. When ``racing``, it also ends once it
+    trails the best run of its problem by more than ``CATCH_UP_STEPS`` steps at its current pace.
     """
-    results: dict[int, Clustering] = {}
+    fits: list[Clustering] = [None] * len(runs)
     active = dict(enumerate(runs))
-    for _ in range(max_steps + 1):
-        ends = np.cumsum([len(centres) for _, centres in active.values()])
-        tallies = points.total(partial(_tally, runs=list(active.values())), int(ends[-1]))
-        for (number, (subset, centres)), tally in zip(list(active.items()), np.split(tallies, ends)):
-            fit = results[number] = _summarise(centres, tally)
-            if fit.drifts.sum() <= tolerance * fit.inertia or (fit.inertia == 0 and tolerance > 0):
-                del active[number]
-            else:
-                active[number] = (subset, fit.means)
+    for _ in range(MAX_STEPS + 1):
+        moving = list(active.values())
+        tallies = points.total(partial(_tally, runs=moving), sum(len(run.centres) for run in moving))
+        for (number, run), tally in zip(active.items(), _split_by_run(tallies, moving)):
+            fits[number] = _summarise(run.centres, tally)
+        leaders = best_fits(runs, fits)
+        active = {
+            number: Run(run.subset, fits[number].means)
+            for number, run in active.items()
+            if not fits[number].has_settled(tolerance)
+            and not (racing and fits[number].trails(leaders[run.problem]))
+        }
         if not active:
             break
-    return [results[number] for number in range(len(runs))]
+    return fits
+
+
+def best_fits(runs: Sequence[Run], fits: Sequence[Clustering]) -> dict[Problem, Clustering]:
+    """For each problem, the fit with the fewest empty clusters and then the least inertia."""
+    best: dict[Problem, Clustering] = {}
+    for run, fit in zip(runs, fits):
+        rivals = best.get(run.problem, fit), fit
+        best[run.problem] = min(rivals, key=lambda rival: ((rival.sizes == 0).sum(), rival.inertia))
+    return best
 
 
 def _tally(features: np.ndarray, weights: np.ndarray, runs: Sequence[Run]) -> np.ndarray:
     """For every centre of every run: squared norms, weight and coordinates, summed over its points."""
-    stacked = np.vstack([centres for _, centres in runs])
-    moments = np.column_stack([(features**2).sum(axis=1), np.ones(len(features)), features])
+    stacked = np.vstack([run.centres for run in runs])
+    moments = np.column_stack([np.einsum("ij,ij->i", features, features), np.ones(len(features)), features])
     # A point's own squared norm is the same for every centre, so it is left out of the comparison.
-    distances = moments[:, 1:] @ np.column_stack([(stacked**2).sum(axis=1), -2 * stacked]).T
-    members = np.zeros_like(distances)
-    rows, start = np.arange(len(features)), 0
-    for subset, centres in runs:
-        members[rows, start + distances[:, start : start + len(centres)].argmin(axis=1)] = weights[:, subset]
-        start += len(centres)
-    return members.T @ moments
+    distances = np.column_stack([(stacked**2).sum(axis=1), -2 * stacked]) @ moments[:, 1:].T
+    # Each run's rows of distances are overwritten with the weights that its centres attract.
+    attracted, points = distances, np.arange(len(features))
+    for run, rows in zip(runs, _split_by_run(distances, runs)):
+        nearest = _first_smallest_row(rows)
+        rows.fill(0.0)
+        rows[nearest, points] = weights[:, run.subset]
+    return attracted @ moments
+
+
+def _first_smallest_row(rows: np.ndarray) -> np.ndarray:
+    """``rows.argmin(axis=0)``, several times faster for a few long rows."""
+    countdown = np.arange(len(rows), 0, -1, dtype=np.min_scalar_type(len(rows)))
+    return len(rows) - ((rows == rows.min(axis=0)) * countdown[:, None]).max(axis=0)
+
+
+def _split_by_run(stacked: np.ndarray, runs: Sequence[Run]) -> list[np.ndarray]:
+    return np.split(stacked, np.cumsum([len(run.centres) for run in runs])[:-1])
 
 
 def _summarise(centres: np.ndarray, tally: np.ndarray) -> Clustering:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 
 from growthloom.functions.sql import array_sql, literal, quoted
 from growthloom.operators.encoding import FeatureSpace
-from growthloom.operators.kmeans import CORESET_SIZE, LABELLING_TOLERANCE, settle, starting_runs
+from growthloom.operators.kmeans import CORESET_SIZE, LABELLING_TOLERANCE, best_fits, seed_runs, settle
 from growthloom.operators.points import Coreset, Points
 
 RIDGE = 1e-6
@@ -79,8 +79,8 @@ def fit_mixture(
     if points.space.levels:
         raise ValueError("a Gaussian mixture takes measures only, no category indicators")
     coreset = points.coreset(CORESET_SIZE, seed)
-    runs = starting_runs(coreset, [components], 10, LABELLING_TOLERANCE, seed)
-    centres = min(settle(coreset, runs, LABELLING_TOLERANCE), key=lambda fit: fit.inertia).means
+    runs = seed_runs(coreset, [components], seed=seed)
+    centres = best_fits(runs, settle(coreset, runs, LABELLING_TOLERANCE))[0, components].means
     # With such narrow components, the first step gives every point wholly to its nearest centre.
     narrow = np.tile(RIDGE * np.eye(centres.shape[1]), (components, 1, 1))
     start = Mixture(np.full(components, 1 / components), centres, narrow)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from growthloom.sources.workspace import broadcast_if_small, checkpointed
 
-ROWS_PER_RANGE = 1_000_000
+ROWS_PER_RANGE = 100_000
 MAX_RANGES = 20_000
 
 

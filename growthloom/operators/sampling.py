@@ -9,7 +9,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from growthloom.functions.draws import fast_draw_sql, keyed_draw_sql
+from growthloom.functions.draws import draws_below_sql, fast_draw_sql, keyed_draw_sql
 from growthloom.functions.sql import array_sql, literal, quoted
 
 COPIES_PER_CHUNK = 100_000
@@ -17,7 +17,7 @@ COPIES_PER_CHUNK = 100_000
 
 def sample_fraction(df: DataFrame, key: str, fraction: float, salt: str = "sample") -> DataFrame:
     """The rows whose keyed ``draw`` is under ``fraction``: about that share of them, in a single pass."""
-    return df.withColumn("draw", F.expr(keyed_draw_sql(salt, key))).where(f"draw < {literal(fraction)}")
+    return df.where(draws_below_sql(salt, key, fraction)).withColumn("draw", F.expr(keyed_draw_sql(salt, key)))
 
 
 def exact_sample(df: DataFrame, key: str, fraction: float, salt: str = "sample") -> DataFrame:
@@ -33,7 +33,7 @@ def exact_sample(df: DataFrame, key: str, fraction: float, salt: str = "sample")
 
 def is_test_sql(key: str, test_share: float, salt: str = "split") -> str:
     """True for about ``test_share`` of the keys. A row keeps its side however the table grows."""
-    return f"({keyed_draw_sql(salt, key)} < {literal(test_share)})"
+    return draws_below_sql(salt, key, test_share)
 
 
 def exact_split(df: DataFrame, key: str, test_share: float, salt: str = "split") -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from growthloom.functions.sql import array_sql, literal, quoted
 from growthloom.operators.encoding import FeatureSpace
-from growthloom.operators.kmeans import CURVE_TOLERANCE, Clustering, fit_kmeans, settle
+from growthloom.operators.kmeans import CURVE_TOLERANCE, Clustering, Run, fit_kmeans, settle
 from growthloom.operators.points import distinct_points
 from growthloom.operators.profiling import mean_intervals
 from growthloom.operators.sampling import is_test_sql
@@ -64,7 +64,7 @@ def cluster_stability(
 def refresh_centres(df: DataFrame, space: FeatureSpace, centres: Sequence[Sequence[float]]) -> DataFrame:
     """Run k-means from known centres until no row moves, so that every segment keeps its number."""
     with distinct_points(df, space) as points:
-        [fit] = settle(points, [(0, np.array(centres, float))])
+        [fit] = settle(points, [Run(0, np.array(centres, float))])
     clusters = zip(fit.sizes, fit.centres, fit.spreads + fit.drifts)
     rows = [
         (number, round(size), *centre[: len(space.measures)], inertia)

@@ -36,6 +36,12 @@ def first_last_touch_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return attribution.first_last_matrix(read_table(spark, data_dir, JOURNEYS))
 
 
+def sample_fraction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """About a tenth of the journeys in a single pass; a journey stays in the sample as the table grows."""
+    sample = sampling.sample_fraction(read_table(spark, data_dir, JOURNEYS), "journey_id", 0.1)
+    return sample.select("journey_id", "draw", "convert_tf", "tier")
+
+
 def exact_fraction_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A working sample of exactly a tenth of the journeys, which anyone can reproduce from the ids."""
     sample = sampling.exact_sample(read_table(spark, data_dir, JOURNEYS), "journey_id", 0.1)

@@ -92,6 +92,10 @@ FIRST_LAST_TOUCH_MATRIX = f"""
     SELECT *, conversions / nullif(sum(conversions) OVER (PARTITION BY first_touch), 0) AS share_of_first
     FROM counted"""
 
+SAMPLE_FRACTION = f"""
+    SELECT journey_id, {draw("'sample'", "journey_id")} AS draw, convert_tf, tier FROM journeys
+    WHERE draw < 0.1"""
+
 EXACT_FRACTION_SAMPLE = f"""
     SELECT journey_id, {draw("'sample'", "journey_id")} AS draw, convert_tf, tier FROM journeys
     QUALIFY row_number() OVER (ORDER BY draw, journey_id) <= round_even(count(*) OVER () / 10, 0)"""

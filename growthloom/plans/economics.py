@@ -27,6 +27,11 @@ def subscriber_tier_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return economics.match_tiers(accounts, read_table(spark, data_dir, SUBSCRIBER_TIERS))
 
 
+def tier_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current and lapsed subscribers per tier, to see whether more spend wins customers who stay."""
+    return economics.tier_conversion(_members(spark, data_dir))
+
+
 def tier_channel_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current and lapsed subscribers per tier and channel, by tracked and by recalled channel."""
     return economics.channel_conversion(_members(spark, data_dir))

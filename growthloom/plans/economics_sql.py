@@ -51,6 +51,12 @@ SUBSCRIBER_TIER_JOIN = """
                       ELSE 'both' END AS found_in
     FROM subscribers s FULL JOIN subscriber_tiers t ON s.subid = t.subid"""
 
+TIER_CONVERSION = f"""
+    WITH {_TABLES}
+    SELECT tier, {_STATUS}, subscribed / count(*) AS subscribed_share, lapsed / count(*) AS lapsed_share
+    FROM members WHERE tier IS NOT NULL AND current_sub_tf IS NOT NULL AND attribution_technical <> ''
+    GROUP BY tier"""
+
 TIER_CHANNEL_CONVERSION = f"""
     WITH {_TABLES},
     sourced AS (

@@ -13,7 +13,8 @@ from growthloom.sources.workspace import new_run_folder
 
 def exposure_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store usable exposures, quarantine the rest, and return every row with its calendar and status."""
-    return ingest_exposures(spark, table_path(data_dir, EXPOSURES), new_run_folder(spark, "ingest"))
+    stored = ingest_exposures(spark, table_path(data_dir, EXPOSURES), new_run_folder(spark, "ingest"))
+    return stored.drop("market", "loaded_at")
 
 
 def conversion_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,43 +4,39 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from growthloom.jobs.streams import follow, follow_offers
 from growthloom.sources.schemas import CHURN_CUSTOMERS
-from growthloom.sources.tables import read_table, stream_input, table_path
+from growthloom.sources.tables import table_path
 from growthloom.sources.workspace import new_run_folder
-from growthloom.streaming import monitors, offers
+from growthloom.streaming.monitors import MONITORS
 
 
 def stream_ab_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each market's trial verdict, with re-sent exposures counted once."""
-    return _catch_up(spark, data_dir, monitors.TRIAL_VERDICTS)
+    return _catch_up(spark, data_dir, "trial-verdicts")
 
 
 def stream_channel_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credited conversions per attribution model, tier and channel."""
-    return _catch_up(spark, data_dir, monitors.CHANNEL_CREDIT)
+    return _catch_up(spark, data_dir, "channel-credit")
 
 
 def stream_ticket_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticket's basket and published segment, corrected when late lines arrive."""
-    return _catch_up(spark, data_dir, monitors.TICKET_SEGMENTS)
+    return _catch_up(spark, data_dir, "ticket-segments")
 
 
 def stream_store_hourly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units sold of each menu item per store and clock hour."""
-    return _catch_up(spark, data_dir, monitors.HOURLY_DEMAND)
+    return _catch_up(spark, data_dir, "hourly-demand")
 
 
 def stream_churn_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer scored by a saved churn model, and flagged for the retention offer above 60%."""
-    output_dir = new_run_folder(spark, "offers")
-    offers.save_model(read_table(spark, data_dir, CHURN_CUSTOMERS), output_dir)
-    arriving = stream_input(spark, table_path(data_dir, CHURN_CUSTOMERS), CHURN_CUSTOMERS)
-    offers.start(arriving, output_dir).awaitTermination()
-    return offers.current(spark, output_dir)
-
-
-def _catch_up(spark: SparkSession, data_dir: str, monitor: monitors.Monitor) -> DataFrame:
-    output_dir = new_run_folder(spark, "monitor")
-    arriving = stream_input(spark, table_path(data_dir, monitor.source), monitor.source)
-    monitor.start(arriving, output_dir).awaitTermination()
-    return monitor.current(spark, output_dir)
+    customers_path = table_path(data_dir, CHURN_CUSTOMERS)
+    return follow_offers(spark, customers_path, customers_path, new_run_folder(spark, "offers"))
+
+
+def _catch_up(spark: SparkSession, data_dir: str, monitor: str) -> DataFrame:
+    inbox_path = table_path(data_dir, MONITORS[monitor].source)
+    return follow(spark, monitor, inbox_path, new_run_folder(spark, monitor))

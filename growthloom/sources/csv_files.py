@@ -1,14 +1,19 @@
-"""Headered UTF-8 CSV in the RFC 4180 dialect, written and read without changing a value."""
+"""Headered UTF-8 CSV in the RFC 4180 dialect, written and read without changing a value.
+
+Empty text and null stay apart. Text may hold line breaks, so a file with text columns is read by one task and
+a large input should come as many files; purely numeric files are split as usual.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
-from growthloom.functions.sql import quoted
-from growthloom.sources.schemas import ddl
+from growthloom.functions.sql import literal, quoted
+from growthloom.sources.folders import replacing_writer
+from growthloom.sources.schemas import SAVED_INDEX, Table, ddl
 
 _DIALECT = {
     "header": True,
@@ -22,37 +27,40 @@ _DIALECT = {
 _NULL_STAND_IN = chr(0xFFFF) * 3
 
 
-def csv_header(spark: SparkSession, path: str) -> list[str]:
-    """The column names of a CSV input, without a byte order mark. Blank ones are ``_c<position>``."""
-    return spark.read.options(**_DIALECT, multiLine=True).csv(path).columns
+def read_csv(spark: SparkSession, path: str, columns: Mapping[str, str]) -> DataFrame:
+    """Read files that hold exactly ``columns``, failing on another header or a value of another type."""
+    return _reader(spark, columns).csv(path)
 
 
-def read_csv(
-    spark: SparkSession, path: str, columns: Mapping[str, str], check_header: bool = True
-) -> DataFrame:
-    """Read files that hold exactly ``columns``, failing on a value that does not fit its type.
+def read_csv_table(spark: SparkSession, path: str, table: Table) -> DataFrame:
+    """Read the declared columns of ``table`` from files in any column order.
 
-    Empty text and null stay apart. Text may hold line breaks, so a file with text columns is read by one
-    task and a large input should come as many files; purely numeric files are split as usual.
+    Notebooks write whole numbers as ``3.0`` once a column has gaps, and 0/1 labels as ``True``; columns
+    declared as ``int`` accept both.
     """
-    return (
-        spark.read.schema(ddl(columns))
-        .options(**_DIALECT, nullValue=_NULL_STAND_IN, mode="FAILFAST")
-        .options(multiLine="string" in columns.values(), enforceSchema=not check_header)
-        .csv(path)
+    headers = spark.read.options(**_DIALECT, multiLine=True).csv(path).columns
+    names = table.match(headers)
+    declared = {header: table.type_of(names.get(header)) for header in headers}
+    whole = [header for header, data_type in declared.items() if data_type == "int"]
+    reader = _reader(spark, declared).schema(ddl({**declared, **dict.fromkeys(whole, "string")}))
+    return reader.csv(path).selectExpr(
+        *(
+            f"{_whole_number_sql(header) if header in whole else quoted(header)} AS {quoted(name)}"
+            for header, name in names.items()
+        )
     )
 
 
 def write_csv(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Write ``df`` in place of any earlier output, optionally as one folder per value of ``partition_by``."""
-    writer = df.write.mode("overwrite").options(**_DIALECT, timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS")
+    """Write ``df`` in place of an earlier output, optionally with a folder per value of ``partition_by``."""
+    writer = replacing_writer(df, path).options(**_DIALECT, timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS")
     writer.partitionBy(*partition_by).csv(path)
 
 
 def write_indexed_csv(df: DataFrame, path: str) -> None:
     """Write ``df`` behind an unnamed column of distinct row numbers, the layout that notebooks exchange."""
     indexed = df.select(F.monotonically_increasing_id().alias(""), "*")
-    indexed.write.mode("overwrite").options(**_DIALECT, emptyValue="").csv(path)
+    replacing_writer(indexed, path).options(**_DIALECT, emptyValue="").csv(path)
 
 
 def read_indexed_csv(spark: SparkSession, path: str, columns: Mapping[str, str]) -> DataFrame:
@@ -62,4 +70,26 @@ def read_indexed_csv(spark: SparkSession, path: str, columns: Mapping[str, str])
         f"nullif({quoted(name)}, {blanks[kind]}) AS {quoted(name)}" if kind in blanks else quoted(name)
         for name, kind in columns.items()
     ]
-    return read_csv(spark, path, {"_index": "bigint", **columns}, check_header=False).selectExpr(*values)
+    return read_csv(spark, path, {SAVED_INDEX: "bigint", **columns}).selectExpr(*values)
+
+
+def _reader(spark: SparkSession, columns: Mapping[str, str]) -> DataFrameReader:
+    """Headers are checked against ``columns`` unless the first is blank, which Spark cannot check."""
+    return spark.read.schema(ddl(columns)).options(
+        **_DIALECT,
+        mode="FAILFAST",
+        nullValue=_NULL_STAND_IN,
+        multiLine="string" in columns.values(),
+        enforceSchema=SAVED_INDEX in columns,
+    )
+
+
+def _whole_number_sql(header: str) -> str:
+    text = quoted(header)
+    readings = (
+        f"try_cast({text} AS int)",
+        f"try_cast(regexp_replace({text}, '[.]0*$', '') AS int)",
+        f"CASE lower({text}) WHEN 'true' THEN 1 WHEN 'false' THEN 0 END",
+        f"raise_error(concat({literal(f'{header} is not a whole number: ')}, {text}))",
+    )
+    return f"IF({text} IS NULL, NULL, coalesce({', '.join(readings)}))"

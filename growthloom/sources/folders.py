@@ -1,8 +1,32 @@
-"""Looking at folders on any file system that Spark can reach."""
+"""Output folders and markers, on any file system that Spark can reach."""
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import posixpath
+
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+
+# Whatever the session's defaults: replace whole outputs, and mark committed ones with a _SUCCESS file.
+_WRITE_OPTIONS = {
+    "partitionOverwriteMode": "static",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
+}
+
+
+def replacing_writer(df: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that replaces this library's earlier output at or below ``path``, and nothing else.
+
+    The first write leaves a marker beside the folder. A folder that exists without one is somebody else's,
+    such as an input, and is refused.
+    """
+    spark = df.sparkSession
+    parent, name = posixpath.split(path.rstrip("/"))
+    marker = posixpath.join(parent, f"_{name}.growthloom")
+    if not exists(spark, marker):
+        if exists(spark, path):
+            raise FileExistsError(f"{path} exists and is not an earlier output, so it will not be replaced")
+        touch(spark, marker)
+    return df.write.mode("overwrite").options(**_WRITE_OPTIONS)
 
 
 def exists(spark: SparkSession, path: str) -> bool:

@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from growthloom.sources.folders import finished_outputs
+from growthloom.sources.folders import finished_outputs, replacing_writer
 
 _SNAPSHOT, _CHANGES = "snapshot", "changes"
 
@@ -24,6 +24,7 @@ class KeyedTable:
 
     path: str
     keys: Sequence[str]
+    schema: str | None = None
     max_changes: int = 16
 
     def latest_version(self, spark: SparkSession) -> int | None:
@@ -33,26 +34,35 @@ class KeyedTable:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The current row of every key."""
-        folders = self._live_folders(spark)
-        if not folders:
+        paths = [f"{self.path}/{folder}" for folder in self._live_folders(spark)]
+        if not paths:
             raise FileNotFoundError(f"nothing has been written to {self.path}")
-        return self._latest_rows([spark.read.parquet(f"{self.path}/{folder}") for folder in folders])
+        reader = spark.read.schema(self.schema or spark.read.parquet(paths[0]).schema)
+        return self._latest_rows([reader.parquet(path) for path in paths])
 
     def upsert(self, rows: DataFrame, version: int) -> bool:
         """Insert or replace ``rows``, one per key. A version that is not new is ignored, and gives False."""
         folders = self._live_folders(rows.sparkSession)
-        if folders and version <= _version(folders[-1]):
+        if not folders:
+            self.write_snapshot(rows, version)
+        elif version <= _version(folders[-1]):
             return False
-        kind = _CHANGES if 0 < len(folders) <= self.max_changes else _SNAPSHOT
-        if folders and kind == _SNAPSHOT:
-            rows = self._latest_rows([self.read(rows.sparkSession), rows])
-        writer = rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(f"{self.path}/{version:010d}-{kind}")
+        elif len(folders) > self.max_changes:
+            self.write_snapshot(self._latest_rows([self.read(rows.sparkSession), rows]), version)
+        else:
+            self._write(rows, version, _CHANGES)
         return True
 
+    def write_snapshot(self, rows: DataFrame, version: int) -> None:
+        """Make ``rows`` the whole table as of a new version."""
+        self._write(rows, version, _SNAPSHOT)
+
+    def _write(self, rows: DataFrame, version: int, kind: str) -> None:
+        replacing_writer(rows, self.path).parquet(f"{self.path}/{version}-{kind}")
+
     def _live_folders(self, spark: SparkSession) -> list[str]:
         """The last snapshot and the changes since."""
-        folders = finished_outputs(spark, self.path)
+        folders = sorted(finished_outputs(spark, self.path), key=_version)
         snapshots = [index for index, folder in enumerate(folders) if folder.endswith(_SNAPSHOT)]
         return folders[snapshots[-1] :] if snapshots else []
 

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import re
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from growthloom.functions.sql import quoted
 
+# What Spark calls a first column without a header, which is how notebooks save their row index.
+SAVED_INDEX = "_c0"
+
 
 def ddl(columns: Mapping[str, str]) -> str:
     """Column names and types as a schema string."""
@@ -30,6 +34,25 @@ class Table:
         """The names of the columns that have one of the given types."""
         return tuple(name for name, data_type in self.columns.items() if data_type in data_types)
 
+    def type_of(self, name: str | None) -> str:
+        """A column's declared type; anything undeclared is text."""
+        return self.columns.get(name, "string")
+
+    def match(self, headers: Sequence[str]) -> dict[str, str]:
+        """The declared name of each header that has one. A saved index stands in for a missing first column."""
+        names = {header: self.aliases.get(header.lower(), header.lower()) for header in headers}
+        first_column = next(iter(self.columns))
+        if SAVED_INDEX in names and first_column not in names.values():
+            names[SAVED_INDEX] = first_column
+        known = {
+            header: name
+            for header, name in names.items()
+            if name in self.columns or (self.series and re.fullmatch(self.series, name))
+        }
+        if not known:
+            raise ValueError(f"none of the columns {list(headers)} belongs to the table {self.name}")
+        return known
+
 
 EXPOSURES = Table(
     "ab_trial",
@@ -57,7 +80,7 @@ JOURNEYS = Table(
     series=TOUCH_COLUMN,
 )
 
-CAMPAIGN_SPEND = Table("campaign_spend", {"tier": "string", "spend": "string"})
+CAMPAIGN_SPEND = Table("campaign_spend", {"tier": "string", "spend": "string"}, aliases={"0": "spend"})
 
 TIER_SPEND = Table("tier_spend", {"tier": "string", "spend": "string"})
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
@@ -11,7 +10,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from growthloom.functions.sql import quoted
-from growthloom.sources.csv_files import csv_header, read_csv
+from growthloom.sources.csv_files import read_csv_table
 from growthloom.sources.folders import is_folder
 from growthloom.sources.schemas import Table, ddl
 
@@ -30,20 +29,15 @@ def read_input(spark: SparkSession, path: str, table: Table) -> DataFrame:
     """A job's input: Parquet if the path ends in ``.parquet``, otherwise headered CSV.
 
     Columns are found by name or alias, in any order and case, and get their declared types; nothing is
-    inferred from values. Other columns, such as a saved row index, are left out.
+    inferred from values. Other columns are left out.
     """
-    if path.rstrip("/").endswith(".parquet"):
-        raw = spark.read.parquet(path)
-        known = _match_headers(raw.columns, table)
-    else:
-        headers = csv_header(spark, path)
-        known = _match_headers(headers, table)
-        layout = {header: table.columns.get(known.get(header), "string") for header in headers}
-        raw = read_csv(spark, path, layout, check_header="_c0" not in headers)
+    if not path.rstrip("/").endswith(".parquet"):
+        return read_csv_table(spark, path, table)
+    raw = spark.read.parquet(path)
     return raw.selectExpr(
         *(
-            f"CAST({quoted(header)} AS {table.columns.get(name, 'string')}) AS {quoted(name)}"
-            for header, name in known.items()
+            f"CAST({quoted(header)} AS {table.type_of(name)}) AS {quoted(name)}"
+            for header, name in table.match(raw.columns).items()
         )
     )
 
@@ -64,16 +58,3 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     columns = list(zip(*rows)) or [()] * len(layout)
     arrays = [pa.array(values, field.type, from_pandas=True) for values, field in zip(columns, layout)]
     return spark.createDataFrame(pa.table(arrays, schema=layout), fields)
-
-
-def _match_headers(headers: Sequence[str], table: Table) -> dict[str, str]:
-    """The declared name of every header that has one."""
-    names = {header: table.aliases.get(header.lower(), header.lower()) for header in headers}
-    known = {
-        header: name
-        for header, name in names.items()
-        if name in table.columns or (table.series and re.fullmatch(table.series, name))
-    }
-    if not known:
-        raise ValueError(f"none of the columns {list(headers)} belongs to the table {table.name}")
-    return known

@@ -6,9 +6,10 @@ the batch analysis of everything that has arrived.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -46,7 +47,7 @@ def market_verdicts(exposures: DataFrame, trial: Trial = Trial()) -> DataFrame:
     """Each market's two-sided test, counting a re-sent exposure once. Rows without an id all count."""
     rows = usable_exposures(exposures, trial).where("in_trial AND market IS NOT NULL")
     rows = rows.select("id", "exposure_day", "treated", "market", "purchase_tf")
-    once = rows.where("id IS NOT NULL").dropDuplicates().unionByName(rows.where("id IS NULL"))
+    once = _first_copies(rows.where("id IS NOT NULL")).unionByName(rows.where("id IS NULL"))
     return z_test(arm_counts(once, ["market"]), trial)
 
 
@@ -64,7 +65,23 @@ def segmented_tickets(lines: DataFrame) -> DataFrame:
     return with_published_segment(build_baskets(lines))
 
 
-TRIAL_VERDICTS = Monitor(EXPOSURES, market_verdicts, ("market",))
-CHANNEL_CREDIT = Monitor(JOURNEYS, tier_credit, ("model", "tier", "channel"))
-TICKET_SEGMENTS = Monitor(TICKET_LINES, segmented_tickets, ("ticket_id",))
-HOURLY_DEMAND = Monitor(TICKET_LINES, hourly_demand, ("location_id", "hour_start"))
+def _first_copies(stream: DataFrame) -> DataFrame:
+    """Drop rows that were seen before.
+
+    On a stream ``dropDuplicates`` shuffles every copy of a row to one task, so copies are first thinned out
+    within each Arrow batch. A crawler that repeats itself then sends one row per batch.
+    """
+
+    def thin_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates()
+
+
+MONITORS = {
+    "trial-verdicts": Monitor(EXPOSURES, market_verdicts, ("market",)),
+    "channel-credit": Monitor(JOURNEYS, tier_credit, ("model", "tier", "channel")),
+    "ticket-segments": Monitor(TICKET_LINES, segmented_tickets, ("ticket_id",)),
+    "hourly-demand": Monitor(TICKET_LINES, hourly_demand, ("location_id", "hour_start")),
+}

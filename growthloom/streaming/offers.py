@@ -8,10 +8,12 @@ from pyspark.sql.streaming import StreamingQuery
 from growthloom.functions.sql import literal
 from growthloom.operators.churn import ChurnStudy
 from growthloom.operators.regression import SCORING_TOLERANCE, Predictor
-from growthloom.sources.folders import finished_outputs
+from growthloom.sources.folders import finished_outputs, replacing_writer
 from growthloom.sources.tables import small_table
 from growthloom.streaming.sinks import checkpointed_writer
 
+OFFER_THRESHOLD = 0.6
+
 _MODEL_SCHEMA = "position int, term string, coefficient double"
 _OFFER_SCHEMA = "subid bigint, score double, make_offer boolean"
 
@@ -26,7 +28,8 @@ def save_model(history: DataFrame, output_dir: str, study: ChurnStudy = ChurnStu
         return
     coefficients = study.fit(study.labelled(history), SCORING_TOLERANCE)["logit"].predictor.coefficients
     rows = [(position, *entry) for position, entry in enumerate(coefficients.items())]
-    small_table(spark, rows, _MODEL_SCHEMA).coalesce(1).write.mode("overwrite").parquet(f"{output_dir}/model")
+    path = f"{output_dir}/model"
+    replacing_writer(small_table(spark, rows, _MODEL_SCHEMA).coalesce(1), path).parquet(path)
 
 
 def load_model(spark: SparkSession, output_dir: str) -> Predictor:
@@ -36,7 +39,7 @@ def load_model(spark: SparkSession, output_dir: str) -> Predictor:
 
 
 def start(
-    customers: DataFrame, output_dir: str, every: str | None = None, threshold: float = 0.6
+    customers: DataFrame, output_dir: str, every: str | None = None, threshold: float = OFFER_THRESHOLD
 ) -> StreamingQuery:
     """Append each customer's score, null if a covariate is missing, and whether it exceeds ``threshold``."""
     score = load_model(customers.sparkSession, output_dir).score_sql

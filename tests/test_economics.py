@@ -24,6 +24,11 @@ def test_worked_tier_economics(spark):
     assert [row.clv for row in tiers] == pytest.approx([0.27, 30.66, 50.92, None], abs=0.005)
     assert [row.budget for row in tiers] == [32, 12_550, 26_823, -3820]
 
+    on_added_spend = economics.Pricing(cumulative=False)
+    for analysis in (economics.tier_economics, economics.clv_vs_cac):
+        second = analysis(members, spend, on_added_spend).where("tier = 2").first()
+        assert second.clv == pytest.approx(4.7343 * 8 - 7111 / 4093)
+
 
 def test_response_curves_recover_a_planted_elasticity(spark):
     history = [("root", 1, 1.0, 10), ("root", 2, 15.0, 10), ("root", 3, 65.0, 10), ("new", 3, 50.0, 4)]

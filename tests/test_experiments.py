@@ -30,6 +30,7 @@ def test_a_worse_treatment_rejects_only_the_two_sided_test(spark):
     one, two = (experiments.z_test(counts, sides=sides).first() for sides in (1, 2))
     assert (two.z_score, two.p_value, two.reject) == (pytest.approx(-3), pytest.approx(0.002699796063), True)
     assert (one.p_value, one.reject) == (pytest.approx(0.998650101968), False)
+    assert experiments.z_test(counts, signed=True).first().p_value == 2 * one.p_value
 
 
 def test_subsamples_have_the_required_size_even_among_identical_rows(spark):

@@ -4,7 +4,7 @@ from datetime import date, datetime
 import pytest
 
 from growthloom.functions import dates, distributions, indicators, numeric
-from growthloom.functions.draws import fast_draw_sql, keyed_draw_sql
+from growthloom.functions.draws import draws_below_sql, fast_draw_sql, keyed_draw_sql
 from growthloom.functions.sql import literal, quoted
 from tests.awkward import BAD_DATES, BAD_TIMES, STRAY_TEXT
 from tests.support import keyed_draw
@@ -83,6 +83,13 @@ def test_keyed_draws_can_be_reproduced_outside_spark(spark):
     assert draws == [keyed_draw(42, 7), keyed_draw(42, -1), None]
 
 
+def test_comparing_digests_equals_comparing_draws(spark):
+    draw = keyed_draw("s", 7)
+    shares = [-1, 0, math.nextafter(draw, 0), draw, math.nextafter(draw, 1), 1 - 1e-12, 1, 2]
+    below = column_of(spark, [7]).selectExpr(*(draws_below_sql("s", "x", share) for share in shares)).first()
+    assert list(below) == [draw < share for share in shares]
+
+
 def test_fast_draws_are_uniform_and_independent(spark):
     draws = spark.range(100_000).selectExpr(*(f"{fast_draw_sql(salt, 'id')} AS {salt}" for salt in "ab"))
     low, high, mean, correlation = draws.selectExpr("min(a)", "max(a)", "avg(a)", "corr(a, b)").first()
@@ -96,3 +103,10 @@ def test_indicators_encode_and_decode(spark):
     assert one_hot == [[1, 0, 0], [0, 0, 1], [0, 0, 0], [0, 0, 0]]
     decoded = evaluate(spark, [*one_hot[:3], [1, 1, 0]], indicators.decoded_level_sql("x", levels))
     assert decoded == ["a", "c", None, "b"]
+
+
+def test_indicators_of_a_group_span_several_words(spark):
+    codes = [0, 1, 63, 64, 64, 128]
+    bits = column_of(spark, codes).selectExpr(f"{indicators.code_bits_sql('x', 128)} AS bits")
+    [flags] = bits.selectExpr(indicators.multi_hot_sql("bits", 128)).first()
+    assert flags == [int(code in codes) for code in range(1, 129)]

@@ -63,8 +63,10 @@ def test_ingesting_twice_adds_nothing(spark, csv_path, awkward_dir, tmp_path):
 
 def test_daily_summary_ignores_a_repeated_batch_and_resumes(spark, awkward_dir, tmp_path):
     august = read_table(spark, awkward_dir, schemas.EXPOSURES).where("month(loaded_at) = 8")
-    first = rows_of(experiments.merge_loads(august, str(tmp_path)))
-    assert_same_rows(experiments.merge_loads(august, str(tmp_path)), first)
+    experiments.merge_loads(august, str(tmp_path))
+    stored = data_files(tmp_path)
+    experiments.merge_loads(august, str(tmp_path))
+    assert stored and data_files(tmp_path) == stored
     for _ in range(2):
         summary = experiments.update_daily_summary(spark, table_path(awkward_dir, schemas.EXPOSURES), str(tmp_path))
         assert_same_rows(summary, run_sql(awkward_dir, experiments_sql.CONVERSION_SUMMARY_UPSERT))

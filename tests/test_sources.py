@@ -5,6 +5,7 @@ from types import SimpleNamespace
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import SparkRuntimeException
 
 from growthloom.operators.levels import distinct_levels, vocabulary
 from growthloom.sources import schemas, workspace
@@ -34,6 +35,14 @@ def test_indexed_csv_has_an_unnamed_first_column_and_replaces_earlier_output(spa
     assert sorted(read_indexed_csv(spark, path, {"id": "bigint"}).collect()) == [(0,), (1,), (2,)]
 
 
+def test_a_folder_from_elsewhere_is_never_replaced(spark, tmp_path):
+    (tmp_path / "out").mkdir()
+    (tmp_path / "out" / "input.csv").write_text("id\n1\n")
+    with pytest.raises(FileExistsError):
+        write_csv(spark.range(1), str(tmp_path / "out"))
+    assert (tmp_path / "out" / "input.csv").exists()
+
+
 def test_input_columns_are_found_by_name_and_alias(spark, tmp_path):
     file = tmp_path / "trial.csv"
     file.write_text(",Variant,note,purchase_TF,date,id\n0,B,x,True,2020-08-01,5\n")
@@ -48,35 +57,46 @@ def test_input_may_have_a_byte_order_mark_and_windows_line_ends(spark, tmp_path)
     assert_same_rows(read_input(spark, str(file), schemas.TIER_SPEND), expected)
 
 
+def test_a_notebook_export_with_an_index_for_a_key_and_loose_whole_numbers(spark, tmp_path):
+    file = tmp_path / "customers.csv"
+    file.write_text(",churn_TF,hours,female\n0,True,1.5,1.0\n1,False,2,\n2,-1,,0\n")
+    customers = read_input(spark, str(file), schemas.CHURN_CUSTOMERS)
+    assert customers.columns == ["subid", "churn_tf", "hours_used", "female"]
+    assert customers.collect() == [(0, 1, 1.5, 1), (1, 0, 2.0, None), (2, -1, None, 0)]
+
+
 def test_journeys_may_have_any_number_of_touch_columns(spark, tmp_path):
     file = tmp_path / "journeys.csv"
     file.write_text("journey_id,touch12,touchy,touch1\n1,late,no,early\n")
     assert read_input(spark, str(file), schemas.JOURNEYS).columns == ["journey_id", "touch12", "touch1"]
 
 
-def test_a_value_of_the_wrong_type_stops_the_read(spark, tmp_path):
+@pytest.mark.parametrize(
+    ("line", "message"), [("one,1", "MALFORMED_RECORD"), ("1,second", "whole number"), ("1,2.5", "whole number")]
+)
+def test_a_value_of_the_wrong_type_stops_the_read(spark, tmp_path, line, message):
     file = tmp_path / "tiers.csv"
-    file.write_text("subid,tier\n1,second\n")
-    with pytest.raises(Py4JJavaError, match="MALFORMED_RECORD"):
+    file.write_text(f"subid,tier\n{line}\n")
+    with pytest.raises((Py4JJavaError, SparkRuntimeException), match=message):
         read_input(spark, str(file), schemas.SUBSCRIBER_TIERS).collect()
 
 
 def test_keyed_table_upserts_compacts_and_ignores_replays(spark, tmp_path):
-    table, expected = KeyedTable(str(tmp_path), ["k"], max_changes=2), {}
+    table, expected = KeyedTable(str(tmp_path / "table"), ["k"], max_changes=2), {}
     assert table.latest_version(spark) is None
-    for version, keys in enumerate([(1, 2), (2, None), (), (None, 3), (1,)]):
+    for version, keys in enumerate([(1, 2), (2, None), (), (None, 3), (1,)], start=8):
         assert table.upsert(small_table(spark, [(key, version) for key in keys], "k int, v int"), version)
         expected.update(dict.fromkeys(keys, version))
         assert_same_rows(table.read(spark), [{"k": key, "v": value} for key, value in expected.items()])
-    assert not table.upsert(small_table(spark, [(1, -1)], "k int, v int"), 4)
-    assert [path.name[-10:] for path in sorted(tmp_path.glob("*snapshot"))] == ["0-snapshot", "3-snapshot"]
+    assert not table.upsert(small_table(spark, [(1, -1)], "k int, v int"), 12)
+    assert {path.name for path in tmp_path.glob("table/*snapshot")} == {"8-snapshot", "11-snapshot"}
 
 
 def test_keyed_table_ignores_an_unfinished_write(spark, tmp_path):
-    table = KeyedTable(str(tmp_path), ["k"])
+    table = KeyedTable(str(tmp_path / "table"), ["k"])
     for version in (0, 1):
         table.upsert(small_table(spark, [(1, version)], "k int, v int"), version)
-    (tmp_path / "0000000001-changes" / "_SUCCESS").unlink()
+    (tmp_path / "table" / "1-changes" / "_SUCCESS").unlink()
     assert table.read(spark).collect() == [(1, 0)]
     assert table.upsert(small_table(spark, [(1, 7)], "k int, v int"), 1)
     assert table.read(spark).collect() == [(1, 7)]

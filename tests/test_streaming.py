@@ -6,7 +6,8 @@ import pytest
 from growthloom.plans import streams, streams_sql
 from growthloom.sources.schemas import CHURN_CUSTOMERS
 from growthloom.sources.tables import read_table, stream_input
-from growthloom.streaming import monitors, offers
+from growthloom.streaming import offers
+from growthloom.streaming.monitors import MONITORS
 from tests import brute_force
 from tests.brute_force import COVARIATES
 from tests.support import as_arrow, assert_same_rows, load_rows, run_sql
@@ -41,16 +42,17 @@ def expected_offers(data_dir):
 
 
 @pytest.mark.parametrize(
-    ("monitor", "statement"),
+    ("name", "statement"),
     [
-        (monitors.TRIAL_VERDICTS, streams_sql.STREAM_AB_MONITOR),
-        (monitors.CHANNEL_CREDIT, streams_sql.STREAM_CHANNEL_ATTRIBUTION),
-        (monitors.TICKET_SEGMENTS, streams_sql.STREAM_TICKET_SEGMENTS),
-        (monitors.HOURLY_DEMAND, streams_sql.STREAM_STORE_HOURLY_DEMAND),
+        ("trial-verdicts", streams_sql.STREAM_AB_MONITOR),
+        ("channel-credit", streams_sql.STREAM_CHANNEL_ATTRIBUTION),
+        ("ticket-segments", streams_sql.STREAM_TICKET_SEGMENTS),
+        ("hourly-demand", streams_sql.STREAM_STORE_HOURLY_DEMAND),
     ],
-    ids=["trial verdicts", "channel credit", "ticket segments", "hourly demand"],
+    ids=list(MONITORS),
 )
-def test_monitor_survives_batching_and_a_crash(spark, awkward_dir, tmp_path, monitor, statement):
+def test_monitor_survives_batching_and_a_crash(spark, awkward_dir, tmp_path, name, statement):
+    monitor = MONITORS[name]
     output = run_with_a_crash(spark, awkward_dir, monitor.source, tmp_path, monitor.start)
     assert_same_rows(monitor.current(spark, output), run_sql(awkward_dir, statement))
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
