@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 import argparse
-import dataclasses
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import asdict, is_dataclass, replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,7 +51,7 @@ def build_parser() -> argparse.ArgumentParser:
         summary = _summary(job).replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=inspect.getdoc(job))
         for parameter, default in _parameters(job).items():
-            fields = dataclasses.asdict(default) if dataclasses.is_dataclass(default) else {parameter: default}
+            fields = asdict(default) if is_dataclass(default) else {parameter: default}
             for field, value in fields.items():
                 command.add_argument(f"--{field.replace('_', '-')}", **_option_style(value))
     return parser
@@ -71,7 +71,8 @@ def _summary(function: Callable) -> str:
 
 def _parameters(job: Callable) -> dict[str, object]:
     """The defaults of a job's parameters after the session."""
-    return {parameter.name: parameter.default for parameter in [*inspect.signature(job).parameters.values()][1:]}
+    _, *parameters = inspect.signature(job).parameters.values()
+    return {parameter.name: parameter.default for parameter in parameters}
 
 
 def _option_style(default: object) -> dict[str, object]:
@@ -88,10 +89,12 @@ def _option_style(default: object) -> dict[str, object]:
 
 
 def _job_arguments(job: Callable, options: dict[str, object]) -> dict[str, object]:
+    """The job's arguments, with the options that belong to a settings class gathered into one."""
     values = {name: tuple(value) if isinstance(value, list) else value for name, value in options.items()}
-    return {
-        parameter: type(default)(**{field: values[field] for field in dataclasses.asdict(default)})
-        if dataclasses.is_dataclass(default)
-        else values[parameter]
-        for parameter, default in _parameters(job).items()
-    }
+    arguments = {}
+    for parameter, default in _parameters(job).items():
+        if is_dataclass(default):
+            arguments[parameter] = replace(default, **{field: values[field] for field in asdict(default)})
+        else:
+            arguments[parameter] = values[parameter]
+    return arguments

@@ -18,6 +18,11 @@ def draws_below_sql(salt: str | int, key: str, share: float) -> str:
     return f"({digest_sql(salt, key)} < {digest_bound_sql(literal(float(share)))})"
 
 
+def is_test_sql(key: str, test_share: float) -> str:
+    """True for about ``test_share`` of the keys. A row keeps its side however the table grows."""
+    return draws_below_sql("split", key, test_share)
+
+
 def digest_sql(salt: str | int, key: str) -> str:
     """The text behind a keyed draw. Comparing it costs half as much as converting it to a number."""
     return f"md5(concat({literal(f'{salt}:')}, string({quoted(key)})))"

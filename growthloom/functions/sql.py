@@ -12,6 +12,9 @@ from collections.abc import Iterable, Mapping
 from datetime import date, datetime
 from numbers import Integral, Real
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 _PLAIN_TEXT = re.compile(r"[A-Za-z0-9_ :]*")
 
 
@@ -45,6 +48,16 @@ def literal(value: object) -> str:
     raise TypeError(f"no SQL literal for a {type(value).__name__}")
 
 
+def aliased(expressions: Mapping[str, str]) -> list[str]:
+    """Expressions by column name, as arguments for ``selectExpr``."""
+    return [f"{expression} AS {quoted(name)}" for name, expression in expressions.items()]
+
+
+def named(**expressions: str) -> list[Column]:
+    """Expressions by column name, as arguments for ``agg``, ``groupBy`` or ``select``."""
+    return [F.expr(expression) for expression in aliased(expressions)]
+
+
 def array_sql(items: Iterable[str]) -> str:
     """An array of the given expressions."""
     return f"array({', '.join(items)})"

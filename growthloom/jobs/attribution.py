@@ -71,8 +71,8 @@ def report_acquisition_costs(
         credit_balance=attribution.credit_balance(handed_out, journeys, rules),
     )
     write_csv(acquisition.cac_report(saved["marginal_cac"], tiers), f"{output_dir}/cac_by_model", ["model"])
-    for row in saved["credit_balance"].where("NOT balanced").collect():
-        log.warning("Model %s gave %s credit for %d conversions", row.model, row.total_credit, row.conversions)
+    for model, conversions, total_credit, _ in saved["credit_balance"].where("NOT balanced").collect():
+        log.warning("Model %s gave %s credit for %d conversions", model, total_credit, conversions)
     return saved["marginal_cac"]
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from growthloom.operators import churn, retention
 from growthloom.operators.churn import ChurnStudy
+from growthloom.operators.regression import coefficient_table
 from growthloom.operators.retention import SWEEPABLE, Offer
 from growthloom.sources.reports import save_reports
 from growthloom.sources.schemas import CHURN_CUSTOMERS
@@ -29,7 +30,7 @@ def backtest_retention(
     customers = read_input(spark, customers_path, CHURN_CUSTOMERS)
     fits = study.fit(study.train(customers))
     coefficients = {
-        f"{model}_coefficients": fit.coefficient_table(spark).withColumn("converged", F.lit(fit.converged))
+        f"{model}_coefficients": coefficient_table(spark, fit).withColumn("converged", F.lit(fit.converged))
         for model, fit in fits.items()
     }
     with cached(churn.with_scores(study.test(customers), fits).drop(*study.covariates)) as scored:

@@ -2,16 +2,12 @@
 
 from __future__ import annotations
 
-import re
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from growthloom.functions.sql import quoted
+from growthloom.models.encoding import FeatureSpace
+from growthloom.models.kmeans import Clustering
 from growthloom.operators import correlation, distribution, profiling, segments, subscriber_segments
-from growthloom.operators.encoding import FeatureSpace
-from growthloom.operators.kmeans import Clustering
 from growthloom.operators.segments import CLUSTERS
 from growthloom.operators.subscriber_segments import has_full_profile
 from growthloom.sources.csv_files import read_csv, read_indexed_csv, write_indexed_csv
@@ -152,26 +148,12 @@ def _tag(subscribers: DataFrame, clusters: int) -> tuple[DataFrame, FeatureSpace
 
 def _tagged_tables(tagged: DataFrame, space: FeatureSpace) -> dict[str, DataFrame]:
     """The table with a column for every feature, and the list that gives each header's exact feature name."""
-    headers = _plain_headers(space.names)
-    features = [f"{value} AS {quoted(header)}" for value, header in zip(space.feature_sql, headers)]
-    wide = tagged.selectExpr("subid", *features, "cluster")
+    wide = space.one_hot(tagged, before=["subid"], after=["cluster"])
     listed = [(place, *column, space.names[place]) for place, column in enumerate(wide.dtypes[1:-1])]
     feature_list = small_table(tagged.sparkSession, listed, ddl(_FEATURE_LIST))
     return {"tagged_subscribers": wide, "feature_list": feature_list}
 
 
-def _plain_headers(names: Sequence[str]) -> list[str]:
-    """Headers without punctuation that stay distinct when case is ignored, as Spark ignores it."""
-    headers, taken = [], set()
-    for name in names:
-        header = re.sub(r"\W+", "_", name)
-        while header.casefold() in taken:
-            header += "_"
-        taken.add(header.casefold())
-        headers.append(header)
-    return headers
-
-
 def _mean_table(spark: SparkSession, space: FeatureSpace, fit: Clustering) -> DataFrame:
     rows = [
         (cluster, feature, round(size), mean)

@@ -6,10 +6,10 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from growthloom.models.mixture import Mixture, fit_mixture
+from growthloom.models.points import distinct_points
 from growthloom.operators import ticket_segments
 from growthloom.operators.baskets import build_baskets, store_positions
-from growthloom.operators.mixture import Mixture, fit_mixture
-from growthloom.operators.points import distinct_points
 from growthloom.operators.segments import CLUSTERS, find_clusters
 from growthloom.operators.ticket_segments import BASKET_SPACE
 from growthloom.sources.reports import save_reports

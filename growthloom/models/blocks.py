@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame
 import growthloom
 
 FAN_IN = 64
-CELLS_PER_BLOCK = 2**20
+MAX_BLOCK_ROWS = 2500
+MAX_BLOCK_CELLS = 2**22
 
 _PARTIALS = "slot bigint, summary binary"
 
@@ -59,7 +60,7 @@ def fold_blocks(
     ``working_width`` is the number of values per row that ``summarise`` holds, where that exceeds the number
     of features. Giving the known number of ``partitions`` saves planning the input twice.
     """
-    block_rows = max(64, CELLS_PER_BLOCK // max(boundaries[-1], working_width))
+    block_rows = min(MAX_BLOCK_ROWS, math.ceil(MAX_BLOCK_CELLS / max(boundaries[-1], working_width)))
 
     def fold_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = None

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from growthloom.functions.indicators import level_code_sql
 from growthloom.functions.numeric import finite_sql
-from growthloom.functions.sql import array_sql, literal, quoted, rows_sql
+from growthloom.functions.sql import aliased, array_sql, literal, quoted, rows_sql
 
 
 @dataclass(frozen=True)
@@ -46,20 +47,35 @@ class FeatureSpace:
         return [finite_sql(name, self.missing) for name in self.measures]
 
     @property
-    def feature_sql(self) -> list[str]:
-        """One expression for each of ``names``."""
+    def compact_columns(self) -> list[str]:
+        """The columns of the compact form: one for each measure, then one code for each category."""
+        return [f"_x{index}" for index in range(len(self.measures) + len(self.levels))]
+
+    @property
+    def headers(self) -> list[str]:
+        """``names`` as column names: without punctuation, and distinct even to Spark, which ignores case."""
+        headers: dict[str, str] = {}
+        for name in self.names:
+            header = re.sub(r"\W+", "_", name)
+            while header.casefold() in headers:
+                header += "_"
+            headers[header.casefold()] = header
+        return list(headers.values())
+
+    def encode(self, df: DataFrame, *extra: str) -> DataFrame:
+        """The compact form of ``df``, followed by the ``extra`` expressions."""
+        codes = [level_code_sql(quoted(column), levels) for column, levels in self.levels.items()]
+        return df.selectExpr(*aliased(dict(zip(self.compact_columns, [*self.measure_sql, *codes]))), *extra)
+
+    def one_hot(self, df: DataFrame, before: Sequence[str] = (), after: Sequence[str] = ()) -> DataFrame:
+        """The wide form of ``df``: a column for each of ``headers``, between the named columns to keep."""
         indicators = [
             f"int({quoted(column)} <=> {literal(level)})"
             for column, levels in self.levels.items()
             for level in levels
         ]
-        return [*self.measure_sql, *indicators]
-
-    def encode(self, df: DataFrame, *extra: str) -> DataFrame:
-        """The compact form of ``df``: measures and codes as ``_x0``, ``_x1``..., then ``extra`` expressions."""
-        codes = [level_code_sql(quoted(column), levels) for column, levels in self.levels.items()]
-        compact = [f"{value} AS _x{index}" for index, value in enumerate([*self.measure_sql, *codes])]
-        return df.selectExpr(*compact, *extra)
+        features = aliased(dict(zip(self.headers, [*self.measure_sql, *indicators])))
+        return df.selectExpr(*map(quoted, before), *features, *map(quoted, after))
 
     def with_nearest(self, df: DataFrame, centres: Sequence[Sequence[float]], name: str) -> DataFrame:
         """Add the number of the nearest centre by Euclidean distance. Ties go to the lower number."""
@@ -70,14 +86,17 @@ class FeatureSpace:
         nearest = f"array_min({array_sql(distances)}).number AS {quoted(name)}"
         return self.encode(df, "*").selectExpr(*map(quoted, df.columns), nearest)
 
+    def offset_sql(self, location: Sequence[float]) -> list[str]:
+        """How far each measure of a compact row lies from a location."""
+        return [f"({column} - {literal(value)})" for column, value in zip(self.compact_columns, location)]
+
     def _distance_sql(self, centre: np.ndarray) -> str:
         """Squared distance of a compact row. A category's part of it is looked up by the row's code."""
         location, *categories, _ = np.split(centre, self.boundaries)
-        offsets = [f"(_x{index} - {literal(value)})" for index, value in enumerate(location)]
-        parts = [f"{offset} * {offset}" for offset in offsets]
-        for index, shares in enumerate(categories, len(location)):
+        parts = [f"{offset} * {offset}" for offset in self.offset_sql(location)]
+        for code, shares in zip(self.compact_columns[len(location) :], categories):
             by_code = shares @ shares + np.concatenate([[0.0], 1 - 2 * shares])
-            parts.append(f"{literal(by_code)}[_x{index}]")
+            parts.append(f"{literal(by_code)}[{code}]")
         return " + ".join(parts)
 
 

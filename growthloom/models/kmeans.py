@@ -14,7 +14,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from growthloom.operators.points import Coreset, Points
+from growthloom.models.points import Coreset, Points
 
 STARTS = 10
 CORESET_SIZE = 4096
@@ -92,7 +92,9 @@ def fit_kmeans(
     return best_fits(warmed, settle(points, warmed, tolerance, racing=True))
 
 
-def seed_runs(coreset: Coreset, cluster_counts: Sequence[int], starts: int = STARTS, seed: int = 0) -> list[Run]:
+def seed_runs(
+    coreset: Coreset, cluster_counts: Sequence[int], starts: int = STARTS, seed: int = 0
+) -> list[Run]:
     """``starts`` runs from k-means++ seeds, for every subset and cluster count."""
     random = np.random.default_rng(seed)
     runs = []

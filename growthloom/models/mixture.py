@@ -14,9 +14,9 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from growthloom.functions.sql import array_sql, literal, quoted
-from growthloom.operators.encoding import FeatureSpace
-from growthloom.operators.kmeans import CORESET_SIZE, LABELLING_TOLERANCE, best_fits, seed_runs, settle
-from growthloom.operators.points import Coreset, Points
+from growthloom.models.encoding import FeatureSpace
+from growthloom.models.kmeans import CORESET_SIZE, LABELLING_TOLERANCE, best_fits, seed_runs, settle
+from growthloom.models.points import Coreset, Points
 
 RIDGE = 1e-6
 
@@ -52,7 +52,7 @@ class Mixture:
         """Add the probabilities ``p0``, ``p1``... and the most probable ``component``, ties to the lower."""
         densities = []
         for peak, mean, whitener in self.density_terms():
-            offsets = [f"(_x{index} - {literal(value)})" for index, value in enumerate(mean)]
+            offsets = space.offset_sql(mean)
             scores = [" + ".join(f"{literal(w)} * {x}" for w, x in zip(axis, offsets)) for axis in whitener.T]
             densities.append(f"{literal(peak)} - ({' + '.join(f'pow({z}, 2)' for z in scores)}) / 2")
         numbers = range(len(densities))

@@ -1,18 +1,16 @@
-"""Turning measured response to spend into a budget, and judging budgets that planners propose."""
+"""Turning measured response to spend into a budget, and assessing budgets that planners propose."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from growthloom.functions.numeric import finite_sql
 from growthloom.functions.sql import array_sql, literal, quoted
 from growthloom.operators.spend import channel_spend_steps
 
-_SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
-
 
 def allocate_budget(credit: DataFrame, spend: DataFrame, models: Sequence[str], budget: float) -> DataFrame:
     """Choose a spend tier for every model and listed channel; tier 0 means no spend.
@@ -21,33 +19,35 @@ def allocate_budget(credit: DataFrame, spend: DataFrame, models: Sequence[str],
     cheapest first, until one would exceed the budget. A step counts as at least as dear as those below it,
     and one that fails to raise both spend and conversions closes its channel.
     """
-    up_the_channel = f"OVER (PARTITION BY model, channel ORDER BY tier {_SO_FAR})"
+    up_the_tiers = Window.partitionBy("model", "channel").orderBy("tier")
+    cheapest_first = Window.partitionBy("model").orderBy("price", "tier", "channel")
+    is_real_step = F.expr("tier = step_number AND gain > 0 AND spend_rise > 0")
     steps = (
         channel_spend_steps(spend)
         .selectExpr("*", f"explode({literal(models)}) AS model")
         .join(credit, ["model", "channel", "tier"], "left")
         .fillna(0)
+        # One shuffle of these few rows serves both windows and the grouping.
         .repartition("model")
-        .selectExpr(
-            "*",
-            "conversions - lag(conversions, 1, 0) OVER (PARTITION BY model, channel ORDER BY tier) AS gain",
-            f"count(*) {up_the_channel} = tier AS unbroken",
+        .withColumns(
+            {
+                "step_number": F.row_number().over(up_the_tiers),
+                "gain": F.col("conversions") - F.lag("conversions", default=0).over(up_the_tiers),
+            }
         )
-        .selectExpr(
-            "*",
-            f"bool_and(unbroken AND gain > 0 AND spend_rise > 0) {up_the_channel} AS on_sale",
-            f"max(try_divide(spend_rise, gain)) {up_the_channel} AS price",
+        .withColumns(
+            {
+                "on_sale": F.bool_and(is_real_step).over(up_the_tiers),
+                "price": F.max(F.try_divide("spend_rise", "gain")).over(up_the_tiers),
+            }
         )
+        .withColumn("outlay", F.sum(F.expr("IF(on_sale, spend_rise, 0)")).over(cheapest_first))
+        .withColumn("bought", F.expr(f"on_sale AND round(outlay, 8) <= {literal(budget)}"))
     )
-    outlay = f"sum(IF(on_sale, spend_rise, 0)) OVER (PARTITION BY model ORDER BY price, tier, channel {_SO_FAR})"
-    return (
-        steps.selectExpr("*", f"on_sale AND round({outlay}, 8) <= {literal(budget)} AS bought")
-        .groupBy("model", "channel")
-        .agg(
-            F.expr("max(IF(bought, tier, 0)) AS tier"),
-            F.expr("max(IF(bought, spend, 0)) AS spend"),
-            F.expr("bigint(round(max(IF(bought, conversions, 0)))) AS expected_conversions"),
-        )
+    return steps.groupBy("model", "channel").agg(
+        F.expr("max(IF(bought, tier, 0)) AS tier"),
+        F.expr("max(IF(bought, spend, 0)) AS spend"),
+        F.expr("bigint(round(max(IF(bought, conversions, 0)))) AS expected_conversions"),
     )
 
 

@@ -122,7 +122,7 @@ def journey_credits(journeys: DataFrame, rules: CreditRules = CreditRules()) ->
 def credit_totals(
     journeys: DataFrame, rules: CreditRules = CreditRules(), by: Sequence[str] = ("tier",)
 ) -> DataFrame:
-    """Credited ``conversions`` per ``by``, channel and model; 0 for channels seen only on unconverted paths."""
+    """Credited ``conversions`` per ``by``, channel and model; 0 for channels that never convert."""
     return _sum_credits(channel_credits(journeys, rules), [*by, "channel"], rules)
 
 

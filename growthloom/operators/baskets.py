@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from growthloom.functions import indicators
 from growthloom.functions.dates import keep_parsed, strict_timestamp
 from growthloom.functions.numeric import all_finite
-from growthloom.functions.sql import literal, quoted
+from growthloom.functions.sql import literal, named, quoted
 from growthloom.operators.levels import distinct_levels
 from growthloom.sources.workspace import checkpointed
 
@@ -23,7 +23,8 @@ MENU = ("burger", "fries", "salad", "shake")
 
 def usable_lines(lines: DataFrame) -> DataFrame:
     """The lines that have a store and a readable time, which is added as ``ordered_at``."""
-    return keep_parsed(lines.where("location_id IS NOT NULL"), "ordered_at", strict_timestamp("order_timestamp"))
+    located = lines.where("location_id IS NOT NULL")
+    return keep_parsed(located, "ordered_at", strict_timestamp("order_timestamp"))
 
 
 def build_baskets(lines: DataFrame, menu: Sequence[str] = MENU) -> DataFrame:
@@ -105,12 +106,8 @@ def audit_tickets(lines: DataFrame, menu: Sequence[str] = MENU) -> DataFrame:
         "extra_times": "greatest(count(ordered_at) - 1, 0)",
         "extra_stores": "greatest(count(store) - 1, 0)",
     }
-    figures = {"n_lines": f"sum(IF({time}, n, 0))", **defects}
-    return (
-        statements.groupBy("ticket_id")
-        .agg(*(F.expr(f"{sql} AS {figure}") for figure, sql in figures.items()))
-        .where(f"{' + '.join(defects)} > 0")
-    )
+    audited = statements.groupBy("ticket_id").agg(*named(n_lines=f"sum(IF({time}, n, 0))", **defects))
+    return audited.where(f"{' + '.join(defects)} > 0")
 
 
 def store_directory(lines: DataFrame) -> DataFrame:

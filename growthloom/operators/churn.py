@@ -8,15 +8,16 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from growthloom.functions.draws import is_test_sql
 from growthloom.functions.numeric import all_finite, bin_sql, highest_percent_below_sql
-from growthloom.functions.sql import literal, quoted, rows_sql
+from growthloom.functions.sql import literal, named, quoted, rows_sql
+from growthloom.models.linear import Design, Fit, fit_least_squares
+from growthloom.models.logistic import REPORTING_TOLERANCE, SCORING_TOLERANCE, fit_logistic
 from growthloom.operators.distribution import value_ranges
 from growthloom.operators.ranking import running_totals
-from growthloom.operators.regression import REPORTING_TOLERANCE, SCORING_TOLERANCE, Design, Fit
-from growthloom.operators.sampling import is_test_sql
 from growthloom.sources.tables import small_table
 from growthloom.sources.workspace import cached, checkpointed
 
@@ -27,7 +28,7 @@ ROC_THRESHOLDS_PCT = (0, 33, 66, 99)
 
 @dataclass(frozen=True)
 class ChurnStudy:
-    """What the models are fitted on, and the share of the customers held out to judge them."""
+    """What the models are fitted on, and the share of the customers held out to test them."""
 
     covariates: tuple[str, ...] = ("age", "income", "hours_used", "female")
     intercept: bool = True
@@ -53,7 +54,7 @@ class ChurnStudy:
         """Both models, fitted on labelled ``rows``."""
         with cached(rows.select(*self.covariates, LABEL)) as narrow:
             design = self.design(narrow)
-            return {"lpm": design.least_squares(), "logit": design.logistic(narrow, tolerance)}
+            return {"lpm": fit_least_squares(design), "logit": fit_logistic(design, narrow, tolerance)}
 
     def held_out_scores(self, customers: DataFrame) -> DataFrame:
         """Fit both models on the training customers and score the held-out ones."""
@@ -83,39 +84,38 @@ def customer_cells(scored: DataFrame, **buckets: str) -> DataFrame:
     Any grid of scenarios can then be evaluated on these cells instead of on customers. Every model has at
     least one cell, if only an empty one.
     """
-    keys = ["model", "churned", *buckets]
-    counted = (
-        per_model(scored)
-        .selectExpr("model", f"{LABEL} = 1 AS churned", *(f"{sql} AS {name}" for name, sql in buckets.items()))
-        .groupBy(*keys)
-        .agg(F.count("*").alias("customers"))
-    )
+    keys = named(churned=f"{LABEL} = 1", **buckets)
+    counted = per_model(scored).groupBy("model", *keys).agg(F.count("*").alias("customers"))
     empty = _model_table(scored).selectExpr("model", "0L AS customers")
     return counted.unionByName(empty, allowMissingColumns=True)
 
 
+def customers_where(**conditions: str) -> list[Column]:
+    """Aggregates that add up the customers of the cells which meet each condition."""
+    return named(**{name: f"sum(IF({condition}, customers, 0))" for name, condition in conditions.items()})
+
+
 def roc_points(scored: DataFrame, thresholds_pct: Sequence[int] = ROC_THRESHOLDS_PCT) -> DataFrame:
     """Confusion counts and rates when scores strictly above each whole-percent threshold predict churn."""
-    outcomes = {
-        "tn": "NOT churned AND threshold_pct > exceeded",
-        "fp": "NOT churned AND threshold_pct <= exceeded",
-        "fn": "churned AND threshold_pct > exceeded",
-        "tp": "churned AND threshold_pct <= exceeded",
-    }
+    outcomes = customers_where(
+        tn="NOT churned AND threshold_pct > exceeded",
+        fp="NOT churned AND threshold_pct <= exceeded",
+        fn="churned AND threshold_pct > exceeded",
+        tp="churned AND threshold_pct <= exceeded",
+    )
     return (
         customer_cells(scored, exceeded=highest_percent_below_sql("score"))
         .selectExpr("*", f"explode({literal(thresholds_pct)}) AS threshold_pct")
         .groupBy("model", "threshold_pct")
-        .agg(*(F.expr(f"sum(IF({cells}, customers, 0)) AS {name}") for name, cells in outcomes.items()))
+        .agg(*outcomes)
         .selectExpr("*", "try_divide(tp, tp + fn) AS tpr", "try_divide(fp, fp + tn) AS fpr")
     )
 
 
 def area_under_roc(scored: DataFrame) -> DataFrame:
     """The exact chance that a churner outscores a stayer, ties counting half, and its Gini coefficient."""
-    by_score = per_model(scored).groupBy("model", "score").agg(
-        F.expr(f"count_if({LABEL} = 1) AS churners"), F.expr(f"count_if({LABEL} = 0) AS stayers")
-    )
+    labels = named(churners=f"count_if({LABEL} = 1)", stayers=f"count_if({LABEL} = 0)")
+    by_score = per_model(scored).groupBy("model", "score").agg(*labels)
     totals = (
         running_totals(checkpointed(by_score), "model", "score", "stayers")
         .groupBy("model")

@@ -10,13 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from growthloom.functions.numeric import finite_sql
-from growthloom.functions.sql import literal, rows_sql
-from growthloom.operators.blocks import fold_blocks
-from growthloom.operators.encoding import FeatureSpace
+from growthloom.functions.sql import literal, named, rows_sql
+from growthloom.models.encoding import FeatureSpace
+from growthloom.models.pairwise import correlate
 from growthloom.operators.profiling import stack_as_text
 from growthloom.sources.tables import small_table
 
-MAX_MATRIX_FEATURES = 1000
 SMALLEST_REPORTED_VARIANCE = 1e-8
 
 
@@ -25,7 +24,7 @@ def correlation_matrix(df: DataFrame, space: FeatureSpace) -> DataFrame:
 
     It is null where either feature is constant on those rows.
     """
-    counts, correlations = _correlate(df, space)
+    counts, correlations = correlate(df, space)
     cells = zip(product(space.names, repeat=2), counts.ravel().tolist(), correlations.ravel().tolist())
     schema = "feature_x string, feature_y string, n_pairs bigint, r double"
     return small_table(df.sparkSession, ((*pair, n, r) for pair, n, r in cells), schema)
@@ -36,7 +35,7 @@ def principal_variances(df: DataFrame, space: FeatureSpace) -> DataFrame:
 
     Features are divided by their population deviation, and constant ones become 0.
     """
-    counts, correlations = _correlate(df, space)
+    counts, correlations = correlate(df, space)
     n, rows = int(counts.max()), []
     if n > 1:
         variances = np.linalg.eigvalsh(np.nan_to_num(correlations))[::-1][:n] * n / (n - 1)
@@ -56,19 +55,32 @@ def target_correlations(
     correlation follows from the counts of its level.
     """
     flagged = df.withColumn("_hit", F.expr(f"coalesce({target}, FALSE)"))
+    spreads = _measure_spreads(flagged, measures).unionByName(_level_spreads(flagged, categories))
+    r = "try_divide(covariance, sqrt(variance * hit_rate * (1 - hit_rate)))"
+    return spreads.selectExpr("feature", "n_pairs", f"{r} AS r")
+
+
+def screen_features(correlations: DataFrame, above: float, below: float = float("-inf")) -> DataFrame:
+    """The ``target_correlations`` with ``r`` over ``above`` or under ``below``, and their ``direction``."""
+    return correlations.where(f"r > {literal(above)} OR r < {literal(below)}").selectExpr(
+        "*", "IF(r > 0, 'positive', 'negative') AS direction"
+    )
+
+
+def _measure_spreads(flagged: DataFrame, measures: Sequence[str]) -> DataFrame:
     values = rows_sql({"feature": literal(name), "value": finite_sql(name)} for name in measures)
-    of_measures = (
-        flagged.selectExpr("_hit", values)
-        .where("value IS NOT NULL")
-        .groupBy("feature")
-        .agg(
-            F.expr("count(*) AS n_pairs"),
-            F.expr("avg(int(_hit)) AS hit_rate"),
-            F.expr("covar_pop(value, int(_hit)) AS covariance"),
-            F.expr("IF(min(value) = max(value), 0D, var_pop(value)) AS variance"),
-        )
+    figures = named(
+        n_pairs="count(*)",
+        hit_rate="avg(int(_hit))",
+        covariance="covar_pop(value, int(_hit))",
+        variance="IF(min(value) = max(value), 0D, var_pop(value))",
     )
-    of_levels = (
+    return flagged.selectExpr("_hit", values).where("value IS NOT NULL").groupBy("feature").agg(*figures)
+
+
+def _level_spreads(flagged: DataFrame, categories: Sequence[str]) -> DataFrame:
+    """The same figures for indicators. Null is counted as a level so that each column's levels add up."""
+    return (
         stack_as_text(flagged, categories, ["_hit"])
         .groupBy("column_name", "value_text")
         .agg(F.count("*").alias("n_rows"), F.count_if("_hit").alias("hits"))
@@ -86,70 +98,3 @@ def target_correlations(
             "n_rows / n_pairs * (1 - n_rows / n_pairs) AS variance",
         )
     )
-    return of_measures.unionByName(of_levels).selectExpr(
-        "feature", "n_pairs", "try_divide(covariance, sqrt(variance * hit_rate * (1 - hit_rate))) AS r"
-    )
-
-
-def screen_features(correlations: DataFrame, above: float, below: float = float("-inf")) -> DataFrame:
-    """The ``target_correlations`` with ``r`` over ``above`` or under ``below``, and their ``direction``."""
-    return correlations.where(f"r > {literal(above)} OR r < {literal(below)}").selectExpr(
-        "*", "IF(r > 0, 'positive', 'negative') AS direction"
-    )
-
-
-def _correlate(df: DataFrame, space: FeatureSpace) -> tuple[np.ndarray, np.ndarray]:
-    """Pair counts and correlations (NaN where undefined) from one scan."""
-    width = len(space.names)
-    if width > MAX_MATRIX_FEATURES:
-        raise ValueError(f"{width} features exceed the {MAX_MATRIX_FEATURES} that a full matrix may have")
-    moments = fold_blocks(space.encode(df), space.boundaries, _pair_moments, _merge_pair_moments)
-    counts, _, squares, products = np.zeros((4, width, width)) if moments is None else moments
-    scale = np.sqrt(squares) * np.sqrt(squares.T)
-    ratios = np.divide(products + products.T, 2 * scale, out=np.full_like(scale, np.nan), where=scale > 0)
-    np.fill_diagonal(ratios, np.where(np.diag(scale) > 0, 1.0, np.nan))
-    return counts.astype(np.int64), ratios.clip(-1, 1)
-
-
-def _pair_moments(features: np.ndarray, _extra: np.ndarray) -> np.ndarray:
-    """Over the rows that have both features i and j: their count, i's mean and squares, and i times j.
-
-    Squares and products are centred. Features without gaps all select the same rows, so the sums are taken
-    once per gappy feature and once for the rest.
-    """
-    absent = np.isnan(features)
-    gappy = np.flatnonzero(absent.any(axis=0))
-    selections = np.column_stack([np.ones(len(features), bool), ~absent[:, gappy]])
-    selection_of = np.zeros(features.shape[1], int)
-    selection_of[gappy] = np.arange(1, len(gappy) + 1)
-
-    # Sums of indicators are exact. Other features are shifted by their median, which outliers cannot drag.
-    graded = np.flatnonzero(((features != 0) & (features != 1) & ~absent).any(axis=0))
-    values = features[:, graded]
-    pivot = np.zeros(features.shape[1])
-    pivot[graded] = [np.nanmedian(column) for column in values.T]
-    shifted = np.where(absent, 0.0, features - pivot)
-
-    chosen = selections.astype(float)
-    counts, sums = (~absent).T @ chosen, shifted.T @ chosen
-    offsets = sums / np.maximum(counts, 1)
-    means, squares = offsets + pivot[:, None], ((shifted**2).T @ chosen - sums * offsets).clip(0)
-    # A constant has to come out as exactly constant, or noise would pass for a correlation.
-    for index, rows in enumerate(selections.T):
-        low = np.fmin.reduce(values[rows], axis=0, initial=np.inf)
-        constant = low == np.fmax.reduce(values[rows], axis=0, initial=-np.inf)
-        means[graded[constant], index], squares[graded[constant], index] = low[constant], 0.0
-
-    products = shifted.T @ shifted - sums[:, selection_of] * offsets[:, selection_of].T
-    means = np.where(counts > 0, means, 0.0)
-    return np.stack([counts[:, selection_of], means[:, selection_of], squares[:, selection_of], products])
-
-
-def _merge_pair_moments(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Combine the moments of two sets of rows (Chan, Golub and LeVeque, 1979)."""
-    merged = left + right
-    gap, share = right[1] - left[1], right[0] / np.maximum(merged[0], 1)
-    merged[1] = left[1] + gap * share
-    merged[2] += gap * gap * left[0] * share
-    merged[3] += gap * gap.T * left[0] * share
-    return merged

@@ -74,17 +74,20 @@ def approximate_quartiles(
     df: DataFrame, columns: Sequence[str], by: Sequence[str] = (), accuracy: int = 5000
 ) -> DataFrame:
     """Exact counts and extremes with sketched quartiles, off by at most ``1 / accuracy`` of the ranks."""
-    sketch = f"percentile_approx(value, {literal(QUARTILES.values())}, {accuracy})"
-    return (
-        _finite_values(df, columns, by)
-        .groupBy(*by, "column_name")
-        .agg(
-            F.count("*").alias("n_values"),
-            F.min("value").alias("min_value"),
-            *(F.expr(f"{sketch}[{index}] AS {name}") for index, name in enumerate(QUARTILES)),
-            F.max("value").alias("max_value"),
+    summaries = []
+    for name in columns:
+        value = finite_sql(name)
+        sketch = f"percentile_approx({value}, {literal(QUARTILES.values())}, {accuracy})"
+        summaries.append(
+            {
+                "column_name": literal(name),
+                "n_values": f"count({value})",
+                "min_value": f"min({value})",
+                **{quartile: f"{sketch}[{index}]" for index, quartile in enumerate(QUARTILES)},
+                "max_value": f"max({value})",
+            }
         )
-    )
+    return df.groupBy(*by).agg(F.expr(rows_sql(summaries))).where("n_values > 0")
 
 
 def value_ranges(df: DataFrame, columns: Sequence[str]) -> dict[str, tuple[float, float]]:
@@ -110,8 +113,9 @@ def histogram(df: DataFrame, columns: Sequence[str], bins: int = 30) -> DataFram
         {"column_name": literal(name), "bin_no": bin_sql(finite_sql(name), *ranges.get(name, (0, 0)), bins)}
         for name in columns
     ]
-    counts = df.selectExpr(rows_sql(binned)).groupBy("column_name", "bin_no").agg(F.count("*").alias("n_values"))
-    return edges.join(counts, ["column_name", "bin_no"], "left").fillna(0, ["n_values"])
+    keys = ["column_name", "bin_no"]
+    counts = df.selectExpr(rows_sql(binned)).groupBy(keys).agg(F.count("*").alias("n_values"))
+    return edges.join(counts, keys, "left").fillna(0, ["n_values"])
 
 
 def kernel_density(df: DataFrame, column: str, points: int = 200) -> DataFrame:
@@ -121,22 +125,27 @@ def kernel_density(df: DataFrame, column: str, points: int = 200) -> DataFrame:
     distinct values has no density.
     """
     values = _finite_values(df, [column])
-    n, deviation, low, high = values.selectExpr("count(*)", "stddev(value)", "min(value)", "max(value)").first()
+    n, deviation, low, high = values.agg(*(f("value") for f in (F.count, F.stddev, F.min, F.max))).first()
     if low == high:
         return small_table(df.sparkSession, [], "point_no int, x double, density double, bandwidth double")
 
-    bandwidth, step = deviation * n**-0.2, (high - low) / (points - 1)
+    bandwidth = deviation * n**-0.2
+    step = (high - low) / (points - 1)
     x = f"IF(point_no = {points - 1}, {literal(high)}, {literal(low)} + point_no * {literal(step)})"
-    place, reach = f"(value - {literal(low)}) / {literal(step)}", literal(_KERNEL_REACH * bandwidth / step)
-    reached = f"sequence(greatest(floor({place} - {reach}), 0), least(ceil({place} + {reach}), {points - 1}))"
+    place = f"(value - {literal(low)}) / {literal(step)}"
+    reach = literal(_KERNEL_REACH * bandwidth / step)
+    first, last = f"greatest(floor({place} - {reach}), 0)", f"least(ceil({place} + {reach}), {points - 1})"
+
     kernels = (
         values.groupBy("value")
-        .count()
-        .selectExpr("*", f"explode({reached}) AS point_no")
-        .selectExpr("point_no", f"count * exp(-0.5D * pow(({x} - value) / {literal(bandwidth)}, 2)) AS mass")
+        .agg(F.count("*").alias("copies"))
+        .selectExpr("*", f"explode(sequence({first}, {last})) AS point_no")
+        .selectExpr("*", f"({x} - value) / {literal(bandwidth)} AS distance")
+        .selectExpr("point_no", "copies * exp(-distance * distance / 2) AS mass")
     )
+    grid = df.sparkSession.range(points, numPartitions=1).selectExpr("id AS point_no", "0D AS mass")
     return (
-        kernels.unionByName(df.sparkSession.range(points, numPartitions=1).selectExpr("id AS point_no", "0D AS mass"))
+        kernels.unionByName(grid)
         .groupBy("point_no")
         .agg(F.expr(f"sum(mass) / {literal(n * bandwidth * math.sqrt(2 * math.pi))} AS density"))
         .selectExpr(

@@ -228,8 +228,8 @@ def pooled_members(members: DataFrame) -> DataFrame:
 
 def _per_source(members: DataFrame) -> DataFrame:
     """Each member once for every source that names a channel."""
-    sources = [{"channel_source": literal(name), "channel": column} for name, column in CHANNEL_SOURCES.items()]
-    return members.selectExpr("*", rows_sql(sources)).where("channel IS NOT NULL")
+    rows = [{"channel_source": literal(name), "channel": column} for name, column in CHANNEL_SOURCES.items()]
+    return members.selectExpr("*", rows_sql(rows)).where("channel IS NOT NULL")
 
 
 def _channel_history(members: DataFrame, spend: DataFrame, channel: str) -> DataFrame:

@@ -157,7 +157,7 @@ def cumulative_tests(usable: DataFrame, trial: Trial = Trial(), by: Sequence[str
 
 
 def sample_sizes(usable: DataFrame, trial: Trial = Trial(), by: Sequence[str] = ()) -> DataFrame:
-    """Per group: the baseline, the trial's ``arm_counts``, and the treated exposures that the design requires.
+    """Per group: the baseline, the trial's ``arm_counts``, and the treated exposures that it requires.
 
     ``required_n`` and ``too_small`` are null without a baseline, or if the effect would lift it above 1.
     """

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from growthloom.functions.numeric import finite_sql
-from growthloom.functions.sql import literal, quoted, rows_sql
+from growthloom.functions.sql import aliased, literal, quoted, rows_sql
 from growthloom.sources.tables import small_table
 
 INTERVAL_Z = 1.96
@@ -32,11 +32,7 @@ def stack_as_text(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = (
 def column_profile(df: DataFrame) -> DataFrame:
     """Every column's kind, missing values (null, NaN or empty text) and exact number of distinct values."""
     kinds = {name: _KINDS.get(data_type, "text") for name, data_type in df.dtypes}
-    # Adding zero turns -0.0 into 0.0.
-    cleaners = {"float": "nanvl({} + 0D, NULL)", "text": "nullif(string({}), '')"}
-    cleaned = df.selectExpr(
-        *(f"{cleaners.get(kind, '{}').format(quoted(name))} AS {quoted(name)}" for name, kind in kinds.items())
-    )
+    cleaned = df.selectExpr(*aliased({name: _present_sql(name, kind) for name, kind in kinds.items()}))
     tallies = (
         stack_as_text(cleaned, df.columns)
         .groupBy("column_name", "value_text")
@@ -83,7 +79,7 @@ def value_counts(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ())
 
 
 def threshold_share(df: DataFrame, conditions: Mapping[str, str]) -> DataFrame:
-    """Rows on either side of a cut-off per column, given as in ``{"age": "< 100"}``, and rows without a value."""
+    """Rows on either side of each column's cut-off, as in ``{"age": "< 100"}``, and rows without a value."""
     tallies = [
         {
             "column_name": literal(name),
@@ -108,7 +104,7 @@ def largest_rows(df: DataFrame, column: str, key: str, places: int) -> DataFrame
 
 
 def mean_intervals(df: DataFrame, by: Sequence[str], value: str) -> DataFrame:
-    """``n_rows``, the ``mean`` of ``value`` and its 95% normal interval per group; no interval for one row."""
+    """``n_rows``, the ``mean`` of ``value`` and its 95% normal interval (null for one row) per group."""
     margin = f"{literal(INTERVAL_Z)} * deviation / sqrt(n_rows)"
     return (
         df.groupBy(*by)
@@ -122,3 +118,10 @@ def mean_by_level(df: DataFrame, columns: Sequence[str], target: str) -> DataFra
     known = df.withColumn("_target", F.expr(finite_sql(target))).where("_target IS NOT NULL")
     levels = stack_as_text(known, columns, ["_target"]).where("value_text IS NOT NULL")
     return mean_intervals(levels, ["column_name", "value_text"], "_target")
+
+
+def _present_sql(name: str, kind: str) -> str:
+    """The column with NaN and empty text as null. Adding zero turns -0.0 into 0.0."""
+    if kind == "float":
+        return f"nanvl({quoted(name)} + 0D, NULL)"
+    return f"nullif(string({quoted(name)}), '')" if kind == "text" else quoted(name)

@@ -17,7 +17,7 @@ MAX_RANGES = 20_000
 def running_totals(
     df: DataFrame, group: str, order: str, measure: str, rows_per_range: int = ROWS_PER_RANGE
 ) -> DataFrame:
-    """Add ``before``, the sum of ``measure`` over the group's rows of lower ``order``, and the group's ``total``.
+    """Add the group's sum of ``measure`` over the rows of lower ``order`` (``before``) and its ``total``.
 
     ``df`` must be checkpointed and hold one row per group and finite ``order``, so that a frequent value is a
     single row. Beyond ``rows_per_range`` rows it is cut at approximate quantiles into ranges that are summed

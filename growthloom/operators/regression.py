@@ -1,238 +1,40 @@
-"""Unpenalised linear and logistic regression from native aggregates.
-
-Executors reduce the rows to a few sums per pair of covariates, from which a small system is solved. Least
-squares takes one scan, cross-validation included; a logistic fit takes one more for each Newton step.
-Collinear or constant covariates get the smallest coefficients that fit, instead of an error.
-"""
+"""Reports on regressions: coefficient tables and cross-validation."""
 
 from __future__ import annotations
 
-import logging
 import math
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from growthloom.functions.distributions import SMALLEST_REPORTED_P, two_sided_critical, two_sided_p
-from growthloom.functions.draws import keyed_draw_sql
-from growthloom.functions.numeric import finite_sql
-from growthloom.functions.sql import array_sql, literal, quoted
-from growthloom.operators.sampling import is_test_sql
+from growthloom.functions.draws import is_test_sql, keyed_draw_sql
+from growthloom.models.linear import Design, Fit, fit_least_squares, ratio
+from growthloom.models.moments import Moments, measure_moments
+from growthloom.sources.schemas import ddl
 from growthloom.sources.tables import small_table
 
-INTERCEPT = "const"
-
-# Newton's method squares its error, so a step this small leaves the coefficients exact to about ten digits.
-SCORING_TOLERANCE = 1e-5
-# Standard errors are measured before the last step, which therefore has to be smaller still.
-REPORTING_TOLERANCE = 1e-8
-
-log = logging.getLogger(__name__)
-
-
-@dataclass(frozen=True)
-class Moments:
-    """Row count, means and centred sums of products of some covariates and, in last place, a label."""
-
-    n: int
-    mean: np.ndarray
-    scatter: np.ndarray
-
-    @classmethod
-    def empty(cls, width: int) -> Moments:
-        """The moments of no rows."""
-        return cls(0, np.zeros(width), np.zeros((width, width)))
-
-    def __add__(self, other: Moments) -> Moments:
-        n, gap = self.n + other.n, other.mean - self.mean
-        share = other.n / max(n, 1)
-        between = np.outer(gap, gap) * self.n * share
-        return Moments(n, self.mean + gap * share, self.scatter + other.scatter + between)
-
-    def about(self, origin: np.ndarray) -> np.ndarray:
-        """Sums of products about ``origin``, for the variables with a leading column of ones."""
-        offset = np.concatenate([[1.0], self.mean - origin])
-        return np.pad(self.scatter, (1, 0)) + self.n * np.outer(offset, offset)
-
-    @property
-    def varies(self) -> np.ndarray:
-        """Which variables spread by more than floating-point noise."""
-        return np.diag(self.scatter) > 1e-24 * self.n * self.mean**2
-
-
-@dataclass(frozen=True)
-class Predictor:
-    """Coefficients by term, and whether their weighted sum is a log-odds."""
-
-    coefficients: Mapping[str, float]
-    logistic: bool = False
-
-    @property
-    def score_sql(self) -> str:
-        """The prediction, null if a covariate is not finite. A linear score is not clipped."""
-        total = " + ".join(
-            literal(weight) if term == INTERCEPT else f"{literal(weight)} * {finite_sql(term)}"
-            for term, weight in self.coefficients.items()
-        )
-        return f"(1 / (1 + exp(-({total}))))" if self.logistic else f"({total})"
-
-
-@dataclass(frozen=True)
-class Fit:
-    """A fitted predictor with its standard errors and its measures of ``quality``, by name."""
-
-    predictor: Predictor
-    std_errors: np.ndarray
-    n: int
-    quality: Mapping[str, float]
-    converged: bool = True
-
-    def coefficient_table(self, spark: SparkSession, alpha: float = 0.05) -> DataFrame:
-        """A row per term with its test and interval: normal for a logistic fit, else Student's t."""
-        terms = self.predictor.coefficients
-        freedom = math.inf if self.predictor.logistic else max(self.n - len(terms), 1)
-        reach = two_sided_critical(alpha, freedom)
-        rows = []
-        for (term, weight), error in zip(terms.items(), self.std_errors):
-            statistic = _ratio(weight, error)
-            p_value = two_sided_p(statistic, freedom)
-            test = (statistic, 0.0 if p_value < SMALLEST_REPORTED_P else p_value)
-            interval = (weight - reach * error, weight + reach * error)
-            rows.append((term, weight, error, *test, *interval, *self.quality.values(), self.n))
-        statistic_name = "z_value" if self.predictor.logistic else "t_value"
-        figures = ["coefficient", "std_error", statistic_name, "p_value", "ci_low", "ci_high", *self.quality]
-        schema = ", ".join(["term string", *(f"{name} double" for name in figures), "n_train bigint"])
-        return small_table(spark, rows, schema)
-
-
-class Design:
-    """A regression problem, solved on standardised covariates so that their units do not matter."""
-
-    def __init__(self, moments: Moments, covariates: Sequence[str], label: str, intercept: bool = True):
-        self.moments, self.covariates, self.label, self.intercept = moments, tuple(covariates), label, intercept
-        self._terms = slice(0 if intercept else 1, len(covariates) + 1)
-        self._origin = np.append(moments.mean[:-1] * intercept, 0.0)
-        products = moments.about(self._origin)
-        deviation = np.sqrt(np.diag(products)[1:-1] / max(moments.n, 1))
-        usable = moments.varies[:-1] if intercept else deviation > 0
-        self._scale = np.divide(1.0, deviation, out=np.zeros_like(deviation), where=usable)
-        scale = np.concatenate([[1.0], self._scale, [1.0]])
-        self._products = products * np.outer(scale, scale)
-        restore = np.diag(scale[:-1])
-        restore[0, 1:] = -self._origin[:-1] * self._scale
-        self._restore = restore[self._terms, self._terms]
-
-    @classmethod
-    def measure(cls, rows: DataFrame, covariates: Sequence[str], label: str, intercept: bool = True) -> Design:
-        """Scan complete ``rows`` once for their moments."""
-        return cls(grouped_moments(rows, [*covariates, label])[()], covariates, label, intercept)
+_TEST_PART = -1
 
-    def least_squares(self) -> Fit:
-        """The linear fit, with classical standard errors. R squared is about zero if there is no intercept."""
-        weights, inverse = self._solve_normal_equations()
-        predictor = self._predictor(weights, logistic=False)
-        residual = residual_squares(predictor, self.moments)
-        variance = _ratio(residual, self.moments.n - len(weights))
-        total = _label_squares(self.moments) if self.intercept else self._products[-1, -1]
-        quality = {"r_squared": 1 - _ratio(residual, total)}
-        return Fit(predictor, self._std_errors(inverse * variance), self.moments.n, quality)
 
-    def logistic(self, rows: DataFrame, tolerance: float = REPORTING_TOLERANCE, max_steps: int = 35) -> Fit:
-        """The maximum-likelihood fit of a 0/1 label on the measured ``rows``, which should be cached."""
-        weights, step = np.zeros(len(self._restore)), self._discriminant()
-        inverse = np.full((len(weights), len(weights)), math.nan)
-        likelihood, converged = -self.moments.n * math.log(2), False
-        for _ in range(max_steps if self.moments.varies[-1] else 0):
-            reached, gradient, information = self._likelihood_terms(rows, weights + step)
-            if reached < likelihood - 1e-10 * abs(likelihood):
-                step = step / 2
-                continue
-            weights, likelihood, inverse = weights + step, reached, _invert(information)
-            step = inverse @ gradient
-            if converged := bool(np.abs(step).max() <= tolerance):
-                break
-        outcome = "converged" if converged else "did not converge"
-        log.log(logging.INFO if converged else logging.WARNING, "The logistic fit of %s %s", self.label, outcome)
+def coefficient_table(spark: SparkSession, fit: Fit, alpha: float = 0.05) -> DataFrame:
+    """A row per term with its test and interval: normal for a logistic fit, otherwise Student's t."""
+    coefficients = fit.predictor.coefficients
+    freedom = math.inf if fit.predictor.logistic else max(fit.n - len(coefficients), 1)
+    reach = two_sided_critical(alpha, freedom)
+    rows = []
+    for (term, coefficient), error in zip(coefficients.items(), fit.std_errors):
+        statistic = ratio(coefficient, error)
+        p_value = two_sided_p(statistic, freedom)
+        test = statistic, 0.0 if p_value < SMALLEST_REPORTED_P else p_value
+        interval = coefficient - reach * error, coefficient + reach * error
+        rows.append((term, coefficient, error, *test, *interval, *fit.quality.values(), fit.n))
 
-        quality = {"log_likelihood": likelihood, "pseudo_r_squared": 1 - _ratio(-likelihood, self._null_loss())}
-        predictor = self._predictor(weights + step, logistic=True)
-        return Fit(predictor, self._std_errors(inverse), self.moments.n, quality, converged)
-
-    def _solve_normal_equations(self) -> tuple[np.ndarray, np.ndarray]:
-        inverse = _invert(self._products[self._terms, self._terms])
-        return inverse @ self._products[self._terms, -1], inverse
-
-    def _discriminant(self) -> np.ndarray:
-        """Linear discriminant weights: a rescaling of least squares that starts Newton's method close by."""
-        weights, _ = self._solve_normal_equations()
-        residual = residual_squares(self._predictor(weights, logistic=False), self.moments)
-        total, rate = _label_squares(self.moments), self.moments.mean[-1]
-        if not (self.intercept and residual > 1e-6 * total > 0):
-            return np.zeros_like(weights)
-        weights[0] = (1 - residual / total) * (rate - 0.5)
-        weights *= self.moments.n / residual
-        weights[0] += math.log(rate / (1 - rate))
-        return weights
-
-    def _likelihood_terms(self, rows: DataFrame, weights: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
-        """The log-likelihood, its gradient and the information matrix, from one aggregate."""
-        standardised = [
-            f"(double({quoted(name)}) - {literal(origin)}) * {literal(scale)}"
-            for name, origin, scale in zip(self.covariates, self._origin, self._scale)
-        ]
-        inputs = {f"x{index}": value for index, value in enumerate(["1D", *standardised][self._terms])}
-        odds = " + ".join(f"{literal(weight)} * {name}" for name, weight in zip(inputs, weights))
-        likelihood, gradient, information = (
-            rows.selectExpr(f"double({quoted(self.label)}) AS y", *(f"{v} AS {k}" for k, v in inputs.items()))
-            .selectExpr("*", f"{odds} AS odds")
-            .selectExpr("*", "1 / (1 + exp(-odds)) AS p")
-            .selectExpr(
-                "sum(y * odds - greatest(odds, 0D) + ln(greatest(p, 1 - p))) AS likelihood",
-                f"{array_sql(f'sum((y - p) * {name})' for name in inputs)} AS gradient",
-                f"{_pairs_sql('sum(p * (1 - p) * {} * {})', list(inputs))} AS information",
-            )
-            .first()
-        )
-        return likelihood, np.array(gradient), _symmetric(information, len(inputs))
-
-    def _null_loss(self) -> float:
-        """Minus the log-likelihood of predicting the overall rate for every row."""
-        rate = self.moments.mean[-1]
-        if not self.moments.varies[-1]:
-            return 0.0
-        return -self.moments.n * (rate * math.log(rate) + (1 - rate) * math.log1p(-rate))
-
-    def _predictor(self, weights: np.ndarray, logistic: bool) -> Predictor:
-        terms = (INTERCEPT, *self.covariates)[self._terms]
-        return Predictor(dict(zip(terms, (self._restore @ weights).tolist())), logistic)
-
-    def _std_errors(self, covariance: np.ndarray) -> np.ndarray:
-        return np.sqrt(np.diag(self._restore @ covariance @ self._restore.T).clip(0))
-
-
-def grouped_moments(rows: DataFrame, variables: Sequence[str], by: Sequence[str] = ()) -> dict[tuple, Moments]:
-    """The moments of complete rows for each of a handful of groups, such as folds."""
-    values, width = [f"double({quoted(name)})" for name in variables], len(variables)
-    groups = rows.groupBy(*by).agg(
-        F.count("*").alias("n"),
-        F.expr(array_sql(f"avg({value})" for value in values)).alias("mean"),
-        F.expr(_pairs_sql("covar_pop({}, {})", values)).alias("covariance"),
-    )
-    return {
-        tuple(key): Moments(n, np.array(mean), n * _symmetric(covariance, width)) if n else Moments.empty(width)
-        for *key, n, mean, covariance in groups.collect()
-    }
-
-
-def residual_squares(predictor: Predictor, moments: Moments) -> float:
-    """The sum of squared errors of a linear predictor on the rows that ``moments`` summarises."""
-    slopes = [weight for term, weight in predictor.coefficients.items() if term != INTERCEPT]
-    contrast = np.append(slopes, -1.0)
-    bias = predictor.coefficients.get(INTERCEPT, 0.0) + contrast @ moments.mean
-    return max(float(contrast @ moments.scatter @ contrast + moments.n * bias**2), 0.0)
+    statistic_name = "z_value" if fit.predictor.logistic else "t_value"
+    figures = ["coefficient", "std_error", statistic_name, "p_value", "ci_low", "ci_high", *fit.quality]
+    columns = {"term": "string", **dict.fromkeys(figures, "double"), "n_train": "bigint"}
+    return small_table(spark, rows, ddl(columns))
 
 
 def cross_validate(
@@ -242,44 +44,22 @@ def cross_validate(
 
     Moments add up, so one grouped scan of the complete ``rows`` serves every fit and every score.
     """
-    part = f"IF({is_test_sql(key, test_share)}, -1, int({folds} * {keyed_draw_sql('fold', key)}))"
-    measured = grouped_moments(rows.withColumn("_part", F.expr(part)), [*covariates, label], ["_part"])
+    part = f"IF({is_test_sql(key, test_share)}, {_TEST_PART}, int({folds} * {keyed_draw_sql('fold', key)}))"
+    measured = measure_moments(rows.withColumn("_part", F.expr(part)), [*covariates, label], by=["_part"])
     nothing = Moments.empty(len(covariates) + 1)
-    test, *parts = (measured.get((number,), nothing) for number in range(-1, folds))
-
-    def evaluate(name: str, fitted_on: list[Moments], scored: Moments) -> tuple[str, int, float]:
-        predictor = Design(sum(fitted_on, nothing), covariates, label).least_squares().predictor
-        return name, scored.n, 1 - _ratio(residual_squares(predictor, scored), _label_squares(scored))
-
-    train = sum(parts, nothing)
-    scores = [evaluate(f"fold{held}", parts[:held] + parts[held + 1 :], parts[held]) for held in range(folds)]
-    scores.append(("cv_mean", train.n, sum(score for _, _, score in scores) / folds))
-    scores += [evaluate("train", parts, train), evaluate("test", parts, test)]
+    parts = [measured.get((fold,), nothing) for fold in range(folds)]
+    train, test = sum(parts, nothing), measured.get((_TEST_PART,), nothing)
+
+    def r_squared(fitted_on: Moments, scored: Moments) -> float:
+        predictor = fit_least_squares(Design(fitted_on, covariates, label)).predictor
+        return 1 - ratio(predictor.residual_squares(scored), scored.squares[-1])
+
+    others = [sum(parts[:fold] + parts[fold + 1 :], nothing) for fold in range(folds)]
+    held_out = [r_squared(others[fold], parts[fold]) for fold in range(folds)]
+    scores = [
+        *((f"fold{fold}", parts[fold].n, held_out[fold]) for fold in range(folds)),
+        ("cv_mean", train.n, sum(held_out) / folds),
+        ("train", train.n, r_squared(train, train)),
+        ("test", test.n, r_squared(train, test)),
+    ]
     return small_table(rows.sparkSession, scores, "evaluation string, n_rows bigint, r_squared double")
-
-
-def _label_squares(moments: Moments) -> float:
-    return float(moments.scatter[-1, -1]) if moments.varies[-1] else 0.0
-
-
-def _ratio(numerator: float, denominator: float) -> float:
-    return float(numerator / denominator) if denominator > 0 else math.nan
-
-
-def _invert(matrix: np.ndarray) -> np.ndarray:
-    """The pseudo-inverse of a positive semi-definite matrix, with rank judged at unit diagonal."""
-    size = np.sqrt(np.diag(matrix))
-    scale = np.divide(1.0, size, out=np.zeros_like(size), where=size > 0)
-    scales = np.outer(scale, scale)
-    return np.linalg.pinv(matrix * scales, rcond=1e-12, hermitian=True) * scales
-
-
-def _pairs_sql(template: str, values: Sequence[str]) -> str:
-    """An array with ``template`` filled in for each entry of an upper triangle."""
-    return array_sql(template.format(values[i], values[j]) for i, j in zip(*np.triu_indices(len(values))))
-
-
-def _symmetric(upper: Sequence[float], width: int) -> np.ndarray:
-    matrix = np.zeros((width, width))
-    matrix[np.triu_indices(width)] = upper
-    return matrix + np.triu(matrix, 1).T

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from growthloom.functions.draws import keyed_draw_sql
 from growthloom.functions.numeric import highest_percent_below_sql, lowest_percent_above_sql
-from growthloom.functions.sql import literal, rows_sql
-from growthloom.operators.churn import LABEL, SCORE_PREFIX, customer_cells, scored_models
+from growthloom.functions.sql import aliased, literal, rows_sql
+from growthloom.operators.churn import LABEL, SCORE_PREFIX, customer_cells, customers_where, scored_models
 
 SWEEPABLE = ("threshold_pct", "acceptance_pct", "discount_pct")
 
@@ -24,7 +24,7 @@ _PERCENT_GRID = "explode(sequence(0, 99))"
 
 @dataclass(frozen=True)
 class Offer:
-    """A discount for scores above a threshold, and the shares of churners and stayers assumed to accept it."""
+    """A discount for scores above a threshold, and the shares of churners and stayers who accept it."""
 
     threshold_pct: int = 50
     discount_pct: int = 30
@@ -41,17 +41,18 @@ class Offer:
 def offer_prices(scored: DataFrame, offer: Offer = Offer()) -> DataFrame:
     """Per customer: whether each model makes the offer, and the price paid with and without it."""
     models = scored_models(scored)
-    decided = _with_acceptance(scored, offer).selectExpr(
-        "subid",
-        f"IF({LABEL} = 1, 0D, {literal(offer.full_price)}) AS price_no_offer",
-        "would_accept",
-        *(f"{SCORE_PREFIX}{model} > {literal(offer.threshold_pct / 100)} AS offer_{model}" for model in models),
+    threshold, reduced = literal(offer.threshold_pct / 100), literal(offer.reduced_price)
+    usual_price = f"IF({LABEL} = 1, 0D, {literal(offer.full_price)})"
+    offers = {f"offer_{model}": f"{SCORE_PREFIX}{model} > {threshold}" for model in models}
+    prices = {
+        f"price_{model}_offer": f"IF(offer_{model} AND would_accept, {reduced}, price_no_offer)"
+        for model in models
+    }
+    return (
+        _with_acceptance(scored, offer)
+        .selectExpr("subid", f"{usual_price} AS price_no_offer", "would_accept", *aliased(offers))
+        .selectExpr("*", *aliased(prices))
     )
-    reduced = literal(offer.reduced_price)
-    prices = [
-        f"IF(offer_{model} AND would_accept, {reduced}, price_no_offer) AS price_{model}_offer" for model in models
-    ]
-    return decided.selectExpr("*", *prices)
 
 
 def offer_impact(scored: DataFrame, offer: Offer = Offer()) -> DataFrame:
@@ -111,17 +112,17 @@ def _sweep(scored: DataFrame, parameter: str, offer: Offer) -> DataFrame:
     elif parameter == "acceptance_pct":
         accepts_from = f"IF({LABEL} = 1, {lowest_percent_above_sql('draw')}, {accepts_from})"
 
-    tallies = {
-        "n_offers": "pct <= offered_to",
-        "stayers": "NOT churned",
-        "saved": "churned AND pct BETWEEN accepts_from AND offered_to",
-        "discounted": "NOT churned AND pct BETWEEN accepts_from AND offered_to",
-    }
+    tallies = customers_where(
+        n_offers="pct <= offered_to",
+        stayers="NOT churned",
+        saved="churned AND pct BETWEEN accepts_from AND offered_to",
+        discounted="NOT churned AND pct BETWEEN accepts_from AND offered_to",
+    )
     return (
         customer_cells(_with_acceptance(scored, offer), offered_to=offered_to, accepts_from=accepts_from)
         .selectExpr("*", f"{_PERCENT_GRID} AS pct")
         .groupBy("model", "pct")
-        .agg(*(F.expr(f"sum(IF({cells}, customers, 0)) AS {name}") for name, cells in tallies.items()))
+        .agg(*tallies)
     )
 
 

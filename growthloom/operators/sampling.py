@@ -6,18 +6,19 @@ import math
 from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from growthloom.functions.draws import draws_below_sql, fast_draw_sql, keyed_draw_sql
-from growthloom.functions.sql import array_sql, literal, quoted
+from growthloom.functions.sql import array_sql, literal, named, quoted
 
 COPIES_PER_CHUNK = 100_000
 
 
 def sample_fraction(df: DataFrame, key: str, fraction: float, salt: str = "sample") -> DataFrame:
     """The rows whose keyed ``draw`` is under ``fraction``: about that share of them, in a single pass."""
-    return df.where(draws_below_sql(salt, key, fraction)).withColumn("draw", F.expr(keyed_draw_sql(salt, key)))
+    kept = df.where(draws_below_sql(salt, key, fraction))
+    return kept.withColumn("draw", F.expr(keyed_draw_sql(salt, key)))
 
 
 def exact_sample(df: DataFrame, key: str, fraction: float, salt: str = "sample") -> DataFrame:
@@ -31,11 +32,6 @@ def exact_sample(df: DataFrame, key: str, fraction: float, salt: str = "sample")
     return drawn.where(chosen)
 
 
-def is_test_sql(key: str, test_share: float, salt: str = "split") -> str:
-    """True for about ``test_share`` of the keys. A row keeps its side however the table grows."""
-    return draws_below_sql(salt, key, test_share)
-
-
 def exact_split(df: DataFrame, key: str, test_share: float, salt: str = "split") -> DataFrame:
     """Add ``side``: 'test' for exactly ``test_share`` of the rows, rounded up, and 'train' for the others."""
     total = df.count()
@@ -55,22 +51,12 @@ def smallest_draws_sql(
     """
     if not 0 < size < total:
         return [literal(size > 0)] * len(draws)
-    drawn = df.selectExpr(f"{quoted(key)} AS tie", f"posexplode({array_sql(draws)}) AS (series, value)")
-    rank = "sum(count) OVER (PARTITION BY series ORDER BY value NULLS FIRST, tie)"
+    drawn = df.selectExpr(f"{quoted(key)} AS key", f"posexplode({array_sql(draws)}) AS (series, draw)")
     margin = deviations * (math.sqrt(size) + 1)
     while True:
-        low, high = literal((size - margin) / total), literal((size + margin) / total)
-        cutoffs = (
-            drawn.where(f"value < {high}")
-            .selectExpr("series", *(f"IF(value < {low}, NULL, {name}) AS {name}" for name in ("value", "tie")))
-            .groupBy("series", "value", "tie")
-            .count()
-            .selectExpr("*", f"{rank} AS rank")
-            .where(f"value IS NOT NULL AND rank = {size}")
-            .collect()
-        )
+        cutoffs = _rows_at_rank(drawn, size, low=(size - margin) / total, high=(size + margin) / total)
         if len(cutoffs) == len(draws):
-            return [_up_to_sql(draw, key, row.value, row.tie) for draw, row in zip(draws, sorted(cutoffs))]
+            return [_up_to_sql(draw, key, cutoff) for draw, cutoff in zip(draws, cutoffs)]
         if margin > total:
             raise ValueError(f"an exact sample needs a unique, non-null key, which {key} is not")
         margin *= 4
@@ -82,18 +68,32 @@ def with_row_key(df: DataFrame, copies_per_chunk: int = COPIES_PER_CHUNK) -> Dat
     Identical rows are counted and then numbered. A row with very many copies is cut into chunks that
     separate tasks expand.
     """
-    counted = df.groupBy(*df.columns).agg(F.count("*").alias("_last"))
-    few = counted.where(f"_last <= {copies_per_chunk}").selectExpr("*", "1L AS _first")
+    counted = df.groupBy(*df.columns).agg(F.count("*").alias("_copies"))
+    few = counted.where(f"_copies <= {copies_per_chunk}").selectExpr("*", "1L AS _first")
     many = (
-        counted.where(f"_last > {copies_per_chunk}")
-        .selectExpr("*", f"explode(sequence(1L, _last, {copies_per_chunk}L)) AS _first")
+        counted.where(f"_copies > {copies_per_chunk}")
+        .selectExpr("*", f"explode(sequence(1L, _copies, {copies_per_chunk}L)) AS _first")
         .repartition(df.sparkSession.sparkContext.defaultParallelism, "_first", *df.columns)
     )
-    copies = f"explode(sequence(_first, least(_first + {copies_per_chunk - 1}, _last))) AS _copy"
-    numbered = few.unionByName(many).selectExpr("*", copies)
-    return numbered.select(*df.columns, F.xxhash64(F.to_json(F.struct(*df.columns)), "_copy").alias("row_key"))
+    last = f"least(_first + {copies_per_chunk - 1}, _copies)"
+    numbered = few.unionByName(many).selectExpr("*", f"explode(sequence(_first, {last})) AS _copy")
+    # Hashing the columns directly would skip nulls, and so confuse (null, 5) with (5, null).
+    contents = F.to_json(F.struct(*df.columns))
+    return numbered.select(*df.columns, F.xxhash64(contents, "_copy").alias("row_key"))
+
+
+def _rows_at_rank(drawn: DataFrame, rank: int, low: float, high: float) -> list[Row]:
+    """Each series' row of the given rank, if its draw lies in the band. Rows below the band become one."""
+    in_band = f"draw >= {literal(low)}"
+    ranked = (
+        drawn.where(f"draw < {literal(high)}")
+        .groupBy("series", *named(draw=f"IF({in_band}, draw, NULL)", key=f"IF({in_band}, key, NULL)"))
+        .count()
+        .selectExpr("*", "sum(count) OVER (PARTITION BY series ORDER BY draw NULLS FIRST, key) AS rank")
+    )
+    return sorted(ranked.where(f"draw IS NOT NULL AND rank = {rank}").collect())
 
 
-def _up_to_sql(draw: str, key: str, last_draw: float, last_key: object) -> str:
-    cutoff = literal(last_draw)
-    return f"({draw} <= {cutoff} AND ({draw} < {cutoff} OR {quoted(key)} <= {literal(last_key)}))"
+def _up_to_sql(draw: str, key: str, cutoff: Row) -> str:
+    last_draw, last_key = literal(cutoff.draw), literal(cutoff.key)
+    return f"({draw} <= {last_draw} AND ({draw} < {last_draw} OR {quoted(key)} <= {last_key}))"

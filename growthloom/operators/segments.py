@@ -12,12 +12,12 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from growthloom.functions.draws import is_test_sql
 from growthloom.functions.sql import array_sql, literal, quoted
-from growthloom.operators.encoding import FeatureSpace
-from growthloom.operators.kmeans import CURVE_TOLERANCE, Clustering, Run, fit_kmeans, settle
-from growthloom.operators.points import distinct_points
+from growthloom.models.encoding import FeatureSpace
+from growthloom.models.kmeans import CURVE_TOLERANCE, Clustering, Run, fit_kmeans, settle
+from growthloom.models.points import distinct_points
 from growthloom.operators.profiling import mean_intervals
-from growthloom.operators.sampling import is_test_sql
 from growthloom.sources.schemas import ddl
 from growthloom.sources.tables import small_table
 

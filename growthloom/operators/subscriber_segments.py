@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from growthloom.functions.numeric import all_finite
 from growthloom.functions.sql import literal
+from growthloom.models.encoding import FeatureSpace
 from growthloom.operators.economics import TRACKED_CHANNEL, tier_members
-from growthloom.operators.encoding import FeatureSpace
 from growthloom.operators.levels import vocabulary
 from growthloom.sources.schemas import SUBSCRIBER_CATEGORIES, SUBSCRIBER_FLAGS, SUBSCRIBER_NUMBERS
 

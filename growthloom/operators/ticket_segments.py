@@ -7,9 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from growthloom.functions.sql import literal, quoted, rows_sql
+from growthloom.functions.sql import aliased, literal, named, quoted, rows_sql
+from growthloom.models.encoding import FeatureSpace
 from growthloom.operators.baskets import MENU
-from growthloom.operators.encoding import FeatureSpace
 from growthloom.operators.levels import distinct_levels
 
 BASKET_SPACE = FeatureSpace((*MENU, "order_hour"))
@@ -37,32 +37,28 @@ def segment_profile(
 
     The attributes are the mean units of each item, the mean 'hour', and the tickets at every 'store_<id>'.
     """
-    measures = {**{item: quoted(item) for item in menu}, "hour": "order_hour"}
-    sums = ["n_tickets", *measures.values()]
-    by_segment = f"OVER (PARTITION BY {segment})"
-    per_store = (
-        tagged.withColumn("n_tickets", F.lit(1))
-        .groupBy(F.col(segment).alias("tagged_as"), "location_id")
-        .agg(*(F.expr(f"sum({name}) AS {name}") for name in sums))
-        .selectExpr("*", f"explode(sequence(0, {n_segments - 1})) AS {segment}")
-        .repartition(segment)
-        .groupBy(segment, "location_id")
-        .agg(*(F.expr(f"sum(IF(tagged_as = {segment}, {name}, 0)) AS {name}") for name in sums))
+    measures = {**{item: item for item in menu}, "hour": "order_hour"}
+    over_segment = f"OVER (PARTITION BY {segment})"
+    means = [
+        {"attribute": literal(attribute), "amount": f"IF(is_first_store, {quoted(name)} / n_tickets, NULL)"}
+        for attribute, name in measures.items()
+    ]
+    store = {"attribute": "concat('store_', location_id)", "amount": "double(at_store)"}
+    return (
+        _store_totals(tagged, segment, n_segments, list(measures.values()))
         .selectExpr(
             segment,
             "location_id",
             "n_tickets AS at_store",
-            f"location_id = min(location_id) {by_segment} AS carries_means",
-            *(f"sum({name}) {by_segment} AS {name}" for name in sums),
+            f"location_id = min(location_id) {over_segment} AS is_first_store",
+            f"sum(n_tickets) {over_segment} AS n_tickets",
+            *aliased({name: f"sum({quoted(name)}) {over_segment}" for name in measures.values()}),
         )
         .where("n_tickets > 0")
+        # Every store's row yields its own attribute, and the first store's row the segment's means as well.
+        .selectExpr(segment, rows_sql([*means, store]), "n_tickets")
+        .where("amount IS NOT NULL")
     )
-    attributes = [
-        {"attribute": literal(attribute), "amount": f"IF(carries_means, {name} / n_tickets, NULL)"}
-        for attribute, name in measures.items()
-    ]
-    attributes.append({"attribute": "concat('store_', location_id)", "amount": "double(at_store)"})
-    return per_store.selectExpr(segment, rows_sql(attributes), "n_tickets").where("amount IS NOT NULL")
 
 
 def store_map(tagged: DataFrame, segment: str, positions: DataFrame) -> DataFrame:
@@ -79,3 +75,16 @@ def store_map(tagged: DataFrame, segment: str, positions: DataFrame) -> DataFram
         .drop("most")
         .join(positions, "location_id", "left")
     )
+
+
+def _store_totals(tagged: DataFrame, segment: str, n_segments: int, measures: list[str]) -> DataFrame:
+    """``n_tickets`` and the summed measures for every segment and store, with zeros for absent pairs."""
+    sums = ["n_tickets", *measures]
+    return (
+        tagged.groupBy(F.col(segment).alias("tagged_as"), "location_id")
+        .agg(*named(n_tickets="count(*)", **{name: f"sum({quoted(name)})" for name in measures}))
+        .selectExpr("*", f"explode(sequence(0, {n_segments - 1})) AS {segment}")
+        .repartition(segment)
+        .groupBy(segment, "location_id")
+        .agg(*named(**{name: f"sum(IF(tagged_as = {segment}, {quoted(name)}, 0))" for name in sums}))
+    )

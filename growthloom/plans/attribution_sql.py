@@ -11,7 +11,9 @@ CREDIT_TABLES = f"""
         FROM journeys
     ),
     paths AS (SELECT *, if(len(touches) = 0, ['direct'], touches) AS path FROM touched),
-    steps AS (SELECT *, len(path) AS n, unnest(path) AS channel, generate_subscripts(path, 1) AS i FROM paths),
+    steps AS (
+        SELECT *, len(path) AS n, unnest(path) AS channel, generate_subscripts(path, 1) AS i FROM paths
+    ),
     shares AS (
         SELECT journey_id, 'first_touch_point' AS model, path[1] AS channel, 1::DOUBLE AS credit FROM paths
         UNION ALL SELECT journey_id, 'last_touch_point', path[-1], 1 FROM paths
@@ -19,7 +21,8 @@ CREDIT_TABLES = f"""
                          coalesce([t FOR t IN path IF t <> 'direct'][-1], 'direct'), 1 FROM paths
         UNION ALL SELECT journey_id, 'linear', channel, 1 / n FROM steps
         UNION ALL SELECT journey_id, 'position', channel,
-                         CASE WHEN n < 3 THEN 1 / n WHEN i IN (1, n) THEN 0.4 ELSE 0.2 / (n - 2) END FROM steps
+                         CASE WHEN n < 3 THEN 1 / n WHEN i IN (1, n) THEN 0.4 ELSE 0.2 / (n - 2) END
+                  FROM steps
     ),
     credits AS (SELECT * FROM shares JOIN touched USING (journey_id) WHERE convert_tf),
     pairs AS (

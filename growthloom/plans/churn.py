@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from growthloom.models.linear import fit_least_squares
 from growthloom.operators import churn, retention
+from growthloom.operators.regression import coefficient_table
 from growthloom.sources.schemas import CHURN_CUSTOMERS
 from growthloom.sources.tables import read_table
 
@@ -14,13 +16,13 @@ STUDY = churn.ChurnStudy()
 def linear_probability_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The coefficient table of a least-squares fit of churn on the training customers."""
     train = STUDY.train(read_table(spark, data_dir, CHURN_CUSTOMERS))
-    return STUDY.design(train).least_squares().coefficient_table(spark)
+    return coefficient_table(spark, fit_least_squares(STUDY.design(train)))
 
 
 def logit_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The coefficient table and goodness of fit of a logistic regression of churn. Convergence is logged."""
     train = STUDY.train(read_table(spark, data_dir, CHURN_CUSTOMERS))
-    return STUDY.fit(train)["logit"].coefficient_table(spark)
+    return coefficient_table(spark, STUDY.fit(train)["logit"])
 
 
 def churn_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,7 +39,8 @@ def _ladder(study: str, table: str) -> str:
     return f"""(
     WITH {spend_tables(table)}, {_STEPS}
     SELECT '{study}' AS study, *,
-           incremental_spend / nullif(sum(incremental_spend) OVER (PARTITION BY channel), 0) AS increment_share
+           incremental_spend / nullif(sum(incremental_spend) OVER (PARTITION BY channel), 0)
+               AS increment_share
     FROM steps)"""
 
 

@@ -61,7 +61,7 @@ def subsample_rejection_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_unique_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct visitors and buyers per market and arm, to see how far repeats inflate the counts."""
+    """Estimated distinct visitors and buyers per market and arm, to see how repeats inflate the counts."""
     return experiments.unique_visitors(_in_markets(spark, data_dir).where("in_trial"), ["market", "arm"])
 
 

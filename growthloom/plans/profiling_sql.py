@@ -95,7 +95,8 @@ HISTOGRAM = f"""
     )
     SELECT column_name, bin_no, lo + bin_no * (hi - lo) / 30 AS bin_low,
            lo + (bin_no + 1) * (hi - lo) / 30 AS bin_high,
-           count(*) FILTER (bin_no = if(hi = lo, 0, least(floor((30 * (x - lo)) / (hi - lo)), 29))) AS n_values
+           count(*) FILTER (bin_no = if(hi = lo, 0, least(floor((30 * (x - lo)) / (hi - lo)), 29)))
+               AS n_values
     FROM bins JOIN used USING (column_name) GROUP BY ALL"""
 
 KERNEL_DENSITY = """
@@ -119,8 +120,9 @@ KERNEL_DENSITY = """
 
 HEAVIEST_VIEWERS = f"""
     SELECT (row_number() OVER (ORDER BY weekly_consumption_hour DESC NULLS LAST, subid))::INT AS place, *
-    FROM (SELECT subid, weekly_consumption_hour, preferred_genre, current_sub_tf
-          FROM ({SUBSCRIBERS_CSV_ROUND_TRIP}))
+    FROM (SELECT subid, {_PRESENT["double"].format("weekly_consumption_hour")} AS weekly_consumption_hour,
+                 preferred_genre, current_sub_tf
+          FROM subscribers)
     QUALIFY place <= 100"""
 
 VALUE_COUNTS = f"""
@@ -138,7 +140,7 @@ VALUE_COUNTS_BY_STATUS = f"""
 THRESHOLD_SHARE = f"""
     WITH {_NUMBERS},
     names AS (SELECT unnest(['age', 'monthly_price', 'discount_price', 'join_fee']) AS column_name),
-    judged AS (
+    sided AS (
         SELECT column_name, (SELECT count(*) FROM subscribers) AS n,
                CASE column_name WHEN 'age' THEN x < 100 WHEN 'join_fee' THEN x > 0 ELSE x > 4 END AS met
         FROM names LEFT JOIN numbers USING (column_name)
@@ -146,7 +148,7 @@ THRESHOLD_SHARE = f"""
     SELECT column_name, count(*) FILTER (met) AS n_true, count(*) FILTER (NOT met) AS n_false,
            n - count(met) AS n_missing, n_true / nullif(count(met), 0) AS share_of_known,
            n_true / nullif(n, 0) AS share_of_all
-    FROM judged GROUP BY column_name, n"""
+    FROM sided GROUP BY column_name, n"""
 
 MEAN_BY_LEVEL = f"""
     WITH levels AS (

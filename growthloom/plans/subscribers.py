@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from growthloom.jobs.subscribers import report_segments, report_tier_mix
-from growthloom.operators import correlation, encoding, segments, subscriber_segments
+from growthloom.models.encoding import FeatureSpace, nonzero_features
+from growthloom.operators import correlation, segments, subscriber_segments
 from growthloom.operators.subscriber_segments import has_full_profile
 from growthloom.sources.schemas import (
     SUBSCRIBER_CATEGORIES,
@@ -22,7 +23,7 @@ def subscriber_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The non-zero clustering features of every subscriber with a full profile."""
     kept = read_table(spark, data_dir, SUBSCRIBERS).where(has_full_profile())
     measures = (*SUBSCRIBER_NUMBERS, *SUBSCRIBER_FLAGS)
-    return encoding.nonzero_features(kept, "subid", measures, SUBSCRIBER_CATEGORIES)
+    return nonzero_features(kept, "subid", measures, SUBSCRIBER_CATEGORIES)
 
 
 def pca_variance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,6 +66,6 @@ def age_group_channel_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return subscriber_segments.age_group_channel_mix(read_table(spark, data_dir, SUBSCRIBERS))
 
 
-def _profiles(spark: SparkSession, data_dir: str) -> tuple[DataFrame, encoding.FeatureSpace]:
+def _profiles(spark: SparkSession, data_dir: str) -> tuple[DataFrame, FeatureSpace]:
     subscribers = read_table(spark, data_dir, SUBSCRIBERS)
     return subscribers.where(has_full_profile()), subscriber_segments.clustering_space(subscribers)

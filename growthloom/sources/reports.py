@@ -18,7 +18,7 @@ def save_report(output_dir: str, name: str, report: DataFrame) -> DataFrame:
 
 
 def save_reports(output_dir: str, **reports: DataFrame) -> dict[str, DataFrame]:
-    """Save independent reports side by side, so that their short last stages do not leave the cluster idle."""
+    """Save independent reports side by side, so that their short last stages do not idle the cluster."""
     with ThreadPoolExecutor(len(reports)) as pool:
         pending = {
             name: pool.submit(inheritable_thread_target(df.sparkSession)(save_report), output_dir, name, df)

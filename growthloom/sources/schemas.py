@@ -39,7 +39,7 @@ class Table:
         return self.columns.get(name, "string")
 
     def match(self, headers: Sequence[str]) -> dict[str, str]:
-        """The declared name of each header that has one. A saved index stands in for a missing first column."""
+        """The declared name of each known header. A saved index stands in for a missing first column."""
         names = {header: self.aliases.get(header.lower(), header.lower()) for header in headers}
         first_column = next(iter(self.columns))
         if SAVED_INDEX in names and first_column not in names.values():

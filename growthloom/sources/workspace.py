@@ -18,7 +18,7 @@ MAX_BROADCAST_BYTES = 64 * 2**20
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that ``spark.checkpoint.dir`` names. Only a local session may fall back on a temporary one."""
+    """The folder that ``spark.checkpoint.dir`` names. Only a local session may do without one."""
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
@@ -44,7 +44,7 @@ def checkpointed(df: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``df`` in memory or on disk within the block. Lost partitions are recomputed from their lineage."""
+    """Keep ``df`` in memory or on disk within the block. Lost partitions are recomputed."""
     df.persist()
     try:
         yield df

@@ -74,7 +74,8 @@ def _first_copies(stream: DataFrame) -> DataFrame:
 
     def thin_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+            distinct = pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([])
+            yield from distinct.to_batches()
 
     return stream.mapInArrow(thin_out, stream.schema).dropDuplicates()
 

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from growthloom.functions.sql import literal
+from growthloom.models.linear import Predictor
+from growthloom.models.logistic import SCORING_TOLERANCE
 from growthloom.operators.churn import ChurnStudy
-from growthloom.operators.regression import SCORING_TOLERANCE, Predictor
 from growthloom.sources.folders import finished_outputs, replacing_writer
 from growthloom.sources.tables import small_table
 from growthloom.streaming.sinks import checkpointed_writer

@@ -14,7 +14,14 @@ NOT_FINITE = [None, math.nan, math.inf, -math.inf]
 
 # Deliberately corrupted text, made up for the tests.
 BAD_DATES = [None, "", "2020-02-30", "2020-8-1", "2020-08-01 ", "2020-08-01\n", "2020-08-01T00", "01/08/2020"]
-BAD_TIMES = [None, "", "2020-02-30 10:00:00", "2020-06-01 24:00:00", "2020-06-01T10:00:00", "2020-06-01 9:00:00"]
+BAD_TIMES = [
+    None,
+    "",
+    "2020-02-30 10:00:00",
+    "2020-06-01 24:00:00",
+    "2020-06-01T10:00:00",
+    "2020-06-01 9:00:00",
+]
 STRAY_TEXT = ["", " padded ", "Direct", 'a, "b"', "two\nlines", "dos\r\nend", "back\\slash", "it's ${x}", "é"]
 
 
@@ -39,6 +46,10 @@ def _mostly(rng: random.Random, usual: object, others: list, share: float = 0.12
     return rng.choice(others) if rng.random() < share else usual
 
 
+def _text(rng: random.Random, usual: list[str]) -> str | None:
+    return _mostly(rng, rng.choice(usual), [None, *STRAY_TEXT])
+
+
 def _exposures(rng: random.Random) -> list[dict]:
     rates = {"north": 0.2, "North": 0.5, "": 0.01, "always": 1.0, "never": 0.0, None: 0.3}
     days = ["2019-12-31", "2020-02-29", "2020-07-31", "2020-08-01", "2020-08-02", "2020-09-15"]
@@ -126,7 +137,7 @@ def _subscribers(rng: random.Random) -> list[dict]:
                 "subid": subid,
                 "age": age,
                 **{name: _mostly(rng, value, NOT_FINITE, 0.05) for name, value in habits.items()},
-                **{name: _mostly(rng, rng.choice(usual), [None, *STRAY_TEXT]) for name, usual in texts.items()},
+                **{name: _text(rng, usual) for name, usual in texts.items()},
                 "country": "one",
                 "language_code": "one",
                 "months_per_bill_period": 4,
@@ -145,7 +156,8 @@ def _subscribers(rng: random.Random) -> list[dict]:
 
 
 def _subscriber_tiers(rng: random.Random) -> list[dict]:
-    rows = [{"subid": rng.randrange(100, 450), "tier": rng.choice([1, 2, 3, 4, 5, 0, None])} for _ in range(400)]
+    tiers = [1, 2, 3, 4, 5, 0, None]
+    rows = [{"subid": rng.randrange(100, 450), "tier": rng.choice(tiers)} for _ in range(400)]
     return rows + [{"subid": 101, "tier": 2}] * 200
 
 
@@ -194,7 +206,7 @@ def _ticket_lines(rng: random.Random) -> list[dict]:
                     "ticket_id": ticket_id,
                     "order_timestamp": _mostly(rng, time, [*BAD_TIMES, "2020-03-07 23:59:59"]),
                     "location_id": _mostly(rng, store, [None, -1, 10]),
-                    "item_name": _mostly(rng, rng.choice(["burger", "fries", "salad", "shake"]), [None, *STRAY_TEXT]),
+                    "item_name": _text(rng, ["burger", "fries", "salad", "shake"]),
                     "item_count": _mostly(rng, rng.randint(1, 4), [None, 0, -1, 12]),
                     "lat": _mostly(rng, store / 7, [*NOT_FINITE, 0.0, -0.0]),
                     "lon": _mostly(rng, -store / 3, [*NOT_FINITE, 0.0]),

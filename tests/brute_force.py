@@ -63,11 +63,14 @@ def scored_customers(data_dir: str) -> list[dict]:
     # Equal covariates must tie exactly, which a matrix product does not promise.
     scores = dict(zip(map(tuple, x), zip(linear.tolist(), logit.tolist())))
     return [
-        {**row, **dict(zip(("score_lpm", "score_logit"), scores[tuple(point)]))} for row, point in zip(test, x)
+        {**row, **dict(zip(("score_lpm", "score_logit"), scores[tuple(point)]))}
+        for row, point in zip(test, x)
     ]
 
 
-def payments(scored: list[dict], model: str, threshold_pct=50, acceptance_pct=30, discount_pct=30) -> list[int]:
+def payments(
+    scored: list[dict], model: str, threshold_pct: int = 50, acceptance_pct: int = 30, discount_pct: int = 30
+) -> list[int]:
     """What each customer pays, in tenths of the currency."""
     paid = []
     for row in scored:

@@ -89,10 +89,11 @@ def test_lost_credit_is_out_of_balance(spark):
 
 
 def test_marginal_costs_of_the_worked_experiment(experiment):
-    costs = {(r.channel, r.tier): r.marginal_cac for r in acquisition.marginal_cac(*experiment, [1, 2, 3]).collect()}
-    assert [costs["referral", tier] for tier in (1, 2, 3)] == pytest.approx([0.8258, 1.1161, 1.6978], abs=5e-5)
-    assert [costs["email", tier] for tier in (1, 2, 3)] == pytest.approx([3.5587, 3.6496, 10], abs=5e-5)
-    assert [costs["direct", tier] for tier in (1, 2, 3)] == [0, None, 0]
+    marginal = acquisition.marginal_cac(*experiment, [1, 2, 3]).orderBy("tier").collect()
+    costs = {name: [r.marginal_cac for r in marginal if r.channel == name] for name in ADDED_CONVERSIONS}
+    assert costs["referral"] == pytest.approx([0.8258, 1.1161, 1.6978], abs=5e-5)
+    assert costs["email"] == pytest.approx([3.5587, 3.6496, 10], abs=5e-5)
+    assert costs["direct"] == [0, None, 0]
 
 
 def test_budget_buys_the_cheapest_steps_of_the_worked_experiment(experiment):
@@ -110,5 +111,6 @@ def test_only_dictionaries_of_plain_numbers_are_read(spark):
     rows = [(f"tier{number}", text) for number, text in enumerate(texts, 1)]
     rows += [(label, "{'a': 1}") for label in ("tier0", "tier01", "tier1 ", "tier99999999999", "1")]
     spend = unpack_spend(small_table(spark, rows, "tier string, spend string")).collect()
-    assert {tuple(row) for row in spend if row.tier != 3} == {(1, "a", 1000), (1, "b, c", -2.5), (2, None, None)}
+    short = {tuple(row) for row in spend if row.tier != 3}
+    assert short == {(1, "a", 1000), (1, "b, c", -2.5), (2, None, None)}
     assert len(spend) == 3003

@@ -39,7 +39,8 @@ def test_roc_points(spark, awkward_dir, scored):
 def test_auc_equals_comparing_every_pair(spark, awkward_dir, scored):
     expected = []
     for model in MODELS:
-        stayers, churners = ([r[f"score_{model}"] for r in scored if r["churn_tf"] == label] for label in (0, 1))
+        stayers = [row[f"score_{model}"] for row in scored if row["churn_tf"] == 0]
+        churners = [row[f"score_{model}"] for row in scored if row["churn_tf"] == 1]
         wins = [(high > low) + (high == low) / 2 for high in churners for low in stayers]
         auc, sizes = sum(wins) / len(wins), {"n_churners": len(churners), "n_stayers": len(stayers)}
         assert 0.5 in wins
@@ -54,9 +55,10 @@ def test_score_diagnostics(spark, awkward_dir, scored):
         bins = np.minimum(np.floor((10 * (x - x.min())) / (x.max() - x.min())), 9).astype(int)
         for number in set(bins.tolist()):
             inside = bins == number
-            means = dict(zip(("churn_rate", "mean_lpm", "mean_logit"), outcomes[inside].mean(axis=0).tolist()))
+            means = zip(("churn_rate", "mean_lpm", "mean_logit"), outcomes[inside].mean(axis=0).tolist())
             extremes = {"min_value": float(x[inside].min()), "max_value": float(x[inside].max())}
-            expected.append({"factor": factor, "bin_no": number, "n_rows": int(inside.sum()), **extremes, **means})
+            cell = {"factor": factor, "bin_no": number, "n_rows": int(inside.sum())}
+            expected.append({**cell, **extremes, **dict(means)})
     assert_same_rows(churn.score_diagnostics(spark, awkward_dir), expected)
 
 
@@ -112,17 +114,21 @@ def test_best_threshold_per_discount(spark, awkward_dir, scored):
         # Revenue is linear in the discount, so its two ends give every value.
         ends = [[sum(payments(scored, model, t, discount_pct=d)) for d in (0, 100)] for t in range(100)]
         for discount in range(100):
-            _, best = max((full * (100 - discount) + free * discount, t) for t, (full, free) in enumerate(ends))
+            revenues = [full * (100 - discount) + free * discount for full, free in ends]
+            _, best = max(zip(revenues, range(100)))
             terms = {"discount_pct": discount, "threshold_pct": best}
             offers = sum(row[f"score_{model}"] > best / 100 for row in scored)
-            expected.append({"model": model, **terms, "n_offers": offers, "lift": lift(scored, model, **terms)})
+            outcome = {"n_offers": offers, "lift": lift(scored, model, **terms)}
+            expected.append({"model": model, **terms, **outcome})
     assert_same_rows(churn.best_threshold_per_discount(spark, awkward_dir), expected)
 
 
 def test_sweeps_pass_through_the_impact_of_any_offer(spark):
     rows = [(key, key % 2, key % 101 / 100) for key in range(600)]
     customers = small_table(spark, rows, "subid long, churn_tf int, score_own double")
-    offer = Offer(threshold_pct=29, discount_pct=15, acceptance_pct=57, stayer_acceptance_pct=80, full_price=4.0)
+    offer = Offer(
+        threshold_pct=29, discount_pct=15, acceptance_pct=57, stayer_acceptance_pct=80, full_price=4.0
+    )
     impact = {row.scenario: row.lift for row in retention.offer_impact(customers, offer).collect()}
     for term in retention.SWEEPABLE:
         curve = dict(retention.lift_curve(customers, term, offer).collect())

@@ -1,11 +1,11 @@
 import numpy as np
 import pytest
 
+from growthloom.models.encoding import FeatureSpace
+from growthloom.models.kmeans import CORESET_SIZE
+from growthloom.models.mixture import fit_mixture
+from growthloom.models.points import distinct_points
 from growthloom.operators import segments
-from growthloom.operators.encoding import FeatureSpace
-from growthloom.operators.kmeans import CORESET_SIZE
-from growthloom.operators.mixture import fit_mixture
-from growthloom.operators.points import distinct_points
 from growthloom.operators.ticket_segments import PUBLISHED_CENTRES
 from growthloom.plans import subscribers, tickets
 from growthloom.sources.tables import small_table
@@ -63,7 +63,8 @@ def test_a_tie_goes_to_the_lower_segment_and_an_empty_one_keeps_its_centre(spark
 
 
 def test_ticket_elbow_curve(spark, awkward_dir):
-    assert_good_curve(tickets.ticket_elbow_curve(spark, awkward_dir), brute_force.ticket_points(awkward_dir)[1])
+    x = brute_force.ticket_points(awkward_dir)[1]
+    assert_good_curve(tickets.ticket_elbow_curve(spark, awkward_dir), x)
 
 
 def test_subscriber_elbow_curve(spark, awkward_dir):
@@ -85,7 +86,8 @@ def test_ticket_stability(spark, awkward_dir):
 
 def test_subscriber_stability(spark, awkward_dir):
     kept, names, x = brute_force.subscriber_points(awkward_dir)
-    result, keys = subscribers.subscriber_segment_stability(spark, awkward_dir), [row["subid"] for row in kept]
+    result = subscribers.subscriber_segment_stability(spark, awkward_dir)
+    keys = [row["subid"] for row in kept]
     assert_good_subsets(result, keys, x, "n_subscribers", "mean_age", names.index("age"))
 
 

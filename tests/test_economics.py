@@ -44,9 +44,11 @@ def test_the_spread_is_the_best_of_all_possible_spreads(spark):
     plan = sorted(reinvestment.spread_budget(frame, 1000.0, slices=20).collect())
 
     def gain(amounts):
-        return sum(won * ((1 + extra / spent) ** power - 1) for (_, spent, won, power), extra in zip(curves, amounts))
+        spending = zip(curves, amounts)
+        return sum(won * ((1 + extra / spent) ** power - 1) for (_, spent, won, power), extra in spending)
 
-    best = max((amounts for amounts in product(range(0, 1001, 50), repeat=3) if sum(amounts) == 1000), key=gain)
+    spreads = [amounts for amounts in product(range(0, 1001, 50), repeat=3) if sum(amounts) == 1000]
+    best = max(spreads, key=gain)
     assert [row.added_spend for row in plan] == [*best, 0, 0]
     assert sum(row.added_subscribers for row in plan) == pytest.approx(gain(best))
 

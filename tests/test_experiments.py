@@ -26,7 +26,8 @@ def test_required_sample_sizes(spark, baseline_pct, required):
 
 
 def test_a_worse_treatment_rejects_only_the_two_sided_test(spark):
-    counts = small_table(spark, [(100, 400, 50, 170)], "n_a long, n_b long, purchases_a long, purchases_b long")
+    schema = "n_a long, n_b long, purchases_a long, purchases_b long"
+    counts = small_table(spark, [(100, 400, 50, 170)], schema)
     one, two = (experiments.z_test(counts, sides=sides).first() for sides in (1, 2))
     assert (two.z_score, two.p_value, two.reject) == (pytest.approx(-3), pytest.approx(0.002699796063), True)
     assert (one.p_value, one.reject) == (pytest.approx(0.998650101968), False)
@@ -67,7 +68,8 @@ def test_visitor_estimates_are_close(spark, request, folder):
                count(DISTINCT id) FILTER (purchase_tf) AS buyers
         FROM usable WHERE in_trial AND market IS NOT NULL GROUP BY ALL""",
     )
-    estimates = {(row.market, row.arm): row for row in plans.approx_unique_visitors(spark, data_dir).collect()}
+    rows = plans.approx_unique_visitors(spark, data_dir).collect()
+    estimates = {(row.market, row.arm): row for row in rows}
     assert len(estimates) == len(exact)
     for truth in exact:
         estimate = estimates[truth["market"], truth["arm"]]

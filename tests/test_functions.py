@@ -21,7 +21,8 @@ def evaluate(spark, values, expression):
 
 
 def test_literals_arrive_unchanged(spark):
-    values = [*STRAY_TEXT, "${env:HOME}", True, -(2**63), 0.1, -1e-300, math.inf, None, date(2020, 2, 29), [1, 2]]
+    moments = [date(2020, 2, 29), datetime(2020, 3, 8, 2, 30, 0, 5)]
+    values = [*STRAY_TEXT, "${env:HOME}", True, -(2**63), 0.1, -1e-300, math.inf, None, *moments, [1, 2]]
     assert list(spark.range(1).selectExpr(*map(literal, values)).first()) == values
 
 
@@ -58,7 +59,8 @@ def test_student_tail_matches_its_closed_forms(t):
 
 
 @pytest.mark.parametrize(
-    ("freedom", "critical"), [(1, 12.706205), (5, 2.570582), (30, 2.042272), (1000, 1.962339), (math.inf, 1.959964)]
+    ("freedom", "critical"),
+    [(1, 12.706205), (5, 2.570582), (30, 2.042272), (1000, 1.962339), (math.inf, 1.959964)],
 )
 def test_student_critical_values(freedom, critical):
     assert distributions.two_sided_critical(0.05, freedom) == pytest.approx(critical, abs=1e-6)

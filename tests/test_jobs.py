@@ -47,7 +47,8 @@ def test_trial_evaluation(spark, csv_path, awkward_dir, tmp_path, report, caplog
     tests = run_sql(awkward_dir, experiments_sql.PROPORTION_ZTEST)
     [whole] = [test for test in tests if (test["scope"], test["sides"]) == ("trial", 2)]
     assert report("trial_test")[0]["p_value"] == pytest.approx(whole["p_value"])
-    assert [(row.sample_size, row.z_score) for row in samples] == [(whole["n_b"], pytest.approx(whole["z_score"]))] * 10
+    assert [row.sample_size for row in samples] == [whole["n_b"]] * 10
+    assert [row.z_score for row in samples] == pytest.approx([whole["z_score"]] * 10)
     assert report("rejection_rate")[0]["rejection_rate"] == whole["reject"]
     assert f"has only {whole['n_b']}" in caplog.text
 
@@ -55,20 +56,22 @@ def test_trial_evaluation(spark, csv_path, awkward_dir, tmp_path, report, caplog
 def test_ingesting_twice_adds_nothing(spark, csv_path, awkward_dir, tmp_path):
     for _ in range(2):
         stored = experiments.ingest_exposures(spark, csv_path(schemas.EXPOSURES), str(tmp_path))
-    assert_same_rows(stored, run_sql(awkward_dir, experiments_sql.EXPOSURE_INGEST))
+    assert_same_rows(stored.select(*schemas.EXPOSURES.columns), load_rows(awkward_dir, schemas.EXPOSURES))
+    classified = run_sql(awkward_dir, experiments_sql.EXPOSURE_INGEST)
+    assert_same_rows(stored.drop("market", "loaded_at"), classified)
     for destination, statuses in (("usable", {"ok"}), ("quarantine", {"bad_date", "bad_arm"})):
         table = spark.read.parquet(str(tmp_path / "exposures" / f"destination={destination}"))
         assert {row.status for row in table.collect()} == statuses
 
 
-def test_daily_summary_ignores_a_repeated_batch_and_resumes(spark, awkward_dir, tmp_path):
+def test_daily_summary_ignores_a_repeated_batch_and_resumes(spark, csv_path, awkward_dir, tmp_path):
     august = read_table(spark, awkward_dir, schemas.EXPOSURES).where("month(loaded_at) = 8")
     experiments.merge_loads(august, str(tmp_path))
     stored = data_files(tmp_path)
     experiments.merge_loads(august, str(tmp_path))
     assert stored and data_files(tmp_path) == stored
     for _ in range(2):
-        summary = experiments.update_daily_summary(spark, table_path(awkward_dir, schemas.EXPOSURES), str(tmp_path))
+        summary = experiments.update_daily_summary(spark, csv_path(schemas.EXPOSURES), str(tmp_path))
         assert_same_rows(summary, run_sql(awkward_dir, experiments_sql.CONVERSION_SUMMARY_UPSERT))
 
 
@@ -81,13 +84,16 @@ def test_rerunning_one_model_replaces_only_its_credits(spark, csv_path, awkward_
     assert_same_rows(attribution.read_credits(spark, str(tmp_path)), expected)
 
 
-def test_cost_job_reuses_its_credits_and_notices_lost_ones(spark, csv_path, awkward_dir, tmp_path, report, caplog):
+def test_cost_job_reuses_its_credits_and_notices_lost_ones(
+    spark, csv_path, awkward_dir, tmp_path, report, caplog
+):
     paths = csv_path(schemas.JOURNEYS), csv_path(schemas.CAMPAIGN_SPEND), str(tmp_path)
     marginal = attribution.report_acquisition_costs(spark, *paths)
     assert_same_rows(marginal, run_sql(awkward_dir, attribution_sql.MARGINAL_CAC))
     assert_same_rows(report("average_cac"), run_sql(awkward_dir, attribution_sql.AVERAGE_CAC))
-    assert {file.parent.name for file in data_files(tmp_path / "cac_by_model")} == {f"model={m}" for m in MODELS}
-    assert {"channel", "marginal_cac_t1", "marginal_spend_t6"} <= report("cac_by_model/model=linear")[0].keys()
+    folders = {file.parent.name for file in data_files(tmp_path / "cac_by_model")}
+    assert folders == {f"model={model}" for model in MODELS}
+    assert {"channel", "marginal_cac_t1", "marginal_spend_t6"} <= set(report("cac_by_model/model=linear")[0])
     assert "credit for" not in caplog.text
 
     min(data_files(tmp_path / "credits" / "model=linear")).unlink()
@@ -102,7 +108,8 @@ def test_tier_economics(spark, csv_path, awkward_dir, tmp_path, report):
     result = economics.report_tier_economics(spark, *inputs, str(tmp_path))
     assert_same_rows(result, run_sql(awkward_dir, economics_sql.TIER_ECONOMICS))
     assert_same_rows(report("channel_costs"), run_sql(awkward_dir, economics_sql.CHANNEL_TIER_CAC))
-    tiered = {row["subid"] for row in load_rows(awkward_dir, schemas.SUBSCRIBER_TIERS) if row["tier"] is not None}
+    entries = load_rows(awkward_dir, schemas.SUBSCRIBER_TIERS)
+    tiered = {row["subid"] for row in entries if row["tier"] is not None}
     untiered = [row["subid"] not in tiered for row in load_rows(awkward_dir, schemas.SUBSCRIBERS)]
     assert report("tier_coverage")[0]["share_without_tier"] == pytest.approx(np.mean(untiered))
 
@@ -115,7 +122,8 @@ def test_retention_backtest(spark, csv_path, awkward_dir, tmp_path, report):
     for term, value in (("threshold_pct", 50), ("acceptance_pct", 30), ("discount_pct", 30)):
         curve = {row[term]: row["lift_logit"] for row in report(f"lift_by_{term}")}
         assert len(curve) == 100 and curve[value] == pytest.approx(logit.lift)
-    assert [row["converged"] for row in report("lpm_coefficients") + report("logit_coefficients")] == [True] * 10
+    for model in ("lpm", "logit"):
+        assert [row["converged"] for row in report(f"{model}_coefficients")] == [True] * 5
     assert [row["tn"] + row["fp"] + row["fn"] + row["tp"] for row in report("confusion")] == [len(scored)] * 8
 
 
@@ -124,7 +132,8 @@ def test_ticket_segmentation(spark, csv_path, awkward_dir, tmp_path, report):
     baskets, x = brute_force.ticket_points(awkward_dir)
     clusters = {row["ticket_id"]: row["cluster"] for row in tagged}
     assert len(tagged) == len(baskets)
-    brute_force.assert_good_clusters(x, np.array([clusters[row["ticket_id"]] for row in baskets]), numbered_by=4)
+    labels = np.array([clusters[row["ticket_id"]] for row in baskets])
+    brute_force.assert_good_clusters(x, labels, numbered_by=4)
 
     counts = Counter((row["location_id"], row["cluster"]) for row in tagged)
     leaders = {key for key, n in counts.items() if n == max(counts[key[0], cluster] for cluster in range(3))}
@@ -158,8 +167,9 @@ def test_subscriber_segments_and_their_explanation(spark, csv_path, awkward_dir,
         for name, values in zip(names, x.T):
             inside = values[labels == cluster]
             mean, margin = float(inside.mean()), float(1.96 * inside.std(ddof=1) / np.sqrt(len(inside)))
-            interval = {"ci_low": mean - margin, "ci_high": mean + margin, "overall_mean": float(values.mean())}
-            expected.append({"cluster": cluster, "feature": name, "n_subscribers": len(inside), "mean": mean, **interval})
+            cell = {"cluster": cluster, "feature": name, "n_subscribers": len(inside), "mean": mean}
+            interval = {"ci_low": mean - margin, "ci_high": mean + margin}
+            expected.append({**cell, **interval, "overall_mean": float(values.mean())})
     assert_same_rows(subscribers.explain_segments(spark, str(tmp_path)), expected)
     assert_same_rows(report("cluster_means"), [dict(list(row.items())[:4]) for row in expected])
     source = table_path(awkward_dir, schemas.SUBSCRIBERS)
@@ -177,7 +187,8 @@ def test_tier_mix_reuses_its_tags(spark, csv_path, awkward_dir, tmp_path):
     kept, names, x = brute_force.subscriber_points(awkward_dir)
     brute_force.assert_good_clusters(x, np.array([tags[row["subid"]] for row in kept]), names.index("age"))
     entries = load_rows(awkward_dir, schemas.SUBSCRIBER_TIERS)
-    pairs = [(row["tier"], tags[row["subid"]]) for row in entries if row["subid"] in tags and row["tier"] is not None]
+    entries = [row for row in entries if row["subid"] in tags and row["tier"] is not None]
+    pairs = [(row["tier"], tags[row["subid"]]) for row in entries]
     expected = [
         {
             "tier": tier,
@@ -198,7 +209,8 @@ def test_a_job_from_the_command_line(spark, csv_path, awkward_dir, tmp_path, rep
     plan = attribution_sql.BUDGET_ALLOCATION.replace("11000", "1200")
     sums = "sum(spend) AS spend, sum(expected_conversions) AS expected_conversions"
     assert_same_rows(report("plan"), run_sql(awkward_dir, plan))
-    assert_same_rows(report("plan_totals"), run_sql(awkward_dir, f"SELECT model, {sums} FROM ({plan}) GROUP BY 1"))
+    totals = run_sql(awkward_dir, f"SELECT model, {sums} FROM ({plan}) GROUP BY model")
+    assert_same_rows(report("plan_totals"), totals)
 
 
 def test_settings_from_the_command_line(spark, csv_path, tmp_path):
@@ -209,6 +221,8 @@ def test_settings_from_the_command_line(spark, csv_path, tmp_path):
 
 def test_an_analysis_from_the_command_line(spark, sample_dir, tmp_path, capsys):
     cli.main(["list"])
-    assert "threshold_share" in capsys.readouterr().out and "evaluate-trial" in cli.build_parser().format_help()
+    assert "threshold_share" in capsys.readouterr().out
+    assert "evaluate-trial" in cli.build_parser().format_help()
     cli.main(["analyse", "threshold_share", "--data-dir", sample_dir, "--output", str(tmp_path / "out")])
-    assert_same_rows(spark.read.parquet(str(tmp_path / "out")), run_sql(sample_dir, profiling_sql.THRESHOLD_SHARE))
+    saved = spark.read.parquet(str(tmp_path / "out"))
+    assert_same_rows(saved, run_sql(sample_dir, profiling_sql.THRESHOLD_SHARE))

@@ -1,5 +1,7 @@
 """Every analysis that plain SQL can state, against that SQL."""
 
+import re
+
 import pytest
 
 from growthloom.catalogue import ANALYSES
@@ -12,7 +14,7 @@ from growthloom.plans import (
     subscribers_sql,
     tickets_sql,
 )
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, physical_plan, run_sql
 
 SQL_MODULES = (
     experiments_sql,
@@ -34,7 +36,7 @@ STATEMENTS = {
     "budget_allocation_job": attribution_sql.BUDGET_ALLOCATION,
     "correlation_matrix_job": profiling_sql.CORRELATION_MATRIX,
 }
-UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+UNSCALABLE_STEPS = re.compile("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython")
 
 
 @pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir", "empty_dir"])
@@ -43,12 +45,13 @@ def test_analysis_matches_sql(spark, request, name, folder):
     data_dir = request.getfixturevalue(folder)
     result = ANALYSES[name](spark, data_dir)
     assert_same_rows(result, run_sql(data_dir, STATEMENTS[name]))
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    assert not [step for step in UNSCALABLE_STEPS if step in plan]
+    assert not UNSCALABLE_STEPS.search(physical_plan(result))
 
 
 @pytest.mark.parametrize("name", [name for name in ANALYSES if name not in STATEMENTS])
 def test_other_analyses_accept_empty_tables(spark, empty_dir, name):
-    rows = ANALYSES[name](spark, empty_dir).collect()
+    result = ANALYSES[name](spark, empty_dir)
+    assert not UNSCALABLE_STEPS.search(physical_plan(result))
+    rows = result.collect()
     counts = [value for row in rows for column, value in row.asDict().items() if column.startswith("n_")]
     assert not any(counts)

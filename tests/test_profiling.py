@@ -4,9 +4,9 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from growthloom.models.blocks import fold_blocks
+from growthloom.models.encoding import FeatureSpace
 from growthloom.operators import correlation, distribution
-from growthloom.operators.blocks import fold_blocks
-from growthloom.operators.encoding import FeatureSpace
 from growthloom.plans import profiling, subscribers
 from growthloom.sources.schemas import SUBSCRIBER_NUMBERS, SUBSCRIBERS
 from growthloom.sources.tables import small_table
@@ -58,7 +58,7 @@ def test_sketched_quartiles_are_within_a_thousandth_of_the_ranks(spark, request,
     everyone, rows = load_rows(data_dir, SUBSCRIBERS), profiling.approx_quartiles(spark, data_dir).collect()
     assert len(rows) == 2 * len(SUBSCRIBER_NUMBERS)
     for row in rows:
-        group = [other[row.column_name] for other in everyone if other["current_sub_tf"] is row.current_sub_tf]
+        group = [one[row.column_name] for one in everyone if one["current_sub_tf"] is row.current_sub_tf]
         values = sorted(filter(brute_force.is_finite, group))
         n = len(values)
         assert (row.n_values, row.min_value, row.max_value) == (n, values[0], values[-1])
@@ -71,7 +71,8 @@ def test_constant_and_single_values(spark):
     rows = spark.range(49, numPartitions=3).selectExpr("0.1D AS same", "IF(id = 0, 3D, NULL) AS once")
     summary = {row.column_name: row for row in distribution.describe(rows, ["same", "once"]).collect()}
     assert (summary["same"].std_dev, summary["once"].std_dev, summary["once"].q75) == (0, None, 3)
-    assert [row.n_values for row in sorted(distribution.histogram(rows, ["same"], bins=3).collect())] == [49, 0, 0]
+    bins = sorted(distribution.histogram(rows, ["same"], bins=3).collect())
+    assert [row.n_values for row in bins] == [49, 0, 0]
     assert distribution.kernel_density(rows, "same").collect() == []
 
 
@@ -82,4 +83,5 @@ def test_a_narrow_kernel_skips_no_grid_point_that_it_reaches(spark):
     grid = np.linspace(values.min(), values.max(), 200)
     heights = np.exp(-(((grid[:, None] - values) / bandwidth) ** 2) / 2).mean(axis=1)
     heights /= bandwidth * math.sqrt(2 * math.pi)
-    assert [row.density for row in curve] == pytest.approx(np.where(heights < 1e-12, 0, heights), rel=1e-8, abs=0)
+    heights[heights < 1e-12] = 0
+    assert [row.density for row in curve] == pytest.approx(heights, rel=1e-8, abs=0)

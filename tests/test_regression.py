@@ -4,7 +4,8 @@ import numpy as np
 import pytest
 
 from growthloom.functions.distributions import two_sided_critical, two_sided_p
-from growthloom.operators.regression import Design
+from growthloom.models.linear import Design, fit_least_squares
+from growthloom.models.logistic import fit_logistic
 from growthloom.plans import churn, profiling
 from growthloom.sources.schemas import SUBSCRIBERS
 from growthloom.sources.tables import small_table
@@ -14,7 +15,8 @@ from tests.support import assert_same_rows, keyed_draw, load_rows
 
 def coefficient_rows(weights, covariance, statistic, freedom, **shared):
     rows = []
-    for term, weight, variance in zip(("const", *brute_force.COVARIATES), weights.tolist(), np.diag(covariance)):
+    terms = ("const", *brute_force.COVARIATES)
+    for term, weight, variance in zip(terms, weights.tolist(), np.diag(covariance)):
         error = math.sqrt(variance)
         p_value, reach = two_sided_p(weight / error, freedom), two_sided_critical(0.05, freedom) * error
         test = {statistic: weight / error, "p_value": p_value if p_value >= 1e-9 else 0.0}
@@ -41,7 +43,8 @@ def test_linear_probability_model(spark, request, folder):
     residual = float(((y - x @ weights) ** 2).sum())
     covariance = np.linalg.inv(x.T @ x) * residual / (len(y) - 5)
     r_squared = 1 - residual / float(((y - y.mean()) ** 2).sum())
-    expected = coefficient_rows(weights, covariance, "t_value", len(y) - 5, r_squared=r_squared, n_train=len(y))
+    quality = {"r_squared": r_squared, "n_train": len(y)}
+    expected = coefficient_rows(weights, covariance, "t_value", len(y) - 5, **quality)
     assert_same_rows(churn.linear_probability_model(spark, data_dir), expected)
 
 
@@ -50,7 +53,8 @@ def test_logit_model(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     x, y = brute_force.design(brute_force.labelled_customers(data_dir)[0])
     weights, covariance = brute_force.logistic(x, y)
-    fitted, null = (float(np.log(np.where(y, p, 1 - p)).sum()) for p in (brute_force.sigmoid(x @ weights), y.mean()))
+    predictions = brute_force.sigmoid(x @ weights), y.mean()
+    fitted, null = (float(np.log(np.where(y, p, 1 - p)).sum()) for p in predictions)
     quality = {"log_likelihood": fitted, "pseudo_r_squared": 1 - fitted / null, "n_train": len(y)}
     expected = coefficient_rows(weights, covariance, "z_value", math.inf, **quality)
     assert_same_rows(churn.logit_model(spark, data_dir), expected, tolerance=1e-7)
@@ -59,7 +63,8 @@ def test_logit_model(spark, request, folder):
 @pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir"])
 def test_cross_validation_equals_separate_fits(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
-    rows = [r for r in load_rows(data_dir, SUBSCRIBERS) if None not in (r["payment_period"], r["trial_completed"])]
+    everyone = load_rows(data_dir, SUBSCRIBERS)
+    rows = [row for row in everyone if None not in (row["payment_period"], row["trial_completed"])]
     levels = [[row[name] == level for name, level in profiling.SCREENED_LEVELS.items()] for row in rows]
     x = brute_force.with_ones(np.hstack([brute_force.matrix(rows, profiling.SCREENED_COLUMNS), levels]))
     y = np.array([row["current_sub_tf"] is True for row in rows], float)
@@ -82,7 +87,7 @@ def test_fits_without_an_intercept(spark):
     x, y = planted_rows()
     rows = frame_of(spark, x, y)
     design = Design.measure(rows, ["a", "b"], "y", intercept=False)
-    linear, logistic = design.least_squares().predictor, design.logistic(rows).predictor
+    linear, logistic = fit_least_squares(design).predictor, fit_logistic(design, rows).predictor
     assert list(linear.coefficients.values()) == pytest.approx(brute_force.least_squares(x, y))
     assert logistic.coefficients == pytest.approx(dict(zip("ab", brute_force.logistic(x, y)[0])))
 
@@ -90,7 +95,7 @@ def test_fits_without_an_intercept(spark):
 def test_units_and_offsets_do_not_matter(spark):
     x, y = planted_rows()
     rows = frame_of(spark, x * [1e-6, 1e3] + [0, 1e9], y)
-    slopes = Design.measure(rows, ["a", "b"], "y").logistic(rows).predictor.coefficients
+    slopes = fit_logistic(Design.measure(rows, ["a", "b"], "y"), rows).predictor.coefficients
     expected = brute_force.logistic(brute_force.with_ones(x), y)[0][1:]
     assert [slopes["a"] * 1e-6, slopes["b"] * 1e3] == pytest.approx(expected)
 
@@ -100,7 +105,7 @@ def test_collinear_and_constant_covariates_still_predict(spark):
     intercept, slope = brute_force.least_squares(brute_force.with_ones(x[:, 0]), y)
     for second in (2 * x[:, 0], np.full(len(x), 0.1)):
         rows = frame_of(spark, np.column_stack([x[:, 0], second]), y)
-        score = Design.measure(rows, ["a", "b"], "y").least_squares().predictor.score_sql
+        score = fit_least_squares(Design.measure(rows, ["a", "b"], "y")).predictor.score_sql
         for a, predicted in rows.selectExpr("a", score).collect():
             assert predicted == pytest.approx(intercept + slope * a)
 
@@ -108,5 +113,5 @@ def test_collinear_and_constant_covariates_still_predict(spark):
 def test_separated_classes_do_not_converge(spark, caplog):
     x, _ = planted_rows(40)
     rows = frame_of(spark, x, x[:, 0] > 1)
-    assert not Design.measure(rows, ["a", "b"], "y").logistic(rows, max_steps=6).converged
+    assert not fit_logistic(Design.measure(rows, ["a", "b"], "y"), rows, max_steps=6).converged
     assert "did not converge" in caplog.text

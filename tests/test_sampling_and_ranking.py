@@ -69,7 +69,9 @@ def test_row_keys_tell_copies_apart_however_they_are_chunked(spark):
 
 @pytest.mark.parametrize("rows_per_range", [10_000, 40])
 def test_running_totals_do_not_depend_on_the_ranges(spark, rows_per_range):
-    frame = spark.range(600).selectExpr("id % 3 AS g", "pow(id DIV 3 - 50, 3) AS x", "IF(id = 9, 999, id % 5) AS n")
+    frame = spark.range(600).selectExpr(
+        "id % 3 AS g", "pow(id DIV 3 - 50, 3) AS x", "IF(id = 9, 999, id % 5) AS n"
+    )
     rows = frame.collect()
     for row in (result := running_totals(frame, "g", "x", "n", rows_per_range).collect()):
         assert row.before == sum(other.n for other in rows if other.g == row.g and other.x < row.x)

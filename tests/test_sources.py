@@ -72,7 +72,8 @@ def test_journeys_may_have_any_number_of_touch_columns(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    ("line", "message"), [("one,1", "MALFORMED_RECORD"), ("1,second", "whole number"), ("1,2.5", "whole number")]
+    ("line", "message"),
+    [("one,1", "MALFORMED_RECORD"), ("1,second", "whole number"), ("1,2.5", "whole number")],
 )
 def test_a_value_of_the_wrong_type_stops_the_read(spark, tmp_path, line, message):
     file = tmp_path / "tiers.csv"

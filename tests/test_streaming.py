@@ -36,7 +36,8 @@ def expected_offers(data_dir):
     weights, rows = brute_force.logistic(*brute_force.design(train + test))[0], []
     for row in load_rows(data_dir, CHURN_CUSTOMERS):
         values = [1, *(row[name] for name in COVARIATES)]
-        score = float(brute_force.sigmoid(weights @ values)) if all(map(brute_force.is_finite, values)) else None
+        complete = all(map(brute_force.is_finite, values))
+        score = float(brute_force.sigmoid(weights @ values)) if complete else None
         rows.append({"subid": row["subid"], "score": score, "make_offer": (score or 0) > 0.6})
     return rows
 
@@ -58,7 +59,7 @@ def test_monitor_survives_batching_and_a_crash(spark, awkward_dir, tmp_path, nam
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
-def test_offers_survive_batching_and_a_crash_with_the_first_saved_model(spark, awkward_dir, sample_dir, tmp_path):
+def test_offers_survive_a_crash_and_keep_their_first_model(spark, awkward_dir, sample_dir, tmp_path):
     histories = iter([awkward_dir, sample_dir])
 
     def start(customers, output):
