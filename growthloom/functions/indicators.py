@@ -28,9 +28,9 @@ def code_bits_sql(code: str, n_levels: int) -> str:
 
 
 def multi_hot_sql(bits: str, n_levels: int) -> str:
-    """Indicators of all the levels that ``code_bits_sql`` recorded."""
-    flags = array_sql(f"int(getbit({bits}[{code // 64}], {code % 64}))" for code in range(1, n_levels + 1))
-    return f"CAST({flags} AS array<int>)"
+    """Indicators of the levels that ``code_bits_sql`` recorded. ``one_hot_sql`` is much faster for one."""
+    flag = f"int(getbit({bits}[int((place + 1) DIV 64)], (place + 1) % 64))"
+    return f"transform(array_repeat(0, {n_levels}), (zero, place) -> {flag})"
 
 
 def decoded_level_sql(indicators: str, levels: Sequence) -> str:

@@ -1,8 +1,8 @@
 """K-means for many starts, cluster counts and row subsets in the same passes over the data.
 
 Fitting one model at a time, an elbow search reads the table thousands of times. Here each pass moves the
-centres of all unfinished runs at once. Runs start from k-means++ seeds that were first settled on a small
-coreset, so a handful of passes over all points suffices.
+centres of all unfinished runs at once. Runs start from seeds that were first settled on a small coreset, so a
+handful of passes over all points suffices.
 """
 
 from __future__ import annotations
@@ -10,11 +10,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import cycle, islice
 from typing import NamedTuple
 
 import numpy as np
 
 from growthloom.models.points import Coreset, Points
+from growthloom.models.seeding import merged_starts, spread_starts
 
 STARTS = 10
 CORESET_SIZE = 4096
@@ -95,13 +97,13 @@ def fit_kmeans(
 def seed_runs(
     coreset: Coreset, cluster_counts: Sequence[int], starts: int = STARTS, seed: int = 0
 ) -> list[Run]:
-    """``starts`` runs from k-means++ seeds, for every subset and cluster count."""
+    """``starts`` runs for every subset and cluster count, seeded in the two ways by turns."""
     random = np.random.default_rng(seed)
     runs = []
     for subset, weights in enumerate(coreset.weights.T):
-        for _ in range(starts):
-            seeds = _spread_seeds(coreset.features, weights, max(cluster_counts), random)
-            runs += [Run(subset, seeds[:count]) for count in cluster_counts]
+        for choose in islice(cycle([spread_starts, merged_starts]), starts):
+            chosen = choose(coreset.features, weights, cluster_counts, random)
+            runs += [Run(subset, centres) for centres in chosen]
     return runs
 
 
@@ -171,20 +173,3 @@ def _summarise(centres: np.ndarray, tally: np.ndarray) -> Clustering:
     means = np.divide(sums, sizes[:, None], out=centres.astype(float), where=sizes[:, None] > 0)
     spreads = squares - (sums * means).sum(axis=1)
     return Clustering(centres, means, sizes, np.where(spreads > 1e-14 * squares, spreads, 0.0))
-
-
-def _spread_seeds(
-    features: np.ndarray, weights: np.ndarray, count: int, random: np.random.Generator
-) -> np.ndarray:
-    """Greedy k-means++ (Arthur and Vassilvitskii, 2007). Seeds repeat once every point is one."""
-    if not weights.any():
-        return np.zeros((count, features.shape[1]))
-    norms = (features**2).sum(axis=1)
-    chosen, nearest, appeal = [], np.full(len(features), np.inf), weights
-    while len(chosen) < count and appeal.any():
-        candidates = random.choice(len(features), size=4 if chosen else 1, p=appeal / appeal.sum())
-        distances = norms[candidates, None] + norms - 2 * features[candidates] @ features.T
-        chosen.append(candidates[(np.minimum(nearest, distances) @ weights).argmin()])
-        nearest = np.minimum(nearest, ((features - features[chosen[-1]]) ** 2).sum(axis=1))
-        appeal = weights * nearest
-    return features[np.resize(chosen, count)]

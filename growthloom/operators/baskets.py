@@ -63,11 +63,17 @@ def with_store_flags(baskets: DataFrame) -> DataFrame:
 def store_indicators(lines: DataFrame) -> DataFrame:
     """Per ticket: an indicator for each store that any line names, and the store of its last 1."""
     stores = distinct_levels(lines, "location_id")
+    seen = named(
+        lowest="min(location_id)",
+        highest="max(location_id)",
+        codes=indicators.code_bits_sql("code", len(stores)),
+    )
+    one, several = indicators.one_hot_sql("lowest", stores), indicators.multi_hot_sql("codes", len(stores))
     return (
-        lines.selectExpr("ticket_id", f"{indicators.level_code_sql('location_id', stores)} AS code")
+        lines.withColumn("code", F.expr(indicators.level_code_sql("location_id", stores)))
         .groupBy("ticket_id")
-        .agg(F.expr(f"{indicators.code_bits_sql('code', len(stores))} AS named"))
-        .selectExpr("ticket_id", f"{indicators.multi_hot_sql('named', len(stores))} AS indicators")
+        .agg(*seen)
+        .selectExpr("ticket_id", f"IF(lowest < highest, {several}, {one}) AS indicators")
         .selectExpr("*", f"bigint({indicators.decoded_level_sql('indicators', stores)}) AS decoded_store")
     )
 
