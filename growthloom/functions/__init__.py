@@ -1 +1 @@
-"""Native column expressions. Functions named ``*_sql`` return SQL text that composes into larger ones."""
+"""Column expressions, built from Spark's native functions."""

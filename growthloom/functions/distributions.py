@@ -6,6 +6,10 @@ import math
 from statistics import NormalDist
 
 import numpy as np
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from growthloom.functions.columns import constant_array
 
 SMALLEST_REPORTED_P = 1e-9
 
@@ -17,19 +21,21 @@ def normal_quantile(probability: float) -> float:
     return NormalDist().inv_cdf(probability)
 
 
-def normal_tail_sql(z: str) -> str:
+def normal_tail(z: Column) -> Column:
     """The probability that a standard normal variable exceeds ``z``, to about 13 significant digits.
 
     The complementary error function is summed by the trapezoidal rule with step 1/2 and a pole correction
     (Matta and Reichel, 1971), and by its Taylor series next to zero.
     """
-    x = f"(abs({z}) / sqrt(2D))"
-    nodes = f"aggregate(sequence(1, 13), 0D, (total, k) -> total + exp(-k * k / 4) / (k * k / 4 + {x} * {x}))"
-    trapezoid = f"exp(-{x} * {x}) / pi() * (0.5D / {x} + {x} * {nodes})"
-    pole = f"IF({x} < 2 * pi(), 2 / expm1(4 * pi() * {x}), 0D)"
-    near_zero = f"1 - 2 / sqrt(pi()) * {x} * (1 - {x} * {x} / 3)"
-    erfc = f"IF({x} < 0.001D, {near_zero}, {trapezoid} - {pole})"
-    return f"(IF({z} < 0, 1D, 0D) + IF({z} < 0, -0.5D, 0.5D) * {erfc})"
+    x = F.abs(z) / math.sqrt(2)
+    square = x * x
+    nodes = constant_array((k / 2) ** 2 for k in range(1, 14))
+    node_sum = F.aggregate(nodes, F.lit(0.0), lambda total, node: total + F.exp(-node) / (node + square))
+    trapezoid = F.exp(-square) / math.pi * (0.5 / x + x * node_sum)
+    pole = F.when(x < 2 * math.pi, 2 / F.expm1(4 * math.pi * x)).otherwise(0.0)
+    near_zero = 1 - 2 / math.sqrt(math.pi) * x * (1 - square / 3)
+    half_erfc = F.when(x < 1e-3, near_zero).otherwise(trapezoid - pole) / 2
+    return F.when(z < 0, 1 - half_erfc).otherwise(half_erfc)
 
 
 def two_sided_p(statistic: float, freedom: float) -> float:

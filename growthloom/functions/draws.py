@@ -2,39 +2,43 @@
 
 from __future__ import annotations
 
-from growthloom.functions.sql import literal, quoted
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
+_DIGITS = 8
+_OUTCOMES = 16**_DIGITS
 
-def keyed_draw_sql(salt: str | int, key: str) -> str:
+
+def keyed_draw(salt: str | int, key: str) -> Column:
     """A draw in [0, 1) that any tool can reproduce; null for a null key.
 
     It is the first eight hexadecimal digits of the MD5 of ``<salt>:<key>``, divided by 2^32.
     """
-    return f"(bigint(conv(substr({digest_sql(salt, key)}, 1, 8), 16, 10)) / {literal(2.0**32)})"
+    return F.conv(F.substring(digest(salt, key), 1, _DIGITS), 16, 10).cast("bigint") / _OUTCOMES
 
 
-def draws_below_sql(salt: str | int, key: str, share: float) -> str:
+def draws_below(salt: str | int, key: str, share: float) -> Column:
     """Whether the keyed draw is under ``share``."""
-    return f"({digest_sql(salt, key)} < {digest_bound_sql(literal(float(share)))})"
+    return digest(salt, key) < digest_bound(F.lit(float(share)))
 
 
-def is_test_sql(key: str, test_share: float) -> str:
+def is_held_out(key: str, test_share: float) -> Column:
     """True for about ``test_share`` of the keys. A row keeps its side however the table grows."""
-    return draws_below_sql("split", key, test_share)
+    return draws_below("split", key, test_share)
 
 
-def digest_sql(salt: str | int, key: str) -> str:
+def digest(salt: str | int, key: str) -> Column:
     """The text behind a keyed draw. Comparing it costs half as much as converting it to a number."""
-    return f"md5(concat({literal(f'{salt}:')}, string({quoted(key)})))"
+    return F.md5(F.concat(F.lit(f"{salt}:"), F.col(key).cast("string")))
 
 
-def digest_bound_sql(share: str) -> str:
+def digest_bound(share: Column) -> Column:
     """The text below which lie exactly the digests whose draw is under ``share``."""
-    bound = f"ceil(greatest({share}, 0) * {literal(2.0**32)})"
-    return f"IF({bound} < {2**32}, lpad(lower(hex({bound})), 8, '0'), 'g')"
+    bound = F.ceil(F.greatest(share, F.lit(0)) * _OUTCOMES)
+    above_every_digit = "g"
+    return F.when(bound < _OUTCOMES, F.format_string(f"%0{_DIGITS}x", bound)).otherwise(above_every_digit)
 
 
-def fast_draw_sql(salt: str | int, *keys: str) -> str:
+def fast_draw(salt: str | int, *keys: str) -> Column:
     """A 53-bit draw in [0, 1) from Spark's own hash, for draws that no other tool has to reproduce."""
-    digest = f"xxhash64({literal(str(salt))}, {', '.join(map(quoted, keys))})"
-    return f"(shiftrightunsigned({digest}, 11) / {literal(2.0**53)})"
+    return F.shiftrightunsigned(F.xxhash64(F.lit(str(salt)), *keys), 11) / 2.0**53

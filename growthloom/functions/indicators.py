@@ -4,35 +4,48 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from growthloom.functions.sql import array_sql, literal
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
+from growthloom.functions.columns import constant_array
+from growthloom.functions.sql import level_code_sql
 
-def level_code_sql(value: str, levels: Sequence) -> str:
-    """The position of ``value`` among ``levels``, counted from 1; 0 for null and for unseen values."""
-    return f"int(coalesce(array_position({literal(levels)}, {value}), 0))" if levels else "0"
+_WORD = 64
 
 
-def one_hot_sql(value: str, levels: Sequence) -> str:
-    """Indicators of a single value, cut from one constant array. Null and unseen values give all zeros."""
-    padding = f"array_repeat(0, {len(levels)})"
-    start = f"{len(levels) + 2} - {level_code_sql(value, levels)}"
-    return f"slice(concat({padding}, array(1), {padding}), {start}, {len(levels)})"
+def level_code(name: str, levels: Sequence) -> Column:
+    """The position of a column's value among ``levels``, counted from 1; 0 for null and unseen values."""
+    return F.expr(level_code_sql(name, levels))
 
 
-def code_bits_sql(code: str, n_levels: int) -> str:
-    """An aggregate that records a group's level codes in 64-bit words, with a buffer of fixed size."""
-    return array_sql(
-        f"bit_or(IF({code} DIV 64 = {word}, shiftleft(1L, {code} % 64), 0L))"
-        for word in range(n_levels // 64 + 1)
-    )
+def one_hot(code: Column, n_levels: int) -> Column:
+    """The indicators of one level code, cut out of a constant array that has a single 1 in its middle."""
+    padding = [0] * n_levels
+    return F.slice(constant_array([*padding, 1, *padding]), n_levels + 2 - code, n_levels)
 
 
-def multi_hot_sql(bits: str, n_levels: int) -> str:
-    """Indicators of the levels that ``code_bits_sql`` recorded. ``one_hot_sql`` is much faster for one."""
-    flag = f"int(getbit({bits}[int((place + 1) DIV 64)], (place + 1) % 64))"
-    return f"transform(array_repeat(0, {n_levels}), (zero, place) -> {flag})"
+def code_bits(code: Column, n_levels: int) -> Column:
+    """An aggregate that records a group's level codes as bits, in a buffer of fixed size."""
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), code % _WORD)
+    words = range(n_levels // _WORD + 1)
+    return F.array(*(F.bit_or(F.when(_word_of(code) == word, bit).otherwise(0)) for word in words))
 
 
-def decoded_level_sql(indicators: str, levels: Sequence) -> str:
+def multi_hot(bits: Column, n_levels: int) -> Column:
+    """The indicators of all the codes that ``code_bits`` recorded. ``one_hot`` is much faster for one."""
+
+    def is_set(_: Column, place: Column) -> Column:
+        code = place + 1
+        return F.getbit(F.get(bits, _word_of(code)), code % _WORD).cast("int")
+
+    return F.transform(F.array_repeat(F.lit(0), n_levels), is_set)
+
+
+def decoded_level(indicators: Column, levels: Sequence) -> Column:
     """The level of the last 1 in an indicator array, or null if there is none."""
-    return f"try_element_at({literal(levels)}, -int(nullif(array_position(reverse({indicators}), 1), 0)))"
+    steps_back = F.nullifzero(F.array_position(F.reverse(indicators), 1)).cast("int")
+    return F.try_element_at(constant_array(levels), -steps_back)
+
+
+def _word_of(code: Column) -> Column:
+    return (code / _WORD).cast("int")

@@ -2,56 +2,57 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from growthloom.functions.sql import literal, quoted
-
-
-def is_finite_sql(name: str) -> str:
-    """True for a number other than NaN and the infinities; null for null."""
-    return f"(abs(double({quoted(name)})) < double('Infinity'))"
+from growthloom.functions.sql import finite_sql, is_finite_sql
 
 
-def finite_sql(name: str, otherwise: float | None = None) -> str:
+def finite(name: str, otherwise: float | None = None) -> Column:
     """A numeric or boolean column as a double, with ``otherwise`` for null, NaN and the infinities."""
-    return f"IF({is_finite_sql(name)}, double({quoted(name)}), {literal(otherwise)})"
+    return F.expr(finite_sql(name, otherwise))
 
 
 def all_finite(*names: str) -> Column:
     """True where every named column holds a finite number."""
-    return F.expr(" AND ".join(is_finite_sql(name) for name in names))
+    return F.expr(" AND ".join(map(is_finite_sql, names)))
 
 
-def masked(name: str, below: float, at_least: float = float("-inf")) -> Column:
+def masked(name: str, below: float, at_least: float = -math.inf) -> Column:
     """The column with values outside ``at_least <= value < below`` turned into null."""
-    column = quoted(name)
-    return F.expr(f"IF({column} >= {literal(at_least)} AND {column} < {literal(below)}, {column}, NULL)")
+    value = F.col(name)
+    return F.when((value >= at_least) & (value < below), value)
+
+
+def zero_within(name: str, noise: float) -> Column:
+    """The column with values no further than ``noise`` from zero turned into exactly 0."""
+    value = F.col(name)
+    return F.when(F.abs(value) <= noise, 0.0).otherwise(value)
 
 
-def bin_sql(value: str, low: float, high: float, bins: int) -> str:
+def bin_number(value: Column, low: float, high: float, bins: int) -> Column:
     """The number of the equal-width bin that holds ``value``; the last bin includes ``high``."""
-    if high == low:
-        return f"IF({value} IS NULL, NULL, 0)"
-    position = f"floor(({bins} * ({value} - {literal(low)})) / {literal(high - low)})"
-    return f"IF({value} IS NULL, NULL, int(least({position}, {bins - 1})))"
+    position = F.lit(0) if high == low else F.floor((bins * (value - low)) / (high - low))
+    return F.when(value.isNotNull(), F.least(position, F.lit(bins - 1)).cast("int"))
 
 
-def highest_percent_below_sql(value: str) -> str:
+def highest_percent_below(value: Column) -> Column:
     """The largest whole ``p`` up to 100 with ``value > p / 100``, or -1 if there is none.
 
     The nearest percent is confirmed with the comparison itself, because ``floor(100 * value)`` is off by
     one for values such as 0.29.
     """
-    nearest = _nearest_percent_sql(value)
-    return f"int({nearest} - IF({value} > {nearest} / 100, 0, 1))"
+    nearest = _nearest_percent(value)
+    return F.when(value > nearest / 100, nearest).otherwise(nearest - 1)
 
 
-def lowest_percent_above_sql(value: str) -> str:
+def lowest_percent_above(value: Column) -> Column:
     """The smallest whole ``p`` from 0 with ``value < p / 100``, or 101 if there is none."""
-    nearest = _nearest_percent_sql(value)
-    return f"int({nearest} + IF({value} < {nearest} / 100, 0, 1))"
+    nearest = _nearest_percent(value)
+    return F.when(value < nearest / 100, nearest).otherwise(nearest + 1)
 
 
-def _nearest_percent_sql(value: str) -> str:
-    return f"least(greatest(rint(100 * {value}), 0D), 100D)"
+def _nearest_percent(value: Column) -> Column:
+    return F.least(F.greatest(F.rint(100 * value), F.lit(0)), F.lit(100)).cast("int")

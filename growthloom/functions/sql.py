@@ -1,20 +1,17 @@
-"""Safe SQL text for expressions that are generated over many columns or constants.
+"""Safe SQL text, for the few expressions that are generated over many features or model parameters.
 
-A wide expression parsed from one string costs a single call into the JVM, where the same expression
-assembled from ``Column`` objects costs thousands.
+Such an expression parsed from one string costs a single call into the JVM. Assembled from ``Column`` objects
+it costs thousands, in every step of a fit.
 """
 
 from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import date, datetime
 from numbers import Integral, Real
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 _PLAIN_TEXT = re.compile(r"[A-Za-z0-9_ :]*")
 
 
@@ -53,17 +50,21 @@ def aliased(expressions: Mapping[str, str]) -> list[str]:
     return [f"{expression} AS {quoted(name)}" for name, expression in expressions.items()]
 
 
-def named(**expressions: str) -> list[Column]:
-    """Expressions by column name, as arguments for ``agg``, ``groupBy`` or ``select``."""
-    return [F.expr(expression) for expression in aliased(expressions)]
-
-
 def array_sql(items: Iterable[str]) -> str:
     """An array of the given expressions."""
     return f"array({', '.join(items)})"
 
 
-def rows_sql(rows: Iterable[Mapping[str, str]]) -> str:
-    """A generator that emits one row for each mapping of column name to expression."""
-    fields = (", ".join(f"{literal(name)}, {value}" for name, value in row.items()) for row in rows)
-    return f"inline({array_sql(f'named_struct({row})' for row in fields)})"
+def is_finite_sql(name: str) -> str:
+    """True for a number other than NaN and the infinities; null for null."""
+    return f"(abs(double({quoted(name)})) < double('Infinity'))"
+
+
+def finite_sql(name: str, otherwise: float | None = None) -> str:
+    """A column as a double, with ``otherwise`` where it is not finite."""
+    return f"IF({is_finite_sql(name)}, double({quoted(name)}), {literal(otherwise)})"
+
+
+def level_code_sql(name: str, levels: Sequence) -> str:
+    """The position of a column's value among ``levels``, counted from 1; 0 if it is not there."""
+    return f"int(coalesce(array_position({literal(levels)}, {quoted(name)}), 0))" if levels else "0"

@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from growthloom.functions.sql import literal
+from growthloom.functions.columns import each_of
 from growthloom.operators import acquisition, allocation, attribution
 from growthloom.operators.attribution import MODELS, SINGLE_TOUCH_MODELS, CreditRules
 from growthloom.operators.levels import distinct_levels
@@ -105,6 +105,6 @@ def _credit_totals(credits: DataFrame, journeys: DataFrame, rules: CreditRules)
     """Sum stored credits per tier. Channels that earned none are not stored and come from the journeys."""
     paths = attribution.with_path(journeys, rules.direct)
     channels = paths.selectExpr("explode_outer(path) AS channel").distinct()
-    zeros = channels.selectExpr("channel", f"explode({literal(rules.models)}) AS model", "0D AS conversions")
+    zeros = channels.withColumns({"model": each_of(rules.models), "conversions": F.lit(0.0)})
     totals = credits.groupBy("model", "channel", "tier").agg(F.sum("credit").alias("conversions"))
     return totals.unionByName(zeros, allowMissingColumns=True)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from growthloom.functions.numeric import finite
 from growthloom.models.encoding import FeatureSpace
 from growthloom.models.kmeans import Clustering
 from growthloom.operators import correlation, distribution, profiling, segments, subscriber_segments
@@ -75,8 +76,8 @@ def segment_subscribers(
     with cached(_read_features(spark, subscribers_path)) as subscribers:
         tagged, space, fit = _tag(subscribers, clusters)
         others = [name for name in space.measures if name != STATUS]
-        filled = tagged.withColumns(dict(zip(space.measures, map(F.expr, space.measure_sql))))
-        correlations = correlation.target_correlations(filled, others, list(space.levels), f"{STATUS} = 1")
+        filled = tagged.withColumns({name: finite(name, space.missing) for name in others})
+        correlations = correlation.target_correlations(filled, others, list(space.levels), F.col(STATUS))
         row_counts = F.count("*").alias("n_read"), F.count_if(has_full_profile()).alias("n_kept")
         return save_reports(
             output_dir,

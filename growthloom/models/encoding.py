@@ -9,9 +9,7 @@ from dataclasses import dataclass, field
 import numpy as np
 from pyspark.sql import DataFrame
 
-from growthloom.functions.indicators import level_code_sql
-from growthloom.functions.numeric import finite_sql
-from growthloom.functions.sql import aliased, array_sql, literal, quoted, rows_sql
+from growthloom.functions.sql import aliased, array_sql, finite_sql, level_code_sql, literal, quoted
 
 
 @dataclass(frozen=True)
@@ -64,7 +62,7 @@ class FeatureSpace:
 
     def encode(self, df: DataFrame, *extra: str) -> DataFrame:
         """The compact form of ``df``, followed by the ``extra`` expressions."""
-        codes = [level_code_sql(quoted(column), levels) for column, levels in self.levels.items()]
+        codes = [level_code_sql(column, levels) for column, levels in self.levels.items()]
         return df.selectExpr(*aliased(dict(zip(self.compact_columns, [*self.measure_sql, *codes]))), *extra)
 
     def one_hot(self, df: DataFrame, before: Sequence[str] = (), after: Sequence[str] = ()) -> DataFrame:
@@ -98,14 +96,3 @@ class FeatureSpace:
             by_code = shares @ shares + np.concatenate([[0.0], 1 - 2 * shares])
             parts.append(f"{literal(by_code)}[{code}]")
         return " + ".join(parts)
-
-
-def nonzero_features(
-    df: DataFrame, key: str, measures: Sequence[str], categories: Sequence[str]
-) -> DataFrame:
-    """The same features in sparse form, ``(key, feature, feature_value)``, with no vocabulary or shuffle."""
-    cells = [{"feature": literal(name), "feature_value": finite_sql(name)} for name in measures] + [
-        {"feature": f"concat({literal(f'{name}_')}, string({quoted(name)}))", "feature_value": "1D"}
-        for name in categories
-    ]
-    return df.selectExpr(quoted(key), rows_sql(cells)).where("feature IS NOT NULL AND feature_value != 0")

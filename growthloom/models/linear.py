@@ -11,9 +11,10 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from growthloom.functions.numeric import finite_sql
+from growthloom.functions.numeric import finite
 from growthloom.functions.sql import literal, quoted
 from growthloom.models.moments import Moments, measure_moments
 
@@ -27,14 +28,11 @@ class Predictor:
     coefficients: Mapping[str, float]
     logistic: bool = False
 
-    @property
-    def score_sql(self) -> str:
+    def score(self) -> Column:
         """The prediction, null if a covariate is not finite. A linear score is not clipped."""
-        total = " + ".join(
-            literal(weight) if term == INTERCEPT else f"{literal(weight)} * {finite_sql(term)}"
-            for term, weight in self.coefficients.items()
-        )
-        return f"(1 / (1 + exp(-({total}))))" if self.logistic else f"({total})"
+        terms = (weight * finite(term) for term, weight in self.coefficients.items() if term != INTERCEPT)
+        total = sum(terms, F.lit(self.coefficients.get(INTERCEPT, 0.0)))
+        return 1 / (1 + F.exp(-total)) if self.logistic else total
 
     def residual_squares(self, moments: Moments) -> float:
         """The linear score's sum of squared errors, given the moments of the covariates and the label."""

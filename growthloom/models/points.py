@@ -12,10 +12,10 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from growthloom.functions.draws import fast_draw_sql
+from growthloom.functions.draws import fast_draw
 from growthloom.functions.sql import aliased, array_sql, literal
 from growthloom.models.blocks import Summarise, expand, fold_blocks
 from growthloom.models.encoding import FeatureSpace
@@ -65,9 +65,9 @@ class Points:
         if len(self) == 0:
             return Coreset(np.zeros((0, len(self.space.names))), np.zeros((0, len(self._weights))))
         compact = self.space.compact_columns
-        chance = f"least(1D, {size} * {self._importance_sql()})"
+        chance = F.least(F.lit(1.0), size * F.expr(self._importance_sql()))
         sample = (
-            self._frame.selectExpr("*", f"{chance} AS chance", f"{fast_draw_sql(seed, *compact)} AS draw")
+            self._frame.withColumns({"chance": chance, "draw": fast_draw(seed, *compact)})
             .where("draw < chance")
             .selectExpr(*compact, *(f"{weight} / chance AS {weight}" for weight in self._weights), "draw")
             .toArrow()
@@ -102,11 +102,10 @@ class Points:
 
 
 @contextmanager
-def distinct_points(
-    df: DataFrame, space: FeatureSpace, subsets: Sequence[str] = ("TRUE",)
-) -> Iterator[Points]:
-    """Hold the points of ``df`` within the block. Each of ``subsets`` is a SQL condition on its rows."""
-    flags = {f"_subset{index}": condition for index, condition in enumerate(subsets)}
+def distinct_points(df: DataFrame, space: FeatureSpace, subsets: Sequence[Column] = ()) -> Iterator[Points]:
+    """Hold the points of ``df`` within the block, for each condition in ``subsets`` or else for all rows."""
+    flags = {f"_subset{index}": condition for index, condition in enumerate(subsets or [F.lit(True)])}
+    encoded = space.encode(df.withColumns(flags), *flags)
     weights = [F.count_if(flag).alias(flag) for flag in flags]
-    with cached(space.encode(df, *aliased(flags)).groupBy(space.compact_columns).agg(*weights)) as frame:
+    with cached(encoded.groupBy(space.compact_columns).agg(*weights)) as frame:
         yield Points(frame, space)

@@ -11,9 +11,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from growthloom.functions.sql import literal
+from growthloom.functions.columns import named
+from growthloom.functions.numeric import zero_within
 from growthloom.operators.spend import channel_spend_steps, tier_steps
 
+MARGINAL_FIGURES = ("marginal_conversions", "marginal_spend", "marginal_cac")
+
 # Sums of fractional credit that differ by no more than this are equal but for floating-point noise.
 NOISE = 1e-6
 
@@ -25,11 +28,11 @@ def average_cac(credit: DataFrame, spend: DataFrame) -> DataFrame:
     """
     conversions = credit.groupBy("model", "channel").agg(F.sum("conversions").alias("conversions"))
     outlay = spend.groupBy("channel").agg(F.sum("spend").alias("spend"))
-    cost = "CASE WHEN conversions > 0 THEN spend / conversions WHEN spend != 0 THEN 0 END"
+    cost = F.expr("CASE WHEN conversions > 0 THEN spend / conversions WHEN spend != 0 THEN 0 END")
     return (
         conversions.join(outlay, "channel", "left")
         .fillna(0)
-        .selectExpr("model", "channel", "conversions", "spend", f"{cost} AS average_cac")
+        .select("model", "channel", "conversions", "spend", cost.alias("average_cac"))
     )
 
 
@@ -39,38 +42,32 @@ def cost_curve(credit: DataFrame, spend: DataFrame, tiers: Sequence[int]) -> Dat
     Marginal figures are rises over the tier below and may be negative. Their running totals are the tier's
     own figures. A cost without conversions to divide by is null.
     """
-    steps = tier_steps(credit, ["model", "channel"], "conversions", tiers)
+    figures = named(
+        cumulative_spend=F.col("spend"),
+        cumulative_conversions=F.col("conversions"),
+        average_cac=F.try_divide("spend", zero_within("conversions", NOISE)),
+        marginal_conversions=zero_within("conversions_rise", NOISE),
+        marginal_spend=zero_within("spend_rise", NOISE),
+    )
     return (
-        steps.join(channel_spend_steps(spend, tiers), ["channel", "tier"], "left")
+        tier_steps(credit, ["model", "channel"], "conversions", tiers)
+        .join(channel_spend_steps(spend, tiers), ["channel", "tier"], "left")
         .fillna(0)
-        .selectExpr(
-            "model",
-            "channel",
-            "tier",
-            "spend AS cumulative_spend",
-            "conversions AS cumulative_conversions",
-            f"try_divide(spend, {_denoised_sql('conversions')}) AS average_cac",
-            f"{_denoised_sql('conversions_rise')} AS marginal_conversions",
-            f"{_denoised_sql('spend_rise')} AS marginal_spend",
-        )
-        .selectExpr("*", "try_divide(marginal_spend, marginal_conversions) + 0D AS marginal_cac")
+        .select("model", "channel", "tier", *figures)
+        # Adding zero turns the -0.0 of no added spend over lost conversions into 0.0.
+        .withColumn("marginal_cac", F.try_divide("marginal_spend", "marginal_conversions") + 0.0)
     )
 
 
 def marginal_cac(credit: DataFrame, spend: DataFrame, tiers: Sequence[int]) -> DataFrame:
     """What one more customer costs, for every model, channel and tier in ``tiers``."""
-    return cost_curve(credit, spend, tiers).drop("cumulative_spend", "cumulative_conversions", "average_cac")
+    return cost_curve(credit, spend, tiers).select("model", "channel", "tier", *MARGINAL_FIGURES)
 
 
 def cac_report(marginal: DataFrame, tiers: Sequence[int]) -> DataFrame:
     """Lay out ``marginal_cac`` with a row per model and channel and three columns per tier."""
-    cells = [
-        F.expr(f"max({measure}) FILTER (WHERE tier = {tier}) AS {measure}_t{tier}")
-        for tier in tiers
-        for measure in ("marginal_conversions", "marginal_spend", "marginal_cac")
-    ]
-    return marginal.groupBy("model", "channel").agg(*cells) if cells else marginal.select("model", "channel")
-
-
-def _denoised_sql(value: str) -> str:
-    return f"IF(abs({value}) <= {literal(NOISE)}, 0D, {value})"
+    if not tiers:
+        return marginal.select("model", "channel")
+    wide = marginal.groupBy("model", "channel").pivot("tier", list(tiers)).max(*MARGINAL_FIGURES)
+    headers = [f"{figure}_t{tier}" for tier in tiers for figure in MARGINAL_FIGURES]
+    return wide.toDF("model", "channel", *headers)

@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from growthloom.functions.numeric import finite_sql
-from growthloom.functions.sql import array_sql, literal, quoted
+from growthloom.functions.columns import each_of, named, sum_if
+from growthloom.functions.numeric import finite
 from growthloom.operators.spend import channel_spend_steps
 
 
@@ -24,7 +24,7 @@ def allocate_budget(credit: DataFrame, spend: DataFrame, models: Sequence[str],
     is_real_step = F.expr("tier = step_number AND gain > 0 AND spend_rise > 0")
     steps = (
         channel_spend_steps(spend)
-        .selectExpr("*", f"explode({literal(models)}) AS model")
+        .withColumn("model", each_of(models))
         .join(credit, ["model", "channel", "tier"], "left")
         .fillna(0)
         # One shuffle of these few rows serves both windows and the grouping.
@@ -41,8 +41,8 @@ def allocate_budget(credit: DataFrame, spend: DataFrame, models: Sequence[str],
                 "price": F.max(F.try_divide("spend_rise", "gain")).over(up_the_tiers),
             }
         )
-        .withColumn("outlay", F.sum(F.expr("IF(on_sale, spend_rise, 0)")).over(cheapest_first))
-        .withColumn("bought", F.expr(f"on_sale AND round(outlay, 8) <= {literal(budget)}"))
+        .withColumn("outlay", sum_if(F.col("on_sale"), "spend_rise").over(cheapest_first))
+        .withColumn("bought", F.col("on_sale") & (F.round("outlay", 8) <= budget))
     )
     return steps.groupBy("model", "channel").agg(
         F.expr("max(IF(bought, tier, 0)) AS tier"),
@@ -54,34 +54,32 @@ def allocate_budget(credit: DataFrame, spend: DataFrame, models: Sequence[str],
 def planned_spend(plan: DataFrame, models: Sequence[str]) -> DataFrame:
     """The summed finite amounts that a hand-made plan proposes per model and channel."""
     return (
-        plan.where(f"channel IS NOT NULL AND array_contains({literal(models)}, model)")
+        plan.where(F.isnotnull("channel") & F.col("model").isin(*models))
         .groupBy("model", "channel")
-        .agg(F.expr(f"sum({finite_sql('spend', 0.0)}) AS planned_spend"))
+        .agg(F.sum(finite("spend", otherwise=0.0)).alias("planned_spend"))
     )
 
 
 def compare_plans(plan: DataFrame, models: Sequence[str]) -> DataFrame:
     """Proposed spend with a row per channel, a column per model and the ``spread`` between the models."""
-    amounts = array_sql(map(quoted, models))
-    columns = [
-        F.expr(f"sum(IF(model = {literal(model)}, planned_spend, 0)) AS {quoted(model)}") for model in models
-    ]
+    per_model = [sum_if(F.col("model") == model, "planned_spend").alias(model) for model in models]
+    amounts = F.array(*models)
     return (
         planned_spend(plan, models)
         .groupBy("channel")
-        .agg(*columns)
-        .selectExpr("*", f"array_max({amounts}) - array_min({amounts}) AS spread")
+        .agg(*per_model)
+        .withColumn("spread", F.array_max(amounts) - F.array_min(amounts))
     )
 
 
 def evaluate_plan(plan: DataFrame, credit: DataFrame, spend: DataFrame, models: Sequence[str]) -> DataFrame:
     """The highest tested tier that each proposed amount pays for, its conversions and the money left over."""
-    affordable = "FILTER (WHERE spend > 0 AND spend <= planned_spend)"
+    affordable_tier = F.expr("IF(spend > 0 AND spend <= planned_spend, tier, NULL)")
     return (
         planned_spend(plan, models)
         .join(spend, "channel", "left")
         .groupBy("model", "channel", "planned_spend")
-        .agg(F.expr(f"max(tier) {affordable} AS tier"), F.expr(f"max_by(spend, tier) {affordable} AS spend"))
+        .agg(*named(tier=F.max(affordable_tier), spend=F.max_by("spend", affordable_tier)))
         .join(credit, ["model", "channel", "tier"], "left")
         .fillna(0)
         .selectExpr(

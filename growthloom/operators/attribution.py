@@ -10,10 +10,10 @@ import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from growthloom.functions.sql import literal, quoted
+from growthloom.functions.columns import each_of, group_share, named, sum_if
 from growthloom.operators.levels import distinct_levels
 from growthloom.sources.schemas import TOUCH_COLUMN
 
@@ -55,22 +55,18 @@ def touch_columns(columns: Sequence[str]) -> list[str]:
 def with_path(journeys: DataFrame, untouched: str | None = None) -> DataFrame:
     """Add ``path`` and ``n_touches``. A journey without touches gets the path ``[untouched]``, if given."""
     # array_compact would say the same, but it takes the stage out of generated code.
-    touches = [f"IF({name} IS NULL, array(), array({name}))" for name in touch_columns(journeys.columns)]
-    compact = journeys.withColumn("path", F.expr(f"concat({', '.join(touches)})"))
-    path = "path" if untouched is None else f"IF(size(path) = 0, array({literal(untouched)}), path)"
-    return compact.withColumns({"n_touches": F.size("path"), "path": F.expr(path)})
+    names = touch_columns(journeys.columns)
+    present = [F.expr(f"IF({name} IS NULL, array(), array({name}))") for name in names]
+    paths = journeys.withColumn("path", F.concat(*present)).withColumn("n_touches", F.size("path"))
+    if untouched is None:
+        return paths
+    path = F.when(F.col("n_touches") > 0, F.col("path")).otherwise(F.lit([untouched]))
+    return paths.withColumn("path", path)
 
 
 def key_touchpoints(journeys: DataFrame, rules: CreditRules = CreditRules()) -> DataFrame:
     """Each journey's path with its first, last and last non-direct channel; null where there is none."""
-    return with_path(journeys).selectExpr(
-        "journey_id",
-        "path",
-        "n_touches",
-        "try_element_at(path, 1) AS first_touch",
-        "try_element_at(path, -1) AS last_touch",
-        f"{_last_nondirect_sql(rules)} AS last_nondirect_touch",
-    )
+    return with_path(journeys).select("journey_id", "path", "n_touches", *named(**_key_touches(rules)))
 
 
 def channel_reach(journeys: DataFrame) -> DataFrame:
@@ -91,22 +87,25 @@ def channel_credits(journeys: DataFrame, rules: CreditRules = CreditRules()) ->
 
     Journeys that did not convert keep their rows, with no credit.
     """
-    paths = with_path(journeys, rules.direct).withColumn(
-        "closer", F.expr(f"coalesce({_last_nondirect_sql(rules)}, {literal(rules.direct)})")
-    )
-    opens, closes = "double(channel = element_at(path, 1))", "double(channel = element_at(path, -1))"
-    end_weight = literal(rules.first_weight + rules.last_weight)
-    ends = f"({literal(rules.first_weight)} * {opens} + {literal(rules.last_weight)} * {closes})"
-    middle = f"(visits - {opens} - {closes}) * (1 - {end_weight}) / (size(path) - 2)"
+    channel, visits, length = F.col("channel"), F.col("visits"), F.size("path")
+    opens = (channel == F.col("first_touch")).cast("double")
+    closes = (channel == F.col("last_touch")).cast("double")
+    last_advertised = F.coalesce("last_nondirect_touch", F.lit(rules.direct))
+
+    end_weight = rules.first_weight + rules.last_weight
+    at_the_ends = rules.first_weight * opens + rules.last_weight * closes
+    in_between = (visits - opens - closes) * (1 - end_weight) / (length - 2)
     credit = {
         "first_touch_point": opens,
         "last_touch_point": closes,
-        "last_nondirect_touch_point": "double(channel = closer)",
-        "linear": "visits / size(path)",
-        "position": f"IF(size(path) < 3, {ends} / {end_weight}, {ends} + {middle})",
+        "last_nondirect_touch_point": (channel == last_advertised).cast("double"),
+        "linear": visits / length,
+        "position": F.when(length < 3, at_the_ends / end_weight).otherwise(at_the_ends + in_between),
     }
-    credits = [f"IF(convert_tf, {credit[model]}, 0D) AS {model}" for model in rules.models]
-    return _per_channel(paths).selectExpr(*map(quoted, journeys.columns), "n_touches", "channel", *credits)
+    converted = F.col("convert_tf")
+    earned = {model: F.when(converted, credit[model]).otherwise(0.0) for model in rules.models}
+    paths = with_path(journeys, rules.direct).withColumns(_key_touches(rules))
+    return _per_channel(paths).withColumns(earned)
 
 
 def journey_credits(journeys: DataFrame, rules: CreditRules = CreditRules()) -> DataFrame:
@@ -129,24 +128,22 @@ def credit_totals(
 def channel_attribution(journeys: DataFrame, rules: CreditRules = CreditRules()) -> DataFrame:
     """Conversions and credit share of every model and channel, in each tier and over ``all`` journeys."""
     scopes = ["all", *(f"tier{tier}" for tier in distinct_levels(journeys, "tier"))]
+    in_scope = F.expr("scope IN ('all', concat('tier', tier))")
     return (
         credit_totals(journeys, rules)
-        .selectExpr("*", f"explode({literal(scopes)}) AS scope")
+        .withColumn("scope", each_of(scopes))
         .groupBy("model", "channel", "scope")
-        .agg(F.expr("sum(IF(scope IN ('all', concat('tier', tier)), conversions, 0)) AS conversions"))
-        .selectExpr(
-            "*", "try_divide(conversions, sum(conversions) OVER (PARTITION BY model, scope)) AS credit_share"
-        )
+        .agg(sum_if(in_scope, "conversions").alias("conversions"))
+        .withColumn("credit_share", group_share("conversions", "model", "scope"))
     )
 
 
 def credit_balance(totals: DataFrame, journeys: DataFrame, rules: CreditRules = CreditRules()) -> DataFrame:
     """Set each model's ``total_credit`` against an independent count of the converted journeys."""
-    expected = journeys.selectExpr("count_if(convert_tf) AS conversions").selectExpr(
-        f"explode({literal(rules.models)}) AS model", "conversions"
-    )
-    within = f"abs(total_credit - conversions) <= {literal(BALANCE_TOLERANCE)} * conversions"
-    return expected.join(totals, "model", "left").fillna(0).selectExpr("*", f"{within} AS balanced")
+    counted = journeys.agg(F.count_if("convert_tf").alias("conversions"))
+    expected = counted.select(each_of(rules.models).alias("model"), "conversions")
+    balanced = F.expr("abs(total_credit - conversions)") <= BALANCE_TOLERANCE * F.col("conversions")
+    return expected.join(totals, "model", "left").fillna(0).withColumn("balanced", balanced)
 
 
 def credit_audit(journeys: DataFrame, spend: DataFrame, rules: CreditRules = CreditRules()) -> DataFrame:
@@ -155,44 +152,46 @@ def credit_audit(journeys: DataFrame, spend: DataFrame, rules: CreditRules = Cre
         "*", "n_touches = 0 AS untouched", "tier IS NULL AS untiered"
     )
     priced = spend.selectExpr("channel", "TRUE AS priced").distinct()
-    totals = (
-        _sum_credits(flagged, ["channel", "untouched", "untiered"], rules)
-        .join(priced, "channel", "left")
-        .groupBy("model")
-        .agg(
-            F.expr("sum(conversions) AS total_credit"),
-            F.expr("sum(conversions) FILTER (WHERE untouched) AS untouched_credit"),
-            F.expr("sum(conversions) FILTER (WHERE untiered) AS untiered_credit"),
-            F.expr("sum(conversions) FILTER (WHERE priced IS NULL) AS unpriced_credit"),
-        )
+    parts = named(
+        total_credit=F.sum("conversions"),
+        untouched_credit=sum_if(F.col("untouched"), "conversions"),
+        untiered_credit=sum_if(F.col("untiered"), "conversions"),
+        unpriced_credit=sum_if(F.isnull("priced"), "conversions"),
     )
+    per_channel = _sum_credits(flagged, ["channel", "untouched", "untiered"], rules)
+    totals = per_channel.join(priced, "channel", "left").groupBy("model").agg(*parts)
     return credit_balance(totals, journeys, rules)
 
 
 def top_paths(journeys: DataFrame, places: int = 20, rules: CreditRules = CreditRules()) -> DataFrame:
-    """The paths with the most conversions in each tier. Ties go to fewer journeys, then to the lower path."""
-    place = "row_number() OVER (PARTITION BY tier ORDER BY conversions DESC, n_journeys, path)"
+    """The paths with the most conversions in each tier. Ties go to fewer journeys, then to the lower path.
+
+    Spark cuts each task's paths to ``places`` before the window's shuffle, so no task receives a whole tier.
+    """
+    best_first = Window.partitionBy("tier").orderBy(F.desc("conversions"), "n_journeys", "path")
     return (
         _count_journeys(with_path(journeys.where("tier IS NOT NULL"), rules.direct), ["tier", "path"])
         .where("conversions > 0")
-        .selectExpr("tier", f"{place} AS place", "path", "n_journeys", "conversions")
-        .where(f"place <= {literal(places)}")
+        .select("tier", F.row_number().over(best_first).alias("place"), "path", "n_journeys", "conversions")
+        .where(F.col("place") <= places)
         .selectExpr("*", "conversions / n_journeys AS conversion_rate")
     )
 
 
 def first_last_matrix(journeys: DataFrame, rules: CreditRules = CreditRules()) -> DataFrame:
     """Journeys and conversions per pair of opening and closing channel."""
-    ends = with_path(journeys, rules.direct).selectExpr(
-        "element_at(path, 1) AS first_touch", "element_at(path, -1) AS last_touch", "convert_tf"
-    )
-    return _count_journeys(ends, ["first_touch", "last_touch"]).selectExpr(
-        "*", "try_divide(conversions, sum(conversions) OVER (PARTITION BY first_touch)) AS share_of_first"
-    )
+    ends = with_path(journeys, rules.direct).withColumns(_key_touches(rules))
+    pairs = _count_journeys(ends, ["first_touch", "last_touch"])
+    return pairs.withColumn("share_of_first", group_share("conversions", "first_touch"))
 
 
-def _last_nondirect_sql(rules: CreditRules) -> str:
-    return f"try_element_at(array_remove(path, {literal(rules.direct)}), -1)"
+def _key_touches(rules: CreditRules) -> dict[str, Column]:
+    first, last = F.lit(1), F.lit(-1)
+    return {
+        "first_touch": F.try_element_at("path", first),
+        "last_touch": F.try_element_at("path", last),
+        "last_nondirect_touch": F.try_element_at(F.array_remove("path", rules.direct), last),
+    }
 
 
 def _per_channel(paths: DataFrame) -> DataFrame:

@@ -11,19 +11,22 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from growthloom.functions import indicators
+from growthloom.functions.columns import named, sum_if
 from growthloom.functions.dates import keep_parsed, strict_timestamp
+from growthloom.functions.indicators import code_bits, decoded_level, level_code, multi_hot, one_hot
 from growthloom.functions.numeric import all_finite
-from growthloom.functions.sql import literal, named, quoted
 from growthloom.operators.levels import distinct_levels
 from growthloom.sources.workspace import checkpointed
 
 MENU = ("burger", "fries", "salad", "shake")
 
+# What a till line makes a statement about.
+_TIME, _STORE, _NAME = range(3)
+
 
 def usable_lines(lines: DataFrame) -> DataFrame:
-    """The lines that have a store and a readable time, which is added as ``ordered_at``."""
-    located = lines.where("location_id IS NOT NULL")
+    """The lines that have a store and a readable time, added as ``ordered_at``. No count means 0."""
+    located = lines.where("location_id IS NOT NULL").fillna(0, ["item_count"])
     return keep_parsed(located, "ordered_at", strict_timestamp("order_timestamp"))
 
 
@@ -56,64 +59,42 @@ def hourly_demand(lines: DataFrame, menu: Sequence[str] = MENU) -> DataFrame:
 def with_store_flags(baskets: DataFrame) -> DataFrame:
     """Add ``store_flags``, with an indicator for each store of any basket in rising order."""
     baskets = checkpointed(baskets)
-    flags = indicators.one_hot_sql("location_id", distinct_levels(baskets, "location_id"))
-    return baskets.withColumn("store_flags", F.expr(flags))
+    stores = distinct_levels(baskets, "location_id")
+    return baskets.withColumn("store_flags", one_hot(level_code("location_id", stores), len(stores)))
 
 
 def store_indicators(lines: DataFrame) -> DataFrame:
     """Per ticket: an indicator for each store that any line names, and the store of its last 1."""
     stores = distinct_levels(lines, "location_id")
-    seen = named(
-        lowest="min(location_id)",
-        highest="max(location_id)",
-        codes=indicators.code_bits_sql("code", len(stores)),
-    )
-    one, several = indicators.one_hot_sql("lowest", stores), indicators.multi_hot_sql("codes", len(stores))
+    code = F.col("code")
+    seen = named(lowest=F.min(F.nullifzero(code)), highest=F.max(code), codes=code_bits(code, len(stores)))
+    several, at_most_one = multi_hot(F.col("codes"), len(stores)), one_hot(F.col("highest"), len(stores))
+    indicators = F.when(F.expr("lowest < highest"), several).otherwise(at_most_one)
     return (
-        lines.withColumn("code", F.expr(indicators.level_code_sql("location_id", stores)))
+        lines.withColumn("code", level_code("location_id", stores))
         .groupBy("ticket_id")
         .agg(*seen)
-        .selectExpr("ticket_id", f"IF(lowest < highest, {several}, {one}) AS indicators")
-        .selectExpr("*", f"bigint({indicators.decoded_level_sql('indicators', stores)}) AS decoded_store")
+        .select("ticket_id", indicators.alias("indicators"))
+        .withColumn("decoded_store", decoded_level(F.col("indicators"), stores).cast("bigint"))
     )
 
 
 def audit_tickets(lines: DataFrame, menu: Sequence[str] = MENU) -> DataFrame:
-    """The tickets that lack one line per menu item, one readable time or one store, with their defects.
-
-    Each line states a time, a store and, rarely, an off-menu name. Grouping these statements once gives all
-    three distinct counts, at half the rows that separate ``count(DISTINCT)`` columns expand to. Menu items
-    need no such grouping, since there is one count for each.
-    """
-    time, store, name = (f"aspect = {number}" for number in range(3))
-    items = [f"item{number}" for number in range(len(menu))]
-    off_menu = f"NOT array_contains({literal(menu)}, item_name)"
-    statements = (
-        lines.withColumn("ordered_at", strict_timestamp("order_timestamp"))
-        .selectExpr("*", f"explode(IF({off_menu}, array(0, 1, 2), array(0, 1))) AS aspect")
-        .groupBy(
-            "ticket_id",
-            "aspect",
-            F.expr(f"IF({time}, ordered_at, NULL) AS ordered_at"),
-            F.expr(f"IF({store}, location_id, NULL) AS store"),
-            F.expr(f"IF({name}, item_name, NULL) AS other_name"),
-        )
-        .agg(
-            F.count("*").alias("n"),
-            *(F.expr(f"count_if(item_name = {literal(text)}) AS {item}") for text, item in zip(menu, items)),
-        )
-    )
-    menu_repeats = " + ".join(f"greatest(sum(IF({time}, {item}, 0)) - 1, 0)" for item in items)
+    """The tickets that lack one line per menu item, one readable time or one store, with their defects."""
+    about_time, about_store, about_name = (F.col("aspect") == aspect for aspect in (_TIME, _STORE, _NAME))
+    n_lines = sum_if(about_time, "lines")
+    item_lines = [sum_if(about_time, item) for item in menu]
+    other_repeats = sum_if(about_name, "lines") - F.count("other_name")
     defects = {
-        "repeated_items": f"{menu_repeats} + sum(IF({name}, n - 1, 0))",
-        "off_menu_lines": f"sum(IF({time}, n - {' - '.join(items)}, 0))",
-        "bad_time_lines": f"sum(IF({time} AND ordered_at IS NULL, n, 0))",
-        "no_store_lines": f"sum(IF({store} AND store IS NULL, n, 0))",
-        "extra_times": "greatest(count(ordered_at) - 1, 0)",
-        "extra_stores": "greatest(count(store) - 1, 0)",
+        "repeated_items": sum(map(_beyond_the_first, item_lines), other_repeats),
+        "off_menu_lines": n_lines - sum(item_lines),
+        "bad_time_lines": sum_if(about_time & F.isnull("ordered_at"), "lines"),
+        "no_store_lines": sum_if(about_store & F.isnull("store"), "lines"),
+        "extra_times": _beyond_the_first(F.count("ordered_at")),
+        "extra_stores": _beyond_the_first(F.count("store")),
     }
-    audited = statements.groupBy("ticket_id").agg(*named(n_lines=f"sum(IF({time}, n, 0))", **defects))
-    return audited.where(f"{' + '.join(defects)} > 0")
+    audited = _distinct_statements(lines, menu).groupBy("ticket_id").agg(*named(n_lines=n_lines, **defects))
+    return audited.where(F.greatest(*defects) > 0)
 
 
 def store_directory(lines: DataFrame) -> DataFrame:
@@ -142,7 +123,29 @@ def _reported_positions(lines: DataFrame) -> DataFrame:
 
 
 def _units(menu: Sequence[str]) -> list[Column]:
-    return [
-        F.expr(f"sum(IF(item_name = {literal(item)}, coalesce(item_count, 0), 0)) AS {quoted(item)}")
-        for item in menu
-    ]
+    name = F.col("item_name")
+    return [sum_if(name == item, "item_count").alias(item) for item in menu]
+
+
+def _distinct_statements(lines: DataFrame, menu: Sequence[str]) -> DataFrame:
+    """Each ticket's distinct times, stores and off-menu names, with their lines in all and per menu item.
+
+    Grouping them together gives three distinct counts from half the rows that separate ``count(DISTINCT)``
+    columns expand to, since few lines name anything off the menu.
+    """
+    name, aspect = F.col("item_name"), F.col("aspect")
+    aspects = F.when(~name.isin(*menu), F.lit([_TIME, _STORE, _NAME])).otherwise(F.lit([_TIME, _STORE]))
+    stated = named(
+        ordered_at=F.when(aspect == _TIME, strict_timestamp("order_timestamp")),
+        store=F.when(aspect == _STORE, F.col("location_id")),
+        other_name=F.when(aspect == _NAME, name),
+    )
+    return (
+        lines.withColumn("aspect", F.explode(aspects))
+        .groupBy("ticket_id", "aspect", *stated)
+        .agg(F.count("*").alias("lines"), *(F.count_if(name == item).alias(item) for item in menu))
+    )
+
+
+def _beyond_the_first(count: Column) -> Column:
+    return F.greatest(count - 1, F.lit(0))

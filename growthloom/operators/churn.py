@@ -11,9 +11,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from growthloom.functions.draws import is_test_sql
-from growthloom.functions.numeric import all_finite, bin_sql, highest_percent_below_sql
-from growthloom.functions.sql import literal, named, quoted, rows_sql
+from growthloom.functions.columns import as_rows, each_of, named, sum_if
+from growthloom.functions.draws import is_held_out
+from growthloom.functions.numeric import all_finite, bin_number, finite, highest_percent_below
 from growthloom.models.linear import Design, Fit, fit_least_squares
 from growthloom.models.logistic import REPORTING_TOLERANCE, SCORING_TOLERANCE, fit_logistic
 from growthloom.operators.distribution import value_ranges
@@ -36,15 +36,15 @@ class ChurnStudy:
 
     def labelled(self, customers: DataFrame) -> DataFrame:
         """The customers with a 0/1 label and finite covariates."""
-        return customers.where(f"{LABEL} IN (0, 1)").where(all_finite(*self.covariates))
+        return customers.where(F.col(LABEL).isin(0, 1) & all_finite(*self.covariates))
 
     def train(self, customers: DataFrame) -> DataFrame:
         """The labelled customers that are not held out."""
-        return self.labelled(customers).where(f"NOT {is_test_sql('subid', self.test_share)}")
+        return self.labelled(customers).where(~is_held_out("subid", self.test_share))
 
     def test(self, customers: DataFrame) -> DataFrame:
         """The labelled customers that are held out."""
-        return self.labelled(customers).where(is_test_sql("subid", self.test_share))
+        return self.labelled(customers).where(is_held_out("subid", self.test_share))
 
     def design(self, rows: DataFrame) -> Design:
         """The regression of the label on the covariates over ``rows``."""
@@ -63,36 +63,35 @@ class ChurnStudy:
 
 def with_scores(customers: DataFrame, fits: Mapping[str, Fit]) -> DataFrame:
     """Add a score column for each fitted model."""
-    scores = [f"{fit.predictor.score_sql} AS {SCORE_PREFIX}{model}" for model, fit in fits.items()]
-    return customers.selectExpr("*", *scores)
+    return customers.withColumns({SCORE_PREFIX + model: fit.predictor.score() for model, fit in fits.items()})
 
 
-def scored_models(scored: DataFrame) -> list[str]:
-    """The models that have a score column."""
-    return [name.removeprefix(SCORE_PREFIX) for name in scored.columns if name.startswith(SCORE_PREFIX)]
+def churned() -> Column:
+    """Whether a labelled customer left."""
+    return F.col(LABEL) == 1
 
 
-def per_model(scored: DataFrame) -> DataFrame:
-    """Each customer once for every ``model``, with that model's ``score``."""
-    scores = [{"model": literal(model), "score": SCORE_PREFIX + model} for model in scored_models(scored)]
-    return scored.selectExpr("*", rows_sql(scores))
+def model_scores(scored: DataFrame) -> dict[str, Column]:
+    """The score column of each model."""
+    names = [name for name in scored.columns if name.startswith(SCORE_PREFIX)]
+    return {name.removeprefix(SCORE_PREFIX): F.col(name) for name in names}
 
 
-def customer_cells(scored: DataFrame, **buckets: str) -> DataFrame:
-    """Count ``customers`` per model, ``churned`` and the whole-number ``buckets``, given as expressions.
+def customer_cells(scored: DataFrame, **buckets: Column) -> DataFrame:
+    """Count ``customers`` per model, ``churned`` and whole-number ``buckets``, which may use the ``score``.
 
     Any grid of scenarios can then be evaluated on these cells instead of on customers. Every model has at
     least one cell, if only an empty one.
     """
-    keys = named(churned=f"{LABEL} = 1", **buckets)
-    counted = per_model(scored).groupBy("model", *keys).agg(F.count("*").alias("customers"))
-    empty = _model_table(scored).selectExpr("model", "0L AS customers")
+    keys = named(churned=churned(), **buckets)
+    counted = _per_model(scored).groupBy("model", *keys).agg(F.count("*").alias("customers"))
+    empty = _model_table(scored).withColumn("customers", F.lit(0))
     return counted.unionByName(empty, allowMissingColumns=True)
 
 
 def customers_where(**conditions: str) -> list[Column]:
-    """Aggregates that add up the customers of the cells which meet each condition."""
-    return named(**{name: f"sum(IF({condition}, customers, 0))" for name, condition in conditions.items()})
+    """Aggregates that add up the customers of the cells which meet each SQL condition."""
+    return [sum_if(F.expr(condition), "customers").alias(name) for name, condition in conditions.items()]
 
 
 def roc_points(scored: DataFrame, thresholds_pct: Sequence[int] = ROC_THRESHOLDS_PCT) -> DataFrame:
@@ -104,8 +103,8 @@ def roc_points(scored: DataFrame, thresholds_pct: Sequence[int] = ROC_THRESHOLDS
         tp="churned AND threshold_pct <= exceeded",
     )
     return (
-        customer_cells(scored, exceeded=highest_percent_below_sql("score"))
-        .selectExpr("*", f"explode({literal(thresholds_pct)}) AS threshold_pct")
+        customer_cells(scored, exceeded=highest_percent_below(F.col("score")))
+        .withColumn("threshold_pct", each_of(thresholds_pct))
         .groupBy("model", "threshold_pct")
         .agg(*outcomes)
         .selectExpr("*", "try_divide(tp, tp + fn) AS tpr", "try_divide(fp, fp + tn) AS fpr")
@@ -114,8 +113,8 @@ def roc_points(scored: DataFrame, thresholds_pct: Sequence[int] = ROC_THRESHOLDS
 
 def area_under_roc(scored: DataFrame) -> DataFrame:
     """The exact chance that a churner outscores a stayer, ties counting half, and its Gini coefficient."""
-    labels = named(churners=f"count_if({LABEL} = 1)", stayers=f"count_if({LABEL} = 0)")
-    by_score = per_model(scored).groupBy("model", "score").agg(*labels)
+    labels = named(churners=F.count_if(churned()), stayers=F.count_if(~churned()))
+    by_score = _per_model(scored).groupBy("model", "score").agg(*labels)
     totals = (
         running_totals(checkpointed(by_score), "model", "score", "stayers")
         .groupBy("model")
@@ -137,26 +136,30 @@ def area_under_roc(scored: DataFrame) -> DataFrame:
 def score_diagnostics(scored: DataFrame, factors: Sequence[str], bins: int = 10) -> DataFrame:
     """Actual churn and every model's mean score in the occupied equal-width bins of each factor."""
     ranges = value_ranges(scored, factors)
-    binned = [
-        {
-            "factor": literal(name),
-            "value": f"double({quoted(name)})",
-            "bin_no": bin_sql(quoted(name), *ranges.get(name, (0, 0)), bins),
-        }
-        for name in factors
-    ]
+
+    def binned(factor: str) -> dict[str, Column]:
+        value = finite(factor)
+        low, high = ranges.get(factor, (0, 0))
+        return {"factor": F.lit(factor), "value": value, "bin_no": bin_number(value, low, high, bins)}
+
     return (
-        scored.selectExpr("*", rows_sql(binned))
+        scored.select("*", as_rows(map(binned, factors)))
         .groupBy("factor", "bin_no")
         .agg(
             F.count("*").alias("n_rows"),
             F.min("value").alias("min_value"),
             F.max("value").alias("max_value"),
             F.avg(LABEL).alias("churn_rate"),
-            *(F.avg(SCORE_PREFIX + model).alias(f"mean_{model}") for model in scored_models(scored)),
+            *(F.avg(score).alias(f"mean_{model}") for model, score in model_scores(scored).items()),
         )
     )
 
 
+def _per_model(scored: DataFrame) -> DataFrame:
+    """Each customer once for every ``model``, with that model's ``score``."""
+    scores = [{"model": F.lit(model), "score": score} for model, score in model_scores(scored).items()]
+    return scored.select("*", as_rows(scores))
+
+
 def _model_table(scored: DataFrame) -> DataFrame:
-    return small_table(scored.sparkSession, [(model,) for model in scored_models(scored)], "model string")
+    return small_table(scored.sparkSession, [(model,) for model in model_scores(scored)], "model string")

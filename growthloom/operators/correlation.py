@@ -6,14 +6,13 @@ from collections.abc import Sequence
 from itertools import product
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from growthloom.functions.numeric import finite_sql
-from growthloom.functions.sql import literal, named, rows_sql
+from growthloom.functions.columns import group_total
 from growthloom.models.encoding import FeatureSpace
 from growthloom.models.pairwise import correlate
-from growthloom.operators.profiling import stack_as_text
+from growthloom.operators.stacking import stack_as_text, stack_finite
 from growthloom.sources.tables import small_table
 
 SMALLEST_REPORTED_VARIANCE = 1e-8
@@ -47,35 +46,37 @@ def principal_variances(df: DataFrame, space: FeatureSpace) -> DataFrame:
 
 
 def target_correlations(
-    df: DataFrame, measures: Sequence[str], categories: Sequence[str], target: str
+    df: DataFrame, measures: Sequence[str], categories: Sequence[str], target: Column
 ) -> DataFrame:
-    """``(feature, n_pairs, r)`` of every measure and category level with a SQL condition; null is false.
+    """``(feature, n_pairs, r)`` of every measure and category level with a condition; null is false.
 
     This is one column of the matrix at the cost of one column, and it needs no vocabulary: an indicator's
     correlation follows from the counts of its level.
     """
-    flagged = df.withColumn("_hit", F.expr(f"coalesce({target}, FALSE)"))
+    flagged = df.withColumn("_hit", F.coalesce(target, F.lit(False)))
     spreads = _measure_spreads(flagged, measures).unionByName(_level_spreads(flagged, categories))
-    r = "try_divide(covariance, sqrt(variance * hit_rate * (1 - hit_rate)))"
-    return spreads.selectExpr("feature", "n_pairs", f"{r} AS r")
+    r = F.expr("try_divide(covariance, sqrt(variance * hit_rate * (1 - hit_rate)))")
+    return spreads.select("feature", "n_pairs", r.alias("r"))
 
 
 def screen_features(correlations: DataFrame, above: float, below: float = float("-inf")) -> DataFrame:
     """The ``target_correlations`` with ``r`` over ``above`` or under ``below``, and their ``direction``."""
-    return correlations.where(f"r > {literal(above)} OR r < {literal(below)}").selectExpr(
-        "*", "IF(r > 0, 'positive', 'negative') AS direction"
-    )
+    r = F.col("r")
+    strong = correlations.where((r > above) | (r < below))
+    return strong.withColumn("direction", F.when(r > 0, "positive").otherwise("negative"))
 
 
 def _measure_spreads(flagged: DataFrame, measures: Sequence[str]) -> DataFrame:
-    values = rows_sql({"feature": literal(name), "value": finite_sql(name)} for name in measures)
-    figures = named(
-        n_pairs="count(*)",
-        hit_rate="avg(int(_hit))",
-        covariance="covar_pop(value, int(_hit))",
-        variance="IF(min(value) = max(value), 0D, var_pop(value))",
+    return (
+        stack_finite(flagged, measures, ["_hit"])
+        .groupBy(F.col("column_name").alias("feature"))
+        .agg(
+            F.expr("count(*) AS n_pairs"),
+            F.expr("avg(int(_hit)) AS hit_rate"),
+            F.expr("covar_pop(value, int(_hit)) AS covariance"),
+            F.expr("IF(min(value) = max(value), 0D, var_pop(value)) AS variance"),
+        )
     )
-    return flagged.selectExpr("_hit", values).where("value IS NOT NULL").groupBy("feature").agg(*figures)
 
 
 def _level_spreads(flagged: DataFrame, categories: Sequence[str]) -> DataFrame:
@@ -84,11 +85,8 @@ def _level_spreads(flagged: DataFrame, categories: Sequence[str]) -> DataFrame:
         stack_as_text(flagged, categories, ["_hit"])
         .groupBy("column_name", "value_text")
         .agg(F.count("*").alias("n_rows"), F.count_if("_hit").alias("hits"))
-        .selectExpr(
-            "*",
-            "sum(n_rows) OVER (PARTITION BY column_name) AS n_pairs",
-            "sum(hits) OVER (PARTITION BY column_name) AS all_hits",
-        )
+        .withColumn("n_pairs", group_total("n_rows", "column_name"))
+        .withColumn("all_hits", group_total("hits", "column_name"))
         .where("value_text IS NOT NULL")
         .selectExpr(
             "concat(column_name, '_', value_text) AS feature",

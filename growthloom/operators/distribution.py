@@ -9,12 +9,13 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from growthloom.functions.numeric import bin_sql, finite_sql
-from growthloom.functions.sql import array_sql, literal, quoted, rows_sql
+from growthloom.functions.columns import named, sum_if
+from growthloom.functions.numeric import bin_number, finite, zero_within
 from growthloom.operators.ranking import running_totals
+from growthloom.operators.stacking import stack, stack_finite
 from growthloom.sources.tables import small_table
 from growthloom.sources.workspace import checkpointed
 
@@ -25,21 +26,19 @@ SMALLEST_REPORTED_DENSITY = 1e-12
 # Beyond this many bandwidths a Gaussian kernel is exactly zero in double precision.
 _KERNEL_REACH = 39
 
-_BELOW_FENCE = f"value < q25 - {literal(WHISKER_REACH)} * (q75 - q25)"
-_ABOVE_FENCE = f"value > q75 + {literal(WHISKER_REACH)} * (q75 - q25)"
-
 
 def describe(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Count, mean, sample standard deviation, extremes and exact interpolated quartiles of each column."""
-    squares = "IF(min(value) = max(value), 0, sum(copies * pow(value - mean, 2)))"
+    squares = F.expr("IF(min(value) = max(value), 0, sum(copies * pow(value - mean, 2)))")
+    spread = named(
+        std_dev=F.sqrt(F.try_divide(squares, F.col("n_values") - 1)),
+        min_value=F.min("value"),
+        max_value=F.max("value"),
+    )
     summary = (
         _values_with_quartiles(df, columns)
         .groupBy("column_name", "n_values", "mean", *QUARTILES)
-        .agg(
-            F.expr(f"sqrt(try_divide({squares}, n_values - 1)) AS std_dev"),
-            F.min("value").alias("min_value"),
-            F.max("value").alias("max_value"),
-        )
+        .agg(*spread)
         .select("column_name", "n_values", "mean", "std_dev", "min_value", *QUARTILES, "max_value")
     )
     return _for_every_column(summary, columns, ["n_values"])
@@ -47,54 +46,51 @@ def describe(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def box_summary(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Quartiles, whiskers at the last values within 1.5 interquartile ranges, and the count beyond each."""
-    inside = f"FILTER (WHERE NOT ({_BELOW_FENCE} OR {_ABOVE_FENCE}))"
-    summary = (
-        _values_with_quartiles(df, columns)
-        .groupBy("column_name", "n_values", *QUARTILES)
-        .agg(
-            F.expr(f"min(value) {inside} AS whisker_low"),
-            F.expr(f"max(value) {inside} AS whisker_high"),
-            F.expr(f"sum(IF({_BELOW_FENCE}, copies, 0)) AS n_low"),
-            F.expr(f"sum(IF({_ABOVE_FENCE}, copies, 0)) AS n_high"),
-        )
+    side = F.col("side")
+    inside = F.when(side.isNull(), F.col("value"))
+    whiskers = named(
+        whisker_low=F.min(inside),
+        whisker_high=F.max(inside),
+        n_low=sum_if(side == "low", "copies"),
+        n_high=sum_if(side == "high", "copies"),
     )
+    summary = _fenced_values(df, columns).groupBy("column_name", "n_values", *QUARTILES).agg(*whiskers)
     return _for_every_column(summary, columns, ["n_values", "n_low", "n_high"])
 
 
 def box_outliers(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Every distinct value beyond the whiskers, with its ``side`` and the number of rows that hold it."""
-    return (
-        _values_with_quartiles(df, columns)
-        .where(f"{_BELOW_FENCE} OR {_ABOVE_FENCE}")
-        .selectExpr("column_name", "value", f"IF({_BELOW_FENCE}, 'low', 'high') AS side", "copies AS n_rows")
-    )
+    outliers = _fenced_values(df, columns).where("side IS NOT NULL")
+    return outliers.selectExpr("column_name", "value", "side", "copies AS n_rows")
 
 
 def approximate_quartiles(
     df: DataFrame, columns: Sequence[str], by: Sequence[str] = (), accuracy: int = 5000
 ) -> DataFrame:
     """Exact counts and extremes with sketched quartiles, off by at most ``1 / accuracy`` of the ranks."""
-    summaries = []
-    for name in columns:
-        value = finite_sql(name)
-        sketch = f"percentile_approx({value}, {literal(QUARTILES.values())}, {accuracy})"
-        summaries.append(
-            {
-                "column_name": literal(name),
-                "n_values": f"count({value})",
-                "min_value": f"min({value})",
-                **{quartile: f"{sketch}[{index}]" for index, quartile in enumerate(QUARTILES)},
-                "max_value": f"max({value})",
-            }
-        )
-    return df.groupBy(*by).agg(F.expr(rows_sql(summaries))).where("n_values > 0")
+    shares = F.lit(list(QUARTILES.values()))
+
+    def summarise(name: str) -> Column:
+        value = finite(name)
+        sketch = F.percentile_approx(value, shares, accuracy)
+        return F.struct(F.count(value), F.min(value), sketch, F.max(value)).alias(name)
+
+    return (
+        df.groupBy(*by)
+        .agg(*map(summarise, columns))
+        .unpivot(list(by), list(columns), "column_name", "summary")
+        .select(*by, "column_name", "summary.*")
+        .toDF(*by, "column_name", "n_values", "min_value", "sketch", "max_value")
+        .where("n_values > 0")
+        .withColumns({name: F.get("sketch", index) for index, name in enumerate(QUARTILES)})
+        .select(*by, "column_name", "n_values", "min_value", *QUARTILES, "max_value")
+    )
 
 
 def value_ranges(df: DataFrame, columns: Sequence[str]) -> dict[str, tuple[float, float]]:
     """The smallest and largest value of each column that has any."""
-    extremes = array_sql(f"array(min({finite_sql(name)}), max({finite_sql(name)}))" for name in columns)
-    ranges = df.selectExpr(extremes).first()[0]
-    return {name: (low, high) for name, (low, high) in zip(columns, ranges) if low is not None}
+    extremes = df.agg(*(F.array(F.min(value), F.max(value)) for value in map(finite, columns))).first()
+    return {name: (low, high) for name, (low, high) in zip(columns, extremes) if low is not None}
 
 
 def histogram(df: DataFrame, columns: Sequence[str], bins: int = 30) -> DataFrame:
@@ -109,12 +105,9 @@ def histogram(df: DataFrame, columns: Sequence[str], bins: int = 30) -> DataFram
         ],
         "column_name string, bin_no int, bin_low double, bin_high double",
     )
-    binned = [
-        {"column_name": literal(name), "bin_no": bin_sql(finite_sql(name), *ranges.get(name, (0, 0)), bins)}
-        for name in columns
-    ]
+    binned = {name: bin_number(finite(name), *ranges.get(name, (0, 0)), bins) for name in columns}
     keys = ["column_name", "bin_no"]
-    counts = df.selectExpr(rows_sql(binned)).groupBy(keys).agg(F.count("*").alias("n_values"))
+    counts = stack(df, binned, "bin_no").groupBy(keys).agg(F.count("*").alias("n_values"))
     return edges.join(counts, keys, "left").fillna(0, ["n_values"])
 
 
@@ -124,66 +117,68 @@ def kernel_density(df: DataFrame, column: str, points: int = 200) -> DataFrame:
     Each distinct value is sent only to the grid points that its kernel reaches. A column with fewer than two
     distinct values has no density.
     """
-    values = _finite_values(df, [column])
+    values = df.select(finite(column).alias("value")).dropna()
     n, deviation, low, high = values.agg(*(f("value") for f in (F.count, F.stddev, F.min, F.max))).first()
     if low == high:
         return small_table(df.sparkSession, [], "point_no int, x double, density double, bandwidth double")
 
     bandwidth = deviation * n**-0.2
     step = (high - low) / (points - 1)
-    x = f"IF(point_no = {points - 1}, {literal(high)}, {literal(low)} + point_no * {literal(step)})"
-    place = f"(value - {literal(low)}) / {literal(step)}"
-    reach = literal(_KERNEL_REACH * bandwidth / step)
-    first, last = f"greatest(floor({place} - {reach}), 0)", f"least(ceil({place} + {reach}), {points - 1})"
+    value, point = F.col("value"), F.col("point_no")
+    x = F.when(point == points - 1, high).otherwise(low + point * step)
 
+    place, reach = (value - low) / step, _KERNEL_REACH * bandwidth / step
+    first = F.greatest(F.floor(place - reach), F.lit(0))
+    last = F.least(F.ceil(place + reach), F.lit(points - 1))
     kernels = (
         values.groupBy("value")
         .agg(F.count("*").alias("copies"))
-        .selectExpr("*", f"explode(sequence({first}, {last})) AS point_no")
-        .selectExpr("*", f"({x} - value) / {literal(bandwidth)} AS distance")
+        .withColumn("point_no", F.explode(F.sequence(first, last)))
+        .withColumn("distance", (x - value) / bandwidth)
         .selectExpr("point_no", "copies * exp(-distance * distance / 2) AS mass")
     )
     grid = df.sparkSession.range(points, numPartitions=1).selectExpr("id AS point_no", "0D AS mass")
-    return (
-        kernels.unionByName(grid)
-        .groupBy("point_no")
-        .agg(F.expr(f"sum(mass) / {literal(n * bandwidth * math.sqrt(2 * math.pi))} AS density"))
-        .selectExpr(
-            "int(point_no) AS point_no",
-            f"{x} AS x",
-            f"IF(density < {literal(SMALLEST_REPORTED_DENSITY)}, 0D, density) AS density",
-            f"{literal(bandwidth)} AS bandwidth",
-        )
+    height = F.sum("mass") / (n * bandwidth * math.sqrt(2 * math.pi))
+    curve = named(
+        point_no=point.cast("int"),
+        x=x,
+        density=zero_within("height", SMALLEST_REPORTED_DENSITY),
+        bandwidth=F.lit(bandwidth),
     )
-
-
-def _finite_values(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    cells = [{"column_name": literal(name), "value": finite_sql(name)} for name in columns]
-    return df.selectExpr(*map(quoted, keep), rows_sql(cells)).where("value IS NOT NULL")
+    return kernels.unionByName(grid).groupBy("point_no").agg(height.alias("height")).select(curve)
 
 
 def _values_with_quartiles(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each distinct ``value`` with its ``copies``, beside its column's count, mean and quartiles."""
     frequencies = checkpointed(
-        _finite_values(df, columns).groupBy("column_name", "value").agg(F.count("*").alias("copies"))
+        stack_finite(df, columns).groupBy("column_name", "value").agg(F.count("*").alias("copies"))
     )
     one_per_column = (
         running_totals(frequencies, "column_name", "value", "copies")
         .groupBy("column_name")
         .agg(
-            F.expr("sum(copies) AS n_values"),
-            F.expr("sum(copies * value) / sum(copies) AS mean"),
-            *(F.expr(f"{_quantile_sql(share)} AS {name}") for name, share in QUARTILES.items()),
+            F.sum("copies").alias("n_values"),
+            F.expr("sum(copies * value) / sum(copies)").alias("mean"),
+            *(_quantile(share).alias(name) for name, share in QUARTILES.items()),
         )
     )
     return frequencies.join(F.broadcast(one_per_column), "column_name")
 
 
-def _quantile_sql(share: float) -> str:
+def _quantile(share: float) -> Column:
     """Interpolate between the two sorted values around position ``share * (total - 1)``."""
-    position = f"({literal(share)} * (total - 1))"
-    lower, upper = (f"max(value) FILTER (WHERE before <= {edge}({position}))" for edge in ("floor", "ceil"))
-    return f"{lower} + ({upper} - {lower}) * max({position} - floor({position}))"
+    value, before = F.col("value"), F.col("before")
+    position = share * (F.col("total") - 1)
+    lower = F.max(F.when(before <= F.floor(position), value))
+    upper = F.max(F.when(before <= F.ceil(position), value))
+    return lower + (upper - lower) * F.max(position % 1)
+
+
+def _fenced_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Add the ``side`` of the box plot's fences that a value lies beyond, null within them."""
+    value, reach = F.col("value"), WHISKER_REACH * F.expr("q75 - q25")
+    side = F.when(value < F.col("q25") - reach, "low").when(value > F.col("q75") + reach, "high")
+    return _values_with_quartiles(df, columns).withColumn("side", side)
 
 
 def _for_every_column(summary: DataFrame, columns: Sequence[str], counts: list[str]) -> DataFrame:

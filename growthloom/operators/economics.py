@@ -9,10 +9,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from growthloom.functions.sql import literal, rows_sql
+from growthloom.functions.columns import as_rows, group_share, group_total, named, sum_if
 from growthloom.operators.levels import distinct_levels
 from growthloom.operators.spend import channel_spend_steps, total_spend_steps
 
@@ -33,15 +33,11 @@ class Pricing:
     reinvested_share: float = 0.1
     cumulative: bool = True
 
-    @property
-    def cost_column(self) -> str:
-        """The column of ``total_spend_steps`` that is set against revenue."""
-        return "spend" if self.cumulative else "spend_rise"
-
-    @property
-    def gross_value_sql(self) -> str:
-        """Revenue per current subscriber of the row's tier."""
-        return f"({literal(float(self.monthly_price * self.months_per_tier))} * tier)"
+    def applied_to(self, history: DataFrame) -> DataFrame:
+        """Add each tier's ``gross_value`` per current subscriber, and the ``cost`` set against revenue."""
+        gross_value = float(self.monthly_price * self.months_per_tier) * F.col("tier")
+        cost = F.col("spend" if self.cumulative else "spend_rise")
+        return history.withColumns({"gross_value": gross_value, "cost": cost})
 
 
 def match_tiers(subscribers: DataFrame, tiers: DataFrame) -> DataFrame:
@@ -77,14 +73,9 @@ def tier_coverage(subscribers: DataFrame, tiers: DataFrame) -> DataFrame:
 
 def status_counts(members: DataFrame, by: Sequence[str]) -> DataFrame:
     """``subscribed`` and ``lapsed`` members per group. Members of unknown status are left out."""
-    return (
-        members.where("current_sub_tf IS NOT NULL")
-        .groupBy(*by)
-        .agg(
-            F.expr("sum(IF(current_sub_tf, entries, 0)) AS subscribed"),
-            F.expr("sum(IF(current_sub_tf, 0, entries)) AS lapsed"),
-        )
-    )
+    current = F.col("current_sub_tf")
+    counts = named(subscribed=sum_if(current, "entries"), lapsed=sum_if(~current, "entries"))
+    return members.where(current.isNotNull()).groupBy(*by).agg(*counts)
 
 
 def tier_conversion(members: DataFrame) -> DataFrame:
@@ -98,10 +89,10 @@ def tier_conversion(members: DataFrame) -> DataFrame:
 
 def channel_conversion(members: DataFrame) -> DataFrame:
     """Current and lapsed members per channel source, tier and channel, with their shares."""
-    return status_counts(_per_source(members), ["channel_source", "tier", "channel"]).selectExpr(
-        "*",
-        "subscribed / (subscribed + lapsed) AS subscribed_share",
-        "try_divide(subscribed, sum(subscribed) OVER (PARTITION BY channel_source, tier)) AS share_of_tier",
+    return (
+        status_counts(_per_source(members), ["channel_source", "tier", "channel"])
+        .selectExpr("*", "subscribed / (subscribed + lapsed) AS subscribed_share")
+        .withColumn("share_of_tier", group_share("subscribed", "channel_source", "tier"))
     )
 
 
@@ -123,7 +114,7 @@ def cac_decomposition(members: DataFrame, spend: DataFrame, channel: str = TRACK
     current = members.withColumn("channel", F.col(channel)).where("current_sub_tf AND channel IS NOT NULL")
     return (
         status_counts(current, ["tier", "channel"])
-        .selectExpr("*", "sum(subscribed) OVER (PARTITION BY tier) AS tier_subscribed")
+        .withColumn("tier_subscribed", group_total("subscribed", "tier"))
         .join(total_spend_steps(spend), "tier")
         .selectExpr(
             "tier", "channel", "subscribed", "tier_subscribed", "spend_rise / tier_subscribed AS blended_cac"
@@ -138,9 +129,10 @@ def tier_economics(members: DataFrame, spend: DataFrame, pricing: Pricing = Pric
     Cost per customer uses the tier's added spend. The budget is cut toward zero to a whole amount, and is
     negative after a loss.
     """
-    revenue = f"{pricing.gross_value_sql} * subscribed"
+    # Floating-point noise is rounded away first, so that it cannot cost a whole unit.
+    budget = F.round(F.col("profit") * pricing.reinvested_share, 7).cast("bigint")
     return (
-        _tier_history(members, spend)
+        pricing.applied_to(_tier_history(members, spend))
         .selectExpr(
             "tier",
             "subscribed",
@@ -149,14 +141,10 @@ def tier_economics(members: DataFrame, spend: DataFrame, pricing: Pricing = Pric
             "spend_rise AS incremental_spend",
             "try_divide(spend_rise, subscribed) AS blended_cac",
             "try_divide(spend_rise, lapsed) AS lapsed_cac",
-            f"{revenue} AS revenue",
-            f"{revenue} - {pricing.cost_column} AS profit",
-        )
-        .selectExpr(
-            "*",
-            "try_divide(profit, subscribed) AS clv",
-            f"bigint(round(profit * {literal(pricing.reinvested_share)}, 7)) AS budget",
+            "gross_value * subscribed AS revenue",
+            "gross_value * subscribed - cost AS profit",
         )
+        .withColumns({"clv": F.try_divide("profit", "subscribed"), "budget": budget})
     )
 
 
@@ -167,9 +155,8 @@ def clv_vs_cac(members: DataFrame, spend: DataFrame, pricing: Pricing = Pricing(
     Lapsed members bring no revenue.
     """
     return (
-        _tier_history(members, spend)
-        .withColumnRenamed(pricing.cost_column, "cost")
-        .selectExpr("*", f"{pricing.gross_value_sql} AS gross_value", "try_divide(cost, subscribed) AS cac")
+        pricing.applied_to(_tier_history(members, spend))
+        .withColumn("cac", F.try_divide("cost", "subscribed"))
         .selectExpr(
             "tier",
             "subscribed",
@@ -187,37 +174,34 @@ def clv_vs_cac(members: DataFrame, spend: DataFrame, pricing: Pricing = Pricing(
 def cac_by_source(members: DataFrame, spend: DataFrame) -> DataFrame:
     """Each paid channel's latest spend level per current member, and its rank, under both channel sources."""
     tiers = distinct_levels(spend, "tier")
-    counts = (
-        _per_source(members.where(F.col("tier").isin(tiers)).where("current_sub_tf"))
-        .groupBy("channel")
-        .agg(
-            *(
-                F.expr(f"sum(IF(channel_source = {literal(source)}, entries, 0)) AS {source}_subscribers")
-                for source in CHANNEL_SOURCES
-            )
-        )
-    )
-    costs = [f"try_divide(spend, {source}_subscribers) AS {source}_cac" for source in CHANNEL_SOURCES]
-    ranks = [
-        f"IF({source}_cac IS NULL, NULL, rank() OVER (ORDER BY {source}_cac NULLS LAST)) AS {source}_rank"
+    current = members.where(F.col("current_sub_tf") & F.col("tier").isin(tiers))
+    per_source = [
+        sum_if(F.col("channel_source") == source, "entries").alias(f"{source}_subscribers")
         for source in CHANNEL_SOURCES
     ]
-    latest = spend.where(f"tier = {max(tiers, default=0)} AND channel IS NOT NULL").drop("tier")
-    return latest.join(counts, "channel", "left").fillna(0).selectExpr("*", *costs).selectExpr("*", *ranks)
+    counts = _per_source(current).groupBy("channel").agg(*per_source)
+    latest = spend.where(F.col("tier") == max(tiers, default=0)).where("channel IS NOT NULL").drop("tier")
+
+    costs, ranks = {}, {}
+    for source in CHANNEL_SOURCES:
+        costs[f"{source}_cac"] = cost = F.try_divide("spend", f"{source}_subscribers")
+        cheapest_first = Window.orderBy(cost.asc_nulls_last())
+        ranks[f"{source}_rank"] = F.when(cost.isNotNull(), F.rank().over(cheapest_first))
+    return latest.join(counts, "channel", "left").fillna(0).withColumns({**costs, **ranks})
 
 
 def source_agreement(subscribers: DataFrame) -> DataFrame:
     """Subscribers per pair of tracked and recalled channel, with the pair's share of either side."""
     tracked, recalled = CHANNEL_SOURCES.values()
-    shares = [
-        f"n_subscribers / sum(n_subscribers) OVER (PARTITION BY {column}) AS share_of_{source}"
+    shares = {
+        f"share_of_{source}": group_share("n_subscribers", column)
         for source, column in CHANNEL_SOURCES.items()
-    ]
+    }
     return (
-        subscribers.where(f"{tracked} IS NOT NULL AND {recalled} IS NOT NULL")
+        subscribers.where(F.isnotnull(tracked) & F.isnotnull(recalled))
         .groupBy(tracked, recalled)
         .agg(F.count("*").alias("n_subscribers"), F.count_if("current_sub_tf").alias("n_current"))
-        .selectExpr("*", *shares, f"{tracked} = {recalled} AS agree")
+        .withColumns({**shares, "agree": F.col(tracked) == F.col(recalled)})
     )
 
 
@@ -228,8 +212,10 @@ def pooled_members(members: DataFrame) -> DataFrame:
 
 def _per_source(members: DataFrame) -> DataFrame:
     """Each member once for every source that names a channel."""
-    rows = [{"channel_source": literal(name), "channel": column} for name, column in CHANNEL_SOURCES.items()]
-    return members.selectExpr("*", rows_sql(rows)).where("channel IS NOT NULL")
+    sources = as_rows(
+        {"channel_source": F.lit(name), "channel": F.col(column)} for name, column in CHANNEL_SOURCES.items()
+    )
+    return members.select("*", sources).where("channel IS NOT NULL")
 
 
 def _channel_history(members: DataFrame, spend: DataFrame, channel: str) -> DataFrame:
@@ -242,4 +228,4 @@ def _tier_history(members: DataFrame, spend: DataFrame) -> DataFrame:
 
 
 def _tracked_counts(members: DataFrame) -> DataFrame:
-    return status_counts(members.where(f"{TRACKED_CHANNEL} != ''"), ["tier"])
+    return status_counts(members.where(F.col(TRACKED_CHANNEL) != ""), ["tier"])

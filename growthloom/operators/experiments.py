@@ -10,14 +10,15 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from growthloom.functions.columns import as_rows, each_of, named
 from growthloom.functions.dates import keep_parsed, strict_date
-from growthloom.functions.distributions import SMALLEST_REPORTED_P, normal_quantile, normal_tail_sql
-from growthloom.functions.draws import digest_bound_sql, digest_sql, fast_draw_sql
-from growthloom.functions.sql import array_sql, literal, quoted, rows_sql
-from growthloom.operators.sampling import smallest_draws_sql, with_row_key
+from growthloom.functions.distributions import SMALLEST_REPORTED_P, normal_quantile, normal_tail
+from growthloom.functions.draws import digest, digest_bound, fast_draw
+from growthloom.functions.numeric import zero_within
+from growthloom.operators.sampling import lowest_draws, with_row_key
 from growthloom.sources.workspace import broadcast_if_small, checkpointed
 
 # What a test needs to know about a group of exposures, and the rows that each figure counts.
@@ -48,16 +49,35 @@ class Trial:
     power: float = 0.8
     min_effect: float = 0.03
 
+    def __post_init__(self) -> None:
+        if not all(0 < share < 1 for share in (self.alpha, self.power, self.min_effect)):
+            raise ValueError("alpha, power and min_effect must lie between 0 and 1")
+
     def critical_z(self, sides: int = 2) -> float:
         """The score from which a one- or two-sided test rejects."""
         return normal_quantile(1 - self.alpha / sides)
 
+    def has_arm(self) -> Column:
+        """True for exposures of the control or the treatment."""
+        return F.col("arm").isin(self.control, self.treatment)
+
+    def required_size(self, p0: Column) -> Column:
+        """The treated exposures required at a baseline rate; null if the effect would lift it above 1."""
+        p1 = p0 + self.min_effect
+        midpoint = (p0 + p1) / 2
+        without_effect = self.critical_z() * F.sqrt(2 * midpoint * (1 - midpoint))
+        with_effect = normal_quantile(self.power) * F.sqrt(p0 * (1 - p0) + p1 * (1 - p1))
+        return F.when(p1 <= 1, F.ceil((without_effect + with_effect) ** 2 / self.min_effect**2))
+
 
 def classify_exposures(exposures: DataFrame, trial: Trial = Trial()) -> DataFrame:
     """Add ``exposure_day``, its parts, ``in_trial`` and a ``status`` of 'bad_date', 'bad_arm' or 'ok'."""
-    status = f"IF(exposure_day IS NULL, 'bad_date', IF({_in_arms_sql(trial)}, 'ok', 'bad_arm'))"
-    return exposures.withColumn("exposure_day", strict_date("exposure_date")).selectExpr(
-        "*", *_CALENDAR, f"exposure_day >= {literal(trial.start)} AS in_trial", f"{status} AS status"
+    day = F.col("exposure_day")
+    status = F.when(day.isNull(), "bad_date").when(trial.has_arm(), "ok").otherwise("bad_arm")
+    return (
+        exposures.withColumn("exposure_day", strict_date("exposure_date"))
+        .selectExpr("*", *_CALENDAR)
+        .withColumns({"in_trial": day >= F.lit(trial.start.isoformat()).cast("date"), "status": status})
     )
 
 
@@ -66,11 +86,11 @@ def usable_exposures(exposures: DataFrame, trial: Trial = Trial()) -> DataFrame:
 
     ``in_trial`` compares the date as text, which is the same for readable dates and reaches the file scan.
     """
-    return _dated(exposures.where(_in_arms_sql(trial))).selectExpr(
-        "*",
-        f"exposure_date >= {literal(trial.start.isoformat())} AS in_trial",
-        f"arm = {literal(trial.treatment)} AS treated",
-    )
+    flags = {
+        "in_trial": F.col("exposure_date") >= trial.start.isoformat(),
+        "treated": F.col("arm") == trial.treatment,
+    }
+    return _dated(exposures.where(trial.has_arm())).withColumns(flags)
 
 
 def conversion_summary(exposures: DataFrame, by: Sequence[str], *extra: Column) -> DataFrame:
@@ -91,69 +111,52 @@ def with_conversion_rate(counts: DataFrame) -> DataFrame:
 
 def arm_counts(usable: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Exposures and purchases of both arms per group."""
-    counts = [F.expr(f"count_if({rows}) AS {name}") for name, rows in _ARM_COUNTS.items()]
-    return usable.groupBy(*by).agg(*counts)
+    return usable.groupBy(*by).agg(*_count_arms())
 
 
 def z_test(
     counts: DataFrame,
     trial: Trial = Trial(),
-    sides: int | str = 2,
+    sides: int | Column = 2,
     signed: bool = False,
     smallest_p: float = SMALLEST_REPORTED_P,
 ) -> DataFrame:
     """In each row of ``arm_counts``, test the treatment's rate against the control's, taken as known.
 
-    ``sides`` is 1 (is the treatment better?), 2 (is it different?) or the name of a column that holds either.
-    A ``signed`` two-sided test doubles the upper tail of the score itself, so only a better treatment can
-    reject. The test is null when an arm is empty or the control's rate is 0 or 1. A p-value under
-    ``smallest_p`` is shown as 0.
+    ``sides`` is 1 (is the treatment better?) or 2 (is it different?). A ``signed`` two-sided test doubles the
+    upper tail of the score itself, so only a better treatment can reject. The test is null when an arm is
+    empty or the control's rate is 0 or 1. A p-value under ``smallest_p`` is shown as 0.
     """
-    sides = quoted(sides) if isinstance(sides, str) else literal(sides)
-    tested = "z_score" if signed else f"IF({sides} = 1, z_score, abs(z_score))"
-    standard_error = "sqrt(try_divide(rate_a * (1 - rate_a), n_b))"
+    sides, score = F.lit(sides), F.col("z_score")
+    tested = score if signed else F.when(sides == 1, score).otherwise(F.abs(score))
     return (
-        counts.selectExpr("*", *(f"try_divide(purchases_{arm}, n_{arm}) AS rate_{arm}" for arm in "ab"))
-        .selectExpr("*", f"try_divide(rate_b - rate_a, {standard_error}) AS z_score")
-        .selectExpr("*", f"{sides} * {normal_tail_sql(tested)} AS tail")
-        .selectExpr(
-            "* EXCEPT (purchases_a, purchases_b, tail)",
-            f"IF(tail < {literal(smallest_p)}, 0D, tail) AS p_value",
-            f"tail <= {literal(trial.alpha)} AS reject",
-        )
+        counts.withColumns({f"rate_{arm}": F.try_divide(f"purchases_{arm}", f"n_{arm}") for arm in "ab"})
+        .selectExpr("*", "sqrt(try_divide(rate_a * (1 - rate_a), n_b)) AS _error")
+        .selectExpr("*", "try_divide(rate_b - rate_a, _error) AS z_score")
+        .withColumn("_tail", sides * normal_tail(tested))
+        .withColumns({"p_value": zero_within("_tail", smallest_p), "reject": F.col("_tail") <= trial.alpha})
+        .drop("purchases_a", "purchases_b", "_error", "_tail")
     )
 
 
 def overall_tests(usable: DataFrame, trial: Trial = Trial(), by: Sequence[str] = ()) -> DataFrame:
     """The one- and the two-sided test, each on the ``trial`` period and on ``all`` data, from one scan."""
-    scopes = {"trial": "in_trial", "all": "TRUE"}
-    counts = usable.groupBy(*by).agg(
-        *(
-            F.expr(f"count_if({period} AND {rows}) AS {scope}_{name}")
-            for scope, period in scopes.items()
-            for name, rows in _ARM_COUNTS.items()
-        )
+    scopes = as_rows(
+        {"scope": F.lit(scope), "counts": F.struct(*_count_arms(trial_only=scope == "trial"))}
+        for scope in ("trial", "all")
     )
-    variants = [
-        {
-            "scope": literal(scope),
-            "sides": literal(sides),
-            "z_critical": literal(trial.critical_z(sides)),
-            **{name: f"{scope}_{name}" for name in _ARM_COUNTS},
-        }
-        for scope in scopes
-        for sides in (1, 2)
-    ]
-    tests = z_test(counts.selectExpr(*map(quoted, by), rows_sql(variants)), trial, "sides")
-    return tests.selectExpr("* EXCEPT (z_critical, reject)", "z_critical", "reject")
+    counts = usable.groupBy(*by).agg(scopes).select(*by, "scope", each_of([1, 2]).alias("sides"), "counts.*")
+    sides = F.col("sides")
+    critical = F.when(sides == 1, trial.critical_z(1)).otherwise(trial.critical_z(2))
+    tests = z_test(counts, trial, sides).withColumn("z_critical", critical)
+    return tests.selectExpr("* EXCEPT (reject)", "reject")
 
 
 def cumulative_tests(usable: DataFrame, trial: Trial = Trial(), by: Sequence[str] = ()) -> DataFrame:
     """The test as it stood at the end of each trial day, uncorrected for looking repeatedly."""
-    groups = f"PARTITION BY {', '.join(map(quoted, by))}" if by else ""
-    so_far = [f"sum({name}) OVER ({groups} ORDER BY exposure_day) AS {name}" for name in _ARM_COUNTS]
     daily = arm_counts(usable.where("in_trial"), [*by, "exposure_day"])
-    return z_test(daily.selectExpr(*map(quoted, by), "exposure_day", *so_far), trial)
+    days_so_far = Window.partitionBy(*by).orderBy("exposure_day")
+    return z_test(daily.withColumns({name: F.sum(name).over(days_so_far) for name in _ARM_COUNTS}), trial)
 
 
 def sample_sizes(usable: DataFrame, trial: Trial = Trial(), by: Sequence[str] = ()) -> DataFrame:
@@ -161,19 +164,14 @@ def sample_sizes(usable: DataFrame, trial: Trial = Trial(), by: Sequence[str] =
 
     ``required_n`` and ``too_small`` are null without a baseline, or if the effect would lift it above 1.
     """
-    effect = literal(trial.min_effect)
-    p1, midpoint = f"(p0 + {effect})", f"((p0 + (p0 + {effect})) / 2)"
-    under_null = f"{literal(trial.critical_z())} * sqrt(2 * {midpoint} * (1 - {midpoint}))"
-    under_effect = f"{literal(normal_quantile(trial.power))} * sqrt(p0 * (1 - p0) + {p1} * (1 - {p1}))"
-    required = f"ceil(pow({under_null} + {under_effect}, 2) / pow({effect}, 2))"
+    baseline = named(
+        baseline_n=F.expr("count_if(NOT in_trial AND NOT treated)"),
+        p0=F.expr("avg(IF(purchase_tf, 1, 0)) FILTER (WHERE NOT in_trial AND NOT treated)"),
+    )
     return (
         usable.groupBy(*by)
-        .agg(
-            F.expr("count_if(NOT in_trial AND NOT treated) AS baseline_n"),
-            F.expr("avg(IF(purchase_tf, 1, 0)) FILTER (WHERE NOT in_trial AND NOT treated) AS p0"),
-            *(F.expr(f"count_if(in_trial AND {rows}) AS {name}") for name, rows in _ARM_COUNTS.items()),
-        )
-        .selectExpr("*", f"IF({p1} <= 1, {required}, NULL) AS required_n")
+        .agg(*baseline, *_count_arms(trial_only=True))
+        .withColumn("required_n", trial.required_size(F.col("p0")))
         .selectExpr("*", "required_n > n_b AS too_small")
     )
 
@@ -188,20 +186,21 @@ def rejection_rates(
     """
     keys = list(by)
     sizes = checkpointed(sample_sizes(usable, trial, keys).dropna(subset=[*keys, "required_n"]))
-    bounds = sizes.select(*keys, F.expr(digest_bound_sql("try_divide(required_n, n_b)")).alias("bound"))
-    drawn = array_sql(f"{digest_sql(number, 'id')} < bound" for number in range(samples))
+    bounds = sizes.select(*keys, digest_bound(F.try_divide("required_n", "n_b")).alias("bound"))
+    bound = F.col("bound")
+    drawn = F.array(*(digest(number, "id") < bound for number in range(samples)))
     sampled = (
         usable.where("in_trial AND treated AND id IS NOT NULL")
         .join(broadcast_if_small(bounds), keys)
-        .selectExpr("*", f"posexplode({drawn}) AS (sample_number, drawn)")
+        .select("*", F.posexplode(drawn).alias("sample_number", "drawn"))
         .where("drawn")
     )
     counts = arm_counts(sampled, [*keys, "sample_number"]).select(*keys, "n_b", "purchases_b")
     return (
         z_test(sizes.drop("n_b", "purchases_b").join(counts, keys, "left"), trial)
         .groupBy(*keys, "required_n")
-        .agg(F.expr("int(count(reject)) AS n_tests"), F.expr("int(count_if(reject)) AS n_rejects"))
-        .selectExpr("*", "try_divide(n_rejects, n_tests) AS rejection_rate")
+        .agg(*named(n_tests=F.count("reject").cast("int"), n_rejects=F.count_if("reject").cast("int")))
+        .withColumn("rejection_rate", F.try_divide("n_rejects", "n_tests"))
     )
 
 
@@ -213,28 +212,29 @@ def subsample_tests(
     Each sample is drawn without replacement and has exactly the required size, or ``fraction`` of the
     exposures if that is given, or all of them if there are fewer. Without a size its figures are null.
     """
-    design = sample_sizes(usable, trial).first()
-    wanted = design.required_n if fraction is None else round(fraction * design.n_b)
-    size = None if wanted is None else min(wanted, design.n_b)
+    whole = sample_sizes(usable, trial).first()
+    wanted = whole.required_n if fraction is None else round(fraction * whole.n_b)
+    size = None if wanted is None else min(wanted, whole.n_b)
 
     treated = usable.where("in_trial AND treated").select("id", "exposure_day", "purchase_tf")
     rows = checkpointed(with_row_key(treated).select("row_key", "purchase_tf"))
-    draws = [fast_draw_sql(number, "row_key") for number in range(samples)]
-    selections = smallest_draws_sql(rows, draws, "row_key", size or 0, design.n_b)
-    purchases = array_sql(f"count_if(purchase_tf AND {selected})" for selected in selections)
-    counts = rows.selectExpr(f"{purchases} AS purchases").selectExpr(
-        "posexplode(purchases) AS (sample_number, purchases_b)",
-        f"bigint({literal(size)}) AS n_b",
-        f"{design.n_a}L AS n_a",
-        f"{design.purchases_a}L AS purchases_a",
+    draws = [fast_draw(number, "row_key") for number in range(samples)]
+    selections = lowest_draws(rows, draws, "row_key", size or 0, whole.n_b)
+    purchases = F.posexplode(F.array(*map(F.count_if, selections))).alias("sample_number", "purchases_b")
+
+    shared = {"required_n": whole.required_n, "n_a": whole.n_a, "purchases_a": whole.purchases_a, "n_b": size}
+    counts = (
+        rows.where("purchase_tf")
+        .agg(purchases)
+        .withColumns({name: F.lit(value).cast("bigint") for name, value in shared.items()})
     )
-    return z_test(counts, trial, smallest_p=0.0).selectExpr(
+    return z_test(counts, trial, smallest_p=0.0).select(
         "sample_number",
-        f"bigint({literal(design.required_n)}) AS required_n",
-        "n_b AS sample_size",
+        "required_n",
+        F.col("n_b").alias("sample_size"),
         "rate_a",
-        f"try_divide({design.purchases_b}L, {design.n_b}L) AS rate_b",
-        "rate_b AS sample_rate",
+        F.try_divide(F.lit(whole.purchases_b), F.lit(whole.n_b)).alias("rate_b"),
+        F.col("rate_b").alias("sample_rate"),
         "z_score",
         "p_value",
         "reject",
@@ -246,10 +246,9 @@ def unique_visitors(usable: DataFrame, by: Sequence[str], precision: int = 14) -
 
     The relative standard error is about ``2 ** (-precision / 2)``. Only the sketches are shuffled.
     """
-    audiences = {"visitors": "id", "buyers": "IF(purchase_tf, id, NULL)"}
+    audiences = {"visitors": F.col("id"), "buyers": F.expr("IF(purchase_tf, id, NULL)")}
     estimates = [
-        F.expr(f"hll_sketch_estimate(hll_sketch_agg({ids}, {precision})) AS {name}")
-        for name, ids in audiences.items()
+        F.hll_sketch_estimate(F.hll_sketch_agg(ids, precision)).alias(name) for name, ids in audiences.items()
     ]
     return usable.groupBy(*by).agg(F.count("*").alias("n_rows"), *estimates)
 
@@ -258,5 +257,6 @@ def _dated(exposures: DataFrame) -> DataFrame:
     return keep_parsed(exposures, "exposure_day", strict_date("exposure_date"))
 
 
-def _in_arms_sql(trial: Trial) -> str:
-    return f"arm IN ({literal(trial.control)}, {literal(trial.treatment)})"
+def _count_arms(trial_only: bool = False) -> list[Column]:
+    period = "in_trial" if trial_only else "TRUE"
+    return [F.expr(f"count_if({period} AND {rows})").alias(name) for name, rows in _ARM_COUNTS.items()]

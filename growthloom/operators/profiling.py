@@ -1,17 +1,15 @@
-"""A first look at a table: missing values, frequencies, cut-offs and group means.
-
-Columns are stacked into long form, so one scan profiles them all and the result's schema is fixed.
-"""
+"""A first look at a table: missing values, frequencies, cut-offs and group means."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from growthloom.functions.numeric import finite_sql
-from growthloom.functions.sql import aliased, literal, quoted, rows_sql
+from growthloom.functions.columns import as_rows, named, sum_if
+from growthloom.functions.numeric import all_finite, finite
+from growthloom.operators.stacking import stack_as_text
 from growthloom.sources.tables import small_table
 
 INTERVAL_Z = 1.96
@@ -23,27 +21,17 @@ _KINDS = {
 }
 
 
-def stack_as_text(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """One row per row and column: ``keep``, ``column_name`` and ``value_text``, which may be null."""
-    cells = [{"column_name": literal(name), "value_text": f"string({quoted(name)})"} for name in columns]
-    return df.selectExpr(*map(quoted, keep), rows_sql(cells))
-
-
 def column_profile(df: DataFrame) -> DataFrame:
     """Every column's kind, missing values (null, NaN or empty text) and exact number of distinct values."""
     kinds = {name: _KINDS.get(data_type, "text") for name, data_type in df.dtypes}
-    cleaned = df.selectExpr(*aliased({name: _present_sql(name, kind) for name, kind in kinds.items()}))
-    tallies = (
-        stack_as_text(cleaned, df.columns)
-        .groupBy("column_name", "value_text")
-        .count()
-        .groupBy("column_name")
-        .agg(
-            F.expr("sum(count) AS n_rows"),
-            F.expr("sum(IF(value_text IS NULL, count, 0)) AS n_missing"),
-            F.expr("count(value_text) AS n_distinct"),
-        )
+    # Adding zero turns -0.0 into 0.0.
+    floats = {name: F.nanvl(name, F.lit(None)) + 0.0 for name, kind in kinds.items() if kind == "float"}
+    missing = F.expr("value_text IS NULL OR value_text = ''")
+    figures = named(
+        n_rows=F.sum("count"), n_missing=sum_if(missing, "count"), n_distinct=F.count_if(~missing)
     )
+    values = stack_as_text(df.withColumns(floats), df.columns).groupBy("column_name", "value_text").count()
+    tallies = values.groupBy("column_name").agg(*figures)
     return (
         small_table(df.sparkSession, kinds.items(), "column_name string, kind string")
         .join(tallies, "column_name", "left")
@@ -78,18 +66,19 @@ def value_counts(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ())
     )
 
 
-def threshold_share(df: DataFrame, conditions: Mapping[str, str]) -> DataFrame:
-    """Rows on either side of each column's cut-off, as in ``{"age": "< 100"}``, and rows without a value."""
-    tallies = [
-        {
-            "column_name": literal(name),
-            "n_true": f"count_if({finite_sql(name)} {condition})",
-            "n_false": f"count_if(NOT ({finite_sql(name)} {condition}))",
-            "n_missing": f"count_if({finite_sql(name)} IS NULL)",
+def threshold_share(df: DataFrame, conditions: Mapping[str, Column]) -> DataFrame:
+    """Per column: the rows that meet its condition, those that do not, and those without a finite value."""
+
+    def tally(name: str, condition: Column) -> dict[str, Column]:
+        known = all_finite(name)
+        return {
+            "column_name": F.lit(name),
+            "n_true": F.count_if(known & condition),
+            "n_false": F.count_if(known & ~condition),
+            "n_missing": F.count("*") - F.count_if(known),
         }
-        for name, condition in conditions.items()
-    ]
-    return df.agg(F.expr(rows_sql(tallies))).selectExpr(
+
+    return df.agg(as_rows(tally(*entry) for entry in conditions.items())).selectExpr(
         "*",
         "try_divide(n_true, n_true + n_false) AS share_of_known",
         "try_divide(n_true, n_true + n_false + n_missing) AS share_of_all",
@@ -105,23 +94,13 @@ def largest_rows(df: DataFrame, column: str, key: str, places: int) -> DataFrame
 
 def mean_intervals(df: DataFrame, by: Sequence[str], value: str) -> DataFrame:
     """``n_rows``, the ``mean`` of ``value`` and its 95% normal interval (null for one row) per group."""
-    margin = f"{literal(INTERVAL_Z)} * deviation / sqrt(n_rows)"
-    return (
-        df.groupBy(*by)
-        .agg(F.count(value).alias("n_rows"), F.avg(value).alias("mean"), F.stddev(value).alias("deviation"))
-        .selectExpr("* EXCEPT (deviation)", f"mean - {margin} AS ci_low", f"mean + {margin} AS ci_high")
-    )
+    n_rows, mean = F.count(value), F.avg(value)
+    margin = INTERVAL_Z * F.stddev(value) / F.sqrt(n_rows)
+    return df.groupBy(*by).agg(*named(n_rows=n_rows, mean=mean, ci_low=mean - margin, ci_high=mean + margin))
 
 
 def mean_by_level(df: DataFrame, columns: Sequence[str], target: str) -> DataFrame:
     """``mean_intervals`` of a numeric or boolean target for every non-null level of each column."""
-    known = df.withColumn("_target", F.expr(finite_sql(target))).where("_target IS NOT NULL")
+    known = df.withColumn("_target", finite(target)).where("_target IS NOT NULL")
     levels = stack_as_text(known, columns, ["_target"]).where("value_text IS NOT NULL")
     return mean_intervals(levels, ["column_name", "value_text"], "_target")
-
-
-def _present_sql(name: str, kind: str) -> str:
-    """The column with NaN and empty text as null. Adding zero turns -0.0 into 0.0."""
-    if kind == "float":
-        return f"nanvl({quoted(name)} + 0D, NULL)"
-    return f"nullif(string({quoted(name)}), '')" if kind == "text" else quoted(name)

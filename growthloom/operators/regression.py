@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from growthloom.functions.distributions import SMALLEST_REPORTED_P, two_sided_critical, two_sided_p
-from growthloom.functions.draws import is_test_sql, keyed_draw_sql
+from growthloom.functions.draws import is_held_out, keyed_draw
 from growthloom.models.linear import Design, Fit, fit_least_squares, ratio
 from growthloom.models.moments import Moments, measure_moments
 from growthloom.sources.schemas import ddl
@@ -44,8 +44,9 @@ def cross_validate(
 
     Moments add up, so one grouped scan of the complete ``rows`` serves every fit and every score.
     """
-    part = f"IF({is_test_sql(key, test_share)}, {_TEST_PART}, int({folds} * {keyed_draw_sql('fold', key)}))"
-    measured = measure_moments(rows.withColumn("_part", F.expr(part)), [*covariates, label], by=["_part"])
+    drawn_fold = F.floor(folds * keyed_draw("fold", key))
+    part = F.when(is_held_out(key, test_share), _TEST_PART).otherwise(drawn_fold)
+    measured = measure_moments(rows.withColumn("_part", part), [*covariates, label], by=["_part"])
     nothing = Moments.empty(len(covariates) + 1)
     parts = [measured.get((fold,), nothing) for fold in range(folds)]
     train, test = sum(parts, nothing), measured.get((_TEST_PART,), nothing)

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from growthloom.functions.sql import literal
+from growthloom.functions.columns import named, sum_if
 from growthloom.operators.economics import Pricing, channel_tier_cac, pooled_members, tier_economics
 from growthloom.sources.workspace import checkpointed
 
@@ -17,17 +17,15 @@ MAX_ELASTICITY = 0.8
 
 def response_curves(history: DataFrame, max_elasticity: float = MAX_ELASTICITY) -> DataFrame:
     """Fit ``subscribers ~ spend ^ elasticity`` to each channel's running totals of ``channel_tier_cac``."""
-    running = history.selectExpr(
-        "channel",
-        "tier",
-        "sum(incremental_spend) OVER (PARTITION BY channel ORDER BY tier) AS spend",
-        "sum(subscribed) OVER (PARTITION BY channel ORDER BY tier) AS subscribers",
+    so_far = Window.partitionBy("channel").orderBy("tier")
+    running = history.withColumns(
+        {"spend": F.sum("incremental_spend").over(so_far), "subscribers": F.sum("subscribed").over(so_far)}
     )
-    slope = f"coalesce(regr_slope(ln(subscribers), ln(spend)), {literal(DEFAULT_ELASTICITY)})"
+    slope = F.coalesce(F.regr_slope(F.ln("subscribers"), F.ln("spend")), F.lit(DEFAULT_ELASTICITY))
     return running.groupBy("channel").agg(
-        F.expr("max_by(spend, tier) AS past_spend"),
-        F.expr("max(subscribers) AS past_subscribers"),
-        F.expr(f"least(greatest({slope}, 0D), {literal(max_elasticity)}) AS elasticity"),
+        F.max_by("spend", "tier").alias("past_spend"),
+        F.max("subscribers").alias("past_subscribers"),
+        F.least(F.greatest(slope, F.lit(0.0)), F.lit(max_elasticity)).alias("elasticity"),
     )
 
 
@@ -37,28 +35,24 @@ def spread_budget(curves: DataFrame, budget: float, slices: int = 1000) -> DataF
     Returns diminish along every curve, so the best slices overall form the best plan. Channels that never
     spent or never won anybody get nothing.
     """
-    size = literal(max(budget, 0.0) / slices)
+    slice_size = max(budget, 0.0) / slices
+    past_spend, number = F.col("past_spend"), F.col("slice")
 
-    def reach(count: str) -> str:
-        return f"past_subscribers * pow(1 + {count} * {size} / past_spend, elasticity)"
+    def subscribers_after(n_slices: Column) -> Column:
+        return F.col("past_subscribers") * F.pow(1 + n_slices * slice_size / past_spend, "elasticity")
 
-    offers = curves.selectExpr("*", f"explode(sequence(1, {slices})) AS slice").selectExpr(
-        "*", f"IF(past_spend > 0, {reach('slice')} - {reach('(slice - 1)')}, 0) AS gain"
-    )
-    best = f"gain > 0 AND row_number() OVER (ORDER BY gain DESC, slice, channel) <= {slices}"
+    gain = F.when(past_spend > 0, subscribers_after(number) - subscribers_after(number - 1))
+    place = F.row_number().over(Window.orderBy(F.desc("gain"), "slice", "channel"))
+    bought = F.col("bought")
     return (
-        offers.selectExpr("*", f"{best} AS bought")
-        .groupBy(*curves.columns)
-        .agg(
-            F.expr(f"count_if(bought) * {size} AS added_spend"),
-            F.expr("sum(IF(bought, gain, 0)) AS added_subscribers"),
-        )
-        .selectExpr(
-            "*",
-            "try_divide(added_spend, added_subscribers) AS expected_cac",
-            "try_divide(added_spend, past_spend) AS spend_multiple",
-            f"{literal(float(budget))} AS budget",
-        )
+        curves.withColumn("slice", F.explode(F.sequence(F.lit(1), F.lit(slices))))
+        .withColumn("gain", gain)
+        .withColumn("bought", (F.col("gain") > 0) & (place <= slices))
+        .groupBy(curves.columns)
+        .agg(*named(added_spend=F.count_if(bought) * slice_size, added_subscribers=sum_if(bought, "gain")))
+        .withColumn("expected_cac", F.try_divide("added_spend", "added_subscribers"))
+        .withColumn("spend_multiple", F.try_divide("added_spend", "past_spend"))
+        .withColumn("budget", F.lit(float(budget)))
     )
 
 
@@ -68,5 +62,5 @@ def reinvestment_plan(members: DataFrame, spend: DataFrame, pricing: Pricing = P
     ``spend_multiple`` tells how far an estimate reaches beyond the channel's history.
     """
     members = checkpointed(pooled_members(members))
-    profit = tier_economics(members, spend, pricing).selectExpr("coalesce(sum(profit), 0)").first()[0]
+    profit = tier_economics(members, spend, pricing).agg(F.sum("profit")).first()[0] or 0.0
     return spread_budget(response_curves(channel_tier_cac(members, spend)), profit * pricing.reinvested_share)

@@ -9,17 +9,16 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from growthloom.functions.draws import keyed_draw_sql
-from growthloom.functions.numeric import highest_percent_below_sql, lowest_percent_above_sql
-from growthloom.functions.sql import aliased, literal, rows_sql
-from growthloom.operators.churn import LABEL, SCORE_PREFIX, customer_cells, customers_where, scored_models
+from growthloom.functions.columns import as_rows, each_of, named
+from growthloom.functions.draws import keyed_draw
+from growthloom.functions.numeric import highest_percent_below, lowest_percent_above
+from growthloom.operators.churn import churned, customer_cells, customers_where, model_scores
 
 SWEEPABLE = ("threshold_pct", "acceptance_pct", "discount_pct")
-
-_PERCENT_GRID = "explode(sequence(0, 99))"
+SWEPT_PERCENTS = range(100)
 
 
 @dataclass(frozen=True)
@@ -37,80 +36,83 @@ class Offer:
         """What a customer pays after accepting."""
         return self.full_price * (100 - self.discount_pct) / 100
 
+    def is_made(self, score: Column) -> Column:
+        """Whether a customer with this score gets the offer."""
+        return score > self.threshold_pct / 100
+
 
 def offer_prices(scored: DataFrame, offer: Offer = Offer()) -> DataFrame:
     """Per customer: whether each model makes the offer, and the price paid with and without it."""
-    models = scored_models(scored)
-    threshold, reduced = literal(offer.threshold_pct / 100), literal(offer.reduced_price)
-    usual_price = f"IF({LABEL} = 1, 0D, {literal(offer.full_price)})"
-    offers = {f"offer_{model}": f"{SCORE_PREFIX}{model} > {threshold}" for model in models}
-    prices = {
-        f"price_{model}_offer": f"IF(offer_{model} AND would_accept, {reduced}, price_no_offer)"
-        for model in models
-    }
-    return (
-        _with_acceptance(scored, offer)
-        .selectExpr("subid", f"{usual_price} AS price_no_offer", "would_accept", *aliased(offers))
-        .selectExpr("*", *aliased(prices))
+    usual = F.when(churned(), 0.0).otherwise(offer.full_price)
+    offers, prices = {}, {}
+    for model, score in model_scores(scored).items():
+        offers[f"offer_{model}"] = made = offer.is_made(score)
+        taken = made & F.col("would_accept")
+        prices[f"price_{model}_offer"] = F.when(taken, offer.reduced_price).otherwise(usual)
+    return _with_acceptance(scored, offer).select(
+        "subid", usual.alias("price_no_offer"), "would_accept", *named(**offers, **prices)
     )
 
 
 def offer_impact(scored: DataFrame, offer: Offer = Offer()) -> DataFrame:
     """Payers, revenue and relative lift without any offer and with each model's offers."""
-    scenarios = [
-        {
-            "scenario": literal(scenario),
-            "payers": f"count_if(price_{scenario} > 0)",
-            "revenue": f"coalesce(sum(price_{scenario}), 0)",
-            "lift": f"try_divide(sum(price_{scenario}), sum(price_no_offer)) - 1",
+
+    def outcome(scenario: str) -> dict[str, Column]:
+        price = F.col(f"price_{scenario}")
+        return {
+            "scenario": F.lit(scenario),
+            "payers": F.count_if(price > 0),
+            "revenue": F.coalesce(F.sum(price), F.lit(0.0)),
+            "lift": F.try_divide(F.sum(price), F.sum("price_no_offer")) - 1,
         }
-        for scenario in ("no_offer", *(f"{model}_offer" for model in scored_models(scored)))
-    ]
-    return offer_prices(scored, offer).agg(F.expr(rows_sql(scenarios)))
+
+    scenarios = ["no_offer", *(f"{model}_offer" for model in model_scores(scored))]
+    return offer_prices(scored, offer).agg(as_rows(map(outcome, scenarios)))
 
 
-def lift_curve(scored: DataFrame, parameter: str, offer: Offer = Offer()) -> DataFrame:
+def lift_curve(scored: DataFrame, term: str, offer: Offer = Offer()) -> DataFrame:
     """Every model's revenue lift as one of the ``SWEEPABLE`` terms of the offer runs from 0 to 99."""
-    discount = "pct" if parameter == "discount_pct" else literal(offer.discount_pct)
+    discount = F.col("pct") if term == "discount_pct" else F.lit(offer.discount_pct)
+    priced = _with_lift(_sweep(scored, term, offer).withColumn("discount_pct", discount))
     lifts = [
-        F.expr(f"max({_lift_sql(discount)}) FILTER (WHERE model = {literal(model)}) AS lift_{model}")
-        for model in scored_models(scored)
+        F.max(F.when(F.col("model") == model, F.col("lift"))).alias(f"lift_{model}")
+        for model in model_scores(scored)
     ]
-    return _sweep(scored, parameter, offer).groupBy("pct").agg(*lifts).withColumnRenamed("pct", parameter)
+    return priced.groupBy("pct").agg(*lifts).withColumnRenamed("pct", term)
 
 
 def best_thresholds(scored: DataFrame, offer: Offer = Offer()) -> DataFrame:
     """For every model and discount, the threshold that earns the most; ties go to the highest threshold."""
-    gain, lift = _gain_sql("discount_pct"), _lift_sql("discount_pct")
+    thresholds = _sweep(scored, "threshold_pct", offer).withColumnRenamed("pct", "threshold_pct")
     return (
-        _sweep(scored, "threshold_pct", offer)
-        .selectExpr("*", f"{_PERCENT_GRID} AS discount_pct")
+        _with_lift(thresholds.withColumn("discount_pct", each_of(SWEPT_PERCENTS)))
         .groupBy("model", "discount_pct")
-        .agg(F.expr(f"max(struct({gain} AS gain, pct AS threshold_pct, n_offers, {lift} AS lift)) AS best"))
+        .agg(F.max(F.struct("gain", "threshold_pct", "n_offers", "lift")).alias("best"))
         .select("model", "discount_pct", "best.threshold_pct", "best.n_offers", "best.lift")
     )
 
 
 def _with_acceptance(scored: DataFrame, offer: Offer) -> DataFrame:
-    churners, stayers = literal(offer.acceptance_pct / 100), literal(offer.stayer_acceptance_pct / 100)
-    return scored.selectExpr("*", f"{keyed_draw_sql('offer', 'subid')} AS draw").selectExpr(
-        "*", f"draw < IF({LABEL} = 1, {churners}, {stayers}) AS would_accept"
-    )
+    rate = F.when(churned(), offer.acceptance_pct / 100).otherwise(offer.stayer_acceptance_pct / 100)
+    drawn = scored.withColumn("draw", keyed_draw("offer", "subid"))
+    return drawn.withColumn("would_accept", F.col("draw") < rate)
 
 
-def _sweep(scored: DataFrame, parameter: str, offer: Offer) -> DataFrame:
-    """Per model and value ``pct`` of the parameter: offers, stayers, saved churners and discounted stayers.
+def _sweep(scored: DataFrame, term: str, offer: Offer) -> DataFrame:
+    """Per model and value ``pct`` of the term: offers, stayers, saved churners and discounted stayers.
 
     A customer is offered the discount up to some value of the sweep, and accepts it from some value on.
+    Where the swept term plays no part, that is all values or none.
     """
-    if parameter not in SWEEPABLE:
-        raise ValueError(f"the parameter must be one of {SWEEPABLE}, not {parameter!r}")
-    offered_to = f"IF(score > {literal(offer.threshold_pct / 100)}, 100, -1)"
-    accepts_from = "IF(would_accept, 0, 101)"
-    if parameter == "threshold_pct":
-        offered_to = highest_percent_below_sql("score")
-    elif parameter == "acceptance_pct":
-        accepts_from = f"IF({LABEL} = 1, {lowest_percent_above_sql('draw')}, {accepts_from})"
+    if term not in SWEEPABLE:
+        raise ValueError(f"the term must be one of {SWEEPABLE}, not {term!r}")
+    score = F.col("score")
+    offered_to = F.when(offer.is_made(score), 100).otherwise(-1)
+    accepts_from = F.when(F.col("would_accept"), 0).otherwise(101)
+    if term == "threshold_pct":
+        offered_to = highest_percent_below(score)
+    elif term == "acceptance_pct":
+        accepts_from = F.when(churned(), lowest_percent_above(F.col("draw"))).otherwise(accepts_from)
 
     tallies = customers_where(
         n_offers="pct <= offered_to",
@@ -118,18 +120,11 @@ def _sweep(scored: DataFrame, parameter: str, offer: Offer) -> DataFrame:
         saved="churned AND pct BETWEEN accepts_from AND offered_to",
         discounted="NOT churned AND pct BETWEEN accepts_from AND offered_to",
     )
-    return (
-        customer_cells(_with_acceptance(scored, offer), offered_to=offered_to, accepts_from=accepts_from)
-        .selectExpr("*", f"{_PERCENT_GRID} AS pct")
-        .groupBy("model", "pct")
-        .agg(*tallies)
-    )
-
-
-def _gain_sql(discount_pct: str) -> str:
-    """The change in revenue in hundredths of the full price: a whole number, so ties are exact."""
-    return f"(saved * (100 - {discount_pct}) - discounted * {discount_pct})"
+    cells = customer_cells(_with_acceptance(scored, offer), offered_to=offered_to, accepts_from=accepts_from)
+    return cells.withColumn("pct", each_of(SWEPT_PERCENTS)).groupBy("model", "pct").agg(*tallies)
 
 
-def _lift_sql(discount_pct: str) -> str:
-    return f"try_divide({_gain_sql(discount_pct)}, 100 * stayers)"
+def _with_lift(tallies: DataFrame) -> DataFrame:
+    """``gain`` is the added revenue in hundredths of the full price: a whole number, so ties are exact."""
+    gains = tallies.selectExpr("*", "saved * (100 - discount_pct) - discounted * discount_pct AS gain")
+    return gains.selectExpr("*", "try_divide(gain, 100 * stayers) AS lift")

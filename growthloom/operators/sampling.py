@@ -6,19 +6,17 @@ import math
 from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from growthloom.functions.draws import draws_below_sql, fast_draw_sql, keyed_draw_sql
-from growthloom.functions.sql import array_sql, literal, named, quoted
+from growthloom.functions.draws import draws_below, fast_draw, keyed_draw
 
 COPIES_PER_CHUNK = 100_000
 
 
 def sample_fraction(df: DataFrame, key: str, fraction: float, salt: str = "sample") -> DataFrame:
     """The rows whose keyed ``draw`` is under ``fraction``: about that share of them, in a single pass."""
-    kept = df.where(draws_below_sql(salt, key, fraction))
-    return kept.withColumn("draw", F.expr(keyed_draw_sql(salt, key)))
+    return df.where(draws_below(salt, key, fraction)).withColumn("draw", keyed_draw(salt, key))
 
 
 def exact_sample(df: DataFrame, key: str, fraction: float, salt: str = "sample") -> DataFrame:
@@ -26,23 +24,22 @@ def exact_sample(df: DataFrame, key: str, fraction: float, salt: str = "sample")
 
     ``key`` must be unique and not null; it breaks ties between draws.
     """
-    total = df.count()
-    drawn = df.withColumn("draw", F.expr(keyed_draw_sql(salt, key)))
-    [chosen] = smallest_draws_sql(drawn, ["draw"], key, round(total * Fraction(str(fraction))), total)
-    return drawn.where(chosen)
+    total, draw = df.count(), keyed_draw(salt, key)
+    [chosen] = lowest_draws(df, [draw], key, round(total * Fraction(str(fraction))), total)
+    return df.where(chosen).withColumn("draw", draw)
 
 
 def exact_split(df: DataFrame, key: str, test_share: float, salt: str = "split") -> DataFrame:
     """Add ``side``: 'test' for exactly ``test_share`` of the rows, rounded up, and 'train' for the others."""
     total = df.count()
     size = math.ceil(total * Fraction(str(test_share)))
-    [held_out] = smallest_draws_sql(df, [fast_draw_sql(salt, key)], key, size, total)
-    return df.withColumn("side", F.expr(f"IF({held_out}, 'test', 'train')"))
+    [held_out] = lowest_draws(df, [fast_draw(salt, key)], key, size, total)
+    return df.withColumn("side", F.when(held_out, "test").otherwise("train"))
 
 
-def smallest_draws_sql(
-    df: DataFrame, draws: Sequence[str], key: str, size: int, total: int, deviations: float = 6.0
-) -> list[str]:
+def lowest_draws(
+    df: DataFrame, draws: Sequence[Column], key: str, size: int, total: int, deviations: float = 6.0
+) -> list[Column]:
     """For each uniform draw, a condition that holds for the ``size`` of ``total`` rows that draw lowest.
 
     The cut-off lies within a few standard deviations of ``size / total`` (Meng, 2013). Rows below that band
@@ -50,13 +47,17 @@ def smallest_draws_sql(
     outside it, the search is repeated with a wider band.
     """
     if not 0 < size < total:
-        return [literal(size > 0)] * len(draws)
-    drawn = df.selectExpr(f"{quoted(key)} AS key", f"posexplode({array_sql(draws)}) AS (series, draw)")
+        return [F.lit(size > 0)] * len(draws)
+    tie_breaker = F.col(key)
+    drawn = df.select(tie_breaker.alias("key"), F.posexplode(F.array(*draws)).alias("series", "draw"))
     margin = deviations * (math.sqrt(size) + 1)
     while True:
         cutoffs = _rows_at_rank(drawn, size, low=(size - margin) / total, high=(size + margin) / total)
         if len(cutoffs) == len(draws):
-            return [_up_to_sql(draw, key, cutoff) for draw, cutoff in zip(draws, cutoffs)]
+            return [
+                (draw <= last.draw) & ((draw < last.draw) | (tie_breaker <= last.key))
+                for draw, last in zip(draws, cutoffs)
+            ]
         if margin > total:
             raise ValueError(f"an exact sample needs a unique, non-null key, which {key} is not")
         margin *= 4
@@ -68,15 +69,16 @@ def with_row_key(df: DataFrame, copies_per_chunk: int = COPIES_PER_CHUNK) -> Dat
     Identical rows are counted and then numbered. A row with very many copies is cut into chunks that
     separate tasks expand.
     """
-    counted = df.groupBy(*df.columns).agg(F.count("*").alias("_copies"))
-    few = counted.where(f"_copies <= {copies_per_chunk}").selectExpr("*", "1L AS _first")
+    copies, first = F.col("_copies"), F.col("_first")
+    counted = df.groupBy(df.columns).agg(F.count("*").alias("_copies"))
+    few = counted.where(copies <= copies_per_chunk).withColumn("_first", F.lit(1))
     many = (
-        counted.where(f"_copies > {copies_per_chunk}")
-        .selectExpr("*", f"explode(sequence(1L, _copies, {copies_per_chunk}L)) AS _first")
+        counted.where(copies > copies_per_chunk)
+        .withColumn("_first", F.explode(F.sequence(F.lit(1), copies, F.lit(copies_per_chunk))))
         .repartition(df.sparkSession.sparkContext.defaultParallelism, "_first", *df.columns)
     )
-    last = f"least(_first + {copies_per_chunk - 1}, _copies)"
-    numbered = few.unionByName(many).selectExpr("*", f"explode(sequence(_first, {last})) AS _copy")
+    chunk = F.sequence(first, F.least(first + (copies_per_chunk - 1), copies))
+    numbered = few.unionByName(many).withColumn("_copy", F.explode(chunk))
     # Hashing the columns directly would skip nulls, and so confuse (null, 5) with (5, null).
     contents = F.to_json(F.struct(*df.columns))
     return numbered.select(*df.columns, F.xxhash64(contents, "_copy").alias("row_key"))
@@ -84,16 +86,12 @@ def with_row_key(df: DataFrame, copies_per_chunk: int = COPIES_PER_CHUNK) -> Dat
 
 def _rows_at_rank(drawn: DataFrame, rank: int, low: float, high: float) -> list[Row]:
     """Each series' row of the given rank, if its draw lies in the band. Rows below the band become one."""
-    in_band = f"draw >= {literal(low)}"
+    draw = F.col("draw")
+    in_band = draw >= low
     ranked = (
-        drawn.where(f"draw < {literal(high)}")
-        .groupBy("series", *named(draw=f"IF({in_band}, draw, NULL)", key=f"IF({in_band}, key, NULL)"))
+        drawn.where(draw < high)
+        .groupBy("series", F.when(in_band, draw).alias("draw"), F.when(in_band, F.col("key")).alias("key"))
         .count()
         .selectExpr("*", "sum(count) OVER (PARTITION BY series ORDER BY draw NULLS FIRST, key) AS rank")
     )
-    return sorted(ranked.where(f"draw IS NOT NULL AND rank = {rank}").collect())
-
-
-def _up_to_sql(draw: str, key: str, cutoff: Row) -> str:
-    last_draw, last_key = literal(cutoff.draw), literal(cutoff.key)
-    return f"({draw} <= {last_draw} AND ({draw} < {last_draw} OR {quoted(key)} <= {last_key}))"
+    return sorted(ranked.where("draw IS NOT NULL").where(F.col("rank") == rank).collect())

@@ -12,8 +12,9 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from growthloom.functions.draws import is_test_sql
-from growthloom.functions.sql import array_sql, literal, quoted
+from growthloom.functions.columns import constant_array, group_share, group_total
+from growthloom.functions.draws import is_held_out
+from growthloom.functions.sql import array_sql, quoted
 from growthloom.models.encoding import FeatureSpace
 from growthloom.models.kmeans import CURVE_TOLERANCE, Clustering, Run, fit_kmeans, settle
 from growthloom.models.points import distinct_points
@@ -47,8 +48,8 @@ def cluster_stability(
     test_share: float = 0.33,
 ) -> DataFrame:
     """Cluster the 'train', 'test' and 'all' rows separately: each cluster's size, means and inertia."""
-    held_out = is_test_sql(key, test_share)
-    subsets = {"train": f"NOT {held_out}", "test": held_out, "all": "TRUE"}
+    held_out = is_held_out(key, test_share)
+    subsets = {"train": ~held_out, "test": held_out, "all": F.lit(True)}
     with distinct_points(df, space, list(subsets.values())) as points:
         fits = fit_kmeans(points, [clusters])
     rows = []
@@ -78,21 +79,23 @@ def feature_means(tagged: DataFrame, segment: str, features: Mapping[str, str])
 
     ``features`` maps the columns of ``tagged`` to the names to report.
     """
-    values = array_sql(f"double({quoted(column)})" for column in features)
-    stacked = tagged.selectExpr(segment, f"posexplode({values}) AS (place, value)")
-    overall = "sum(mean * n_rows) OVER (PARTITION BY place) / sum(n_rows) OVER (PARTITION BY place)"
-    return mean_intervals(stacked, [segment, "place"], "value").selectExpr(
-        segment,
-        f"{literal(features.values())}[place] AS feature",
-        f"* EXCEPT ({segment}, place)",
-        f"{overall} AS overall_mean",
+    # Exploding a hundred columns in one step generates a method too long for the JVM to compile.
+    vector = F.expr(array_sql(f"double({quoted(column)})" for column in features))
+    vectors = tagged.select(segment, vector.alias("vector"))
+    stacked = vectors.select(segment, F.posexplode_outer("vector").alias("feature", "value"))
+    return (
+        mean_intervals(stacked, [segment, "feature"], "value")
+        .selectExpr("*", "mean * n_rows AS total")
+        .withColumn("overall_mean", group_total("total", "feature") / group_total("n_rows", "feature"))
+        .withColumn("feature", F.get(constant_array(features.values()), "feature"))
+        .drop("total")
     )
 
 
 def mix(tagged: DataFrame, within: str, of: str) -> DataFrame:
     """``n_rows`` for each pair of two dimensions that occurs, and its ``share`` of the ``within`` value."""
     counts = tagged.groupBy(within, of).agg(F.count("*").alias("n_rows"))
-    return counts.selectExpr("*", f"n_rows / sum(n_rows) OVER (PARTITION BY {quoted(within)}) AS share")
+    return counts.withColumn("share", group_share("n_rows", within))
 
 
 def _cluster_schema(space: FeatureSpace) -> str:

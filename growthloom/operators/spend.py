@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from growthloom.functions.sql import literal
+from growthloom.functions.columns import constant_array, group_total, sum_if
+from growthloom.functions.numeric import zero_within
 from growthloom.operators.levels import distinct_levels
 
 # The form of a spend row: 'tier2' beside a dictionary such as {'banner': 910.5, 'direct': 0}.
@@ -22,15 +23,15 @@ def unpack_spend(raw: DataFrame) -> DataFrame:
     Rows of any other form are ignored. A channel named twice keeps its last amount, and an empty
     dictionary leaves one row with a null channel, so that its tier is still known.
     """
-    entry = literal(_ENTRY)
-    readable = raw.where(f"spend RLIKE {literal(_DICTIONARY)}").selectExpr(
-        f"try_cast(regexp_extract(tier, {literal(_TIER_LABEL)}, 1) AS int) AS tier",
-        f"reverse(regexp_extract_all(spend, {entry}, 1)) AS channels",
-        f"reverse(regexp_extract_all(spend, {entry}, 2)) AS amounts",
+    entry = F.lit(_ENTRY)
+    last_first = raw.where(F.col("spend").rlike(_DICTIONARY)).select(
+        F.regexp_extract("tier", _TIER_LABEL, 1).try_cast("int").alias("tier"),
+        F.reverse(F.regexp_extract_all("spend", entry, 1)).alias("channels"),
+        F.reverse(F.regexp_extract_all("spend", entry, 2)).alias("amounts"),
     )
     return (
-        readable.where("tier IS NOT NULL")
-        .selectExpr("*", "explode_outer(array_distinct(channels)) AS channel")
+        last_first.where("tier IS NOT NULL")
+        .withColumn("channel", F.explode_outer(F.array_distinct("channels")))
         .selectExpr("tier", "channel", "double(amounts[int(array_position(channels, channel)) - 1]) AS spend")
     )
 
@@ -41,12 +42,13 @@ def tier_steps(df: DataFrame, by: Sequence[str], measure: str, tiers: Sequence[i
     The rise is over the tier numbered one lower, whether or not that is in ``tiers``. A tier without rows
     counts as 0, and tier 1 rises from nothing. ``df`` is expected to be aggregated already.
     """
-    level = f"coalesce(sum({measure}) FILTER (WHERE tier = step), 0)"
-    below = f"coalesce(sum({measure}) FILTER (WHERE tier = step - 1 AND step > 1), 0)"
+    level = sum_if(F.expr("tier = step"), measure)
+    below = sum_if(F.expr("tier = step - 1 AND step > 1"), measure)
     return (
-        df.selectExpr("*", f"explode(CAST({literal(tiers)} AS array<int>)) AS step")
+        df.fillna(0, [measure])
+        .withColumn("step", F.explode(constant_array(tiers).cast("array<int>")))
         .groupBy(*by, "step")
-        .agg(F.expr(f"{level} AS {measure}"), F.expr(f"{level} - {below} AS {measure}_rise"))
+        .agg(level.alias(measure), (level - below).alias(f"{measure}_rise"))
         .withColumnRenamed("step", "tier")
     )
 
@@ -64,11 +66,11 @@ def total_spend_steps(spend: DataFrame) -> DataFrame:
 
 def spend_ladder(spend: DataFrame) -> DataFrame:
     """Each channel's spend per tier, its increment, and that increment's share of all the channel's."""
-    return channel_spend_steps(spend).selectExpr(
+    steps = channel_spend_steps(spend).withColumn("all_rises", group_total("spend_rise", "channel"))
+    return steps.select(
         "tier",
         "channel",
         "spend",
-        "spend_rise AS incremental_spend",
-        "IF(abs(sum(spend_rise) OVER (PARTITION BY channel)) < 1e-9, NULL,"
-        " spend_rise / sum(spend_rise) OVER (PARTITION BY channel)) AS increment_share",
+        F.col("spend_rise").alias("incremental_spend"),
+        F.try_divide("spend_rise", zero_within("all_rises", 1e-9)).alias("increment_share"),
     )

@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from growthloom.functions.numeric import all_finite
-from growthloom.functions.sql import literal
+from growthloom.functions.columns import constant_array, each_of, group_share, group_total, named, sum_if
+from growthloom.functions.numeric import all_finite, finite
 from growthloom.models.encoding import FeatureSpace
 from growthloom.operators.economics import TRACKED_CHANNEL, tier_members
 from growthloom.operators.levels import vocabulary
@@ -22,7 +22,7 @@ VIEWING_HABITS = ("num_weekly_services_utilized", "weekly_consumption_hour", "nu
 
 def has_full_profile() -> Column:
     """True for subscribers who reported all their viewing habits and a possible age."""
-    return all_finite("age", *VIEWING_HABITS) & F.expr(f"age < {AGE_LIMIT}")
+    return all_finite("age", *VIEWING_HABITS) & (F.col("age") < AGE_LIMIT)
 
 
 def clustering_space(subscribers: DataFrame) -> FeatureSpace:
@@ -39,18 +39,34 @@ def correlation_space(subscribers: DataFrame) -> FeatureSpace:
     return FeatureSpace((*SUBSCRIBER_NUMBERS, *flags), levels, missing=None)
 
 
+def nonzero_features(subscribers: DataFrame) -> DataFrame:
+    """The features of ``clustering_space`` in sparse form, which needs no vocabulary and no shuffle."""
+    measures = (*SUBSCRIBER_NUMBERS, *SUBSCRIBER_FLAGS)
+    levels = [F.concat(F.lit(f"{name}_"), name) for name in SUBSCRIBER_CATEGORIES]
+    vectors = named(
+        names=F.concat(constant_array(measures), F.array(*levels)),
+        amounts=F.concat(F.array(*map(finite, measures)), F.array_repeat(F.lit(1.0), len(levels))),
+    )
+    return (
+        subscribers.select("subid", *vectors)
+        .selectExpr("subid", "amounts", "posexplode_outer(names) AS (place, feature)")
+        .selectExpr("subid", "feature", "amounts[place] AS feature_value")
+        .where("feature IS NOT NULL AND feature_value != 0")
+    )
+
+
 def tier_mix(tags: DataFrame, tiers: DataFrame, clusters: int) -> DataFrame:
     """How each spend tier's subscribers divide among the clusters in ``tags``, empty pairs included."""
+    counts = named(
+        tier_subscribers=F.sum("entries"), n_subscribers=sum_if(F.expr("tagged_as = cluster"), "entries")
+    )
     return (
         tier_members(tags, tiers)
         .groupBy("tier", F.col("cluster").alias("tagged_as"))
         .agg(F.sum("entries").alias("entries"))
-        .selectExpr("*", f"explode(sequence(0, {clusters - 1})) AS cluster")
+        .withColumn("cluster", each_of(range(clusters)))
         .groupBy("tier", "cluster")
-        .agg(
-            F.expr("sum(entries) AS tier_subscribers"),
-            F.expr("sum(IF(tagged_as = cluster, entries, 0)) AS n_subscribers"),
-        )
+        .agg(*counts)
         .selectExpr("*", "n_subscribers / tier_subscribers AS cluster_share")
     )
 
@@ -60,15 +76,14 @@ def age_group_channel_mix(subscribers: DataFrame, age_groups: Sequence[int] = AG
 
     ``affinity`` is the group's share of the channel over its share of everybody, so 1 means no leaning.
     """
-    ages = sorted(age_groups)
-    midpoints_passed = [f"int(age > {literal((low + high) / 2)})" for low, high in zip(ages, ages[1:])]
-    age_group = f"{literal(ages)}[{' + '.join(['0', *midpoints_passed])}]"
-    overall_share = "sum(n_subscribers) OVER (PARTITION BY age_group) / sum(n_subscribers) OVER ()"
+    age, ages = F.col("age"), sorted(age_groups)
+    midpoints_passed = sum((age > (low + high) / 2).cast("int") for low, high in zip(ages, ages[1:]))
+    keys = named(channel=F.col(TRACKED_CHANNEL), age_group=F.get(constant_array(ages), midpoints_passed))
+    overall_share = group_total("n_subscribers", "age_group") / group_total("n_subscribers")
     return (
-        subscribers.where(all_finite("age"))
-        .where(f"age < {AGE_LIMIT} AND {TRACKED_CHANNEL} IS NOT NULL")
-        .groupBy(F.col(TRACKED_CHANNEL).alias("channel"), F.expr(f"{age_group} AS age_group"))
+        subscribers.where(all_finite("age") & (age < AGE_LIMIT) & F.isnotnull(TRACKED_CHANNEL))
+        .groupBy(keys)
         .agg(F.count("*").alias("n_subscribers"), F.count_if("current_sub_tf").alias("n_current"))
-        .selectExpr("*", "n_subscribers / sum(n_subscribers) OVER (PARTITION BY channel) AS group_share")
-        .selectExpr("*", f"group_share / ({overall_share}) AS affinity")
+        .withColumn("group_share", group_share("n_subscribers", "channel"))
+        .withColumn("affinity", F.col("group_share") / overall_share)
     )

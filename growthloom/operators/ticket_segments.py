@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from growthloom.functions.sql import aliased, literal, named, quoted, rows_sql
+from growthloom.functions.columns import as_rows, each_of, group_total, sum_if
 from growthloom.models.encoding import FeatureSpace
 from growthloom.operators.baskets import MENU
 from growthloom.operators.levels import distinct_levels
@@ -38,27 +38,20 @@ def segment_profile(
     The attributes are the mean units of each item, the mean 'hour', and the tickets at every 'store_<id>'.
     """
     measures = {**{item: item for item in menu}, "hour": "order_hour"}
-    over_segment = f"OVER (PARTITION BY {segment})"
-    means = [
-        {"attribute": literal(attribute), "amount": f"IF(is_first_store, {quoted(name)} / n_tickets, NULL)"}
-        for attribute, name in measures.items()
-    ]
-    store = {"attribute": "concat('store_', location_id)", "amount": "double(at_store)"}
-    return (
-        _store_totals(tagged, segment, n_segments, list(measures.values()))
-        .selectExpr(
-            segment,
-            "location_id",
-            "n_tickets AS at_store",
-            f"location_id = min(location_id) {over_segment} AS is_first_store",
-            f"sum(n_tickets) {over_segment} AS n_tickets",
-            *aliased({name: f"sum({quoted(name)}) {over_segment}" for name in measures.values()}),
-        )
-        .where("n_tickets > 0")
-        # Every store's row yields its own attribute, and the first store's row the segment's means as well.
-        .selectExpr(segment, rows_sql([*means, store]), "n_tickets")
-        .where("amount IS NOT NULL")
+    size = group_total("at_store", segment)
+    first_store = F.min("location_id").over(Window.partitionBy(segment))
+    stores = _store_totals(tagged, segment, n_segments, list(measures.values())).withColumns(
+        {
+            "n_tickets": size,
+            "is_first": F.col("location_id") == first_store,
+            **{name: F.try_divide(group_total(name, segment), size) for name in measures.values()},
+        }
     )
+    # Every store's row yields its own attribute, and the first store's row the segment's means as well.
+    attributes = [{"attribute": F.expr("'store_' || location_id"), "amount": F.expr("double(at_store)")}]
+    for attribute, name in measures.items():
+        attributes.append({"attribute": F.lit(attribute), "amount": F.when(F.col("is_first"), F.col(name))})
+    return stores.select(segment, as_rows(attributes), "n_tickets").where("n_tickets > 0").dropna()
 
 
 def store_map(tagged: DataFrame, segment: str, positions: DataFrame) -> DataFrame:
@@ -78,13 +71,13 @@ def store_map(tagged: DataFrame, segment: str, positions: DataFrame) -> DataFram
 
 
 def _store_totals(tagged: DataFrame, segment: str, n_segments: int, measures: list[str]) -> DataFrame:
-    """``n_tickets`` and the summed measures for every segment and store, with zeros for absent pairs."""
-    sums = ["n_tickets", *measures]
+    """Tickets ``at_store`` and summed measures for every segment and store, with zeros for absent pairs."""
+    is_own = F.col("tagged_as") == F.col(segment)
     return (
         tagged.groupBy(F.col(segment).alias("tagged_as"), "location_id")
-        .agg(*named(n_tickets="count(*)", **{name: f"sum({quoted(name)})" for name in measures}))
-        .selectExpr("*", f"explode(sequence(0, {n_segments - 1})) AS {segment}")
+        .agg(F.count("*").alias("at_store"), *(F.sum(name).alias(name) for name in measures))
+        .withColumn(segment, each_of(range(n_segments)))
         .repartition(segment)
         .groupBy(segment, "location_id")
-        .agg(*named(**{name: f"sum(IF(tagged_as = {segment}, {quoted(name)}, 0))" for name in sums}))
+        .agg(*(sum_if(is_own, name).alias(name) for name in ("at_store", *measures)))
     )

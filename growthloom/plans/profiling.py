@@ -21,7 +21,6 @@ from growthloom.sources.workspace import new_run_folder
 HOURS = "weekly_consumption_hour"
 OTHER_FLAGS = tuple(name for name in SUBSCRIBER_FLAGS if name != STATUS)
 BOXED_COLUMNS = ("age", "monthly_price", "discount_price", "join_fee", "payment_period")
-CUT_OFFS = {"age": f"< {AGE_LIMIT}", "monthly_price": "> 4", "discount_price": "> 4", "join_fee": "> 0"}
 
 # The covariates of the subscription regression: two columns, and one level each of three categories.
 SCREENED_COLUMNS = ("payment_period", "trial_completed")
@@ -49,7 +48,7 @@ def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sketched quartiles of every numeric column, for current and for lapsed subscribers."""
-    known = read_table(spark, data_dir, SUBSCRIBERS).where(f"{STATUS} IS NOT NULL")
+    known = read_table(spark, data_dir, SUBSCRIBERS).where(F.isnotnull(STATUS))
     return distribution.approximate_quartiles(known, SUBSCRIBER_NUMBERS, by=[STATUS])
 
 
@@ -94,7 +93,13 @@ def value_counts_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def threshold_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """The subscribers on each side of the age, price and fee cut-offs, before any are dropped."""
-    return profiling.threshold_share(read_table(spark, data_dir, SUBSCRIBERS), CUT_OFFS)
+    cut_offs = {
+        "age": F.col("age") < AGE_LIMIT,
+        "monthly_price": F.col("monthly_price") > 4,
+        "discount_price": F.col("discount_price") > 4,
+        "join_fee": F.col("join_fee") > 0,
+    }
+    return profiling.threshold_share(read_table(spark, data_dir, SUBSCRIBERS), cut_offs)
 
 
 def mean_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,7 +121,7 @@ def screen_features(spark: SparkSession, data_dir: str) -> DataFrame:
         read_table(spark, data_dir, SUBSCRIBERS),
         measures=[*SUBSCRIBER_NUMBERS, "trial_completed", "initial_credit_card_declined"],
         categories=["male_tf", *SUBSCRIBER_CATEGORIES],
-        target=STATUS,
+        target=F.col(STATUS),
     )
     return correlation.screen_features(correlations, above=0.2, below=-0.2)
 

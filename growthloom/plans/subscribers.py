@@ -5,16 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from growthloom.jobs.subscribers import report_segments, report_tier_mix
-from growthloom.models.encoding import FeatureSpace, nonzero_features
+from growthloom.models.encoding import FeatureSpace
 from growthloom.operators import correlation, segments, subscriber_segments
 from growthloom.operators.subscriber_segments import has_full_profile
-from growthloom.sources.schemas import (
-    SUBSCRIBER_CATEGORIES,
-    SUBSCRIBER_FLAGS,
-    SUBSCRIBER_NUMBERS,
-    SUBSCRIBER_TIERS,
-    SUBSCRIBERS,
-)
+from growthloom.sources.schemas import SUBSCRIBER_TIERS, SUBSCRIBERS
 from growthloom.sources.tables import read_table, table_path
 from growthloom.sources.workspace import new_run_folder
 
@@ -22,8 +16,7 @@ from growthloom.sources.workspace import new_run_folder
 def subscriber_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The non-zero clustering features of every subscriber with a full profile."""
     kept = read_table(spark, data_dir, SUBSCRIBERS).where(has_full_profile())
-    measures = (*SUBSCRIBER_NUMBERS, *SUBSCRIBER_FLAGS)
-    return nonzero_features(kept, "subid", measures, SUBSCRIBER_CATEGORIES)
+    return subscriber_segments.nonzero_features(kept)
 
 
 def pca_variance(spark: SparkSession, data_dir: str) -> DataFrame:

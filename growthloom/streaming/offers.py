@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from growthloom.functions.sql import literal
 from growthloom.models.linear import Predictor
 from growthloom.models.logistic import SCORING_TOLERANCE
 from growthloom.operators.churn import ChurnStudy
@@ -43,10 +43,8 @@ def start(
     customers: DataFrame, output_dir: str, every: str | None = None, threshold: float = OFFER_THRESHOLD
 ) -> StreamingQuery:
     """Append each customer's score, null if a covariate is missing, and whether it exceeds ``threshold``."""
-    score = load_model(customers.sparkSession, output_dir).score_sql
-    offers = customers.selectExpr("subid", f"{score} AS score").selectExpr(
-        "*", f"coalesce(score > {literal(threshold)}, FALSE) AS make_offer"
-    )
+    scored = customers.select("subid", load_model(customers.sparkSession, output_dir).score().alias("score"))
+    offers = scored.withColumn("make_offer", F.coalesce(F.col("score") > threshold, F.lit(False)))
     return checkpointed_writer(offers, output_dir, every).format("parquet").start(f"{output_dir}/offers")
 
 

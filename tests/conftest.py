@@ -16,6 +16,7 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
+        "spark.driver.memory": "4g",
         # A zone with daylight saving, in which some of the tests' local times do not exist.
         "spark.sql.session.timeZone": "America/Chicago",
     }

@@ -2,9 +2,9 @@ import math
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
-from growthloom.functions import dates, distributions, indicators, numeric
-from growthloom.functions.draws import draws_below_sql, fast_draw_sql, keyed_draw_sql
+from growthloom.functions import dates, distributions, draws, indicators, numeric
 from growthloom.functions.sql import literal, quoted
 from tests.awkward import BAD_DATES, BAD_TIMES, STRAY_TEXT
 from tests.support import keyed_draw
@@ -15,9 +15,7 @@ def column_of(spark, values):
 
 
 def evaluate(spark, values, expression):
-    frame = column_of(spark, values)
-    result = frame.selectExpr(expression) if isinstance(expression, str) else frame.select(expression)
-    return [row[0] for row in result.collect()]
+    return [row[0] for row in column_of(spark, values).select(expression).collect()]
 
 
 def test_literals_arrive_unchanged(spark):
@@ -46,7 +44,7 @@ def test_only_exact_real_times_parse_and_no_zone_shifts_them(spark):
 def test_normal_tail_has_full_relative_precision(spark):
     scores = [0.0, 1e-9, 1.4e-3, 1.5e-3, 8.88, 8.89, *(step / 7 for step in range(-70, 250))]
     expected = [math.erfc(z / math.sqrt(2)) / 2 for z in scores]
-    tails = evaluate(spark, [*scores, 1e6, None], distributions.normal_tail_sql("x"))
+    tails = evaluate(spark, [*scores, 1e6, None], distributions.normal_tail(F.col("x")))
     assert tails[:-2] == pytest.approx(expected, rel=1e-12, abs=0)
     assert tails[-2:] == [0.0, None]
 
@@ -71,8 +69,8 @@ def test_percent_buckets_agree_with_the_comparisons_on_every_boundary(spark):
     values = [-3.0, 7.0, *boundaries, *(math.nextafter(x, way) for x in boundaries for way in (-1, 2))]
     below = [max((p for p in range(101) if x > p / 100), default=-1) for x in values]
     above = [min((p for p in range(101) if x < p / 100), default=101) for x in values]
-    assert evaluate(spark, values, numeric.highest_percent_below_sql("x")) == below
-    assert evaluate(spark, values, numeric.lowest_percent_above_sql("x")) == above
+    assert evaluate(spark, values, numeric.highest_percent_below(F.col("x"))) == below
+    assert evaluate(spark, values, numeric.lowest_percent_above(F.col("x"))) == above
 
 
 def test_masking_keeps_the_row_and_nulls_the_value(spark):
@@ -81,34 +79,35 @@ def test_masking_keeps_the_row_and_nulls_the_value(spark):
 
 
 def test_keyed_draws_can_be_reproduced_outside_spark(spark):
-    draws = evaluate(spark, [7, -1, None], keyed_draw_sql(42, "x"))
-    assert draws == [keyed_draw(42, 7), keyed_draw(42, -1), None]
+    drawn = evaluate(spark, [7, -1, None], draws.keyed_draw(42, "x"))
+    assert drawn == [keyed_draw(42, 7), keyed_draw(42, -1), None]
 
 
 def test_comparing_digests_equals_comparing_draws(spark):
     draw = keyed_draw("s", 7)
     shares = [-1, 0, math.nextafter(draw, 0), draw, math.nextafter(draw, 1), 1 - 1e-12, 1, 2]
-    below = column_of(spark, [7]).selectExpr(*(draws_below_sql("s", "x", share) for share in shares)).first()
+    below = column_of(spark, [7]).select(*(draws.draws_below("s", "x", share) for share in shares)).first()
     assert list(below) == [draw < share for share in shares]
 
 
 def test_fast_draws_are_uniform_and_independent(spark):
-    draws = spark.range(100_000).selectExpr(*(f"{fast_draw_sql(salt, 'id')} AS {salt}" for salt in "ab"))
-    low, high, mean, correlation = draws.selectExpr("min(a)", "max(a)", "avg(a)", "corr(a, b)").first()
+    drawn = spark.range(100_000).select(*(draws.fast_draw(salt, "id").alias(salt) for salt in "ab"))
+    low, high, mean, correlation = drawn.selectExpr("min(a)", "max(a)", "avg(a)", "corr(a, b)").first()
     assert 0 <= low and high < 1
     assert abs(mean - 0.5) < 0.005 and abs(correlation) < 0.015
 
 
 def test_indicators_encode_and_decode(spark):
     levels = ["a", "b", "c"]
-    one_hot = evaluate(spark, ["a", "c", "unseen", None], indicators.one_hot_sql("x", levels))
+    encoded = indicators.one_hot(indicators.level_code("x", levels), len(levels))
+    one_hot = evaluate(spark, ["a", "c", "unseen", None], encoded)
     assert one_hot == [[1, 0, 0], [0, 0, 1], [0, 0, 0], [0, 0, 0]]
-    decoded = evaluate(spark, [*one_hot[:3], [1, 1, 0]], indicators.decoded_level_sql("x", levels))
+    decoded = evaluate(spark, [*one_hot[:3], [1, 1, 0]], indicators.decoded_level(F.col("x"), levels))
     assert decoded == ["a", "c", None, "b"]
 
 
 def test_indicators_of_a_group_span_several_words(spark):
     codes = [0, 1, 63, 64, 64, 128]
-    bits = column_of(spark, codes).selectExpr(f"{indicators.code_bits_sql('x', 128)} AS bits")
-    [flags] = bits.selectExpr(indicators.multi_hot_sql("bits", 128)).first()
+    bits = column_of(spark, codes).select(indicators.code_bits(F.col("x"), 128).alias("bits"))
+    [flags] = bits.select(indicators.multi_hot(F.col("bits"), 128)).first()
     assert flags == [int(code in codes) for code in range(1, 129)]

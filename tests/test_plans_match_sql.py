@@ -1,6 +1,7 @@
 """Every analysis that plain SQL can state, against that SQL."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -39,13 +40,15 @@ STATEMENTS = {
 UNSCALABLE_STEPS = re.compile("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython")
 
 
-@pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_analysis_matches_sql(spark, request, name, folder):
-    data_dir = request.getfixturevalue(folder)
-    result = ANALYSES[name](spark, data_dir)
-    assert_same_rows(result, run_sql(data_dir, STATEMENTS[name]))
-    assert not UNSCALABLE_STEPS.search(physical_plan(result))
+def test_analysis_matches_sql(spark, sample_dir, awkward_dir, empty_dir, name):
+    def check(data_dir):
+        result = ANALYSES[name](spark, data_dir)
+        assert_same_rows(result, run_sql(data_dir, STATEMENTS[name]))
+        assert not UNSCALABLE_STEPS.search(physical_plan(result))
+
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(check, [sample_dir, awkward_dir, empty_dir]))
 
 
 @pytest.mark.parametrize("name", [name for name in ANALYSES if name not in STATEMENTS])

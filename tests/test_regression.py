@@ -105,8 +105,8 @@ def test_collinear_and_constant_covariates_still_predict(spark):
     intercept, slope = brute_force.least_squares(brute_force.with_ones(x[:, 0]), y)
     for second in (2 * x[:, 0], np.full(len(x), 0.1)):
         rows = frame_of(spark, np.column_stack([x[:, 0], second]), y)
-        score = fit_least_squares(Design.measure(rows, ["a", "b"], "y")).predictor.score_sql
-        for a, predicted in rows.selectExpr("a", score).collect():
+        score = fit_least_squares(Design.measure(rows, ["a", "b"], "y")).predictor.score()
+        for a, predicted in rows.select("a", score).collect():
             assert predicted == pytest.approx(intercept + slope * a)
 
 

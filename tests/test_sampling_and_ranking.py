@@ -2,8 +2,9 @@ import math
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
-from growthloom.functions.draws import keyed_draw_sql
+from growthloom.functions import draws
 from growthloom.operators import sampling
 from growthloom.operators.ranking import running_totals
 from growthloom.plans import profiling
@@ -26,13 +27,13 @@ def test_exact_sample_takes_the_lowest_draws_with_halves_to_even(spark, total, s
 
 
 def test_a_cutoff_outside_the_first_band_is_still_found(spark):
-    draws = [keyed_draw_sql("sample", "id")]
-    [chosen] = sampling.smallest_draws_sql(spark.range(5000), draws, "id", 1000, 5000, deviations=0.02)
+    draw = draws.keyed_draw("sample", "id")
+    [chosen] = sampling.lowest_draws(spark.range(5000), [draw], "id", 1000, 5000, deviations=0.02)
     assert ids_of(spark.range(5000).where(chosen)) == lowest_ids(5000, 1000)
 
 
 def test_tied_draws_go_to_the_smaller_key(spark):
-    [chosen] = sampling.smallest_draws_sql(spark.range(10), ["0.5D"], "id", 3, 10)
+    [chosen] = sampling.lowest_draws(spark.range(10), [F.lit(0.5)], "id", 3, 10)
     assert ids_of(spark.range(10).where(chosen)) == [0, 1, 2]
 
 
