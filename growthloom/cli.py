@@ -51,9 +51,12 @@ def build_parser() -> argparse.ArgumentParser:
         summary = _summary(job).replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=inspect.getdoc(job))
         for parameter, default in _parameters(job).items():
-            fields = asdict(default) if is_dataclass(default) else {parameter: default}
+            group, fields = command, {parameter: default}
+            if is_dataclass(default):
+                group = command.add_argument_group(f"{parameter} settings", inspect.getdoc(default))
+                fields = asdict(default)
             for field, value in fields.items():
-                command.add_argument(f"--{field.replace('_', '-')}", **_option_style(value))
+                group.add_argument(f"--{field.replace('_', '-')}", **_option_style(value))
     return parser
 
 

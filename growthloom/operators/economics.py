@@ -44,15 +44,19 @@ def match_tiers(subscribers: DataFrame, tiers: DataFrame) -> DataFrame:
     """The full outer join of subscribers and tier rows, with ``found_in`` naming the sides present.
 
     Spark cannot split a hot key of a full outer join. So tier rows, whose ids may repeat, are the left side
-    of a left join, which it can split, and the subscribers without any are appended.
+    of a left join, which it can split, and the subscribers without any are appended. Both joins read the same
+    shuffle of the subscribers, whose ids must not be null.
     """
-    tiered = tiers.join(subscribers.withColumn("found_in", F.lit("both")), "subid", "left")
-    untiered = subscribers.join(tiers.select("subid").distinct(), "subid", "left_anti")
-    return (
-        tiered.fillna({"found_in": "tiers_only"})
-        .unionByName(untiered.withColumn("found_in", F.lit("subscribers_only")), allowMissingColumns=True)
-        .select(*subscribers.columns, "tier", "found_in")
+    accounts = subscribers.where("subid IS NOT NULL")
+    attributes = [name for name in subscribers.columns if name != "subid"]
+    found_in = F.when(F.col("accounts.subid").isNull(), "tiers_only").otherwise("both")
+    tiered = tiers.join(accounts.alias("accounts"), "subid", "left").select(
+        "subid", *attributes, "tier", found_in.alias("found_in")
+    )
+    untiered = accounts.join(tiers.select("subid").distinct(), "subid", "left_anti").withColumn(
+        "found_in", F.lit("subscribers_only")
     )
+    return tiered.unionByName(untiered, allowMissingColumns=True)
 
 
 def tier_members(subscribers: DataFrame, tiers: DataFrame) -> DataFrame:
@@ -96,9 +100,15 @@ def channel_conversion(members: DataFrame) -> DataFrame:
     )
 
 
+def channel_history(members: DataFrame, spend: DataFrame, channel: str = TRACKED_CHANNEL) -> DataFrame:
+    """For every paid channel and tier: ``spend``, ``spend_rise`` and the ``status_counts`` of those won."""
+    counts = status_counts(members.withColumn("channel", F.col(channel)), ["tier", "channel"])
+    return channel_spend_steps(spend).join(counts, ["tier", "channel"], "left").fillna(0)
+
+
 def channel_tier_cac(members: DataFrame, spend: DataFrame, channel: str = TRACKED_CHANNEL) -> DataFrame:
     """Each paid channel's added spend in a tier, per current and per lapsed member won in that tier."""
-    return _channel_history(members, spend, channel).selectExpr(
+    return channel_history(members, spend, channel).selectExpr(
         "tier",
         "channel",
         "spend_rise AS incremental_spend",
@@ -218,11 +228,6 @@ def _per_source(members: DataFrame) -> DataFrame:
     return members.select("*", sources).where("channel IS NOT NULL")
 
 
-def _channel_history(members: DataFrame, spend: DataFrame, channel: str) -> DataFrame:
-    counts = status_counts(members.withColumn("channel", F.col(channel)), ["tier", "channel"])
-    return channel_spend_steps(spend).join(counts, ["tier", "channel"], "left").fillna(0)
-
-
 def _tier_history(members: DataFrame, spend: DataFrame) -> DataFrame:
     return total_spend_steps(spend).join(_tracked_counts(members), "tier", "left").fillna(0)
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from growthloom.functions.columns import as_rows, named, sum_if
 from growthloom.functions.numeric import all_finite, finite
+from growthloom.functions.sql import quoted
 from growthloom.operators.stacking import stack_as_text
 from growthloom.sources.tables import small_table
 
@@ -25,7 +26,7 @@ def column_profile(df: DataFrame) -> DataFrame:
     """Every column's kind, missing values (null, NaN or empty text) and exact number of distinct values."""
     kinds = {name: _KINDS.get(data_type, "text") for name, data_type in df.dtypes}
     # Adding zero turns -0.0 into 0.0.
-    floats = {name: F.nanvl(name, F.lit(None)) + 0.0 for name, kind in kinds.items() if kind == "float"}
+    floats = {name: F.nanvl(quoted(name), F.lit(None)) + 0.0 for name in kinds if kinds[name] == "float"}
     missing = F.expr("value_text IS NULL OR value_text = ''")
     figures = named(
         n_rows=F.sum("count"), n_missing=sum_if(missing, "count"), n_distinct=F.count_if(~missing)

@@ -6,22 +6,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from growthloom.functions.columns import named, sum_if
-from growthloom.operators.economics import Pricing, channel_tier_cac, pooled_members, tier_economics
+from growthloom.operators.economics import Pricing, channel_history, pooled_members, tier_economics
 from growthloom.sources.workspace import checkpointed
 
-# A channel with too little history gets the square-root law. The ceiling keeps returns diminishing, since a
-# plan usually reaches far beyond the spend that was ever tried.
-DEFAULT_ELASTICITY = 0.5
-MAX_ELASTICITY = 0.8
+# A plan usually reaches far beyond the spend that was ever tried, so no channel is trusted to respond better
+# than the square root of its spend. A channel with too little history is assumed to do just that.
+MAX_ELASTICITY = 0.5
 
 
 def response_curves(history: DataFrame, max_elasticity: float = MAX_ELASTICITY) -> DataFrame:
-    """Fit ``subscribers ~ spend ^ elasticity`` to each channel's running totals of ``channel_tier_cac``."""
+    """Fit ``subscribers ~ spend ^ elasticity`` to the running totals of a ``channel_history``."""
     so_far = Window.partitionBy("channel").orderBy("tier")
-    running = history.withColumns(
-        {"spend": F.sum("incremental_spend").over(so_far), "subscribers": F.sum("subscribed").over(so_far)}
-    )
-    slope = F.coalesce(F.regr_slope(F.ln("subscribers"), F.ln("spend")), F.lit(DEFAULT_ELASTICITY))
+    running = history.withColumn("subscribers", F.sum("subscribed").over(so_far))
+    slope = F.coalesce(F.regr_slope(F.ln("subscribers"), F.ln("spend")), F.lit(max_elasticity))
     return running.groupBy("channel").agg(
         F.max_by("spend", "tier").alias("past_spend"),
         F.max("subscribers").alias("past_subscribers"),
@@ -57,10 +54,14 @@ def spread_budget(curves: DataFrame, budget: float, slices: int = 1000) -> DataF
 
 
 def reinvestment_plan(members: DataFrame, spend: DataFrame, pricing: Pricing = Pricing()) -> DataFrame:
-    """Spread the reinvested share of all tiers' profit over the paid channels, and estimate what it wins.
+    """Spread the reinvested share of the profit over the paid channels, and estimate what it wins.
 
-    ``spend_multiple`` tells how far an estimate reaches beyond the channel's history.
+    Profit is the revenue of all tiers less the last cumulative spend. Adding up the tiers' own profits would
+    charge early spend again in every later tier. ``spend_multiple`` tells how far an estimate reaches beyond
+    the channel's history.
     """
     members = checkpointed(pooled_members(members))
-    profit = tier_economics(members, spend, pricing).agg(F.sum("profit")).first()[0] or 0.0
-    return spread_budget(response_curves(channel_tier_cac(members, spend)), profit * pricing.reinvested_share)
+    tiers = tier_economics(members, spend, pricing)
+    profit = tiers.selectExpr("sum(revenue) - max_by(cumulative_spend, tier)").first()[0] or 0.0
+    plan = spread_budget(response_curves(channel_history(members, spend)), profit * pricing.reinvested_share)
+    return plan.withColumn("profit", F.lit(profit))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from growthloom.functions.columns import constant_array
 from growthloom.functions.numeric import finite
+from growthloom.functions.sql import quoted
 
 
 def stack(
@@ -32,4 +33,4 @@ def stack_finite(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()
 
 def stack_as_text(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """All values of the columns, nulls included, as ``value_text``."""
-    return stack(df, {name: F.col(name).cast("string") for name in columns}, "value_text", keep)
+    return stack(df, {name: F.col(quoted(name)).cast("string") for name in columns}, "value_text", keep)

@@ -31,11 +31,11 @@ def test_worked_tier_economics(spark):
 
 
 def test_response_curves_recover_a_planted_elasticity(spark):
-    history = [("root", 1, 1.0, 10), ("root", 2, 15.0, 10), ("root", 3, 65.0, 10), ("new", 3, 50.0, 4)]
-    history += [("steep", tier, 10.0, 10**tier) for tier in (1, 2, 3)] + [("idle", 1, 0.0, 0)]
-    frame = small_table(spark, history, "channel string, tier int, incremental_spend double, subscribed long")
+    history = [("root", 1, 1.0, 10), ("root", 2, 16.0, 10), ("root", 3, 81.0, 10), ("new", 3, 50.0, 4)]
+    history += [("steep", tier, 10.0 * tier, 10**tier) for tier in (1, 2, 3)] + [("idle", 1, 0.0, 0)]
+    frame = small_table(spark, history, "channel string, tier int, spend double, subscribed long")
     fitted = {row.channel: row.elasticity for row in reinvestment.response_curves(frame).collect()}
-    assert fitted == pytest.approx({"root": 0.25, "new": 0.5, "steep": 0.8, "idle": 0.5})
+    assert fitted == pytest.approx({"root": 0.25, "new": 0.5, "steep": 0.5, "idle": 0.5})
 
 
 def test_the_spread_is_the_best_of_all_possible_spreads(spark):
@@ -61,7 +61,9 @@ def test_nothing_is_reinvested_after_a_loss(spark):
 @pytest.mark.parametrize("folder", ["larger_dir", "awkward_dir"])
 def test_the_plan_spends_a_tenth_of_the_profit(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
-    budget = sum(row["profit"] for row in run_sql(data_dir, TIER_ECONOMICS)) / 10
+    tiers = sorted(run_sql(data_dir, TIER_ECONOMICS), key=lambda row: row["tier"])
+    budget = (sum(row["revenue"] for row in tiers) - tiers[-1]["cumulative_spend"]) / 10
     plan = plans.profit_reinvestment_plan(spark, data_dir).collect()
     assert [row.budget for row in plan] == pytest.approx([budget] * len(plan))
-    assert sum(row.added_spend for row in plan) == pytest.approx(max(budget, 0))
+    assert sum(row.added_spend for row in plan) == pytest.approx(budget)
+    assert sum(row.added_subscribers for row in plan) > 0

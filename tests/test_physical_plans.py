@@ -55,4 +55,4 @@ def test_a_hot_subscriber_id_is_split_in_the_outer_join(spark, tmp_path):
     tiers.write.parquet(str(tmp_path / "subscriber_tiers.parquet"))
     joined = economics.subscriber_tier_join(session, str(tmp_path))
     assert len(joined.collect()) == 50_500
-    assert "skew=true" in physical_plan(joined)
+    assert "skew=true" in physical_plan(joined) and "ReusedExchange" in physical_plan(joined)

@@ -7,6 +7,7 @@ import pytest
 from growthloom.models.blocks import fold_blocks
 from growthloom.models.encoding import FeatureSpace
 from growthloom.operators import correlation, distribution
+from growthloom.operators.profiling import column_profile
 from growthloom.plans import profiling, subscribers
 from growthloom.sources.schemas import SUBSCRIBER_NUMBERS, SUBSCRIBERS
 from growthloom.sources.tables import small_table
@@ -67,6 +68,13 @@ def test_sketched_quartiles_are_within_a_thousandth_of_the_ranks(spark, request,
             assert values[low - 1] <= estimate <= values[high - 1]
 
 
+def test_columns_may_have_any_name(spark):
+    rows = spark.range(4).selectExpr("double(id) AS `price.net`", "'x' AS `it's`")
+    profile = {row.column_name: row.n_distinct for row in column_profile(rows).collect()}
+    assert profile == {"price.net": 4, "it's": 1}
+    assert distribution.describe(rows, ["price.net"]).first().q50 == 1.5
+
+
 def test_constant_and_single_values(spark):
     rows = spark.range(49, numPartitions=3).selectExpr("0.1D AS same", "IF(id = 0, 3D, NULL) AS once")
     summary = {row.column_name: row for row in distribution.describe(rows, ["same", "once"]).collect()}
