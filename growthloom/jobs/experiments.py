@@ -82,6 +82,7 @@ def merge_loads(batch: DataFrame, output_dir: str, through: datetime | None = No
     spark, table = batch.sparkSession, _summary_table(output_dir)
     merged_through = _merged_through(spark, output_dir)
     through = through or batch.agg(F.max("loaded_at")).first()[0] or datetime.min
+    batch = batch.where(f"loaded_at <= {literal(through)}")
     if merged_through is None:
         summary = _daily_counts(batch)
     elif through > merged_through:
@@ -105,8 +106,7 @@ def update_daily_summary(
         pending = pending.where(f"loaded_at > {literal(merged_through)}")
     first, last = (end or datetime.min for end in pending.agg(F.min("loaded_at"), F.max("loaded_at")).first())
     for step in range(1, batches + 1):
-        through = first + (last - first) * step / batches
-        merge_loads(pending.where(f"loaded_at <= {literal(through)}"), output_dir, through)
+        merge_loads(pending, output_dir, through=first + (last - first) * step / batches)
     return read_daily_summary(spark, output_dir)
 
 

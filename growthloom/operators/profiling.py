@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from growthloom.functions.columns import as_rows, named, sum_if
 from growthloom.functions.numeric import all_finite, finite
 from growthloom.functions.sql import quoted
-from growthloom.operators.stacking import stack_as_text
+from growthloom.operators.stacking import stack_as_text, stack_finite
 from growthloom.sources.tables import small_table
 
 INTERVAL_Z = 1.96
@@ -102,6 +102,15 @@ def mean_intervals(df: DataFrame, by: Sequence[str], value: str) -> DataFrame:
 
 def mean_by_level(df: DataFrame, columns: Sequence[str], target: str) -> DataFrame:
     """``mean_intervals`` of a numeric or boolean target for every non-null level of each column."""
-    known = df.withColumn("_target", finite(target)).where("_target IS NOT NULL")
-    levels = stack_as_text(known, columns, ["_target"]).where("value_text IS NOT NULL")
+    levels = stack_as_text(_with_target(df, target), columns, ["_target"]).where("value_text IS NOT NULL")
     return mean_intervals(levels, ["column_name", "value_text"], "_target")
+
+
+def mean_by_value(df: DataFrame, columns: Sequence[str], target: str) -> DataFrame:
+    """``mean_intervals`` of the target for every finite value of each numeric column."""
+    values = stack_finite(_with_target(df, target), columns, ["_target"])
+    return mean_intervals(values, ["column_name", "value"], "_target")
+
+
+def _with_target(df: DataFrame, target: str) -> DataFrame:
+    return df.withColumn("_target", finite(target)).where("_target IS NOT NULL")

@@ -110,6 +110,12 @@ def mean_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
     return rates.toDF("feature", "level_text", "n_subscribers", "subscription_rate", "ci_low", "ci_high")
 
 
+def mean_by_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Subscribers and their subscription rate at every price, fee, trial length and other numeric value."""
+    rates = profiling.mean_by_value(read_table(spark, data_dir, SUBSCRIBERS), SUBSCRIBER_NUMBERS, STATUS)
+    return rates.toDF("feature", "value", "n_subscribers", "subscription_rate", "ci_low", "ci_high")
+
+
 def correlation_matrix_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation of every numeric and encoded column with every other."""
     return correlate_subscribers(spark, table_path(data_dir, SUBSCRIBERS))

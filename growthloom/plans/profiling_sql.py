@@ -5,7 +5,8 @@ from growthloom.sources.schemas import SUBSCRIBER_CATEGORIES, SUBSCRIBER_NUMBERS
 
 _OTHER_FLAGS = ("male_tf", "trial_completed", "initial_credit_card_declined")
 
-_NUMBER = "SELECT '{0}' AS column_name, {0}::DOUBLE AS x FROM subscribers WHERE isfinite({0}::DOUBLE)"
+_NUMBER = """SELECT current_sub_tf, '{0}' AS column_name, {0}::DOUBLE AS x
+    FROM subscribers WHERE isfinite({0}::DOUBLE)"""
 _TEXT = """SELECT current_sub_tf, '{0}' AS column_name, {0}::VARCHAR AS value_text
     FROM subscribers WHERE {0} IS NOT NULL"""
 _QUARTILES = ", ".join(f"quantile_cont(x, 0.{share}) AS q{share}" for share in (25, 50, 75))
@@ -150,20 +151,24 @@ THRESHOLD_SHARE = f"""
            n_true / nullif(n, 0) AS share_of_all
     FROM sided GROUP BY column_name, n"""
 
+_RATE = "avg(current_sub_tf::INT)"
+_MARGIN = "1.96 * stddev_samp(current_sub_tf::INT) / sqrt(count(*))"
+_RATES = f"""count(*) AS n_subscribers, {_RATE} AS subscription_rate,
+    {_RATE} - {_MARGIN} AS ci_low, {_RATE} + {_MARGIN} AS ci_high"""
+
 MEAN_BY_LEVEL = f"""
     WITH levels AS (
         {stacked(_TEXT, SUBSCRIBER_CATEGORIES + _OTHER_FLAGS)}
         UNION ALL
         SELECT current_sub_tf, 'age', floor(age)::INT::VARCHAR FROM subscribers WHERE age >= 0 AND age < 100
-    ),
-    rates AS (
-        SELECT column_name AS feature, value_text AS level_text, count(*) AS n_subscribers,
-               avg(current_sub_tf::INT) AS subscription_rate,
-               1.96 * stddev_samp(current_sub_tf::INT) / sqrt(count(*)) AS margin
-        FROM levels WHERE current_sub_tf IS NOT NULL GROUP BY 1, 2
     )
-    SELECT * EXCLUDE (margin), subscription_rate - margin AS ci_low, subscription_rate + margin AS ci_high
-    FROM rates"""
+    SELECT column_name AS feature, value_text AS level_text, {_RATES}
+    FROM levels WHERE current_sub_tf IS NOT NULL GROUP BY 1, 2"""
+
+MEAN_BY_VALUE = f"""
+    WITH {_NUMBERS}
+    SELECT column_name AS feature, x AS value, {_RATES}
+    FROM numbers WHERE current_sub_tf IS NOT NULL GROUP BY 1, 2"""
 
 CORRELATION_MATRIX = f"""
     WITH {_VARIABLES},

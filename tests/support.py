@@ -6,6 +6,7 @@ import hashlib
 import io
 import math
 from contextlib import redirect_stdout
+from functools import partial
 from pathlib import Path
 
 import duckdb
@@ -74,13 +75,15 @@ def assert_same_rows(actual: DataFrame | list[dict], expected: list[dict], toler
     """The same rows in any order, with the same column names; doubles agree to a relative ``tolerance``."""
     actual = rows_of(actual) if isinstance(actual, DataFrame) else actual
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
-    for got, wanted in zip(sorted(actual, key=_sort_key), sorted(expected, key=_sort_key)):
+    order = partial(_sort_key, names=list(expected[0]) if expected else [])
+    for got, wanted in zip(sorted(actual, key=order), sorted(expected, key=order)):
         assert got.keys() == wanted.keys()
         assert all(_agree(got[name], wanted[name], tolerance) for name in got), f"{got} instead of {wanted}"
 
 
-def _sort_key(row: dict) -> tuple:
-    values = [row[name] for name in sorted(row)]
+def _sort_key(row: dict, names: list[str]) -> tuple:
+    """Exact values first, then doubles in column order, so that computed figures come after keys."""
+    values = [row[name] for name in names]
     exact = [repr(value) for value in values if not isinstance(value, float)]
     return exact, [value for value in values if isinstance(value, float)]
 
