@@ -115,14 +115,14 @@ def settle(
     With a tolerance of 0 a run ends when no row changes its cluster. When ``racing``, it also ends once it
     trails the best run of its problem by more than ``CATCH_UP_STEPS`` steps at its current pace.
     """
-    fits: list[Clustering] = [None] * len(runs)
+    fits: dict[int, Clustering] = {}
     active = dict(enumerate(runs))
     for _ in range(MAX_STEPS + 1):
         moving = list(active.values())
         tallies = points.total(partial(_tally, runs=moving), sum(len(run.centres) for run in moving))
         for (number, run), tally in zip(active.items(), _split_by_run(tallies, moving)):
             fits[number] = _summarise(run.centres, tally)
-        leaders = best_fits(runs, fits)
+        leaders = best_fits(runs, list(fits.values()))
         active = {
             number: Run(run.subset, fits[number].means)
             for number, run in active.items()
@@ -131,7 +131,7 @@ def settle(
         }
         if not active:
             break
-    return fits
+    return list(fits.values())
 
 
 def best_fits(runs: Sequence[Run], fits: Sequence[Clustering]) -> dict[Problem, Clustering]:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from growthloom.functions.columns import as_rows, group_share, group_total, named, sum_if
+from growthloom.operators.copies import count_copies, repeat_copies
 from growthloom.operators.levels import distinct_levels
 from growthloom.operators.spend import channel_spend_steps, total_spend_steps
 
@@ -43,33 +44,33 @@ class Pricing:
 def match_tiers(subscribers: DataFrame, tiers: DataFrame) -> DataFrame:
     """The full outer join of subscribers and tier rows, with ``found_in`` naming the sides present.
 
-    Spark cannot split a hot key of a full outer join. So tier rows, whose ids may repeat, are the left side
-    of a left join, which it can split, and the subscribers without any are appended. Both joins read the same
-    shuffle of the subscribers, whose ids must not be null.
+    Spark cannot split a hot key of a full outer join, so repeated tier rows pass through it as one.
     """
-    accounts = subscribers.where("subid IS NOT NULL")
-    attributes = [name for name in subscribers.columns if name != "subid"]
-    found_in = F.when(F.col("accounts.subid").isNull(), "tiers_only").otherwise("both")
-    tiered = tiers.join(accounts.alias("accounts"), "subid", "left").select(
-        "subid", *attributes, "tier", found_in.alias("found_in")
+    found_in = (
+        F.when(F.isnull("copies"), "subscribers_only").when(F.isnull("known"), "tiers_only").otherwise("both")
     )
-    untiered = accounts.join(tiers.select("subid").distinct(), "subid", "left_anti").withColumn(
-        "found_in", F.lit("subscribers_only")
+    pairs = (
+        _join_side(subscribers)
+        .withColumn("known", F.lit(True))
+        .join(count_copies(tiers), "subid", "full")
+        .withColumns({"found_in": found_in, "copies": F.coalesce("copies", F.lit(1))})
+        .drop("known")
     )
-    return tiered.unionByName(untiered, allowMissingColumns=True)
+    return repeat_copies(pairs).drop("copy")
 
 
 def tier_members(subscribers: DataFrame, tiers: DataFrame) -> DataFrame:
     """Subscribers beside each of their tiers. Repeated tier rows are counted into ``entries`` first."""
     entries = tiers.where("tier IS NOT NULL").groupBy("subid", "tier").agg(F.count("*").alias("entries"))
-    return subscribers.join(entries, "subid")
+    return _join_side(subscribers).join(entries, "subid")
 
 
 def tier_coverage(subscribers: DataFrame, tiers: DataFrame) -> DataFrame:
     """One row with the number and share of the subscribers who have no tier."""
     tiered = tiers.where("tier IS NOT NULL").selectExpr("subid", "TRUE AS tiered").distinct()
     return (
-        subscribers.join(tiered, "subid", "left")
+        _join_side(subscribers)
+        .join(tiered, "subid", "left")
         .selectExpr("count(*) AS n_subscribers", "count_if(tiered IS NULL) AS n_without_tier")
         .selectExpr("*", "try_divide(n_without_tier, n_subscribers) AS share_without_tier")
     )
@@ -220,6 +221,11 @@ def pooled_members(members: DataFrame) -> DataFrame:
     return members.groupBy("tier", TRACKED_CHANNEL, "current_sub_tf").agg(F.sum("entries").alias("entries"))
 
 
+def _join_side(subscribers: DataFrame) -> DataFrame:
+    """Subscribers and tier rows grow together, so neither is left to be broadcast on a size estimate."""
+    return subscribers.where("subid IS NOT NULL").hint("merge")
+
+
 def _per_source(members: DataFrame) -> DataFrame:
     """Each member once for every source that names a channel."""
     sources = as_rows(

@@ -18,7 +18,8 @@ from growthloom.functions.dates import keep_parsed, strict_date
 from growthloom.functions.distributions import SMALLEST_REPORTED_P, normal_quantile, normal_tail
 from growthloom.functions.draws import digest, digest_bound, fast_draw
 from growthloom.functions.numeric import zero_within
-from growthloom.operators.sampling import lowest_draws, with_row_key
+from growthloom.operators.copies import with_row_key
+from growthloom.operators.sampling import lowest_draws
 from growthloom.sources.workspace import broadcast_if_small, checkpointed
 
 # What a test needs to know about a group of exposures, and the rows that each figure counts.

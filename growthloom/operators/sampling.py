@@ -11,8 +11,6 @@ from pyspark.sql import functions as F
 
 from growthloom.functions.draws import draws_below, fast_draw, keyed_draw
 
-COPIES_PER_CHUNK = 100_000
-
 
 def sample_fraction(df: DataFrame, key: str, fraction: float, salt: str = "sample") -> DataFrame:
     """The rows whose keyed ``draw`` is under ``fraction``: about that share of them, in a single pass."""
@@ -63,27 +61,6 @@ def lowest_draws(
         margin *= 4
 
 
-def with_row_key(df: DataFrame, copies_per_chunk: int = COPIES_PER_CHUNK) -> DataFrame:
-    """Add a ``row_key`` that tells even identical rows apart and does not depend on row order.
-
-    Identical rows are counted and then numbered. A row with very many copies is cut into chunks that
-    separate tasks expand.
-    """
-    copies, first = F.col("_copies"), F.col("_first")
-    counted = df.groupBy(df.columns).agg(F.count("*").alias("_copies"))
-    few = counted.where(copies <= copies_per_chunk).withColumn("_first", F.lit(1))
-    many = (
-        counted.where(copies > copies_per_chunk)
-        .withColumn("_first", F.explode(F.sequence(F.lit(1), copies, F.lit(copies_per_chunk))))
-        .repartition(df.sparkSession.sparkContext.defaultParallelism, "_first", *df.columns)
-    )
-    chunk = F.sequence(first, F.least(first + (copies_per_chunk - 1), copies))
-    numbered = few.unionByName(many).withColumn("_copy", F.explode(chunk))
-    # Hashing the columns directly would skip nulls, and so confuse (null, 5) with (5, null).
-    contents = F.to_json(F.struct(*df.columns))
-    return numbered.select(*df.columns, F.xxhash64(contents, "_copy").alias("row_key"))
-
-
 def _rows_at_rank(drawn: DataFrame, rank: int, low: float, high: float) -> list[Row]:
     """Each series' row of the given rank, if its draw lies in the band. Rows below the band become one."""
     draw = F.col("draw")

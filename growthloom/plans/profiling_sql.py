@@ -48,7 +48,8 @@ def _profiles(kind: str, present: str, *data_types: str) -> str:
     )
 
 
-_PRESENT = {"string": "nullif({0}, '')", "double": "if(isnan({0}), NULL, {0})"}
+# NaN is found by its text, since DuckDB may rule it out from Parquet statistics, which do not cover it.
+_PRESENT = {"string": "nullif({0}, '')", "double": "if(contains({0}::VARCHAR, 'nan'), NULL, {0})"}
 _BLANKED = ", ".join(
     f"{present.format(name)} AS {name}"
     for data_type, present in _PRESENT.items()

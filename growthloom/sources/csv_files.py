@@ -18,6 +18,8 @@ from growthloom.sources.schemas import SAVED_INDEX, Table, ddl
 _DIALECT = {
     "header": True,
     "escape": '"',
+    # Left unset this is NUL, and the reader then drops NUL characters from quoted text.
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }

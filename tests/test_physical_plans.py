@@ -44,15 +44,11 @@ def test_a_column_of_unique_values_never_meets_a_window(spark, sample_dir):
     assert "Window" not in physical_plan(profiling.value_counts(spark, sample_dir))
 
 
-def test_a_hot_subscriber_id_is_split_in_the_outer_join(spark, tmp_path):
-    session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
-    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
-    session.range(1000).toDF("subid").write.parquet(str(tmp_path / "subscribers.parquet"))
-    entries = session.range(50_000, numPartitions=4)
-    tiers = entries.selectExpr("IF(id < 500, id, 7) AS subid", "int(id) AS tier")
+def test_a_hot_subscriber_id_is_spread_over_the_tasks(spark, tmp_path):
+    spark.range(1000).toDF("subid").write.parquet(str(tmp_path / "subscribers.parquet"))
+    tiers = spark.range(1_000_000).selectExpr("IF(id < 500, id, 7) AS subid", "1 AS tier")
     tiers.write.parquet(str(tmp_path / "subscriber_tiers.parquet"))
-    joined = economics.subscriber_tier_join(session, str(tmp_path))
-    assert len(joined.collect()) == 50_500
-    assert "skew=true" in physical_plan(joined) and "ReusedExchange" in physical_plan(joined)
+    joined = economics.subscriber_tier_join(spark, str(tmp_path))
+    rows_per_task = dict(joined.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect())
+    assert sum(rows_per_task.values()) == 1_000_500
+    assert max(rows_per_task.values()) < 300_000

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from growthloom.functions import draws
-from growthloom.operators import sampling
+from growthloom.operators import copies, sampling
 from growthloom.operators.ranking import running_totals
 from growthloom.plans import profiling
 from growthloom.sources.schemas import SUBSCRIBERS
@@ -60,11 +60,18 @@ def test_split_is_exact_even_and_independent_of_layout(spark, larger_dir):
     assert sorted(sampling.exact_split(shuffled, "subid", 0.33).collect()) == rows
 
 
-def test_row_keys_tell_copies_apart_however_they_are_chunked(spark):
+@pytest.mark.parametrize("copies_per_chunk", [1, 7, 1000])
+def test_copies_come_back_numbered_however_they_are_chunked(spark, copies_per_chunk):
+    counted = spark.range(1, 16).selectExpr("id", "id AS copies")
+    expected = [(key, copy) for key in range(1, 16) for copy in range(1, key + 1)]
+    assert sorted(copies.repeat_copies(counted, copies_per_chunk).collect()) == expected
+
+
+def test_row_keys_tell_copies_apart_in_any_row_order(spark):
     rows = spark.range(90).selectExpr("IF(id < 30, NULL, id DIV 2) AS a", "IF(id < 30, 15, NULL) AS b")
-    whole, chunked = (sampling.with_row_key(rows, size).collect() for size in (1000, 7))
+    whole, shuffled = (copies.with_row_key(layout).collect() for layout in (rows, rows.repartition(3)))
     assert len({row.row_key for row in whole}) == 90
-    assert Counter(whole) == Counter(chunked)
+    assert Counter(whole) == Counter(shuffled)
     assert Counter(row[:2] for row in whole) == Counter(map(tuple, rows.collect()))
 
 

@@ -1,5 +1,6 @@
 import math
 from datetime import datetime
+from itertools import product
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -17,7 +18,10 @@ from tests.support import assert_same_rows, rows_of
 
 
 def test_csv_keeps_every_value(spark, tmp_path):
-    texts = [*STRAY_TEXT, None, '"', '""', "\r", "\n", "\t", "#", "x\\", "\\N", "null", "NaN", "\0"]
+    # Every short string of the characters that CSV treats specially, made up for the test.
+    special = ['"', ",", "\\", "\r", "\n", "\t", " ", "#", "\0", "\N{BYTE ORDER MARK}", "N"]
+    texts = ["".join(letters) for length in range(1, 5) for letters in product(special, repeat=length)]
+    texts += [*STRAY_TEXT, None, "null", "NaN"]
     numbers = [0.1 + 0.2, -0.0, 5e-324, 1.7976931348623157e308, math.inf, -math.inf, math.nan, None]
     moment = datetime(2020, 3, 8, 2, 30, 0, 123456)
     rows = [(text, numbers[index % len(numbers)], moment, text) for index, text in enumerate(texts)]
