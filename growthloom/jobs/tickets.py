@@ -12,10 +12,11 @@ from growthloom.operators import ticket_segments
 from growthloom.operators.baskets import build_baskets, store_positions
 from growthloom.operators.segments import CLUSTERS, find_clusters
 from growthloom.operators.ticket_segments import BASKET_SPACE
+from growthloom.sources.folders import replacing_writer
 from growthloom.sources.reports import save_reports
 from growthloom.sources.schemas import TICKET_LINES, ddl
 from growthloom.sources.tables import read_input, small_table
-from growthloom.sources.workspace import cached, checkpointed
+from growthloom.sources.workspace import cached
 
 log = logging.getLogger(__name__)
 
@@ -45,14 +46,18 @@ def fit_ticket_mixture(
 ) -> DataFrame:
     """Give each ticket soft memberships in a Gaussian mixture of items and hour, numbered by mean hour.
 
-    Writes ``mixture`` (weights, means and convergence) and ``component_profile``. Returns the memberships.
+    Writes ``memberships`` (Parquet; returned), ``mixture`` (weights, means and convergence) and
+    ``component_profile``.
     """
-    baskets = checkpointed(build_baskets(read_input(spark, lines_path, TICKET_LINES)))
-    with distinct_points(baskets, BASKET_SPACE) as points:
-        mixture = fit_mixture(points, components).numbered_by(BASKET_SPACE.names.index("order_hour"))
+    path = f"{output_dir}/memberships"
+    with cached(build_baskets(read_input(spark, lines_path, TICKET_LINES))) as baskets:
+        with distinct_points(baskets, BASKET_SPACE) as points:
+            mixture = fit_mixture(points, components).numbered_by(BASKET_SPACE.names.index("order_hour"))
+        memberships = mixture.with_memberships(baskets, BASKET_SPACE)
+        replacing_writer(memberships, path).parquet(path)
     if not mixture.converged:
         log.warning("The Gaussian mixture did not converge")
-    tagged = mixture.with_memberships(baskets, BASKET_SPACE)
+    tagged = spark.read.schema(memberships.schema).parquet(path)
     save_reports(
         output_dir,
         mixture=_mixture_table(spark, mixture),

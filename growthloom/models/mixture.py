@@ -12,6 +12,7 @@ from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from growthloom.functions.sql import array_sql, literal, quoted
 from growthloom.models.encoding import FeatureSpace
@@ -50,21 +51,17 @@ class Mixture:
 
     def with_memberships(self, df: DataFrame, space: FeatureSpace) -> DataFrame:
         """Add the probabilities ``p0``, ``p1``... and the most probable ``component``, ties to the lower."""
-        densities = []
-        for peak, mean, whitener in self.density_terms():
-            offsets = space.offset_sql(mean)
-            scores = [" + ".join(f"{literal(w)} * {x}" for w, x in zip(axis, offsets)) for axis in whitener.T]
-            densities.append(f"{literal(peak)} - ({' + '.join(f'pow({z}, 2)' for z in scores)}) / 2")
-        numbers = range(len(densities))
-        total = " + ".join(f"_odds[{number}]" for number in numbers)
+        log_densities = array_sql(_log_density_sql(space, *term) for term in self.density_terms())
+        logs, odds, numbers = F.col("_logs"), F.col("_odds"), range(len(self.weights))
+        total = sum(odds[number] for number in numbers)
         return (
             space.encode(df, "*")
-            .selectExpr("*", f"{array_sql(densities)} AS _logs")
-            .selectExpr("*", f"{array_sql(f'exp(_logs[{n}] - array_max(_logs))' for n in numbers)} AS _odds")
-            .selectExpr(
+            .withColumn("_logs", F.expr(log_densities))
+            .withColumn("_odds", F.array(*(F.exp(logs[number] - F.array_max(logs)) for number in numbers)))
+            .select(
                 *map(quoted, df.columns),
-                *(f"_odds[{number}] / ({total}) AS p{number}" for number in numbers),
-                "int(array_position(_odds, array_max(_odds))) - 1 AS component",
+                *((odds[number] / total).alias(f"p{number}") for number in numbers),
+                (F.array_position(odds, F.array_max(odds)) - 1).cast("int").alias("component"),
             )
         )
 
@@ -121,3 +118,12 @@ def _expected_moments(features: np.ndarray, weights: np.ndarray, terms: list) ->
         offsets = np.column_stack([np.ones(len(features)), features - mean])
         parts.append(((offsets.T * shares) @ offsets).ravel())
     return np.concatenate(parts)
+
+
+def _log_density_sql(space: FeatureSpace, peak: float, mean: np.ndarray, whitener: np.ndarray) -> str:
+    """One component's weighted log-density at a compact row."""
+    offsets, squares = space.offset_sql(mean), []
+    for axis in whitener.T:
+        score = " + ".join(f"{literal(weight)} * {offset}" for weight, offset in zip(axis, offsets))
+        squares.append(f"pow({score}, 2)")
+    return f"{literal(peak)} - ({' + '.join(squares)}) / 2"

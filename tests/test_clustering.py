@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 
 from growthloom.models.encoding import FeatureSpace
-from growthloom.models.kmeans import CORESET_SIZE
+from growthloom.models.kmeans import CORESET_SIZE, fit_kmeans
 from growthloom.models.mixture import fit_mixture
 from growthloom.models.points import distinct_points
 from growthloom.operators import segments
@@ -101,6 +101,16 @@ def test_a_rare_distant_cluster_is_found_whatever_the_layout(spark):
     assert fits[0].means == pytest.approx(fits[1].means, rel=1e-9)
 
 
+def test_a_fit_survives_the_loss_of_its_cached_points(spark):
+    rows = spark.range(20_000).selectExpr("id % 97 AS a", "id % 89 AS b")
+    with distinct_points(rows, PLANE) as points:
+        before = fit_kmeans(points, [2])[0, 2]
+        [cache] = spark.sparkContext._jsc.getPersistentRDDs().values()
+        cache.unpersist(True)
+        after = fit_kmeans(points, [2])[0, 2]
+    assert (after.means == before.means).all() and after.sizes.sum() == 20_000
+
+
 def test_the_coreset_stays_small_and_keeps_the_total_weight(spark):
     rows = spark.range(150_000).selectExpr("IF(id % 3 = 0, 0, id) AS a", "0 AS b")
     with distinct_points(rows, PLANE) as points:
