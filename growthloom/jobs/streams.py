@@ -1,4 +1,4 @@
-"""Following a folder of arriving Parquet files.
+"""Following a folder of arriving Parquet files, or ``csv`` files with exactly the declared columns.
 
 These jobs process what has arrived and end, which suits a scheduler. Given an interval such as ``1 minute``
 as ``every``, they keep running instead. Either way, the next start resumes from the output folder.
@@ -15,7 +15,12 @@ from growthloom.streaming.monitors import MONITORS
 
 
 def follow(
-    spark: SparkSession, monitor: str, inbox_path: str, output_dir: str, every: str | None = None
+    spark: SparkSession,
+    monitor: str,
+    inbox_path: str,
+    output_dir: str,
+    every: str | None = None,
+    csv: bool = False,
 ) -> DataFrame:
     """Keep a monitor current: trial-verdicts, channel-credit, ticket-segments or hourly-demand.
 
@@ -24,7 +29,7 @@ def follow(
     if monitor not in MONITORS:
         raise ValueError(f"the monitor must be one of {list(MONITORS)}, not {monitor!r}")
     chosen = MONITORS[monitor]
-    chosen.start(stream_input(spark, inbox_path, chosen.source), output_dir, every).awaitTermination()
+    chosen.start(stream_input(spark, inbox_path, chosen.source, csv), output_dir, every).awaitTermination()
     return chosen.current(spark, output_dir)
 
 
@@ -34,6 +39,7 @@ def follow_offers(
     inbox_path: str,
     output_dir: str,
     every: str | None = None,
+    csv: bool = False,
     threshold: float = offers.OFFER_THRESHOLD,
 ) -> DataFrame:
     """Score arriving customers with a churn model fitted on the history, and flag who gets the offer.
@@ -41,6 +47,6 @@ def follow_offers(
     Writes ``model`` (fitted only once), ``offers`` (returned) and ``checkpoint``.
     """
     offers.save_model(read_input(spark, history_path, CHURN_CUSTOMERS), output_dir)
-    arriving = stream_input(spark, inbox_path, CHURN_CUSTOMERS)
+    arriving = stream_input(spark, inbox_path, CHURN_CUSTOMERS, csv)
     offers.start(arriving, output_dir, every, threshold).awaitTermination()
     return offers.current(spark, output_dir)

@@ -96,6 +96,8 @@ def customers_where(**conditions: str) -> list[Column]:
 
 def roc_points(scored: DataFrame, thresholds_pct: Sequence[int] = ROC_THRESHOLDS_PCT) -> DataFrame:
     """Confusion counts and rates when scores strictly above each whole-percent threshold predict churn."""
+    if not set(thresholds_pct) <= set(range(101)):
+        raise ValueError(f"thresholds must be whole percents from 0 to 100, not {thresholds_pct}")
     outcomes = customers_where(
         tn="NOT churned AND threshold_pct > exceeded",
         fp="NOT churned AND threshold_pct <= exceeded",

@@ -31,6 +31,11 @@ class Offer:
     stayer_acceptance_pct: int = 100
     full_price: float = 10.0
 
+    def __post_init__(self) -> None:
+        percents = {self.threshold_pct, self.discount_pct, self.acceptance_pct, self.stayer_acceptance_pct}
+        if not percents <= set(range(101)):
+            raise ValueError("the terms of an offer must be whole percents from 0 to 100")
+
     @property
     def reduced_price(self) -> float:
         """What a customer pays after accepting."""

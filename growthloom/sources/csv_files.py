@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from growthloom.functions.sql import literal, quoted
@@ -31,7 +31,7 @@ _NULL_STAND_IN = chr(0xFFFF) * 3
 
 def read_csv(spark: SparkSession, path: str, columns: Mapping[str, str]) -> DataFrame:
     """Read files that hold exactly ``columns``, failing on another header or a value of another type."""
-    return _reader(spark, columns).csv(path)
+    return spark.read.schema(ddl(columns)).options(**read_options(columns)).csv(path)
 
 
 def read_csv_table(spark: SparkSession, path: str, table: Table) -> DataFrame:
@@ -44,7 +44,8 @@ def read_csv_table(spark: SparkSession, path: str, table: Table) -> DataFrame:
     names = table.match(headers)
     declared = {header: table.type_of(names.get(header)) for header in headers}
     whole = [header for header, data_type in declared.items() if data_type == "int"]
-    reader = _reader(spark, declared).schema(ddl({**declared, **dict.fromkeys(whole, "string")}))
+    schema = ddl({**declared, **dict.fromkeys(whole, "string")})
+    reader = spark.read.schema(schema).options(**read_options(declared))
     return reader.csv(path).selectExpr(
         *(
             f"{_whole_number_sql(header) if header in whole else quoted(header)} AS {quoted(name)}"
@@ -75,15 +76,15 @@ def read_indexed_csv(spark: SparkSession, path: str, columns: Mapping[str, str])
     return read_csv(spark, path, {SAVED_INDEX: "bigint", **columns}).selectExpr(*values)
 
 
-def _reader(spark: SparkSession, columns: Mapping[str, str]) -> DataFrameReader:
-    """Headers are checked against ``columns`` unless the first is blank, which Spark cannot check."""
-    return spark.read.schema(ddl(columns)).options(
+def read_options(columns: Mapping[str, str]) -> dict[str, object]:
+    """Reader options for files with these columns. Spark checks their headers, unless the first is blank."""
+    return {
         **_DIALECT,
-        mode="FAILFAST",
-        nullValue=_NULL_STAND_IN,
-        multiLine="string" in columns.values(),
-        enforceSchema=SAVED_INDEX in columns,
-    )
+        "mode": "FAILFAST",
+        "nullValue": _NULL_STAND_IN,
+        "multiLine": "string" in columns.values(),
+        "enforceSchema": SAVED_INDEX in columns,
+    }
 
 
 def _whole_number_sql(header: str) -> str:

@@ -10,7 +10,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from growthloom.functions.sql import quoted
-from growthloom.sources.csv_files import read_csv_table
+from growthloom.sources.csv_files import read_csv_table, read_options
 from growthloom.sources.folders import is_folder
 from growthloom.sources.schemas import Table, ddl
 
@@ -42,13 +42,17 @@ def read_input(spark: SparkSession, path: str, table: Table) -> DataFrame:
     )
 
 
-def stream_input(spark: SparkSession, path: str, table: Table, files_per_batch: int = 1000) -> DataFrame:
-    """The Parquet files that arrive in a folder, or a single file, as a stream under the declared schema."""
+def stream_input(
+    spark: SparkSession, path: str, table: Table, csv: bool = False, files_per_batch: int = 1000
+) -> DataFrame:
+    """The files that arrive in a folder, or a single file, as a stream under the declared schema.
+
+    They are Parquet, or else headered ``csv`` with exactly the declared columns.
+    """
     reader = spark.readStream.schema(ddl(table.columns)).option("maxFilesPerTrigger", files_per_batch)
-    if is_folder(spark, path):
-        return reader.parquet(path)
+    reader = reader.format("csv").options(**read_options(table.columns)) if csv else reader.format("parquet")
     # A file stream takes a folder or a pattern, so a single file is named by a pattern that matches only it.
-    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
+    return reader.load(path if is_folder(spark, path) else f"{path[:-1]}[{path[-1]}]")
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

@@ -2,6 +2,7 @@ import numpy as np
 import pytest
 
 from growthloom.operators import retention
+from growthloom.operators.churn import roc_points
 from growthloom.operators.retention import Offer
 from growthloom.plans import churn
 from growthloom.sources.tables import small_table
@@ -123,6 +124,13 @@ def test_best_threshold_per_discount(spark, awkward_dir, scored):
     assert_same_rows(churn.best_threshold_per_discount(spark, awkward_dir), expected)
 
 
+def test_shares_are_not_mistaken_for_percents(spark):
+    with pytest.raises(ValueError, match="whole percents"):
+        Offer(discount_pct=0.3)
+    with pytest.raises(ValueError, match="whole percents"):
+        roc_points(spark.range(1), [0.5])
+
+
 def test_sweeps_pass_through_the_impact_of_any_offer(spark):
     rows = [(key, key % 2, key % 101 / 100) for key in range(600)]
     customers = small_table(spark, rows, "subid long, churn_tf int, score_own double")

@@ -3,8 +3,10 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from growthloom.jobs.streams import follow
 from growthloom.plans import streams, streams_sql
-from growthloom.sources.schemas import CHURN_CUSTOMERS
+from growthloom.sources.csv_files import write_csv
+from growthloom.sources.schemas import CHURN_CUSTOMERS, JOURNEYS
 from growthloom.sources.tables import read_table, stream_input
 from growthloom.streaming import offers
 from growthloom.streaming.monitors import MONITORS
@@ -59,6 +61,31 @@ def test_monitor_survives_batching_and_a_crash(spark, awkward_dir, tmp_path, nam
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
+def test_a_monitor_follows_csv_files(spark, awkward_dir, tmp_path):
+    inbox, output = str(tmp_path / "inbox"), str(tmp_path / "output")
+    write_csv(read_table(spark, awkward_dir, JOURNEYS).repartition(3), inbox)
+    credit = follow(spark, "channel-credit", inbox, output, csv=True)
+    assert_same_rows(credit, run_sql(awkward_dir, streams_sql.STREAM_CHANNEL_ATTRIBUTION))
+
+
+def test_a_monitor_with_an_interval_picks_up_files_while_it_runs(spark, awkward_dir, tmp_path):
+    inbox, output, monitor = tmp_path / "inbox", str(tmp_path / "output"), MONITORS["channel-credit"]
+    inbox.mkdir()
+    rows = load_rows(awkward_dir, JOURNEYS)
+    query = monitor.start(stream_input(spark, str(inbox), JOURNEYS), output, every="200 milliseconds")
+    try:
+        for part in range(2):
+            pq.write_table(as_arrow(JOURNEYS, rows[part::2]), tmp_path / "arriving")
+            (tmp_path / "arriving").rename(inbox / f"part-{part}.parquet")
+            # The first call may return for a look at the folder that began before the file arrived.
+            query.processAllAvailable()
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    expected = run_sql(awkward_dir, streams_sql.STREAM_CHANNEL_ATTRIBUTION)
+    assert_same_rows(monitor.current(spark, output), expected)
+
+
 def test_offers_survive_a_crash_and_keep_their_first_model(spark, awkward_dir, sample_dir, tmp_path):
     histories = iter([awkward_dir, sample_dir])
 
