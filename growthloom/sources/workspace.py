@@ -16,6 +16,8 @@ from growthloom.sources.folders import exists, touch
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 MAX_BROADCAST_BYTES = 64 * 2**20
 
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that ``spark.checkpoint.dir`` names. Only a local session may do without one."""
@@ -42,6 +44,22 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def staged(df: DataFrame, label: str) -> DataFrame:
+    """Like ``checkpointed``, for a large result: it is kept as Parquet, so readers skip unneeded columns.
+
+    The shuffle files that led to it are released as soon as it is written.
+    """
+    spark = df.sparkSession
+    path = new_run_folder(spark, label)
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        df.write.parquet(path, compression="zstd")
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep ``df`` in memory or on disk within the block. Lost partitions are recomputed."""
