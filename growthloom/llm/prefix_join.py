@@ -55,22 +55,24 @@ def _postings(groups: DataFrame, threshold: Fraction) -> DataFrame:
 
 
 def _hub_pairs(members: DataFrame, groups: DataFrame, threshold: Fraction) -> DataFrame:
-    """Members with their group's leader, and leaders with each element's most tolerant and a random group."""
+    """Members with their own leader, and those of each element's most tolerant and of a random group."""
     size = F.col("size")
     self_linking = groups.where(size <= _largest_partner(F.col("n_shared"), size, threshold))
     within = members.join(self_linking, "group").select(*named(a=F.col("leader"), b=F.col("node")))
 
-    postings = _postings(groups.drop("group"), threshold)
+    postings = _postings(groups, threshold)
     entry, draw = F.struct("leader", "size", "largest"), F.xxhash64("leader")
     tolerant = F.max_by(entry, F.struct(F.col("largest") / F.col("size"), draw))
     hubs = postings.where("size <= largest").groupBy("element")
     hubs = hubs.agg(F.array_distinct(F.array(tolerant, F.max_by(entry, draw))).alias("hubs"))
-    between = (
+    group_hubs = (
         postings.join(staged(hubs, "hubs"), "element")
         .withColumn("hub", F.explode("hubs"))
         .where("size <= hub.largest AND hub.size <= largest")
-        .select(*named(a=F.col("hub.leader"), b=F.col("leader")))
+        .select("group", F.col("hub.leader").alias("a"))
+        .distinct()
     )
+    between = members.join(group_hubs, "group").select("a", F.col("node").alias("b"))
     return within.unionByName(between).where("a != b").distinct()
 
 
