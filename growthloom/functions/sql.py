@@ -8,11 +8,13 @@ from __future__ import annotations
 
 import math
 import re
+import zlib
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import date, datetime
 from numbers import Integral, Real
 
 _PLAIN_TEXT = re.compile(r"[A-Za-z0-9_ :]*")
+_LEVELS_PER_SEARCH = 128
 
 
 def quoted(name: str) -> str:
@@ -66,5 +68,20 @@ def finite_sql(name: str, otherwise: float | None = None) -> str:
 
 
 def level_code_sql(name: str, levels: Sequence) -> str:
-    """The position of a column's value among ``levels``, counted from 1; 0 if it is not there."""
-    return f"int(coalesce(array_position({literal(levels)}, {quoted(name)}), 0))" if levels else "0"
+    """The position of a column's value among ``levels``, counted from 1; 0 if it is not there.
+
+    Many texts or whole numbers are laid out as a hash table, so that a row searches only a few of them.
+    """
+    if not levels:
+        return "0"
+    n_slots = math.ceil(len(levels) / _LEVELS_PER_SEARCH)
+    if n_slots == 1 or type(levels[0]) not in (str, int):
+        return f"int(coalesce(array_position({literal(levels)}, {quoted(name)}), 0))"
+    values, codes = [[] for _ in range(n_slots)], [[0] for _ in range(n_slots)]
+    for code, level in enumerate(levels, 1):
+        number = zlib.crc32(str(level).encode()) % n_slots
+        values[number].append(level)
+        codes[number].append(code)
+    slot = f"int(crc32(string({quoted(name)})) % {n_slots})"
+    position = f"int(array_position({literal(values)}[{slot}], {quoted(name)}))"
+    return f"coalesce({literal(codes)}[{slot}][{position}], 0)"

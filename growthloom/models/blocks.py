@@ -1,15 +1,15 @@
 """Matrix statistics of a whole table, for work too wide for column expressions.
 
-Tasks expand Arrow batches of compact rows into small dense blocks and fold them into one array each. The
-arrays are merged in a tree, so no process ever receives more than ``FAN_IN`` of them. Tasks keep no state
-and can be retried freely.
+Tasks cut Arrow batches of numeric rows into small blocks and fold them into one array each. The arrays are
+merged in a tree, so no process ever receives more than ``FAN_IN`` of them, and fewer if they are large. Tasks
+keep no state and can be retried freely.
 """
 
 from __future__ import annotations
 
 import io
 import math
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator
 from functools import reduce
 
 import numpy as np
@@ -22,51 +22,40 @@ import growthloom
 FAN_IN = 64
 MAX_BLOCK_ROWS = 2500
 MAX_BLOCK_CELLS = 2**22
+MAX_MERGED_CELLS = 2**25
 
 _PARTIALS = "slot bigint, summary binary"
 
 # Task code travels with its job, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(growthloom)
 
-Summarise = Callable[[np.ndarray, np.ndarray], np.ndarray]
+Summarise = Callable[[np.ndarray], np.ndarray]
 Merge = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
-def expand(rows: pa.RecordBatch | pa.Table, boundaries: Sequence[int]) -> tuple[np.ndarray, np.ndarray]:
-    """Compact rows as a dense feature matrix, with NaN for null, and a matrix of their extra columns."""
-    columns = [column.to_numpy(zero_copy_only=False) for column in rows.columns]
-    n_measures, n_compact = boundaries[0], boundaries[0] + len(boundaries) - 1
-    features = np.zeros((rows.num_rows, boundaries[-1]))
-    for index, values in enumerate(columns[:n_measures]):
-        features[:, index] = values
-    for start, codes in zip(boundaries, columns[n_measures:n_compact]):
-        coded = np.flatnonzero(codes)
-        features[coded, start + codes[coded] - 1] = 1.0
-    extra = np.array(columns[n_compact:], dtype=float).reshape(len(columns) - n_compact, rows.num_rows)
-    return features, extra.T
-
-
 def fold_blocks(
-    compact: DataFrame,
-    boundaries: Sequence[int],
+    rows: DataFrame,
     summarise: Summarise,
     merge: Merge = np.add,
-    working_width: int = 0,
     partitions: int | None = None,
+    working_width: int = 1,
+    summary_cells: int = 1,
     fan_in: int = FAN_IN,
 ) -> np.ndarray | None:
-    """Merge ``summarise(features, extra)`` over all blocks of rows; None if there are no rows.
+    """Merge ``summarise(block)`` over all blocks of rows, with NaN for null; None if there are no rows.
 
-    ``working_width`` is the number of values per row that ``summarise`` holds, where that exceeds the number
-    of features. Giving the known number of ``partitions`` saves planning the input twice.
+    ``working_width`` is the number of values per row that ``summarise`` holds, and ``summary_cells`` about
+    how many it returns. Giving the known number of ``partitions`` saves planning the input twice.
     """
-    block_rows = min(MAX_BLOCK_ROWS, math.ceil(MAX_BLOCK_CELLS / max(boundaries[-1], working_width)))
+    block_rows = min(MAX_BLOCK_ROWS, math.ceil(MAX_BLOCK_CELLS / working_width))
+    fan_in = max(min(fan_in, MAX_MERGED_CELLS // summary_cells), 2)
 
     def fold_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = None
         for batch in batches:
+            matrix = np.array([column.to_numpy(zero_copy_only=False) for column in batch.columns], float).T
             for start in range(0, batch.num_rows, block_rows):
-                summary = summarise(*expand(batch.slice(start, block_rows), boundaries))
+                summary = summarise(matrix[start : start + block_rows])
                 total = summary if total is None else merge(total, summary)
         if total is not None:
             yield pa.record_batch({"slot": [TaskContext.get().partitionId()], "summary": [_to_bytes(total)]})
@@ -75,8 +64,8 @@ def fold_blocks(
         slot = partials["slot"][0].as_py() // fan_in
         return pa.table({"slot": [slot], "summary": [_to_bytes(_merge_in_order(partials, merge))]})
 
-    partials = compact.mapInArrow(fold_partition, _PARTIALS)
-    remaining = partitions or compact.rdd.getNumPartitions()
+    partials = rows.mapInArrow(fold_partition, _PARTIALS)
+    remaining = partitions or rows.rdd.getNumPartitions()
     while remaining > fan_in:
         groups = partials.selectExpr("*", f"slot DIV {fan_in} AS parent").groupBy("parent")
         partials, remaining = groups.applyInArrow(fold_group, _PARTIALS), math.ceil(remaining / fan_in)

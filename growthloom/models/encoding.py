@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import re
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from growthloom.functions.sql import aliased, array_sql, finite_sql, level_code_sql, literal, quoted
+from growthloom.operators.levels import distinct_levels
 
 
 @dataclass(frozen=True)
@@ -17,11 +19,12 @@ class FeatureSpace:
     """The ``measures`` (numeric or boolean columns) and the ``levels`` of the category columns.
 
     A measure that is not finite takes the value ``missing``. Rows travel through Spark with one small code
-    per category; indicators are spelt out only inside tasks and in saved tables.
+    per category; indicators are spelt out only inside tasks and in saved tables. Levels may be
+    left as None until the space is ``completed_from`` some rows.
     """
 
     measures: Sequence[str]
-    levels: Mapping[str, Sequence] = field(default_factory=dict)
+    levels: Mapping[str, Sequence | None] = field(default_factory=dict)
     missing: float | None = 0.0
 
     @property
@@ -60,6 +63,11 @@ class FeatureSpace:
             headers[header.casefold()] = header
         return list(headers.values())
 
+    def completed_from(self, df: DataFrame) -> FeatureSpace:
+        """The same space, with the levels that occur in ``df`` for each category that was left open."""
+        found = {name: distinct_levels(df, name) for name, levels in self.levels.items() if levels is None}
+        return replace(self, levels={**self.levels, **found})
+
     def encode(self, df: DataFrame, *extra: str) -> DataFrame:
         """The compact form of ``df``, followed by the ``extra`` expressions."""
         codes = [level_code_sql(column, levels) for column, levels in self.levels.items()]
@@ -75,14 +83,19 @@ class FeatureSpace:
         features = aliased(dict(zip(self.headers, [*self.measure_sql, *indicators])))
         return df.selectExpr(*map(quoted, before), *features, *map(quoted, after))
 
-    def with_nearest(self, df: DataFrame, centres: Sequence[Sequence[float]], name: str) -> DataFrame:
-        """Add the number of the nearest centre by Euclidean distance. Ties go to the lower number."""
+    def with_nearest(
+        self, df: DataFrame, centres: Sequence[Sequence[float]], name: str, distance_name: str | None = None
+    ) -> DataFrame:
+        """Add the number of the nearest centre, ties to the lower, and optionally its Euclidean distance."""
         distances = [
             f"named_struct('distance', {self._distance_sql(np.asarray(centre, float))}, 'number', {number})"
             for number, centre in enumerate(centres)
         ]
-        nearest = f"array_min({array_sql(distances)}).number AS {quoted(name)}"
-        return self.encode(df, "*").selectExpr(*map(quoted, df.columns), nearest)
+        added = {name: "_nearest.number"}
+        if distance_name:
+            added[distance_name] = "sqrt(greatest(_nearest.distance, 0D))"
+        compared = self.encode(df, "*").withColumn("_nearest", F.expr(f"array_min({array_sql(distances)})"))
+        return compared.selectExpr(*map(quoted, df.columns), *aliased(added))
 
     def offset_sql(self, location: Sequence[float]) -> list[str]:
         """How far each measure of a compact row lies from a location."""

@@ -1,31 +1,36 @@
 """K-means for many starts, cluster counts and row subsets in the same passes over the data.
 
 Fitting one model at a time, an elbow search reads the table thousands of times. Here each pass moves the
-centres of all unfinished runs at once. Runs start from seeds that were first settled on a small coreset, so a
-handful of passes over all points suffices.
+centres of all unfinished runs at once. Every run takes every step on all points, until it has settled.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+import logging
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, replace
 from functools import partial
-from itertools import cycle, islice
+from itertools import batched, cycle, islice
 from typing import NamedTuple
 
 import numpy as np
 
-from growthloom.models.points import Coreset, Points
-from growthloom.models.seeding import merged_starts, spread_starts
+from growthloom.models.points import Block, Points
+from growthloom.models.seeding import merged_starts, spread_starts, weighted_candidates
+from growthloom.settings import require_memory
 
 STARTS = 10
-CORESET_SIZE = 4096
-MAX_STEPS = 300
-CATCH_UP_STEPS = 10
+MAX_STEPS = 1000
 
 # A run has settled once moving its centres would lower its sum of squares by no more than this share.
-LABELLING_TOLERANCE = 1e-5
-CURVE_TOLERANCE = 5e-4
+TOLERANCE = 1e-5
+# The share of its last move that a centre makes again. It about halves the number of passes.
+MOMENTUM = 0.7
+
+_CELLS_PER_PASS = 2**22
+_COPIES_OF_CENTRES = 4
+
+log = logging.getLogger(__name__)
 
 # The position of a subset of the rows, and a number of clusters.
 Problem = tuple[int, int]
@@ -70,10 +75,6 @@ class Clustering:
         """Whether moving the centres to the means would gain no more than this share of the inertia."""
         return self.drifts.sum() <= tolerance * self.inertia or (tolerance > 0 and self.inertia == 0)
 
-    def trails(self, leader: Clustering) -> bool:
-        """Whether this fit improves too slowly to overtake the leader."""
-        return self.inertia - CATCH_UP_STEPS * self.drifts.sum() > leader.inertia
-
     def numbered_by(self, feature: int) -> Clustering:
         """The same clusters in order of one feature's mean, then of the others; empty clusters come last."""
         order = np.lexsort([*self.means.T[::-1], self.means[:, feature], self.sizes == 0])
@@ -81,57 +82,56 @@ class Clustering:
 
 
 def fit_kmeans(
-    points: Points,
-    cluster_counts: Sequence[int],
-    starts: int = STARTS,
-    tolerance: float = LABELLING_TOLERANCE,
-    seed: int = 0,
+    points: Points, cluster_counts: Sequence[int], starts: int = STARTS, seed: int = 0
 ) -> dict[Problem, Clustering]:
-    """The best of ``starts`` runs on all points, for every subset and cluster count."""
-    coreset = points.coreset(CORESET_SIZE, seed)
-    seeded = seed_runs(coreset, cluster_counts, starts, seed)
-    warmed = [Run(run.subset, fit.means) for run, fit in zip(seeded, settle(coreset, seeded, tolerance))]
-    return best_fits(warmed, settle(points, warmed, tolerance, racing=True))
+    """The best of ``starts`` settled runs on all points, for every subset and cluster count."""
+    runs = seed_runs(points, cluster_counts, starts, seed)
+    return best_fits(runs, settle(points, runs, TOLERANCE, MOMENTUM))
 
 
 def seed_runs(
-    coreset: Coreset, cluster_counts: Sequence[int], starts: int = STARTS, seed: int = 0
+    points: Points, cluster_counts: Sequence[int], starts: int = STARTS, seed: int = 0
 ) -> list[Run]:
     """``starts`` runs for every subset and cluster count, seeded in the two ways by turns."""
+    n_centres = points.n_subsets * starts * sum(cluster_counts)
+    needed = 8 * _COPIES_OF_CENTRES * n_centres * points.width
+    require_memory(points.spark, needed, f"{n_centres} centres with {points.width} features")
+    candidates, subset_weights = weighted_candidates(points)
     random = np.random.default_rng(seed)
     runs = []
-    for subset, weights in enumerate(coreset.weights.T):
+    for subset, weights in enumerate(subset_weights.T):
         for choose in islice(cycle([spread_starts, merged_starts]), starts):
-            chosen = choose(coreset.features, weights, cluster_counts, random)
-            runs += [Run(subset, centres) for centres in chosen]
+            chosen = choose(candidates, weights, cluster_counts, random)
+            runs += [Run(subset, centres + points.origin) for centres in chosen]
     return runs
 
 
 def settle(
-    points: Points | Coreset, runs: Sequence[Run], tolerance: float = 0.0, racing: bool = False
+    points: Points, runs: Sequence[Run], tolerance: float = 0.0, momentum: float = 0.0
 ) -> list[Clustering]:
     """Lloyd's algorithm for every run. Ties go to the lower centre.
 
-    With a tolerance of 0 a run ends when no row changes its cluster. When ``racing``, it also ends once it
-    trails the best run of its problem by more than ``CATCH_UP_STEPS`` steps at its current pace.
+    With a tolerance of 0 a run ends when no row changes its cluster. A step with ``momentum`` that
+    overshoots is taken again without it, so no run ever gets worse.
     """
     fits: dict[int, Clustering] = {}
-    active = dict(enumerate(runs))
-    for _ in range(MAX_STEPS + 1):
-        moving = list(active.values())
-        tallies = points.total(partial(_tally, runs=moving), sum(len(run.centres) for run in moving))
-        for (number, run), tally in zip(active.items(), _split_by_run(tallies, moving)):
-            fits[number] = _summarise(run.centres, tally)
-        leaders = best_fits(runs, list(fits.values()))
-        active = {
-            number: Run(run.subset, fits[number].means)
-            for number, run in active.items()
-            if not fits[number].has_settled(tolerance)
-            and not (racing and fits[number].trails(leaders[run.problem]))
-        }
+    active = {number: Run(run.subset, run.centres - points.origin) for number, run in enumerate(runs)}
+    for _ in range(MAX_STEPS):
+        moving, active = active, {}
+        for (number, run), fit in zip(moving.items(), _partitions(points, list(moving.values()))):
+            last = fits.get(number, fit)
+            if fit.inertia > last.inertia and (run.centres != last.means).any():
+                active[number] = Run(run.subset, last.means)
+                continue
+            fits[number] = fit
+            if not fit.has_settled(tolerance):
+                active[number] = Run(run.subset, fit.means + momentum * (fit.means - last.means))
         if not active:
             break
-    return list(fits.values())
+    else:
+        log.warning("%d of %d k-means runs had not settled after %d steps", len(active), len(runs), MAX_STEPS)
+    origin = points.origin
+    return [replace(fit, centres=fit.centres + origin, means=fit.means + origin) for fit in fits.values()]
 
 
 def best_fits(runs: Sequence[Run], fits: Sequence[Clustering]) -> dict[Problem, Clustering]:
@@ -143,19 +143,31 @@ def best_fits(runs: Sequence[Run], fits: Sequence[Clustering]) -> dict[Problem,
     return best
 
 
-def _tally(features: np.ndarray, weights: np.ndarray, runs: Sequence[Run]) -> np.ndarray:
+def _partitions(points: Points, runs: Sequence[Run]) -> Iterator[Clustering]:
+    """What each run's centres make of all points. Only very wide features take more than one pass."""
+    largest = max(run.centres.size for run in runs)
+    for together in batched(runs, max(_CELLS_PER_PASS // largest, 1)):
+        centres = np.vstack([run.centres for run in together])
+        bounds = np.cumsum([0, *(len(run.centres) for run in together)])
+        layout = [(run.subset, slice(start, end)) for run, start, end in zip(together, bounds, bounds[1:])]
+        tallies = points.total(partial(_tally, centres=centres, layout=layout), len(centres))
+        yield from (_summarise(run.centres, tallies[rows]) for run, (_, rows) in zip(together, layout))
+
+
+def _tally(block: Block, centres: np.ndarray, layout: Sequence[tuple[int, slice]]) -> np.ndarray:
     """For every centre of every run: squared norms, weight and coordinates, summed over its points."""
-    stacked = np.vstack([run.centres for run in runs])
-    moments = np.column_stack([np.einsum("ij,ij->i", features, features), np.ones(len(features)), features])
-    # A point's own squared norm is the same for every centre, so it is left out of the comparison.
-    distances = np.column_stack([(stacked**2).sum(axis=1), -2 * stacked]) @ moments[:, 1:].T
+    tallies = np.zeros((len(centres), 2 + centres.shape[1]))
     # Each run's rows of distances are overwritten with the weights that its centres attract.
-    attracted, points = distances, np.arange(len(features))
-    for run, rows in zip(runs, _split_by_run(distances, runs)):
-        nearest = _first_smallest_row(rows)
-        rows.fill(0.0)
-        rows[nearest, points] = weights[:, run.subset]
-    return attracted @ moments
+    attracted, points = block.excess_distances(centres), np.arange(len(block.rows))
+    for subset, rows in layout:
+        nearest, weights = rows.start + _first_smallest_row(attracted[rows]), block.weights[:, subset]
+        attracted[rows] = 0.0
+        attracted[nearest, points] = weights
+        for features, is_set in block.coded:
+            np.add.at(tallies, (nearest, 2 + features), weights * is_set)
+    moments = np.column_stack([block.norms, np.ones(len(points)), block.dense])
+    tallies[:, [0, 1, *(2 + block.columns)]] = attracted @ moments
+    return tallies
 
 
 def _first_smallest_row(rows: np.ndarray) -> np.ndarray:
@@ -164,10 +176,6 @@ def _first_smallest_row(rows: np.ndarray) -> np.ndarray:
     return len(rows) - ((rows == rows.min(axis=0)) * countdown[:, None]).max(axis=0)
 
 
-def _split_by_run(stacked: np.ndarray, runs: Sequence[Run]) -> list[np.ndarray]:
-    return np.split(stacked, np.cumsum([len(run.centres) for run in runs])[:-1])
-
-
 def _summarise(centres: np.ndarray, tally: np.ndarray) -> Clustering:
     squares, sizes, sums = tally[:, 0], tally[:, 1], tally[:, 2:]
     means = np.divide(sums, sizes[:, None], out=centres.astype(float), where=sizes[:, None] > 0)

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from growthloom.functions.sql import array_sql, literal, quoted
 from growthloom.models.encoding import FeatureSpace
-from growthloom.models.kmeans import CORESET_SIZE, LABELLING_TOLERANCE, best_fits, seed_runs, settle
-from growthloom.models.points import Coreset, Points
+from growthloom.models.kmeans import fit_kmeans
+from growthloom.models.points import Block, Points
 
 RIDGE = 1e-6
 
@@ -67,26 +67,25 @@ class Mixture:
 
 
 def fit_mixture(
-    points: Points, components: int = 3, tolerance: float = 1e-3, max_steps: int = 100, seed: int = 0
+    points: Points, components: int = 3, tolerance: float = 1e-3, max_steps: int = 500, seed: int = 0
 ) -> Mixture:
     """Fit all points until a step raises the mean log-likelihood by less than ``tolerance``.
 
-    The fit starts from the best of ten k-means partitions of a coreset, refined on that coreset.
+    The fit starts from the best of ten k-means partitions of all points.
     """
     if points.space.levels:
         raise ValueError("a Gaussian mixture takes measures only, no category indicators")
-    coreset = points.coreset(CORESET_SIZE, seed)
-    runs = seed_runs(coreset, [components], seed=seed)
-    centres = best_fits(runs, settle(coreset, runs, LABELLING_TOLERANCE))[0, components].means
+    centres = fit_kmeans(points, [components], seed=seed)[0, components].means - points.origin
     # With such narrow components, the first step gives every point wholly to its nearest centre.
     narrow = np.tile(RIDGE * np.eye(centres.shape[1]), (components, 1, 1))
     start = Mixture(np.full(components, 1 / components), centres, narrow)
     if len(points) == 0:
         return start
-    return _maximise(points, _maximise(coreset, start, tolerance / 100, 5 * max_steps), tolerance, max_steps)
+    fitted = _maximise(points, start, tolerance, max_steps)
+    return replace(fitted, means=fitted.means + points.origin)
 
 
-def _maximise(points: Points | Coreset, mixture: Mixture, tolerance: float, max_steps: int) -> Mixture:
+def _maximise(points: Points, mixture: Mixture, tolerance: float, max_steps: int) -> Mixture:
     previous = -math.inf
     for _ in range(max_steps):
         sums = points.total(partial(_expected_moments, terms=mixture.density_terms()))
@@ -109,8 +108,9 @@ def _maximise(points: Points | Coreset, mixture: Mixture, tolerance: float, max_
     return mixture
 
 
-def _expected_moments(features: np.ndarray, weights: np.ndarray, terms: list) -> np.ndarray:
+def _expected_moments(block: Block, terms: list) -> np.ndarray:
     """The log-likelihood, then each component's weighted sums of products of ``[1, x - mean]``, flattened."""
+    features, weights = block.dense, block.weights
     logs = np.array([peak - (((features - mean) @ axes) ** 2).sum(axis=1) / 2 for peak, mean, axes in terms])
     totals = np.logaddexp.reduce(logs, axis=0)
     parts = [[weights[:, 0] @ totals]]

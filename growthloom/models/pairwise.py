@@ -1,11 +1,12 @@
-"""The full correlation matrix of a feature space, where each pair uses the rows that have both features.
+"""The correlations of a feature space's measures with all its features, each over the rows that have both.
 
-A hundred features make five thousand pairs, too many for an aggregate each, and MLlib's matrix has no
-pairwise deletion. So tasks multiply null-masked blocks and their moments are merged.
+There are too many pairs for an aggregate each, and MLlib's matrix has no pairwise deletion. So tasks multiply
+null-masked blocks of the measures, sum them by the code of each category, and their moments are merged.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -13,8 +14,19 @@ from pyspark.sql import DataFrame
 
 from growthloom.models.blocks import fold_blocks
 from growthloom.models.encoding import FeatureSpace
+from growthloom.settings import require_memory
 
-MAX_FEATURES = 1000
+
+class MeasureCorrelations(NamedTuple):
+    """Pair ``counts`` and Pearson ``correlations``, NaN for a constant, by feature and measure.
+
+    ``level_counts`` are the rows that set each indicator, out of ``n_rows``.
+    """
+
+    counts: np.ndarray
+    correlations: np.ndarray
+    level_counts: np.ndarray
+    n_rows: int
 
 
 class PairMoments(NamedTuple):
@@ -29,22 +41,55 @@ class PairMoments(NamedTuple):
     products: np.ndarray
 
 
-def correlate(df: DataFrame, space: FeatureSpace) -> tuple[np.ndarray, np.ndarray]:
-    """Pair counts and Pearson correlations, NaN where either feature is constant, from one scan."""
-    width = len(space.names)
-    if width > MAX_FEATURES:
-        raise ValueError(f"{width} features exceed the {MAX_FEATURES} that a full matrix may have")
-    stacked = fold_blocks(space.encode(df), space.boundaries, _block_moments, _merge)
-    moments = PairMoments(*(np.zeros((4, width, width)) if stacked is None else stacked))
+def correlate_measures(df: DataFrame, space: FeatureSpace) -> MeasureCorrelations:
+    """Every measure against every feature, from one scan whose cost per row no vocabulary affects."""
+    n_measures, level_sizes = len(space.measures), np.diff(space.boundaries)
+    # A constant joins the measures, to count the rows.
+    shape = (4, n_measures + 1, n_measures + 1)
+    split = np.prod(shape)
+    cells = int(split + 2 * shape[1] * level_sizes.sum())
+    require_memory(df.sparkSession, 8 * cells, f"the moments of {space.boundaries[-1]} features")
+
+    def summarise(rows: np.ndarray) -> np.ndarray:
+        measures = np.column_stack([rows[:, :n_measures], np.zeros(len(rows))])
+        by_level = _level_sums(measures, rows[:, n_measures:].astype(int), level_sizes)
+        return np.append(_block_moments(measures), by_level)
 
+    def merge(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        moments = _merge(left[:split].reshape(shape), right[:split].reshape(shape))
+        return np.append(moments, left[split:] + right[split:])
+
+    totals = fold_blocks(space.encode(df), summarise, merge, summary_cells=cells)
+    totals = np.zeros(cells) if totals is None else totals
+    return _correlations(PairMoments(*totals[:split].reshape(shape)), totals[split:].reshape(-1, 2, shape[1]))
+
+
+def _correlations(moments: PairMoments, by_level: np.ndarray) -> MeasureCorrelations:
+    """The last measure is the constant, and is left out of the result."""
     scale = np.sqrt(moments.squares) * np.sqrt(moments.squares.T)
     products = (moments.products + moments.products.T) / 2
     np.fill_diagonal(products, np.diag(scale))
-    correlations = np.divide(products, scale, out=np.full_like(scale, np.nan), where=scale > 0)
-    return moments.counts.astype(np.int64), correlations.clip(-1, 1)
+
+    n, mean, squares = (np.diag(matrix) for matrix in moments[:3])
+    n_set, sums = by_level[:, 0], by_level[:, 1]
+    scale = np.vstack([scale[:-1], np.sqrt(n_set * (n - n_set) / np.maximum(n, 1) * squares)])
+    products = np.vstack([products[:-1], sums - n_set * mean])
+    counts = np.vstack([moments.counts[:-1], np.broadcast_to(n, n_set.shape)]).astype(np.int64)
+    correlations = np.divide(products, scale, out=np.full_like(scale, np.nan), where=scale > 0).clip(-1, 1)
+    return MeasureCorrelations(counts[:, :-1], correlations[:, :-1], n_set[:, -1], int(n[-1]))
+
+
+def _level_sums(measures: np.ndarray, codes: np.ndarray, level_sizes: Sequence[int]) -> np.ndarray:
+    """For each level: the rows that have each measure, then each measure's sum."""
+    figures = np.vstack([~np.isnan(measures.T), np.nan_to_num(measures.T)])
+    sums = [
+        np.column_stack([np.bincount(category, figure, size + 1)[1:] for figure in figures])
+        for category, size in zip(codes.T, level_sizes)
+    ]
+    return np.vstack([np.zeros((0, len(figures))), *sums])
 
 
-def _block_moments(features: np.ndarray, _extra: np.ndarray) -> np.ndarray:
+def _block_moments(features: np.ndarray) -> np.ndarray:
     present = ~np.isnan(features)
 
     # Features without gaps all select every row, so sums are taken per distinct selection, not per feature.

@@ -1,39 +1,82 @@
 """The input of iterative fits: a table's distinct feature vectors, each with its number of rows.
 
 Identical rows collapse before the only shuffle, so a very common basket or profile is one weighted point and
-every later pass reads the cached points instead of the table.
+every later pass reads the cached points instead of the table. Passes see the points relative to an origin
+near their mean, so that sums of squares stay exact however far from zero a feature lies.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from functools import partial
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from growthloom.functions.draws import fast_draw
-from growthloom.functions.sql import aliased, array_sql, literal
-from growthloom.models.blocks import Summarise, expand, fold_blocks
+from growthloom.functions.sql import aliased, array_sql, quoted
+from growthloom.models.blocks import Merge, fold_blocks
 from growthloom.models.encoding import FeatureSpace
 from growthloom.sources.workspace import cached
 
-MIN_POINTS_PER_TASK = 4096
+MIN_POINTS_PER_TASK = 2048
+# Up to this many levels, multiplying by a category's indicators is faster than looking up its code.
+MAX_DENSE_LEVELS = 64
 
 
-@dataclass(frozen=True)
-class Coreset:
-    """A small reweighted sample of the points, used only to choose where a fit starts."""
+class Block(NamedTuple):
+    """Some points, as compact ``rows`` and as features relative to the origin.
 
-    features: np.ndarray
-    weights: np.ndarray
+    ``dense`` holds the features numbered in ``columns``. Each larger category is ``coded`` as the feature
+    that a row sets, and whether it sets one. ``weights`` has a column per subset, and ``draws`` a uniform
+    number that depends on the point alone.
+    """
 
-    def total(self, summarise: Summarise, working_width: int = 0) -> np.ndarray:
-        """``summarise(features, weights)``, as an estimate of the same total over all points."""
-        return summarise(self.features, self.weights)
+    rows: np.ndarray
+    dense: np.ndarray
+    columns: np.ndarray
+    coded: list[tuple[np.ndarray, np.ndarray]]
+    weights: np.ndarray
+    draws: np.ndarray
+
+    @classmethod
+    def of(cls, rows: np.ndarray, boundaries: Sequence[int], origin: np.ndarray) -> Block:
+        """From rows of measures, category codes, weights and a draw."""
+        n_measures, n_compact = boundaries[0], boundaries[0] + len(boundaries) - 1
+        dense, columns, coded = [rows[:, :n_measures] - origin[:n_measures]], list(range(n_measures)), []
+        for (start, end), codes in zip(pairwise(boundaries), rows[:, n_measures:n_compact].astype(int).T):
+            if end - start <= MAX_DENSE_LEVELS:
+                dense.append(codes[:, None] == np.arange(1, end - start + 1))
+                columns += range(start, end)
+            else:
+                coded.append((start + (codes - 1).clip(0), codes > 0))
+        return cls(rows, np.hstack(dense), np.array(columns, int), coded, rows[:, n_compact:-1], rows[:, -1])
+
+    @property
+    def norms(self) -> np.ndarray:
+        """Each point's squared length."""
+        return np.einsum("ij,ij->i", self.dense, self.dense) + sum(is_set for _, is_set in self.coded)
+
+    def excess_distances(self, centres: np.ndarray) -> np.ndarray:
+        """Squared distances less the point's own ``norms``, with a row per centre and a column per point."""
+        terms = np.column_stack([np.einsum("ij,ij->i", centres, centres), -2 * centres[:, self.columns]])
+        excess = terms @ np.column_stack([np.ones(len(self.dense)), self.dense]).T
+        for features, is_set in self.coded:
+            excess -= centres.take(features, axis=1) * (2 * is_set)
+        return excess
+
+    def spelt_out(self, width: int) -> np.ndarray:
+        """All the features of each point."""
+        features = np.zeros((len(self.dense), width))
+        features[:, self.columns] = self.dense
+        for numbers, is_set in self.coded:
+            features[np.arange(len(features)), numbers] = is_set
+        return features
 
 
 class Points:
@@ -43,69 +86,45 @@ class Points:
     """
 
     def __init__(self, frame: DataFrame, space: FeatureSpace):
-        self.space = space
-        self._weights = frame.columns[len(space.compact_columns) :]
-        self._measures = space.compact_columns[: len(space.measures)]
-        self._mass_sql = f"({' + '.join(self._weights)})"
-        self._totals = self._measure(frame)
-        self._tasks = min(self._totals.n_partitions, max(1, math.ceil(len(self) / MIN_POINTS_PER_TASK)))
-        self._frame = frame.coalesce(self._tasks)
-
-    def __len__(self) -> int:
-        return self._totals.n_points
-
-    def total(self, summarise: Summarise, working_width: int = 0) -> np.ndarray:
-        """The sum of ``summarise(features, weights)`` over all points: one distributed pass."""
-        if len(self) == 0:
-            return self.coreset(0).total(summarise)
-        return fold_blocks(self._frame, self.space.boundaries, summarise, np.add, working_width, self._tasks)
-
-    def coreset(self, size: int, seed: int = 0) -> Coreset:
-        """Sample at most about ``size`` points, whatever the number of rows and their order."""
-        if len(self) == 0:
-            return Coreset(np.zeros((0, len(self.space.names))), np.zeros((0, len(self._weights))))
-        compact = self.space.compact_columns
-        chance = F.least(F.lit(1.0), size * F.expr(self._importance_sql()))
-        sample = (
-            self._frame.withColumns({"chance": chance, "draw": fast_draw(seed, *compact)})
-            .where("draw < chance")
-            .selectExpr(*compact, *(f"{weight} / chance AS {weight}" for weight in self._weights), "draw")
-            .toArrow()
-        )
-        return Coreset(*expand(sample.sort_by("draw").drop_columns("draw"), self.space.boundaries))
-
-    def _measure(self, frame: DataFrame) -> Row:
-        norm = " + ".join(["0", *(f"{x} * {x}" for x in self._measures)])
+        self.space, self.spark, self.width = space, frame.sparkSession, space.boundaries[-1]
+        self.n_subsets = len(frame.columns) - len(space.compact_columns)
+        # A whole number within the range leaves whole-number features, and constant ones, exact.
+        measures = space.compact_columns[: len(space.measures)]
         totals = {
             "n_points": "count(*)",
             "n_partitions": "coalesce(max(_partition), 0) + 1",
-            "mass": f"sum({self._mass_sql})",
-            "sums": array_sql(f"sum({self._mass_sql} * {x})" for x in self._measures),
-            "squares": f"sum({self._mass_sql} * ({norm}))",
+            "origin": array_sql(f"least(greatest(rint(avg({x})), min({x})), max({x}))" for x in measures),
         }
-        return frame.withColumn("_partition", F.spark_partition_id()).selectExpr(*aliased(totals)).first()
+        found = frame.withColumn("_partition", F.spark_partition_id()).selectExpr(*aliased(totals)).first()
+        self.origin = np.pad([value or 0.0 for value in found.origin], (0, self.width - len(measures)))
+        self.block = partial(Block.of, boundaries=space.boundaries, origin=self.origin)
+        self._count = found.n_points
+        self._tasks = min(found.n_partitions, max(1, math.ceil(len(self) / MIN_POINTS_PER_TASK)))
+        self._frame = frame.coalesce(self._tasks).withColumn("_draw", fast_draw(0, *space.compact_columns))
 
-    def _importance_sql(self) -> str:
-        """Each point's share of the sample; the shares sum to 1 at most.
+    def __len__(self) -> int:
+        return self._count
 
-        Heavy points and points far from the mean are favoured (Bachem, Lucic and Krause, 2018). A third is
-        spread evenly, so a table with few distinct points yields them all.
-        """
-        totals = self._totals
-        mean = np.array(totals.sums) / totals.mass
-        spread = max(totals.squares - totals.mass * (mean @ mean), 1e-12 * totals.squares) or 1.0
-        offsets = [f"pow({x} - {literal(centre)}, 2)" for x, centre in zip(self._measures, mean)]
-        even = literal(1 / len(self))
-        by_mass = f"{self._mass_sql} / {totals.mass}"
-        by_distance = f"{self._mass_sql} * ({' + '.join(['0', *offsets])}) / {literal(spread)}"
-        return f"({even} + {by_mass} + {by_distance}) / 3"
+    def total(
+        self, summarise: Callable[[Block], np.ndarray], n_centres: int = 1, merge: Merge = np.add
+    ) -> np.ndarray:
+        """The merged summaries of all blocks: one distributed pass that compares with ``n_centres``."""
+        block = self.block
+        if len(self) == 0:
+            return summarise(block(np.zeros((0, len(self._frame.columns)))))
+        sizes = {"working_width": n_centres, "summary_cells": n_centres * self.width}
+        return fold_blocks(self._frame, lambda rows: summarise(block(rows)), merge, self._tasks, **sizes)
 
 
 @contextmanager
 def distinct_points(df: DataFrame, space: FeatureSpace, subsets: Sequence[Column] = ()) -> Iterator[Points]:
-    """Hold the points of ``df`` within the block, for each condition in ``subsets`` or else for all rows."""
-    flags = {f"_subset{index}": condition for index, condition in enumerate(subsets or [F.lit(True)])}
-    encoded = space.encode(df.withColumns(flags), *flags)
-    weights = [F.count_if(flag).alias(flag) for flag in flags]
-    with cached(encoded.groupBy(space.compact_columns).agg(*weights)) as frame:
-        yield Points(frame, space)
+    """Hold the points of ``df`` within the block, for each condition in ``subsets`` or else for all rows.
+
+    A category whose levels ``space`` gives as None gets those that occur, without another scan of ``df``.
+    """
+    keys = [F.expr(sql).alias(name) for name, sql in zip(space.measures, space.measure_sql)]
+    keys += [F.col(quoted(name)) for name in space.levels]
+    weights = [F.count_if(rows).alias(f"_subset{at}") for at, rows in enumerate(subsets or [F.lit(True)])]
+    with cached(df.groupBy(keys).agg(*weights)) as frame:
+        space = space.completed_from(frame)
+        yield Points(space.encode(frame, *frame.columns[len(keys) :]), space)

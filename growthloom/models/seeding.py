@@ -1,14 +1,40 @@
-"""Choosing the centres that k-means starts from, among the points of a coreset."""
+"""Choosing the centres that k-means starts from, by k-means|| (Bahmani et al., 2012).
+
+A few passes over all points draw candidates, each favouring the points far from those already drawn. The
+starts are then picked among the candidates, weighted by the rows nearest to them.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 import numpy as np
 
+from growthloom.models.points import Block, Points
+
+DRAWING_PASSES = 3
+CANDIDATES_PER_PASS = 192
 CANDIDATES_PER_SEED = 4
 OVERSEEDING = 3
 
+# Each pass uses other bits of a point's draw.
+_BITS_PER_PASS = 10
+
+
+def weighted_candidates(points: Points) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct points relative to the origin, and the weight that each attracts in every subset."""
+    candidates = np.zeros((0, points.width))
+    if len(points) == 0:
+        return candidates, np.zeros((0, points.n_subsets))
+    for number in range(DRAWING_PASSES):
+        if len(candidates) < len(points):
+            race = partial(_race, candidates=candidates, number=number)
+            winners = points.total(race, 1 + len(candidates), _earliest)[:, 1:]
+            drawn = np.vstack([candidates, points.block(winners).spelt_out(points.width)])
+            candidates = np.array(list({point.tobytes(): point for point in drawn}.values()))
+    return candidates, points.total(partial(_attracted_weights, candidates=candidates), len(candidates))
+
 
 def spread_starts(
     features: np.ndarray, weights: np.ndarray, cluster_counts: Sequence[int], random: np.random.Generator
@@ -39,6 +65,26 @@ def merged_starts(
     return [centres[count] for count in cluster_counts]
 
 
+def _race(block: Block, candidates: np.ndarray, number: int) -> np.ndarray:
+    """Draw points in proportion to weight times squared distance, as the first of exponential arrivals."""
+    rates = block.weights.sum(axis=1)
+    if len(candidates):
+        rates = rates * (block.norms + block.excess_distances(candidates).min(axis=0))
+    running = rates > 0
+    arrivals = -np.log1p(-(block.draws[running] * 2 ** (_BITS_PER_PASS * number) % 1)) / rates[running]
+    return _earliest(np.column_stack([arrivals, block.rows[running]]))
+
+
+def _earliest(*arrivals: np.ndarray) -> np.ndarray:
+    rows = np.vstack(arrivals)
+    return rows[np.argsort(rows[:, 0])[:CANDIDATES_PER_PASS]]
+
+
+def _attracted_weights(block: Block, candidates: np.ndarray) -> np.ndarray:
+    nearest = block.excess_distances(candidates).argmin(axis=0)
+    return np.column_stack([np.bincount(nearest, weights, len(candidates)) for weights in block.weights.T])
+
+
 def _spread_seeds(
     features: np.ndarray, weights: np.ndarray, count: int, random: np.random.Generator
 ) -> tuple[list[int], np.ndarray]:
@@ -61,7 +107,8 @@ def _spread_seeds(
 
 def _cheapest_merge(means: np.ndarray, sizes: np.ndarray) -> tuple[int, int]:
     """The two clusters whose union adds the least to the sum of squares."""
-    distances = ((means[:, None] - means) ** 2).sum(axis=2)
+    products = means @ means.T
+    distances = np.add.outer(np.diag(products), np.diag(products)) - 2 * products
     costs = distances * np.outer(sizes, sizes) / np.add.outer(sizes, sizes)
     np.fill_diagonal(costs, np.inf)
     return np.unravel_index(costs.argmin(), costs.shape)

@@ -3,30 +3,43 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import product
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from growthloom.functions.columns import group_total
+from growthloom.functions.columns import constant_array, named
 from growthloom.models.encoding import FeatureSpace
-from growthloom.models.pairwise import correlate
+from growthloom.models.pairwise import correlate_measures
+from growthloom.operators.ranking import running_totals
 from growthloom.operators.stacking import stack_as_text, stack_finite
+from growthloom.settings import require_memory
 from growthloom.sources.tables import small_table
+from growthloom.sources.workspace import checkpointed
 
 SMALLEST_REPORTED_VARIANCE = 1e-8
+# Correlations that differ by no more than this share a rank.
+RANK_TOLERANCE = 1e-9
+
+_BYTES_PER_MATRIX_CELL = 40
 
 
 def correlation_matrix(df: DataFrame, space: FeatureSpace) -> DataFrame:
     """``r`` for every ordered pair of features, over the ``n_pairs`` rows that have both.
 
-    It is null where either feature is constant on those rows.
+    It is null where either feature is constant on those rows. There may be any number of indicators.
     """
-    counts, correlations = correlate(df, space)
-    cells = zip(product(space.names, repeat=2), counts.ravel().tolist(), correlations.ravel().tolist())
-    schema = "feature_x string, feature_y string, n_pairs bigint, r double"
-    return small_table(df.sparkSession, ((*pair, n, r) for pair, n, r in cells), schema)
+    names = constant_array(space.names)
+    both_ways = F.explode(F.array_distinct(F.array("x", "y")))
+    return (
+        _lower_triangle(df, space)
+        .withColumn("first", both_ways)
+        .select(
+            *named(feature_x=F.get(names, "first"), feature_y=F.get(names, F.expr("x + y - first"))),
+            "n_pairs",
+            "r",
+        )
+    )
 
 
 def principal_variances(df: DataFrame, space: FeatureSpace) -> DataFrame:
@@ -34,10 +47,14 @@ def principal_variances(df: DataFrame, space: FeatureSpace) -> DataFrame:
 
     Features are divided by their population deviation, and constant ones become 0.
     """
-    counts, correlations = correlate(df, space)
+    width = space.boundaries[-1]
+    require_memory(df.sparkSession, _BYTES_PER_MATRIX_CELL * width**2, f"the eigenvalues of {width} features")
+    x, y, counts, r = (column.to_numpy() for column in _lower_triangle(df, space).toArrow().columns)
+    correlations = np.zeros((width, width))
+    correlations[x, y] = np.nan_to_num(r)
     n, rows = int(counts.max()), []
     if n > 1:
-        variances = np.linalg.eigvalsh(np.nan_to_num(correlations))[::-1][:n] * n / (n - 1)
+        variances = np.linalg.eigvalsh(correlations)[::-1][:n] * n / (n - 1)
         variances[variances < SMALLEST_REPORTED_VARIANCE] = 0.0
         total = variances.sum()
         rows = [(rank, value, value / total if total else None) for rank, value in enumerate(variances, 1)]
@@ -59,6 +76,19 @@ def target_correlations(
     return spreads.select("feature", "n_pairs", r.alias("r"))
 
 
+def rank_correlations(correlations: DataFrame) -> DataFrame:
+    """Add ``r_rank``: 1 plus the number of features with a clearly higher ``r``. Nulls share the last rank.
+
+    Each feature asks for the running count of features just above its own ``r``, so no task sorts them all.
+    """
+    just_above = F.coalesce(F.col("r") + RANK_TOLERANCE, F.lit(-2.0))
+    asking = checkpointed(correlations.withColumn("at", -just_above))
+    marks = asking.selectExpr("at", "0 AS n").union(asking.where("r IS NOT NULL").selectExpr("-r", "1"))
+    marks = checkpointed(marks.groupBy(F.lit(True).alias("all"), "at").agg(F.sum("n").alias("n")))
+    ranks = running_totals(marks, "all", "at", "n").selectExpr("at", "int(before + 1) AS r_rank")
+    return asking.join(ranks, "at").drop("at")
+
+
 def screen_features(correlations: DataFrame, above: float, below: float = float("-inf")) -> DataFrame:
     """The ``target_correlations`` with ``r`` over ``above`` or under ``below``, and their ``direction``."""
     r = F.col("r")
@@ -66,8 +96,46 @@ def screen_features(correlations: DataFrame, above: float, below: float = float(
     return strong.withColumn("direction", F.when(r > 0, "positive").otherwise("negative"))
 
 
-def _measure_spreads(flagged: DataFrame, measures: Sequence[str]) -> DataFrame:
+def _lower_triangle(df: DataFrame, space: FeatureSpace) -> DataFrame:
+    """``n_pairs`` and ``r`` of the features numbered ``x`` and ``y``, for every ``x >= y``."""
+    spark, found = df.sparkSession, correlate_measures(df, space)
+    n_measures, width = len(space.measures), space.boundaries[-1]
+    cells = np.tril_indices(width, m=n_measures)
+    columns = (*cells, found.counts[cells], found.correlations[cells])
+    of_measures = small_table(spark, zip(*columns), "x int, y int, n_pairs bigint, r double")
+    if width == n_measures:
+        return of_measures
+
+    n, counts = float(found.n_rows), constant_array(found.level_counts)
+    n_x, n_y = (F.get(counts, F.col(side) - n_measures) for side in "xy")
+    together = F.coalesce("together", F.lit(0))
+    r = F.try_divide(n * together - n_x * n_y, F.sqrt(n_x * (n - n_x) * (n_y * (n - n_y))))
+    of_indicators = (
+        spark.range(n_measures, width)
+        .selectExpr("int(id) AS x", f"explode(sequence({n_measures}, int(id))) AS y")
+        .join(_co_occurrences(df, space), ["x", "y"], "left")
+        .select("x", "y", *named(n_pairs=F.lit(found.n_rows), r=r))
+    )
+    return of_measures.unionByName(of_indicators)
+
+
+def _co_occurrences(df: DataFrame, space: FeatureSpace) -> DataFrame:
+    """The number of rows that set the indicators ``x >= y`` ``together``, for the pairs that occur."""
+    codes = zip(space.compact_columns[len(space.measures) :], space.boundaries)
+    indicators = F.array(*(F.nullifzero(code) + (start - 1) for code, start in codes))
     return (
+        space.encode(df)
+        .select(indicators.alias("indicators"))
+        .selectExpr("indicators", "posexplode_outer(indicators) AS (place, x)")
+        .selectExpr("x", "explode_outer(slice(indicators, 1, place + 1)) AS y")
+        .groupBy("x", "y")
+        .agg(F.count("*").alias("together"))
+    )
+
+
+def _measure_spreads(flagged: DataFrame, measures: Sequence[str]) -> DataFrame:
+    names = small_table(flagged.sparkSession, zip(measures), "feature string")
+    spreads = (
         stack_finite(flagged, measures, ["_hit"])
         .groupBy(F.col("column_name").alias("feature"))
         .agg(
@@ -77,16 +145,20 @@ def _measure_spreads(flagged: DataFrame, measures: Sequence[str]) -> DataFrame:
             F.expr("IF(min(value) = max(value), 0D, var_pop(value)) AS variance"),
         )
     )
+    return names.join(spreads, "feature", "left").fillna(0, ["n_pairs"])
 
 
 def _level_spreads(flagged: DataFrame, categories: Sequence[str]) -> DataFrame:
     """The same figures for indicators. Null is counted as a level so that each column's levels add up."""
-    return (
+    counts = (
         stack_as_text(flagged, categories, ["_hit"])
         .groupBy("column_name", "value_text")
         .agg(F.count("*").alias("n_rows"), F.count_if("_hit").alias("hits"))
-        .withColumn("n_pairs", group_total("n_rows", "column_name"))
-        .withColumn("all_hits", group_total("hits", "column_name"))
+    )
+    counts = checkpointed(counts)
+    per_column = counts.groupBy("column_name").agg(*named(n_pairs=F.sum("n_rows"), all_hits=F.sum("hits")))
+    return (
+        counts.join(F.broadcast(per_column), "column_name")
         .where("value_text IS NOT NULL")
         .selectExpr(
             "concat(column_name, '_', value_text) AS feature",

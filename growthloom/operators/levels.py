@@ -1,7 +1,7 @@
 """The distinct values of dimension columns, such as tiers, stores and categories.
 
-Levels become grid rows, indicator columns and model parameters, so they are held as Python lists. Their
-number is checked first: a column with too many is refused, never cut short.
+Levels become grid rows, indicator columns and model parameters, so they are held as Python lists. There may
+be any number of them that fits ``settings.MAX_MODEL_BYTES``; more are refused, never cut short.
 """
 
 from __future__ import annotations
@@ -9,26 +9,34 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
-MAX_LEVELS = 10_000
+from growthloom.settings import require_memory
 
+_FEW_LEVELS = 1000
+_BYTES_PER_ROW = 200
 
-def distinct_levels(df: DataFrame, column: str, max_levels: int = MAX_LEVELS) -> list:
+
+def distinct_levels(df: DataFrame, column: str) -> list:
     """The sorted non-null values of one column."""
-    return sorted(row[0] for row in _distinct_rows(df.select(column), [column], max_levels))
+    return sorted(row[0] for row in _distinct_rows(df.select(column), [column]))
 
 
-def vocabulary(df: DataFrame, columns: Sequence[str], max_levels: int = MAX_LEVELS) -> dict[str, list]:
-    """The sorted non-null values of several columns of one type, from a single scan."""
+def vocabulary(df: DataFrame, columns: Sequence[str]) -> dict[str, list]:
+    """The sorted non-null values of several columns of one type, found together."""
     levels = {column: [] for column in columns}
     cells = df.unpivot([], list(columns), "column_name", "level")
-    for column, level in sorted(_distinct_rows(cells, columns, max_levels)):
+    for column, level in sorted(_distinct_rows(cells, columns)):
         levels[column].append(level)
     return levels
 
 
-def _distinct_rows(df: DataFrame, columns: Sequence[str], max_levels: int) -> list[Row]:
-    rows = df.where(df[-1].isNotNull()).distinct().take(max_levels + 1)
-    if len(rows) > max_levels:
-        raise ValueError(f"more than {max_levels} distinct values in {', '.join(columns)}")
-    return rows
+def _distinct_rows(df: DataFrame, columns: Sequence[str]) -> list[Row]:
+    """A few levels come from a single scan. More are measured before they are fetched."""
+    levels = df.where(df[-1].isNotNull()).distinct()
+    rows = levels.take(_FEW_LEVELS + 1)
+    if len(rows) <= _FEW_LEVELS:
+        return rows
+    size = levels.select(F.sum(F.octet_length(df[-1].cast("string")) + _BYTES_PER_ROW)).first()[0]
+    require_memory(df.sparkSession, size, f"the distinct values of {', '.join(columns)}")
+    return levels.collect()

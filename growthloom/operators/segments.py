@@ -16,7 +16,7 @@ from growthloom.functions.columns import constant_array, group_share, group_tota
 from growthloom.functions.draws import is_held_out
 from growthloom.functions.sql import array_sql, quoted
 from growthloom.models.encoding import FeatureSpace
-from growthloom.models.kmeans import CURVE_TOLERANCE, Clustering, Run, fit_kmeans, settle
+from growthloom.models.kmeans import Clustering, Run, fit_kmeans, settle
 from growthloom.models.points import distinct_points
 from growthloom.operators.profiling import mean_intervals
 from growthloom.sources.schemas import ddl
@@ -28,13 +28,13 @@ CLUSTERS = 3
 def find_clusters(df: DataFrame, space: FeatureSpace, order_by: str, clusters: int = CLUSTERS) -> Clustering:
     """The best of ten k-means runs on all rows. Tag rows with ``space.with_nearest`` and its ``means``."""
     with distinct_points(df, space) as points:
-        return fit_kmeans(points, [clusters])[0, clusters].numbered_by(space.names.index(order_by))
+        return fit_kmeans(points, [clusters])[0, clusters].numbered_by(space.measures.index(order_by))
 
 
 def elbow_curve(df: DataFrame, space: FeatureSpace, max_clusters: int = 15) -> DataFrame:
     """``(k, n_rows, inertia)``: the least within-cluster sum of squares of ten runs, for each k from 1."""
     with distinct_points(df, space) as points:
-        fits = fit_kmeans(points, range(1, max_clusters + 1), tolerance=CURVE_TOLERANCE)
+        fits = fit_kmeans(points, range(1, max_clusters + 1))
     rows = [(k, round(fit.sizes.sum()), fit.inertia) for (_, k), fit in fits.items()]
     return small_table(df.sparkSession, rows, "k int, n_rows bigint, inertia double")
 
@@ -54,7 +54,7 @@ def cluster_stability(
         fits = fit_kmeans(points, [clusters])
     rows = []
     for position, subset in enumerate(subsets):
-        fit = fits[position, clusters].numbered_by(space.names.index(order_by))
+        fit = fits[position, clusters].numbered_by(space.measures.index(order_by))
         for number, (size, mean, spread) in enumerate(zip(fit.sizes, fit.means, fit.spreads)):
             means = [value if size else None for value in mean[: len(space.measures)]]
             rows.append((subset, number, round(fit.sizes.sum()), round(size), *means, spread))

@@ -132,6 +132,23 @@ def screen_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return correlation.screen_features(correlations, above=0.2, below=-0.2)
 
 
+def target_correlation_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every numeric and encoded variable, ranked by its correlation with still being subscribed."""
+    indicators = {
+        f"{name}_{str(value).lower()}": F.col(name).eqNullSafe(value)
+        for name in ("male_tf", STATUS)
+        for value in (True, False)
+    }
+    flags = [name for name in SUBSCRIBER_FLAGS if name != "male_tf"]
+    correlations = correlation.target_correlations(
+        read_table(spark, data_dir, SUBSCRIBERS).withColumns(indicators),
+        measures=[*SUBSCRIBER_NUMBERS, *flags, *indicators],
+        categories=SUBSCRIBER_CATEGORIES,
+        target=F.col(STATUS),
+    )
+    return correlation.rank_correlations(correlations)
+
+
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """A reproducible random split with a test share of exactly 33%."""
     subscribers = read_table(spark, data_dir, SUBSCRIBERS).select("subid", STATUS)

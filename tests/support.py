@@ -5,7 +5,7 @@ from __future__ import annotations
 import hashlib
 import io
 import math
-from contextlib import redirect_stdout
+from contextlib import contextmanager, redirect_stdout
 from functools import partial
 from pathlib import Path
 
@@ -50,6 +50,15 @@ def rows_of(df: DataFrame) -> list[dict]:
     return df.toArrow().to_pylist()
 
 
+@contextmanager
+def setting(spark, key: str, value: object):
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(key)
+
+
 def physical_plan(df: DataFrame) -> str:
     with redirect_stdout(io.StringIO()) as text:
         df.explain("formatted")

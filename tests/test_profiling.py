@@ -7,12 +7,14 @@ import pytest
 from growthloom.models.blocks import fold_blocks
 from growthloom.models.encoding import FeatureSpace
 from growthloom.operators import correlation, distribution
+from growthloom.operators.levels import vocabulary
 from growthloom.operators.profiling import column_profile
 from growthloom.plans import profiling, subscribers
+from growthloom.settings import MAX_MODEL_BYTES
 from growthloom.sources.schemas import SUBSCRIBER_NUMBERS, SUBSCRIBERS
 from growthloom.sources.tables import small_table
 from tests import brute_force
-from tests.support import assert_same_rows, load_rows
+from tests.support import assert_same_rows, load_rows, rows_of, setting
 
 
 @pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir"])
@@ -48,9 +50,35 @@ def test_correlations_across_partitions_with_outliers_and_hidden_constants(spark
             assert row.r == pytest.approx(np.corrcoef(pair.T)[0, 1], abs=1e-9)
 
 
+def test_two_thousand_survey_answers(spark):
+    random = np.random.default_rng(0)
+    answers, plans = np.arange(3000) % 2000, random.integers(0, 3, 3000)
+    age = random.normal(40, 10, 3000) + 5 * plans
+    rows = small_table(spark, zip(age, answers, plans), "age double, answer bigint, plan bigint")
+    space = FeatureSpace(["age"], vocabulary(rows, ["answer", "plan"]))
+    expected = np.corrcoef(np.column_stack([age, np.eye(2000)[answers], np.eye(3)[plans]]).T)
+
+    cells = correlation.correlation_matrix(rows, space).toArrow().to_pandas(strings_to_categorical=True)
+    x, y = (cells[side].cat.set_categories(space.names).cat.codes for side in ("feature_x", "feature_y"))
+    assert len(cells) == expected.size and np.allclose(cells.r, expected[x, y], atol=1e-12)
+    variances = [row[1] for row in sorted(correlation.principal_variances(rows, space).collect())]
+    assert variances == pytest.approx(np.linalg.eigvalsh(expected)[::-1] * 3000 / 2999, abs=1e-8)
+    with setting(spark, MAX_MODEL_BYTES, 10**6), pytest.raises(MemoryError, match=MAX_MODEL_BYTES):
+        correlation.principal_variances(rows, space)
+
+
+def test_ranked_correlations_equal_a_column_of_the_matrix(spark, awkward_dir):
+    column = profiling.correlation_matrix_job(spark, awkward_dir).where("feature_y = 'current_sub_tf_true'")
+    cells = rows_of(column.selectExpr("feature_x AS feature", "n_pairs", "r"))
+    known = np.array([cell["r"] for cell in cells if cell["r"] is not None])
+    for cell in cells:
+        cell["r_rank"] = 1 + int(len(known) if cell["r"] is None else (known > cell["r"] + 1e-9).sum())
+    assert_same_rows(profiling.target_correlation_ranking(spark, awkward_dir), cells)
+
+
 def test_partial_results_merge_through_a_tree(spark):
     rows = spark.range(1000, numPartitions=11).selectExpr("double(id) AS x")
-    assert fold_blocks(rows, [1], lambda features, _: features.sum(axis=0), fan_in=3) == [499_500]
+    assert fold_blocks(rows, lambda block: block.sum(axis=0), fan_in=3) == [499_500]
 
 
 @pytest.mark.parametrize("folder", ["larger_dir", "awkward_dir"])
