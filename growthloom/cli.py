@@ -20,7 +20,7 @@ SHOWN_ROWS = 20
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command and show the first rows of its result."""
     options = vars(build_parser().parse_args(argv))
-    command = options.pop("command")
+    command, settings = options.pop("command"), dict(options.pop("conf"))
     if command == "list":
         for name, analysis in ANALYSES.items():
             print(f"{name:32}{_summary(analysis)}")
@@ -28,7 +28,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("growthloom").setLevel(logging.INFO)
-    spark = build_session(f"growthloom {command}")
+    spark = build_session(f"growthloom {command}", settings=settings)
     if command == "analyse":
         result = _analyse(spark, **options)
     else:
@@ -40,6 +40,9 @@ def main(argv: Sequence[str] | None = None) -> None:
 def build_parser() -> argparse.ArgumentParser:
     """A command for every job, with the job's parameters and the fields of its settings as options."""
     parser = argparse.ArgumentParser(prog="growthloom", description=__doc__)
+    parser.add_argument(
+        "--conf", action="append", default=[], type=_setting, metavar="KEY=VALUE", help="a session setting"
+    )
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     commands.add_parser("list", help="List the ready-made analyses.")
     analyse = commands.add_parser("analyse", help="Run a ready-made analysis on a folder of Parquet tables.")
@@ -68,6 +71,11 @@ def _analyse(spark: SparkSession, name: str, data_dir: str, output: str | None)
     return spark.read.parquet(output)
 
 
+def _setting(text: str) -> tuple[str, str]:
+    key, value = text.split("=", 1)
+    return key, value
+
+
 def _summary(function: Callable) -> str:
     return inspect.getdoc(function).splitlines()[0]
 

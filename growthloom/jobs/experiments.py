@@ -16,7 +16,6 @@ from growthloom.sources.keyed_table import KeyedTable
 from growthloom.sources.reports import save_report, save_reports
 from growthloom.sources.schemas import EXPOSURES
 from growthloom.sources.tables import read_input
-from growthloom.sources.workspace import cached
 
 _TESTED_COLUMNS = ("id", "exposure_date", "arm", "purchase_tf")
 _SUMMARY_KEYS = ("exposure_day", "arm")
@@ -36,14 +35,14 @@ def evaluate_trial(
 
     Writes ``monthly_summary``, ``trial_test``, ``sample_summary`` (returned) and ``rejection_rate``.
     """
-    with cached(read_input(spark, exposures_path, EXPOSURES).select(*_TESTED_COLUMNS)) as exposures:
-        usable = experiments.usable_exposures(exposures, trial)
-        samples = save_reports(
-            output_dir,
-            sample_summary=experiments.subsample_tests(usable, trial),
-            monthly_summary=experiments.conversion_summary(exposures, ["exposure_year", "exposure_month"]),
-            trial_test=experiments.z_test(experiments.arm_counts(usable.where("in_trial")), trial),
-        )["sample_summary"]
+    exposures = read_input(spark, exposures_path, EXPOSURES, _TESTED_COLUMNS)
+    usable = experiments.usable_exposures(exposures, trial)
+    samples = save_reports(
+        output_dir,
+        sample_summary=experiments.subsample_tests(usable, trial),
+        monthly_summary=experiments.conversion_summary(exposures, ["exposure_year", "exposure_month"]),
+        trial_test=experiments.z_test(experiments.arm_counts(usable.where("in_trial")), trial),
+    )["sample_summary"]
     verdicts = samples.selectExpr(
         "max(required_n) AS required_n",
         "max(sample_size) AS sample_size",

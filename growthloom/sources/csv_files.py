@@ -1,7 +1,7 @@
 """Headered UTF-8 CSV in the RFC 4180 dialect, written and read without changing a value.
 
-Empty text and null stay apart. Text may hold line breaks, so a file with text columns is read by one task and
-a large input should come as many files; purely numeric files are split as usual.
+Empty text and null stay apart. Files are split among tasks, unless a value holds a line break: then each file
+has to be read by one task from its start.
 """
 
 from __future__ import annotations
@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from growthloom.functions.sql import literal, quoted
-from growthloom.sources.folders import replacing_writer
+from growthloom.settings import CSV_LINE_BREAKS, INDEX_AS_KEY
+from growthloom.sources.folders import replacing_writer, stored_bytes
 from growthloom.sources.schemas import SAVED_INDEX, Table, ddl
 
 _DIALECT = {
@@ -28,10 +29,13 @@ _DIALECT = {
 # Unicode noncharacters and is never written: an unquoted empty field still means null.
 _NULL_STAND_IN = chr(0xFFFF) * 3
 
+_WORTH_SPLITTING_BYTES = 2**20
+
 
 def read_csv(spark: SparkSession, path: str, columns: Mapping[str, str]) -> DataFrame:
     """Read files that hold exactly ``columns``, failing on another header or a value of another type."""
-    return spark.read.schema(ddl(columns)).options(**read_options(columns)).csv(path)
+    options = read_options(columns, _may_hold_line_breaks(spark, path, columns))
+    return spark.read.schema(ddl(columns)).options(**options).csv(path)
 
 
 def read_csv_table(spark: SparkSession, path: str, table: Table) -> DataFrame:
@@ -41,11 +45,12 @@ def read_csv_table(spark: SparkSession, path: str, table: Table) -> DataFrame:
     declared as ``int`` accept both.
     """
     headers = spark.read.options(**_DIALECT, multiLine=True).csv(path).columns
-    names = table.match(headers)
+    names = table.match(headers, table.name in spark.conf.get(INDEX_AS_KEY, "").split(","))
     declared = {header: table.type_of(names.get(header)) for header in headers}
     whole = [header for header, data_type in declared.items() if data_type == "int"]
     schema = ddl({**declared, **dict.fromkeys(whole, "string")})
-    reader = spark.read.schema(schema).options(**read_options(declared))
+    options = read_options(declared, _may_hold_line_breaks(spark, path, declared))
+    reader = spark.read.schema(schema).options(**options)
     return reader.csv(path).selectExpr(
         *(
             f"{_whole_number_sql(header) if header in whole else quoted(header)} AS {quoted(name)}"
@@ -76,17 +81,29 @@ def read_indexed_csv(spark: SparkSession, path: str, columns: Mapping[str, str])
     return read_csv(spark, path, {SAVED_INDEX: "bigint", **columns}).selectExpr(*values)
 
 
-def read_options(columns: Mapping[str, str]) -> dict[str, object]:
+def read_options(columns: Mapping[str, str], line_breaks: bool = True) -> dict[str, object]:
     """Reader options for files with these columns. Spark checks their headers, unless the first is blank."""
     return {
         **_DIALECT,
         "mode": "FAILFAST",
         "nullValue": _NULL_STAND_IN,
-        "multiLine": "string" in columns.values(),
+        "multiLine": line_breaks and "string" in columns.values(),
         "enforceSchema": SAVED_INDEX in columns,
     }
 
 
+def _may_hold_line_breaks(spark: SparkSession, path: str, columns: Mapping[str, str]) -> bool:
+    """As declared, or else as found by a split scan: a broken value leaves a line with an unpaired quote."""
+    if "string" not in columns.values():
+        return False
+    if declared := spark.conf.get(CSV_LINE_BREAKS, None):
+        return declared != "false"
+    if stored_bytes(spark, path) < _WORTH_SPLITTING_BYTES:
+        return True
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+
+
 def _whole_number_sql(header: str) -> str:
     text = quoted(header)
     readings = (

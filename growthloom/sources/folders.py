@@ -49,8 +49,20 @@ def touch(spark: SparkSession, path: str) -> None:
 
 def finished_outputs(spark: SparkSession, parent: str) -> list[str]:
     """The sorted names of the folders in ``parent`` whose write Spark has committed."""
-    file_system, pattern = _locate(spark, f"{parent}/*/_SUCCESS")
-    return sorted(marker.getPath().getParent().getName() for marker in file_system.globStatus(pattern) or ())
+    return sorted(marker.split("/")[-2] for marker in matching_paths(spark, f"{parent}/*/_SUCCESS"))
+
+
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The files and folders that match a glob pattern."""
+    file_system, location = _locate(spark, pattern)
+    return [status.getPath().toString() for status in file_system.globStatus(location) or ()]
+
+
+def stored_bytes(spark: SparkSession, pattern: str) -> int:
+    """The size of all files at or below the paths that match a glob pattern."""
+    file_system, location = _locate(spark, pattern)
+    matches = file_system.globStatus(location) or ()
+    return sum(file_system.getContentSummary(status.getPath()).getLength() for status in matches)
 
 
 def _locate(spark: SparkSession, path: str):

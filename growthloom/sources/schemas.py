@@ -38,20 +38,22 @@ class Table:
         """A column's declared type; anything undeclared is text."""
         return self.columns.get(name, "string")
 
-    def match(self, headers: Sequence[str]) -> dict[str, str]:
-        """The declared name of each known header. A saved index stands in for a missing first column."""
+    def match(self, headers: Sequence[str], index_as_key: bool = False) -> dict[str, str]:
+        """The declared name of each known header. The first declared column, the key, must be among them.
+
+        A saved index stands in for it only with ``index_as_key``, since row numbers would join to anything.
+        """
         names = {header: self.aliases.get(header.lower(), header.lower()) for header in headers}
-        first_column = next(iter(self.columns))
-        if SAVED_INDEX in names and first_column not in names.values():
-            names[SAVED_INDEX] = first_column
-        known = {
+        key = next(iter(self.columns))
+        if index_as_key and SAVED_INDEX in names and key not in names.values():
+            names[SAVED_INDEX] = key
+        if key not in names.values():
+            raise ValueError(f"the column {key} of the table {self.name} is not among {list(headers)}")
+        return {
             header: name
             for header, name in names.items()
             if name in self.columns or (self.series and re.fullmatch(self.series, name))
         }
-        if not known:
-            raise ValueError(f"none of the columns {list(headers)} belongs to the table {self.name}")
-        return known
 
 
 EXPOSURES = Table(

@@ -10,9 +10,13 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from growthloom.functions.sql import quoted
+from growthloom.settings import CSV_LINE_BREAKS
 from growthloom.sources.csv_files import read_csv_table, read_options
-from growthloom.sources.folders import is_folder
+from growthloom.sources.folders import is_folder, stored_bytes
 from growthloom.sources.schemas import Table, ddl
+from growthloom.sources.workspace import staged
+
+CSV_BYTES_PER_PART = 256 * 2**20
 
 
 def table_path(data_dir: str, table: Table) -> str:
@@ -25,21 +29,25 @@ def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     return spark.read.schema(ddl(table.columns)).parquet(table_path(data_dir, table))
 
 
-def read_input(spark: SparkSession, path: str, table: Table) -> DataFrame:
+def read_input(spark: SparkSession, path: str, table: Table, columns: Sequence[str] = ("*",)) -> DataFrame:
     """A job's input: Parquet if the path ends in ``.parquet``, otherwise headered CSV.
 
     Columns are found by name or alias, in any order and case, and get their declared types; nothing is
-    inferred from values. Other columns are left out.
+    inferred from values. Other columns are left out. CSV is parsed once, here: the wanted ``columns`` are
+    kept as Parquet in the shared folder, in many parts even if one task had to read them all.
     """
     if not path.rstrip("/").endswith(".parquet"):
-        return read_csv_table(spark, path, table)
+        rows = read_csv_table(spark, path, table).select(*columns)
+        parts = stored_bytes(spark, path) // CSV_BYTES_PER_PART
+        too_few = parts > 1 and parts > rows.rdd.getNumPartitions()
+        return staged(rows.repartition(parts) if too_few else rows, table.name)
     raw = spark.read.parquet(path)
     return raw.selectExpr(
         *(
             f"CAST({quoted(header)} AS {table.type_of(name)}) AS {quoted(name)}"
             for header, name in table.match(raw.columns).items()
         )
-    )
+    ).select(*columns)
 
 
 def stream_input(
@@ -50,7 +58,8 @@ def stream_input(
     They are Parquet, or else headered ``csv`` with exactly the declared columns.
     """
     reader = spark.readStream.schema(ddl(table.columns)).option("maxFilesPerTrigger", files_per_batch)
-    reader = reader.format("csv").options(**read_options(table.columns)) if csv else reader.format("parquet")
+    options = read_options(table.columns, spark.conf.get(CSV_LINE_BREAKS, None) != "false")
+    reader = reader.format("csv").options(**options) if csv else reader.format("parquet")
     # A file stream takes a folder or a pattern, so a single file is named by a pattern that matches only it.
     return reader.load(path if is_folder(spark, path) else f"{path[:-1]}[{path[-1]}]")
 
