@@ -17,7 +17,7 @@ from growthloom.sources.csv_files import write_csv
 from growthloom.sources.folders import replacing_writer
 from growthloom.sources.reports import save_report, save_reports
 from growthloom.sources.schemas import CAMPAIGN_SPEND, JOURNEYS
-from growthloom.sources.tables import read_input
+from growthloom.sources.tables import read_input, small_table
 from growthloom.sources.workspace import build_once, checkpointed
 
 WEEKLY_BUDGET = 11_000.0
@@ -60,15 +60,17 @@ def report_acquisition_costs(
     journeys = read_input(spark, journeys_path, JOURNEYS)
     spend = unpack_spend(read_input(spark, spend_path, CAMPAIGN_SPEND))
     write = partial(_write_credits, journeys, output_dir, rules)
-    build_once(spark, f"{output_dir}/credits", journeys_path, rules, write)
-    credit = checkpointed(_credit_totals(read_credits(spark, output_dir, rules), journeys, rules))
+    build_once(spark, _model_folders(output_dir, rules), journeys_path, rules, write)
+    reach = checkpointed(_channels_met(journeys, rules))
+    credit = checkpointed(_credit_totals(read_credits(spark, output_dir, rules), reach, rules))
     handed_out = credit.groupBy("model").agg(F.sum("conversions").alias("total_credit"))
-    tiers = distinct_levels(journeys.where("tier > 0"), "tier")
+    conversions = reach.selectExpr("coalesce(sum(opened_conversions), 0) AS conversions")
+    tiers = distinct_levels(reach.where("tier > 0"), "tier")
     saved = save_reports(
         output_dir,
         marginal_cac=acquisition.marginal_cac(credit, spend, tiers),
         average_cac=acquisition.average_cac(credit, spend),
-        credit_balance=attribution.credit_balance(handed_out, journeys, rules),
+        credit_balance=attribution.credit_balance(handed_out, conversions, rules),
     )
     write_csv(acquisition.cac_report(saved["marginal_cac"], tiers), f"{output_dir}/cac_by_model", ["model"])
     for model, conversions, total_credit, _ in saved["credit_balance"].where("NOT balanced").collect():
@@ -93,18 +95,34 @@ def plan_budget(
     return plan
 
 
+def _model_folders(output_dir: str, rules: CreditRules) -> list[str]:
+    return [f"{output_dir}/credits/model={model}" for model in rules.models]
+
+
 def _write_credits(journeys: DataFrame, output_dir: str, rules: CreditRules) -> None:
     path = f"{output_dir}/credits"
     writer = replacing_writer(attribution.journey_credits(journeys, rules), path)
     if set(rules.models) != set(MODELS):
         writer = writer.option("partitionOverwriteMode", "dynamic")
+        # A dynamic overwrite would leave the old credits of a model that earns none now.
+        nothing = small_table(journeys.sparkSession, [], _CREDIT_SCHEMA).drop("model")
+        for folder in _model_folders(output_dir, rules):
+            replacing_writer(nothing, path).parquet(folder)
     writer.partitionBy("model").parquet(path)
 
 
-def _credit_totals(credits: DataFrame, journeys: DataFrame, rules: CreditRules) -> DataFrame:
-    """Sum stored credits per tier. Channels that earned none are not stored and come from the journeys."""
-    paths = attribution.with_path(journeys, rules.direct)
-    channels = paths.selectExpr("explode_outer(path) AS channel").distinct()
+def _channels_met(journeys: DataFrame, rules: CreditRules) -> DataFrame:
+    """Every channel and tier that occur together, with the conversions whose path opens there."""
+    touches = attribution.with_path(journeys, rules.direct).selectExpr(
+        "tier", "convert_tf", "posexplode_outer(path) AS (step, channel)"
+    )
+    opened = F.expr("count_if(convert_tf AND step = 0)")
+    return touches.groupBy("channel", "tier").agg(opened.alias("opened_conversions"))
+
+
+def _credit_totals(credits: DataFrame, reach: DataFrame, rules: CreditRules) -> DataFrame:
+    """Sum stored credits per tier. Channels that earned none are not stored and come from ``reach``."""
+    channels = reach.select("channel").distinct()
     zeros = channels.withColumns({"model": each_of(rules.models), "conversions": F.lit(0.0)})
     totals = credits.groupBy("model", "channel", "tier").agg(F.sum("credit").alias("conversions"))
     return totals.unionByName(zeros, allowMissingColumns=True)

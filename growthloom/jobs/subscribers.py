@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from growthloom.functions.numeric import finite
 from growthloom.models.encoding import FeatureSpace
 from growthloom.models.kmeans import Clustering
-from growthloom.operators import correlation, distribution, profiling, segments, subscriber_segments
+from growthloom.operators import billing, correlation, distribution, profiling, segments, subscriber_segments
 from growthloom.operators.segments import CLUSTERS
 from growthloom.operators.subscriber_segments import has_full_profile
 from growthloom.sources.csv_files import read_csv, read_indexed_csv, write_indexed_csv
@@ -65,6 +65,19 @@ def correlate_subscribers(
     return save_report(output_dir, "correlations", matrix) if output_dir else matrix
 
 
+def forecast_revenue(
+    spark: SparkSession, subscribers_path: str, output_dir: str, bills: int = 3
+) -> DataFrame:
+    """Measure each price plan's churn by bills paid, and forecast its payers and revenue for the next bills.
+
+    Writes ``churn_by_bills_paid`` and ``revenue_forecast`` (returned).
+    """
+    columns = ["plan_type", STATUS, "payment_period", "monthly_price", "months_per_bill_period"]
+    rates = billing.churn_by_bills_paid(read_input(spark, subscribers_path, SUBSCRIBERS, columns))
+    saved = save_report(output_dir, "churn_by_bills_paid", rates)
+    return save_report(output_dir, "revenue_forecast", billing.revenue_forecast(saved, bills))
+
+
 def segment_subscribers(
     spark: SparkSession, subscribers_path: str, output_dir: str, clusters: int = CLUSTERS
 ) -> DataFrame:
@@ -100,7 +113,7 @@ def report_segments(
         tagged, space, _ = _tag(_read_features(spark, subscribers_path), clusters)
         save_reports(output_dir, **_tagged_tables(tagged, space))
 
-    build_once(spark, f"{output_dir}/tagged_subscribers", subscribers_path, clusters, save_tagged)
+    build_once(spark, [f"{output_dir}/tagged_subscribers"], subscribers_path, clusters, save_tagged)
     return explain_segments(spark, output_dir)
 
 
@@ -130,15 +143,15 @@ def report_tier_mix(
         tagged, _, _ = _tag(_read_features(spark, subscribers_path), clusters)
         replacing_writer(tagged.select("subid", "cluster"), tags_path).parquet(tags_path)
 
-    build_once(spark, tags_path, subscribers_path, clusters, save_tags)
+    build_once(spark, [tags_path], subscribers_path, clusters, save_tags)
     tags = spark.read.schema("subid bigint, cluster int").parquet(tags_path)
     mix = subscriber_segments.tier_mix(tags, read_input(spark, tiers_path, SUBSCRIBER_TIERS), clusters)
     return save_report(output_dir, "tier_mix", mix)
 
 
 def _read_features(spark: SparkSession, path: str) -> DataFrame:
-    subscribers = read_input(spark, path, SUBSCRIBERS)
-    return subscribers.select("subid", *SUBSCRIBER_NUMBERS, *SUBSCRIBER_FLAGS, *SUBSCRIBER_CATEGORIES)
+    columns = ["subid", *SUBSCRIBER_NUMBERS, *SUBSCRIBER_FLAGS, *SUBSCRIBER_CATEGORIES]
+    return read_input(spark, path, SUBSCRIBERS, columns)
 
 
 def _tag(subscribers: DataFrame, clusters: int) -> tuple[DataFrame, FeatureSpace, Clustering]:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from growthloom.functions.columns import each_of, group_share, named, sum_if
 from growthloom.operators.levels import distinct_levels
 from growthloom.sources.schemas import TOUCH_COLUMN
+from growthloom.sources.workspace import checkpointed
 
 SINGLE_TOUCH_MODELS = ("first_touch_point", "last_touch_point", "last_nondirect_touch_point")
 MODELS = (*SINGLE_TOUCH_MODELS, "linear", "position")
@@ -127,20 +128,19 @@ def credit_totals(
 
 def channel_attribution(journeys: DataFrame, rules: CreditRules = CreditRules()) -> DataFrame:
     """Conversions and credit share of every model and channel, in each tier and over ``all`` journeys."""
-    scopes = ["all", *(f"tier{tier}" for tier in distinct_levels(journeys, "tier"))]
+    credit = checkpointed(credit_totals(journeys, rules))
+    scopes = ["all", *(f"tier{tier}" for tier in distinct_levels(credit, "tier"))]
     in_scope = F.expr("scope IN ('all', concat('tier', tier))")
     return (
-        credit_totals(journeys, rules)
-        .withColumn("scope", each_of(scopes))
+        credit.withColumn("scope", each_of(scopes))
         .groupBy("model", "channel", "scope")
         .agg(sum_if(in_scope, "conversions").alias("conversions"))
         .withColumn("credit_share", group_share("conversions", "model", "scope"))
     )
 
 
-def credit_balance(totals: DataFrame, journeys: DataFrame, rules: CreditRules = CreditRules()) -> DataFrame:
-    """Set each model's ``total_credit`` against an independent count of the converted journeys."""
-    counted = journeys.agg(F.count_if("convert_tf").alias("conversions"))
+def credit_balance(totals: DataFrame, counted: DataFrame, rules: CreditRules = CreditRules()) -> DataFrame:
+    """Set each model's ``total_credit`` against one row with an independent count of the ``conversions``."""
     expected = counted.select(each_of(rules.models).alias("model"), "conversions")
     balanced = F.expr("abs(total_credit - conversions)") <= BALANCE_TOLERANCE * F.col("conversions")
     return expected.join(totals, "model", "left").fillna(0).withColumn("balanced", balanced)
@@ -160,7 +160,7 @@ def credit_audit(journeys: DataFrame, spend: DataFrame, rules: CreditRules = Cre
     )
     per_channel = _sum_credits(flagged, ["channel", "untouched", "untiered"], rules)
     totals = per_channel.join(priced, "channel", "left").groupBy("model").agg(*parts)
-    return credit_balance(totals, journeys, rules)
+    return credit_balance(totals, journeys.agg(F.count_if("convert_tf").alias("conversions")), rules)
 
 
 def top_paths(journeys: DataFrame, places: int = 20, rules: CreditRules = CreditRules()) -> DataFrame:

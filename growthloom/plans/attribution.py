@@ -11,7 +11,7 @@ from growthloom.operators.levels import distinct_levels
 from growthloom.operators.spend import unpack_spend
 from growthloom.sources.schemas import ALLOCATION_PLAN, CAMPAIGN_SPEND, JOURNEYS
 from growthloom.sources.tables import read_table, table_path
-from growthloom.sources.workspace import new_run_folder
+from growthloom.sources.workspace import checkpointed, new_run_folder
 
 REPORTED_TIERS = (1, 2, 3)
 
@@ -117,6 +117,5 @@ def _spend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _response(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, list[int]]:
     """Credit, spend and the tiers that journeys were observed in."""
-    journeys = read_table(spark, data_dir, JOURNEYS)
-    tiers = distinct_levels(journeys.where("tier > 0"), "tier")
-    return attribution.credit_totals(journeys), _spend(spark, data_dir), tiers
+    credit = checkpointed(attribution.credit_totals(read_table(spark, data_dir, JOURNEYS)))
+    return credit, _spend(spark, data_dir), distinct_levels(credit.where("tier > 0"), "tier")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from growthloom.jobs.subscribers import report_segments, report_tier_mix
+from growthloom.jobs.subscribers import forecast_revenue, report_segments, report_tier_mix
 from growthloom.models.encoding import FeatureSpace
 from growthloom.operators import correlation, segments, subscriber_segments
 from growthloom.operators.subscriber_segments import has_full_profile
@@ -59,6 +59,11 @@ def age_group_channel_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return subscriber_segments.age_group_channel_mix(read_table(spark, data_dir, SUBSCRIBERS))
 
 
+def churn_revenue_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each price plan's expected payers and revenue for the next three bills, given its churn so far."""
+    return forecast_revenue(spark, table_path(data_dir, SUBSCRIBERS), new_run_folder(spark, "forecast"))
+
+
 def _profiles(spark: SparkSession, data_dir: str) -> tuple[DataFrame, FeatureSpace]:
     subscribers = read_table(spark, data_dir, SUBSCRIBERS)
     return subscribers.where(has_full_profile()), subscriber_segments.clustering_space(subscribers)

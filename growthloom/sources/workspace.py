@@ -5,7 +5,7 @@ from __future__ import annotations
 import hashlib
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -56,7 +56,8 @@ def staged(df: DataFrame, label: str) -> DataFrame:
     try:
         df.write.parquet(path, compression="zstd")
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+        if before != "true":
+            spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
     return spark.read.schema(df.schema).parquet(path)
 
 
@@ -80,16 +81,19 @@ def broadcast_if_small(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> D
 
 
 def build_once(
-    spark: SparkSession, output: str, input_path: str, settings: object, build: Callable[[], None]
+    spark: SparkSession, outputs: Sequence[str], input_path: str, settings: object, build: Callable[[], None]
 ) -> None:
-    """Call ``build``, which replaces ``output``, unless it has finished for the same input and settings.
+    """Call ``build``, which replaces ``outputs``, unless it has finished for the same input and settings.
 
     A stamp written after the build records the names, sizes and times of the input files, so a restarted
-    job skips finished work but never picks up a partial or outdated result.
+    job skips finished work but never picks up a partial or outdated result. Name each folder that can be
+    replaced on its own: it holds its own stamp, which goes when its data does.
     """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(input_path)
     listing = files.selectExpr("count(*)", "bit_xor(xxhash64(path, length, modificationTime))").first()
-    stamp = f"{output}/_built-{hashlib.sha256(repr((*listing, settings)).encode()).hexdigest()[:16]}"
-    if not exists(spark, stamp):
+    digest = hashlib.sha256(repr((*listing, settings)).encode()).hexdigest()[:16]
+    stamps = [f"{output}/_built-{digest}" for output in outputs]
+    if not all(exists(spark, stamp) for stamp in stamps):
         build()
-        touch(spark, stamp)
+        for stamp in stamps:
+            touch(spark, stamp)

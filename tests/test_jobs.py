@@ -103,6 +103,22 @@ def test_cost_job_reuses_its_credits_and_notices_lost_ones(
     assert "Model linear gave" in caplog.text
 
 
+def test_cost_job_never_reuses_credits_of_other_settings_or_inputs(spark, sample_dir, empty_dir, tmp_path):
+    paths = [table_path(sample_dir, table) for table in (schemas.JOURNEYS, schemas.CAMPAIGN_SPEND)]
+    usual = CreditRules(("position",))
+    lopsided = CreditRules(("position",), first_weight=0.9, last_weight=0.05)
+
+    def costs(rules):
+        return rows_of(attribution.report_acquisition_costs(spark, *paths, str(tmp_path), rules))
+
+    expected = costs(usual)
+    assert costs(lopsided) != expected
+    assert_same_rows(costs(usual), expected)
+    no_journeys = table_path(empty_dir, schemas.JOURNEYS)
+    assert attribution.store_credits(spark, no_journeys, str(tmp_path), usual).isEmpty()
+    assert_same_rows(costs(usual), expected)
+
+
 def test_tier_economics(spark, csv_path, awkward_dir, tmp_path, report):
     inputs = map(csv_path, (schemas.SUBSCRIBERS, schemas.SUBSCRIBER_TIERS, schemas.TIER_SPEND))
     result = economics.report_tier_economics(spark, *inputs, str(tmp_path))

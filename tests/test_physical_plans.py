@@ -2,7 +2,8 @@
 
 import pytest
 
-from growthloom.operators.attribution import journey_credits
+from growthloom.jobs import attribution as jobs
+from growthloom.operators.attribution import credit_totals, journey_credits
 from growthloom.plans import attribution, economics, experiments, profiling, subscribers, tickets
 from growthloom.sources.schemas import JOURNEYS
 from growthloom.sources.tables import read_table
@@ -21,10 +22,36 @@ def test_text_is_parsed_once_per_row(spark, sample_dir, analysis):
 
 
 def test_all_models_share_one_scan_and_one_path(spark, sample_dir):
-    plan = physical_plan(attribution.marginal_cac(spark, sample_dir))
+    plan = physical_plan(credit_totals(read_table(spark, sample_dir, JOURNEYS)))
     assert plan.count("journeys.parquet") == 1 and plan.count("isnull(touch10") == 1
 
 
+@pytest.mark.parametrize(
+    ("analysis", "scans"),
+    [
+        (attribution.marginal_cac, 1),
+        (attribution.channel_attribution, 1),
+        (attribution.attribution_cac_job, 2),
+    ],
+)
+def test_scans_of_the_journeys_including_eager_ones(spark, sample_dir, monkeypatch, analysis, scans):
+    journeys, rows_read = read_table(spark, sample_dir, JOURNEYS), spark.sparkContext.accumulator(0)
+
+    def tally(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    def read(spark, path, table):
+        rows = read_table(spark, sample_dir, table)
+        return rows.mapInArrow(tally, rows.schema) if table is JOURNEYS else rows
+
+    monkeypatch.setattr(attribution, "read_table", read)
+    monkeypatch.setattr(jobs, "read_input", read)
+    analysis(spark, sample_dir).collect()
+    assert rows_read.value == scans * journeys.count()
+
+
 def test_row_by_row_results_need_no_shuffle(spark, sample_dir):
     results = [
         attribution.key_touchpoints(spark, sample_dir),
@@ -42,6 +69,7 @@ def test_top_rows_are_cut_before_the_shuffle(spark, sample_dir):
 
 def test_a_column_of_unique_values_never_meets_a_window(spark, sample_dir):
     assert "Window" not in physical_plan(profiling.value_counts(spark, sample_dir))
+    assert "Window" not in physical_plan(profiling.screen_features(spark, sample_dir))
 
 
 def test_a_hot_subscriber_id_is_spread_over_the_tasks(spark, tmp_path):
