@@ -1,4 +1,8 @@
-"""A Parquet table that takes upserts by key without a table format."""
+"""Parquet tables that take upserts by key without a table format.
+
+Each upsert writes only its own rows, into a folder numbered by version, and readers take a key's latest. A
+folder counts only once its write is committed, so a stop loses nothing.
+"""
 
 from __future__ import annotations
 
@@ -6,20 +10,20 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from growthloom.sources.folders import finished_outputs, replacing_writer
+from growthloom.sources.folders import finished_outputs, matching_paths, replacing_writer
 
-_SNAPSHOT, _CHANGES = "snapshot", "changes"
+_SNAPSHOT, _CHANGES, _RANGES = "snapshot", "changes", "ranges"
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """Each upsert writes only its own rows, into a folder numbered by version; readers take a key's latest.
+    """A table of aggregates, small enough to be written anew now and then.
 
-    After ``max_changes`` such folders the next upsert writes a full snapshot, and older folders are no longer
-    read and can be expired. A folder counts only once its write is committed, so a stop loses nothing.
+    After ``max_changes`` upserts the next one writes a full snapshot. Older folders are then no longer read
+    and can be expired.
     """
 
     path: str
@@ -38,7 +42,7 @@ class KeyedTable:
         if not paths:
             raise FileNotFoundError(f"nothing has been written to {self.path}")
         reader = spark.read.schema(self.schema or spark.read.parquet(paths[0]).schema)
-        return self._latest_rows([reader.parquet(path) for path in paths])
+        return _latest_rows([reader.parquet(path) for path in paths], self.keys)
 
     def upsert(self, rows: DataFrame, version: int) -> bool:
         """Insert or replace ``rows``, one per key. A version that is not new is ignored, and gives False."""
@@ -48,7 +52,7 @@ class KeyedTable:
         elif version <= _version(folders[-1]):
             return False
         elif len(folders) > self.max_changes:
-            self.write_snapshot(self._latest_rows([self.read(rows.sparkSession), rows]), version)
+            self.write_snapshot(_latest_rows([self.read(rows.sparkSession), rows], self.keys), version)
         else:
             self._write(rows, version, _CHANGES)
         return True
@@ -66,13 +70,85 @@ class KeyedTable:
         snapshots = [index for index, folder in enumerate(folders) if folder.endswith(_SNAPSHOT)]
         return folders[snapshots[-1] :] if snapshots else []
 
-    def _latest_rows(self, layers: Sequence[DataFrame]) -> DataFrame:
-        if len(layers) == 1:
-            return layers[0]
-        numbered = (layer.withColumn("_layer", F.lit(index)) for index, layer in enumerate(layers))
-        recency = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("_layer")))
-        stacked = reduce(DataFrame.unionByName, numbered).withColumn("_recency", recency)
-        return stacked.where("_recency = 1").drop("_layer", "_recency")
+
+@dataclass(frozen=True)
+class RangedTable:
+    """A table that keeps growing, by a non-null whole-number ``key`` that is handed out in rising order.
+
+    After ``max_changes`` upserts the changes are merged into the ranges of ``range_width`` keys that they
+    touch. Other ranges are not rewritten, and a read compares only touched ranges with the pending changes.
+    """
+
+    path: str
+    key: str
+    range_width: int = 1_000_000
+    max_changes: int = 16
+
+    def latest_version(self, spark: SparkSession) -> int | None:
+        """The last committed version, or None for a table that has never been written."""
+        return max(map(_version, finished_outputs(spark, self.path)), default=None)
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The current row of every key."""
+        ranges, changes = self._live(spark)
+        if not ranges and not changes:
+            raise FileNotFoundError(f"nothing has been written to {self.path}")
+        touched, untouched = self._merged(spark, ranges, changes)
+        return touched.unionByName(spark.read.parquet(*untouched)) if untouched else touched
+
+    def upsert(self, rows: DataFrame, version: int) -> bool:
+        """Insert or replace ``rows``, one per key. A version that is not new is ignored, and gives False."""
+        spark, latest = rows.sparkSession, self.latest_version(rows.sparkSession)
+        if latest is not None and version <= latest:
+            return False
+        ranges, changes = self._live(spark)
+        if len(changes) >= self.max_changes:
+            merged = self._merged(spark, ranges, changes)[0].withColumn("range", self._range())
+            writer = replacing_writer(merged.hint("rebalance", "range"), self.path).partitionBy("range")
+            writer.parquet(f"{self.path}/{latest}-{_RANGES}")
+        replacing_writer(rows, self.path).parquet(f"{self.path}/{version}-{_CHANGES}")
+        return True
+
+    def live_paths(self, spark: SparkSession) -> list[str]:
+        """The folders that are still read. Data in any other can be expired."""
+        ranges, changes = self._live(spark)
+        return [*ranges.values(), *changes]
+
+    def _live(self, spark: SparkSession) -> tuple[dict[int, str], list[str]]:
+        """The latest folder of each range, and the changes since the last merge."""
+        ranges, changes = {}, []
+        for folder in sorted(finished_outputs(spark, self.path), key=_version):
+            if folder.endswith(_CHANGES):
+                changes.append(f"{self.path}/{folder}")
+            else:
+                written = matching_paths(spark, f"{self.path}/{folder}/range=*")
+                ranges, changes = ranges | {int(path.rpartition("=")[2]): path for path in written}, []
+        return ranges, changes
+
+    def _merged(
+        self, spark: SparkSession, ranges: dict[int, str], changes: list[str]
+    ) -> tuple[DataFrame, list[str]]:
+        """The current rows of the ranges that ``changes`` touch, and the folders of the other ranges."""
+        reader = spark.read.schema(spark.read.parquet([*changes, *ranges.values()][0]).schema)
+        layers, touched = [reader.parquet(path) for path in changes], set()
+        if ranges:
+            # At most one row for each folder that is listed already or about to be.
+            numbers = reader.parquet(*changes).select(self._range()).distinct().collect()
+            touched = ranges.keys() & {number for (number,) in numbers}
+            layers.insert(0, reader.parquet(*(ranges[number] for number in touched)))
+        return _latest_rows(layers, [self.key]), [ranges[number] for number in ranges.keys() - touched]
+
+    def _range(self) -> Column:
+        return F.call_function("div", F.col(self.key), F.lit(self.range_width))
+
+
+def _latest_rows(layers: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
+    if len(layers) == 1:
+        return layers[0]
+    numbered = (layer.withColumn("_layer", F.lit(index)) for index, layer in enumerate(layers))
+    recency = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("_layer")))
+    stacked = reduce(DataFrame.unionByName, numbered).withColumn("_recency", recency)
+    return stacked.where("_recency = 1").drop("_layer", "_recency")
 
 
 def _version(folder: str) -> int:

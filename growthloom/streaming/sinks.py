@@ -8,7 +8,8 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from growthloom.sources.keyed_table import KeyedTable
+from growthloom.sources.folders import exists, touch
+from growthloom.sources.keyed_table import KeyedTable, RangedTable
 
 # No row is ever too late, so state grows with the keys. RocksDB keeps it on disk instead of on the heap.
 _STATE_DEFAULTS = {
@@ -27,11 +28,15 @@ def checkpointed_writer(stream: DataFrame, output_dir: str, every: str | None) -
 
 
 def upsert_changes(
-    aggregate: DataFrame, table: KeyedTable, output_dir: str, every: str | None
+    aggregate: DataFrame, table: KeyedTable | RangedTable, output_dir: str, every: str | None
 ) -> StreamingQuery:
-    """Upsert the groups that each batch changes into ``table``, with the batch number as the version."""
+    """Upsert the groups that each batch changes into ``table``, with the batch number as the version.
+
+    The table and the checkpoint belong together. If only one of them is reset, the query fails.
+    """
 
     def store(changed: DataFrame, batch_id: int) -> None:
+        _require_own_table(changed.sparkSession, table, batch_id, output_dir)
         if not table.upsert(changed, batch_id):
             # The table already has this replayed batch, but Spark commits its state only if it is evaluated.
             changed.write.format("noop").mode("overwrite").save()
@@ -41,6 +46,18 @@ def upsert_changes(
         return writer.start()
 
 
+def _require_own_table(
+    spark: SparkSession, table: KeyedTable | RangedTable, batch_id: int, output_dir: str
+) -> None:
+    """Batch numbers identify versions only within the query, and so the checkpoint, that began the table."""
+    query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+    claim, latest = f"{output_dir}/_query-{query_id}", table.latest_version(spark)
+    if latest is None and batch_id == 0:
+        touch(spark, claim)
+    elif latest not in (batch_id - 1, batch_id) or not exists(spark, claim):
+        raise RuntimeError(f"{table.path} does not belong to this checkpoint; start in a new output folder")
+
+
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Apply the defaults that the session leaves unset. A query copies the settings when it starts."""

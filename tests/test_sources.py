@@ -9,25 +9,61 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import SparkRuntimeException
 
 from growthloom.operators.levels import distinct_levels, vocabulary
+from growthloom.settings import CSV_LINE_BREAKS, INDEX_AS_KEY, MAX_MODEL_BYTES
 from growthloom.sources import schemas, workspace
-from growthloom.sources.csv_files import read_csv, read_indexed_csv, write_csv, write_indexed_csv
-from growthloom.sources.keyed_table import KeyedTable
+from growthloom.sources.csv_files import (
+    read_csv,
+    read_csv_table,
+    read_indexed_csv,
+    write_csv,
+    write_indexed_csv,
+)
+from growthloom.sources.keyed_table import KeyedTable, RangedTable
 from growthloom.sources.tables import read_input, small_table
 from tests.awkward import STRAY_TEXT
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, rows_of, setting
 
 
-def test_csv_keeps_every_value(spark, tmp_path):
+@pytest.mark.parametrize("line_breaks", [True, False])
+def test_csv_keeps_every_value(spark, tmp_path, line_breaks):
     # Every short string of the characters that CSV treats specially, made up for the test.
     special = ['"', ",", "\\", "\r", "\n", "\t", " ", "#", "\0", "\N{BYTE ORDER MARK}", "N"]
     texts = ["".join(letters) for length in range(1, 5) for letters in product(special, repeat=length)]
     texts += [*STRAY_TEXT, None, "null", "NaN"]
+    texts = [text for text in texts if line_breaks or not {"\r", "\n"} & set(text or "")]
     numbers = [0.1 + 0.2, -0.0, 5e-324, 1.7976931348623157e308, math.inf, -math.inf, math.nan, None]
     moment = datetime(2020, 3, 8, 2, 30, 0, 123456)
     rows = [(text, numbers[index % len(numbers)], moment, text) for index, text in enumerate(texts)]
     original = spark.createDataFrame(rows, "head string, x double, at timestamp_ntz, tail string")
     write_csv(original, str(tmp_path / "out"))
-    assert_same_rows(read_csv(spark, str(tmp_path / "out"), dict(original.dtypes)), rows_of(original), 0)
+    with setting(spark, CSV_LINE_BREAKS, line_breaks):
+        assert_same_rows(read_csv(spark, str(tmp_path / "out"), dict(original.dtypes)), rows_of(original), 0)
+
+
+@pytest.mark.parametrize("last_note", ["plain", "two\nlines"])
+def test_one_large_file_is_split_unless_a_value_has_a_line_break(spark, tmp_path, last_note):
+    file = tmp_path / "lines.csv"
+    file.write_text("ticket_id,item_name\n" + '1,"a ""large"", hot shake"\n' * 50_000 + f'2,"{last_note}"\n')
+    with setting(spark, "spark.sql.files.maxPartitionBytes", "256k"):
+        lines = read_csv_table(spark, str(file), schemas.TICKET_LINES)
+        assert (lines.rdd.getNumPartitions() > 4) == (last_note == "plain")
+        counts = dict(lines.groupBy("item_name").count().collect())
+    assert counts == {'a "large", hot shake': 50_000, last_note: 1}
+
+
+def test_a_csv_input_is_parsed_only_once(spark, tmp_path):
+    file = tmp_path / "tiers.csv"
+    file.write_text("subid,tier\n1,2\n")
+    tiers = read_input(spark, str(file), schemas.SUBSCRIBER_TIERS)
+    file.write_text("changed since")
+    assert tiers.collect() == [(1, 2)]
+
+
+def test_a_misnamed_key_is_not_replaced_by_the_row_number(spark, tmp_path):
+    file = tmp_path / "tiers.csv"
+    file.write_text(",subscriber_id,tier\n0,9001,1\n")
+    with pytest.raises(ValueError, match="column subid"):
+        read_input(spark, str(file), schemas.SUBSCRIBER_TIERS)
 
 
 def test_indexed_csv_has_an_unnamed_first_column_and_replaces_earlier_output(spark, tmp_path):
@@ -64,7 +100,8 @@ def test_input_may_have_a_byte_order_mark_and_windows_line_ends(spark, tmp_path)
 def test_a_notebook_export_with_an_index_for_a_key_and_loose_whole_numbers(spark, tmp_path):
     file = tmp_path / "customers.csv"
     file.write_text(",churn_TF,hours,female\n0,True,1.5,1.0\n1,False,2,\n2,-1,,0\n")
-    customers = read_input(spark, str(file), schemas.CHURN_CUSTOMERS)
+    with setting(spark, INDEX_AS_KEY, "churn_subscribers"):
+        customers = read_input(spark, str(file), schemas.CHURN_CUSTOMERS)
     assert customers.columns == ["subid", "churn_tf", "hours_used", "female"]
     assert customers.collect() == [(0, 1, 1.5, 1), (1, 0, 2.0, None), (2, -1, None, 0)]
 
@@ -107,6 +144,20 @@ def test_keyed_table_ignores_an_unfinished_write(spark, tmp_path):
     assert table.read(spark).collect() == [(1, 7)]
 
 
+def test_a_growing_table_rewrites_only_the_ranges_that_change(spark, tmp_path):
+    table, expected = RangedTable(str(tmp_path / "table"), "k", range_width=100, max_changes=10), {}
+    for version in range(40):
+        late = [105] if version in (25, 35) else []
+        keys = [10 * version, 10 * version + 5, *late]
+        assert table.upsert(small_table(spark, [(key, version) for key in keys], "k long, v int"), version)
+        expected.update(dict.fromkeys(keys, version))
+    assert not table.upsert(small_table(spark, [(0, -1)], "k long, v int"), 39)
+    assert sorted(table.read(spark).collect()) == sorted(expected.items())
+    written = {f"{path.parent.name}/{path.name}" for path in tmp_path.glob("table/*/range=*")}
+    assert written == {"9-ranges/range=0", "19-ranges/range=1", "29-ranges/range=1", "29-ranges/range=2"}
+    assert len(table.live_paths(spark)) == 3 + 10
+
+
 def test_finished_work_is_reused_until_input_or_settings_change(spark, tmp_path):
     source, output, builds = tmp_path / "input.csv", str(tmp_path / "output"), []
 
@@ -115,7 +166,7 @@ def test_finished_work_is_reused_until_input_or_settings_change(spark, tmp_path)
             builds.append(settings)
             spark.range(1).write.parquet(output, mode="overwrite")
 
-        workspace.build_once(spark, output, str(source), settings, build)
+        workspace.build_once(spark, [output], str(source), settings, build)
 
     source.write_text("a\n")
     for settings in (1, 1, 2, 1):
@@ -140,6 +191,6 @@ def test_only_a_side_within_the_limit_is_broadcast(spark):
 
 
 def test_too_many_levels_are_refused_rather_than_cut(spark):
-    assert distinct_levels(spark.range(5), "id", max_levels=5) == [0, 1, 2, 3, 4]
-    with pytest.raises(ValueError, match="more than 5"):
-        vocabulary(spark.range(3).selectExpr("id AS a", "id AS b"), ["a", "b"], max_levels=5)
+    assert distinct_levels(spark.range(20_000), "id") == list(range(20_000))
+    with setting(spark, MAX_MODEL_BYTES, 10**5), pytest.raises(MemoryError, match=MAX_MODEL_BYTES):
+        vocabulary(spark.range(3000).selectExpr("id AS a", "id AS b"), ["a", "b"])
