@@ -1,4 +1,4 @@
-"""The normal and Student distributions, which Spark SQL lacks."""
+"""The normal, Student and F distributions, which Spark SQL lacks."""
 
 from __future__ import annotations
 
@@ -54,8 +54,21 @@ def two_sided_critical(alpha: float, freedom: float) -> float:
     return high
 
 
-def _angle_mass(start: float, freedom: float) -> float:
-    """Integrate ``cos^(freedom - 1)`` from ``start`` to a right angle: the t density in angular form."""
-    half_width = (min(math.pi / 2, start + 10 / math.sqrt(freedom)) - start) / 2
-    slopes = np.tan(start + half_width * (1 + _NODES))
-    return half_width * float(_NODE_WEIGHTS @ np.exp((1 - freedom) / 2 * np.log1p(slopes**2)))
+def f_tail(statistic: float, tested: int, freedom: float) -> float:
+    """The upper tail of the F distribution. With infinite ``freedom`` it is a chi-square over ``tested``."""
+    freedom = min(freedom, 1e18)
+    angle = math.atan(math.sqrt(max(statistic, 0.0) * tested / freedom))
+    return _angle_mass(angle, freedom, tested) / _angle_mass(0.0, freedom, tested)
+
+
+def _angle_mass(start: float, freedom: float, tested: int = 1) -> float:
+    """Integrate the F density in angular form from ``start`` to a right angle, up to a constant factor.
+
+    It is ``sin^(tested - 1) * cos^(freedom - 1)``, and Student's t is the case of one tested term.
+    """
+    reach = (9 + math.sqrt(tested)) / math.sqrt(freedom)
+    half_width = (min(math.pi / 2, start + reach) - start) / 2
+    angles = start + half_width * (1 + _NODES)
+    logs = (tested - 1) * np.log(np.sin(angles) * math.sqrt(1 + freedom / tested))
+    logs += (1 - freedom) / 2 * np.log1p(np.tan(angles) ** 2)
+    return half_width * float(_NODE_WEIGHTS @ np.exp(logs))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from growthloom.operators import churn, retention
 from growthloom.operators.churn import ChurnStudy
-from growthloom.operators.regression import coefficient_table
+from growthloom.operators.regression import coefficient_table, model_summary
 from growthloom.operators.retention import SWEEPABLE, Offer
 from growthloom.sources.reports import save_reports
 from growthloom.sources.schemas import CHURN_CUSTOMERS
@@ -24,8 +24,8 @@ def backtest_retention(
 ) -> DataFrame:
     """Fit both churn models and back-test a retention discount on the held-out customers.
 
-    Writes ``offer_impact`` (returned), ``<model>_coefficients``, ``confusion`` and a ``lift_by_<term>`` curve
-    for the threshold, the churners' acceptance rate and the discount.
+    Writes ``offer_impact`` (returned), ``<model>_coefficients``, ``model_summary``, ``confusion`` and a
+    ``lift_by_<term>`` curve for the threshold, the churners' acceptance rate and the discount.
     """
     customers = read_input(spark, customers_path, CHURN_CUSTOMERS)
     fits = study.fit(study.train(customers))
@@ -38,6 +38,7 @@ def backtest_retention(
             output_dir,
             offer_impact=retention.offer_impact(scored, offer),
             confusion=churn.roc_points(scored),
+            model_summary=model_summary(spark, fits),
             **coefficients,
             **{f"lift_by_{term}": retention.lift_curve(scored, term, offer) for term in SWEEPABLE},
         )["offer_impact"]

@@ -44,12 +44,18 @@ class Predictor:
 
 @dataclass(frozen=True)
 class Fit:
-    """A predictor fitted on ``n`` rows, with its standard errors and its measures of ``quality`` by name."""
+    """A predictor fitted on ``n`` rows, with its standard errors and its measures of ``quality`` by name.
+
+    ``null_log_likelihood`` is that of an intercept alone. Collinear inputs have no ``unique`` fit.
+    """
 
     predictor: Predictor
     std_errors: np.ndarray
     n: int
     quality: Mapping[str, float]
+    log_likelihood: float
+    null_log_likelihood: float
+    unique: bool
     converged: bool = True
 
 
@@ -93,10 +99,15 @@ class Design:
         ]
         return ["1D", *covariates][self._inputs]
 
+    @property
+    def has_full_rank(self) -> bool:
+        """Whether no input is a linear combination of the others."""
+        products = self._products()[self._inputs, self._inputs]
+        return bool(np.linalg.matrix_rank(products, rtol=1e-12, hermitian=True) == len(products))
+
     def solve_least_squares(self) -> tuple[np.ndarray, np.ndarray]:
         """The least-squares weights, and the inverse of the inputs' sums of products."""
-        scales = [1.0, *self._scales, 1.0]
-        products = self.moments.products_about(np.append(self._centres, 0.0)) * np.outer(scales, scales)
+        products = self._products()
         inverse = pseudo_inverse(products[self._inputs, self._inputs])
         return inverse @ products[self._inputs, -1], inverse
 
@@ -109,6 +120,11 @@ class Design:
         """The coefficients' standard errors, given the covariance of the weights."""
         return np.sqrt(np.diag(self._restore @ covariance @ self._restore.T).clip(0))
 
+    def _products(self) -> np.ndarray:
+        """The sums of products of a column of ones, the standardised covariates and the label."""
+        scales = [1.0, *self._scales, 1.0]
+        return self.moments.products_about(np.append(self._centres, 0.0)) * np.outer(scales, scales)
+
 
 def fit_least_squares(design: Design) -> Fit:
     """The linear fit with classical standard errors. Without an intercept, R squared is uncentred."""
@@ -118,7 +134,9 @@ def fit_least_squares(design: Design) -> Fit:
     residual = predictor.residual_squares(moments)
     total = moments.squares[-1] + (0.0 if design.intercept else moments.n * moments.mean[-1] ** 2)
     std_errors = design.std_errors(inverse * ratio(residual, moments.n - len(weights)))
-    return Fit(predictor, std_errors, moments.n, {"r_squared": 1 - ratio(residual, total)})
+    likelihoods = (_normal_likelihood(squares, moments.n) for squares in (residual, moments.squares[-1]))
+    quality = {"r_squared": 1 - ratio(residual, total)}
+    return Fit(predictor, std_errors, moments.n, quality, *likelihoods, design.has_full_rank)
 
 
 def ratio(numerator: float, denominator: float) -> float:
@@ -133,5 +151,10 @@ def pseudo_inverse(matrix: np.ndarray) -> np.ndarray:
     return np.linalg.pinv(matrix * rescale, rcond=1e-12, hermitian=True) * rescale
 
 
+def _normal_likelihood(squares: float, n: int) -> float:
+    """The log-likelihood of residuals with this sum of squares, as normal errors of their own variance."""
+    return -n / 2 * (math.log(2 * math.pi * squares / n) + 1) if squares > 0 else math.nan
+
+
 def _reciprocal(values: np.ndarray) -> np.ndarray:
     return np.divide(1.0, values, out=np.zeros_like(values), where=values > 0)

@@ -54,7 +54,8 @@ def fit_logistic(
     null_likelihood = n * (rate * math.log(rate) + (1 - rate) * math.log1p(-rate)) if has_both_labels else 0.0
     quality = {"log_likelihood": likelihood, "pseudo_r_squared": 1 - ratio(-likelihood, -null_likelihood)}
     predictor = design.predictor(weights + step, logistic=True)
-    return Fit(predictor, design.std_errors(covariance), n, quality, converged)
+    errors = design.std_errors(covariance)
+    return Fit(predictor, errors, n, quality, likelihood, null_likelihood, design.has_full_rank, converged)
 
 
 def _discriminant_weights(design: Design) -> np.ndarray:

@@ -1,16 +1,16 @@
-"""Reports on regressions: coefficient tables and cross-validation."""
+"""Reports on regressions: coefficient tables, whole-model summaries and cross-validation."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from growthloom.functions.distributions import SMALLEST_REPORTED_P, two_sided_critical, two_sided_p
+from growthloom.functions.distributions import SMALLEST_REPORTED_P, f_tail, two_sided_critical, two_sided_p
 from growthloom.functions.draws import is_held_out, keyed_draw
-from growthloom.models.linear import Design, Fit, fit_least_squares, ratio
+from growthloom.models.linear import INTERCEPT, Design, Fit, fit_least_squares, ratio
 from growthloom.models.moments import Moments, measure_moments
 from growthloom.sources.schemas import ddl
 from growthloom.sources.tables import small_table
@@ -37,6 +37,35 @@ def coefficient_table(spark: SparkSession, fit: Fit, alpha: float = 0.05) -> Dat
     return small_table(spark, rows, ddl(columns))
 
 
+def model_summary(spark: SparkSession, fits: Mapping[str, Fit]) -> DataFrame:
+    """A row per model with its likelihood, information criteria and test against an intercept alone.
+
+    That is the likelihood-ratio test for a logistic fit and otherwise the F test. A model without an
+    intercept has no such test. ``converged`` says that there is a unique finite fit.
+    """
+    rows = []
+    for model, fit in fits.items():
+        n, terms = fit.n, len(fit.predictor.coefficients)
+        tested = terms - 1 if INTERCEPT in fit.predictor.coefficients else 0
+        if fit.predictor.logistic:
+            adjusted, statistic = math.nan, 2 * (fit.log_likelihood - fit.null_log_likelihood)
+            per_term, freedom = ratio(statistic, tested), math.inf
+        else:
+            unexplained, freedom = 1 - fit.quality["r_squared"], n - terms
+            adjusted = 1 - unexplained * ratio(n - bool(tested), freedom)
+            statistic = per_term = ratio((1 - unexplained) * freedom, unexplained * tested)
+        p_value = f_tail(per_term, tested, freedom) if tested and freedom > 0 else math.nan
+        test = statistic if tested else math.nan, 0.0 if p_value < SMALLEST_REPORTED_P else p_value
+        criteria = (penalty * terms - 2 * fit.log_likelihood for penalty in (2, math.log(max(n, 1))))
+        likelihoods = fit.log_likelihood, fit.null_log_likelihood
+        converged = fit.converged and fit.unique and n > terms and all(map(math.isfinite, likelihoods))
+        rows.append((model, n, *likelihoods, *criteria, adjusted, *test, converged))
+
+    figures = "log_likelihood null_log_likelihood aic bic adj_r_squared test_statistic p_value".split()
+    columns = {"model": "string", "n_train": "bigint", **dict.fromkeys(figures, "double")}
+    return small_table(spark, rows, ddl({**columns, "converged": "boolean"}))
+
+
 def cross_validate(
     rows: DataFrame, key: str, covariates: Sequence[str], label: str, folds: int = 5, test_share: float = 0.33
 ) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from growthloom.models.linear import fit_least_squares
 from growthloom.operators import churn, retention
-from growthloom.operators.regression import coefficient_table
+from growthloom.operators.regression import coefficient_table, model_summary
 from growthloom.sources.schemas import CHURN_CUSTOMERS
 from growthloom.sources.tables import read_table
 
@@ -20,11 +20,16 @@ def linear_probability_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def logit_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The coefficient table and goodness of fit of a logistic regression of churn. Convergence is logged."""
+    """The coefficient table and goodness of fit of a logistic regression of churn."""
     train = STUDY.train(read_table(spark, data_dir, CHURN_CUSTOMERS))
     return coefficient_table(spark, STUDY.fit(train)["logit"])
 
 
+def churn_model_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both models as a whole: likelihood, information criteria, overall test and convergence."""
+    return model_summary(spark, STUDY.fit(STUDY.train(read_table(spark, data_dir, CHURN_CUSTOMERS))))
+
+
 def churn_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both models' score for every held-out customer."""
     return _scored(spark, data_dir).drop(*STUDY.covariates)

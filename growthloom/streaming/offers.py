@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -15,27 +17,31 @@ from growthloom.streaming.sinks import checkpointed_writer
 
 OFFER_THRESHOLD = 0.6
 
-_MODEL_SCHEMA = "position int, term string, coefficient double"
+_MODEL_SCHEMA = "position int, term string, coefficient double, converged boolean"
 _OFFER_SCHEMA = "subid bigint, score double, make_offer boolean"
 
+log = logging.getLogger(__name__)
+
 
 def save_model(history: DataFrame, output_dir: str, study: ChurnStudy = ChurnStudy()) -> None:
-    """Fit the logistic model on all labelled customers and save it.
+    """Fit the logistic model on all labelled customers and save it, with whether it converged.
 
     A model that is already saved stays, so a resumed stream scores as it did before the stop.
     """
     spark = history.sparkSession
     if "model" in finished_outputs(spark, output_dir):
         return
-    coefficients = study.fit(study.labelled(history), SCORING_TOLERANCE)["logit"].predictor.coefficients
-    rows = [(position, *entry) for position, entry in enumerate(coefficients.items())]
+    fit = study.fit(study.labelled(history), SCORING_TOLERANCE)["logit"]
+    rows = [(place, *entry, fit.converged) for place, entry in enumerate(fit.predictor.coefficients.items())]
     path = f"{output_dir}/model"
     replacing_writer(small_table(spark, rows, _MODEL_SCHEMA).coalesce(1), path).parquet(path)
 
 
 def load_model(spark: SparkSession, output_dir: str) -> Predictor:
-    """The saved model."""
+    """The saved model, with a warning if its fit had not converged."""
     rows = spark.read.schema(_MODEL_SCHEMA).parquet(f"{output_dir}/model").collect()
+    if any(row.converged is False for row in rows):
+        log.warning("The churn model in %s did not converge, so its scores are no probabilities", output_dir)
     return Predictor({row.term: row.coefficient for row in sorted(rows)}, logistic=True)
 
 
