@@ -8,10 +8,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from growthloom.operators.ticket_model import TicketModel
 from growthloom.sources.schemas import CHURN_CUSTOMERS
 from growthloom.sources.tables import read_input, stream_input
 from growthloom.streaming import offers
-from growthloom.streaming.monitors import MONITORS
+from growthloom.streaming.monitors import MONITORS, cluster_monitor
 
 
 def follow(
@@ -33,6 +34,23 @@ def follow(
     return chosen.current(spark, output_dir)
 
 
+def follow_ticket_clusters(
+    spark: SparkSession,
+    model_path: str,
+    inbox_path: str,
+    output_dir: str,
+    every: str | None = None,
+    csv: bool = False,
+) -> DataFrame:
+    """Tag tickets with a saved cluster model as their lines arrive, and correct them when lines come late.
+
+    Writes ``table`` (returned) and ``checkpoint``. A new model needs a new output folder.
+    """
+    tagger = cluster_monitor(TicketModel.load(spark, model_path))
+    tagger.start(stream_input(spark, inbox_path, tagger.source, csv), output_dir, every).awaitTermination()
+    return tagger.current(spark, output_dir)
+
+
 def follow_offers(
     spark: SparkSession,
     history_path: str,

@@ -9,15 +9,25 @@ from pyspark.sql import DataFrame, SparkSession
 from growthloom.models.mixture import Mixture, fit_mixture
 from growthloom.models.points import distinct_points
 from growthloom.operators import ticket_segments
-from growthloom.operators.baskets import build_baskets, store_positions
-from growthloom.operators.segments import CLUSTERS, find_clusters
+from growthloom.operators.baskets import MENU, build_baskets, store_positions
+from growthloom.operators.segments import CLUSTERS
+from growthloom.operators.ticket_model import TicketModel
 from growthloom.operators.ticket_segments import BASKET_SPACE
+from growthloom.sources.csv_files import read_csv
 from growthloom.sources.folders import replacing_writer
-from growthloom.sources.reports import save_reports
+from growthloom.sources.reports import save_report, save_reports
 from growthloom.sources.schemas import TICKET_LINES, ddl
 from growthloom.sources.tables import read_input, small_table
 from growthloom.sources.workspace import cached
 
+_TAGGED_TICKETS = {
+    "ticket_id": "bigint",
+    "location_id": "bigint",
+    "order_hour": "int",
+    **dict.fromkeys(MENU, "bigint"),
+    "cluster": "int",
+}
+
 log = logging.getLogger(__name__)
 
 
@@ -26,13 +36,13 @@ def segment_tickets(
 ) -> DataFrame:
     """Cluster tickets by items, hour and store, numbering the clusters by rising mean hour.
 
-    Writes ``tagged_tickets`` (returned), ``cluster_profile`` and ``store_map``.
+    Writes ``tagged_tickets`` (returned), ``cluster_profile``, ``store_map`` and the ``model``.
     """
     lines = read_input(spark, lines_path, TICKET_LINES)
     with cached(build_baskets(lines)) as baskets:
-        space = ticket_segments.basket_and_store_space(baskets)
-        centres = find_clusters(baskets, space, "order_hour", clusters).means
-        tagged = space.with_nearest(baskets, centres, "cluster")
+        model = TicketModel.fit(baskets, clusters)
+        model.save(spark, f"{output_dir}/model")
+        tagged = model.tag(baskets).select(*_TAGGED_TICKETS)
         return save_reports(
             output_dir,
             tagged_tickets=tagged,
@@ -41,6 +51,37 @@ def segment_tickets(
         )["tagged_tickets"]
 
 
+def fit_ticket_model(
+    spark: SparkSession, lines_path: str, model_path: str, clusters: int = CLUSTERS
+) -> DataFrame:
+    """Fit the ticket clusters and save their centres and stores, for tagging tickets later."""
+    baskets = build_baskets(read_input(spark, lines_path, TICKET_LINES))
+    TicketModel.fit(baskets, clusters).save(spark, model_path)
+    return spark.read.parquet(model_path)
+
+
+def report_cluster_hours(
+    spark: SparkSession, lines_path: str, output_dir: str, clusters: int = CLUSTERS
+) -> DataFrame:
+    """Cluster the tickets, save them, and report from the saved table when each cluster orders.
+
+    Writes ``tagged_tickets`` and ``cluster_hours`` (returned).
+    """
+    with cached(build_baskets(read_input(spark, lines_path, TICKET_LINES))) as baskets:
+        tagged = TicketModel.fit(baskets, clusters).tag(baskets)
+        save_report(output_dir, "tagged_tickets", tagged.select(*_TAGGED_TICKETS))
+    return explain_ticket_clusters(spark, output_dir, clusters)
+
+
+def explain_ticket_clusters(spark: SparkSession, output_dir: str, clusters: int = CLUSTERS) -> DataFrame:
+    """Report the hours at which each cluster orders from saved ``tagged_tickets``, without fitting again.
+
+    Writes ``cluster_hours`` (returned) beside them.
+    """
+    tagged = read_csv(spark, f"{output_dir}/tagged_tickets", _TAGGED_TICKETS)
+    return save_report(output_dir, "cluster_hours", ticket_segments.cluster_hours(tagged, clusters))
+
+
 def fit_ticket_mixture(
     spark: SparkSession, lines_path: str, output_dir: str, components: int = CLUSTERS
 ) -> DataFrame:

@@ -4,25 +4,21 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from growthloom.functions.columns import as_rows, each_of, group_total, sum_if
+from growthloom.functions.columns import as_rows, each_of, group_total, named, sum_if
 from growthloom.models.encoding import FeatureSpace
 from growthloom.operators.baskets import MENU
-from growthloom.operators.levels import distinct_levels
 
 BASKET_SPACE = FeatureSpace((*MENU, "order_hour"))
+# With an indicator for each store that the fitted baskets name.
+BASKET_AND_STORE_SPACE = FeatureSpace(BASKET_SPACE.measures, {"location_id": None})
 
 # The published segments as (burger, fries, salad, shake, hour): morning snacks, lunches and evening meals.
 PUBLISHED_CENTRES = ((0, 1, 0, 2, 7), (1, 1, 1, 0, 13), (3, 3, 0, 2, 20))
 
 
-def basket_and_store_space(df: DataFrame, menu: Sequence[str] = MENU) -> FeatureSpace:
-    """Item counts, the hour, and an indicator for each store that the lines or baskets in ``df`` name."""
-    return FeatureSpace((*menu, "order_hour"), {"location_id": distinct_levels(df, "location_id")})
-
-
 def with_published_segment(
     baskets: DataFrame, centres: Sequence[Sequence[float]] = PUBLISHED_CENTRES
 ) -> DataFrame:
@@ -70,6 +66,38 @@ def store_map(tagged: DataFrame, segment: str, positions: DataFrame) -> DataFram
     )
 
 
+def cluster_hours(tagged: DataFrame, n_clusters: int, menu: Sequence[str] = MENU) -> DataFrame:
+    """Each ``cluster``'s tickets at every hour that has any, with their share of it and their ``inertia``.
+
+    That is the sum of their squared distances to the whole cluster's mean, store indicators included.
+    """
+    n, size = F.col("n_tickets"), group_total("n_tickets", "cluster")
+
+    def cluster_mean(name: str) -> Column:
+        return F.sum(n * F.col(name)).over(Window.partitionBy("cluster")) / size
+
+    from_mean = sum((F.col(name) - cluster_mean(name)) ** 2 for name in (*menu, "order_hour"))
+    from_store_shares = cluster_mean("store_share") + 1 - 2 * F.col("store_share")
+    cells = (
+        tagged.groupBy("cluster", "order_hour", "location_id")
+        .agg(
+            *named(n_tickets=F.count("*"), variance=sum(map(F.var_pop, menu))),
+            *(F.avg(item).alias(item) for item in menu),
+        )
+        .withColumn("store_share", group_total("n_tickets", "cluster", "location_id") / size)
+        .withColumn("inertia", n * (F.col("variance") + from_mean + from_store_shares))
+    )
+    is_own = F.expr("tagged_as = cluster")
+    return (
+        cells.withColumnRenamed("cluster", "tagged_as")
+        .withColumn("cluster", each_of(range(n_clusters)))
+        .groupBy("cluster", "order_hour")
+        .agg(F.sum(n).alias("hour_tickets"), *(sum_if(is_own, x).alias(x) for x in ("n_tickets", "inertia")))
+        .withColumn("hour_share", F.try_divide(n, size))
+        .select("cluster", "order_hour", "hour_tickets", "n_tickets", "hour_share", "inertia")
+    )
+
+
 def _store_totals(tagged: DataFrame, segment: str, n_segments: int, measures: list[str]) -> DataFrame:
     """Tickets ``at_store`` and summed measures for every segment and store, with zeros for absent pairs."""
     is_own = F.col("tagged_as") == F.col(segment)

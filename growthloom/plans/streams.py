@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from growthloom.jobs.streams import follow, follow_offers
-from growthloom.sources.schemas import CHURN_CUSTOMERS
+from growthloom.jobs.streams import follow, follow_offers, follow_ticket_clusters
+from growthloom.jobs.tickets import fit_ticket_model
+from growthloom.sources.schemas import CHURN_CUSTOMERS, TICKET_LINES
 from growthloom.sources.tables import table_path
 from growthloom.sources.workspace import new_run_folder
 from growthloom.streaming.monitors import MONITORS
@@ -26,6 +27,13 @@ def stream_ticket_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return _catch_up(spark, data_dir, "ticket-segments")
 
 
+def ticket_model_serving_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit and save the ticket clusters, then tag the streaming till lines with the saved copy."""
+    lines_path, folder = table_path(data_dir, TICKET_LINES), new_run_folder(spark, "ticket-clusters")
+    fit_ticket_model(spark, lines_path, f"{folder}/model")
+    return follow_ticket_clusters(spark, f"{folder}/model", lines_path, folder)
+
+
 def stream_store_hourly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units sold of each menu item per store and clock hour."""
     return _catch_up(spark, data_dir, "hourly-demand")

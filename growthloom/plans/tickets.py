@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from growthloom.jobs.tickets import fit_ticket_mixture
+from growthloom.jobs.tickets import fit_ticket_mixture, report_cluster_hours
 from growthloom.operators import baskets, segments, ticket_segments
-from growthloom.operators.ticket_segments import BASKET_SPACE, PUBLISHED_CENTRES, basket_and_store_space
+from growthloom.operators.ticket_segments import BASKET_AND_STORE_SPACE, BASKET_SPACE, PUBLISHED_CENTRES
 from growthloom.sources.schemas import TICKET_LINES
 from growthloom.sources.tables import read_table, table_path
 from growthloom.sources.workspace import new_run_folder
@@ -57,15 +57,20 @@ def ticket_centre_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ticket_segment_stability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three clusters of the training, the test and all tickets, to see whether the same groups appear."""
-    space = basket_and_store_space(read_table(spark, data_dir, TICKET_LINES))
-    clusters = segments.cluster_stability(_baskets(spark, data_dir), "ticket_id", space, "order_hour")
+    tickets = _baskets(spark, data_dir)
+    clusters = segments.cluster_stability(tickets, "ticket_id", BASKET_AND_STORE_SPACE, "order_hour")
     return clusters.withColumnRenamed("n_rows", "n_tickets")
 
 
 def ticket_elbow_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The within-cluster sum of squares for 1 to 15 ticket clusters, to choose their number."""
-    space = basket_and_store_space(read_table(spark, data_dir, TICKET_LINES))
-    return segments.elbow_curve(_baskets(spark, data_dir), space).withColumnRenamed("n_rows", "n_tickets")
+    curve = segments.elbow_curve(_baskets(spark, data_dir), BASKET_AND_STORE_SPACE)
+    return curve.withColumnRenamed("n_rows", "n_tickets")
+
+
+def ticket_cluster_hours_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save the tickets with their fitted clusters, then show from that table when each cluster orders."""
+    return report_cluster_hours(spark, table_path(data_dir, TICKET_LINES), new_run_folder(spark, "hours"))
 
 
 def ticket_gaussian_mixture(spark: SparkSession, data_dir: str) -> DataFrame:

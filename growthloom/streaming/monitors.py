@@ -17,19 +17,24 @@ from pyspark.sql.streaming import StreamingQuery
 from growthloom.operators.attribution import CreditRules, journey_credits
 from growthloom.operators.baskets import build_baskets, hourly_demand
 from growthloom.operators.experiments import Trial, arm_counts, usable_exposures, z_test
+from growthloom.operators.ticket_model import TicketModel
 from growthloom.operators.ticket_segments import with_published_segment
-from growthloom.sources.keyed_table import KeyedTable
+from growthloom.sources.keyed_table import KeyedTable, RangedTable
 from growthloom.sources.schemas import EXPOSURES, JOURNEYS, TICKET_LINES, Table
 from growthloom.streaming.sinks import upsert_changes
 
 
 @dataclass(frozen=True)
 class Monitor:
-    """An aggregation of one input table that is kept current in a stored table with the given keys."""
+    """An aggregation of one input table that is kept current in a stored table with the given keys.
+
+    A table that ``grows`` with the input has one serial number as its key.
+    """
 
     source: Table
     aggregate: Callable[[DataFrame], DataFrame]
     keys: tuple[str, ...]
+    grows: bool = False
 
     def start(self, stream: DataFrame, output_dir: str, every: str | None = None) -> StreamingQuery:
         """Start or resume the query."""
@@ -39,8 +44,9 @@ class Monitor:
         """The result as of the last finished batch."""
         return self._table(output_dir).read(spark)
 
-    def _table(self, output_dir: str) -> KeyedTable:
-        return KeyedTable(f"{output_dir}/table", self.keys)
+    def _table(self, output_dir: str) -> KeyedTable | RangedTable:
+        path = f"{output_dir}/table"
+        return RangedTable(path, *self.keys) if self.grows else KeyedTable(path, self.keys)
 
 
 def market_verdicts(exposures: DataFrame, trial: Trial = Trial()) -> DataFrame:
@@ -65,6 +71,11 @@ def segmented_tickets(lines: DataFrame) -> DataFrame:
     return with_published_segment(build_baskets(lines))
 
 
+def cluster_monitor(model: TicketModel) -> Monitor:
+    """Each ticket's basket with its nearest fitted cluster. A late line updates both."""
+    return Monitor(TICKET_LINES, lambda lines: model.tag(build_baskets(lines)), ("ticket_id",), grows=True)
+
+
 def _first_copies(stream: DataFrame) -> DataFrame:
     """Drop rows that were seen before.
 
@@ -83,6 +94,6 @@ def _first_copies(stream: DataFrame) -> DataFrame:
 MONITORS = {
     "trial-verdicts": Monitor(EXPOSURES, market_verdicts, ("market",)),
     "channel-credit": Monitor(JOURNEYS, tier_credit, ("model", "tier", "channel")),
-    "ticket-segments": Monitor(TICKET_LINES, segmented_tickets, ("ticket_id",)),
+    "ticket-segments": Monitor(TICKET_LINES, segmented_tickets, ("ticket_id",), grows=True),
     "hourly-demand": Monitor(TICKET_LINES, hourly_demand, ("location_id", "hour_start")),
 }

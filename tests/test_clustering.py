@@ -1,17 +1,22 @@
+from itertools import product
+
 import numpy as np
 import pytest
 
+from growthloom.jobs.tickets import report_cluster_hours
 from growthloom.models.encoding import FeatureSpace
-from growthloom.models.kmeans import CORESET_SIZE, fit_kmeans
+from growthloom.models.kmeans import MOMENTUM, TOLERANCE, best_fits, fit_kmeans, seed_runs, settle
 from growthloom.models.mixture import fit_mixture
 from growthloom.models.points import distinct_points
 from growthloom.operators import segments
-from growthloom.operators.ticket_segments import PUBLISHED_CENTRES
+from growthloom.operators.baskets import build_baskets
+from growthloom.operators.ticket_segments import BASKET_AND_STORE_SPACE, PUBLISHED_CENTRES
 from growthloom.plans import subscribers, tickets
-from growthloom.sources.tables import small_table
+from growthloom.sources.schemas import TICKET_LINES
+from growthloom.sources.tables import read_table, small_table, table_path
 from tests import brute_force
 from tests.brute_force import BASKET_MEASURES
-from tests.support import assert_same_rows, keyed_draw, rows_of
+from tests.support import assert_same_rows, keyed_draw, rows_of, write_table
 
 PLANE = FeatureSpace(("a", "b"))
 
@@ -92,7 +97,7 @@ def test_subscriber_stability(spark, awkward_dir):
 
 
 def test_a_rare_distant_cluster_is_found_whatever_the_layout(spark):
-    x = np.random.default_rng(0).normal(size=(10 * CORESET_SIZE, 2))
+    x = np.random.default_rng(0).normal(size=(40_960, 2))
     x[: len(x) // 2, 0] += 6
     x[:3, 0] += 500
     fits = [segments.find_clusters(plane(spark, x).repartition(n), PLANE, "a") for n in (2, 7)]
@@ -111,12 +116,69 @@ def test_a_fit_survives_the_loss_of_its_cached_points(spark):
     assert (after.means == before.means).all() and after.sizes.sum() == 20_000
 
 
-def test_the_coreset_stays_small_and_keeps_the_total_weight(spark):
-    rows = spark.range(150_000).selectExpr("IF(id % 3 = 0, 0, id) AS a", "0 AS b")
-    with distinct_points(rows, PLANE) as points:
-        coreset = points.coreset(1000)
-    assert len(coreset.features) < 1200
-    assert coreset.weights.sum() == pytest.approx(150_000, rel=0.1)
+def test_all_150_runs_of_an_elbow_search_settle_on_all_of_many_points(spark):
+    random = np.random.default_rng(0)
+    x = random.uniform(0, 60, (30, 2)).repeat(700, axis=0) + random.normal(scale=0.3, size=(21_000, 2))
+    with distinct_points(plane(spark, x), PLANE) as points:
+        runs = seed_runs(points, range(1, 16))
+        fits = settle(points, runs, TOLERANCE, MOMENTUM)
+    assert len(points) == 21_000 and len(fits) == 150
+    for fit in fits:
+        assert fit.has_settled(TOLERANCE)
+        assert (np.bincount(brute_force.nearest(x, fit.centres), minlength=len(fit.sizes)) == fit.sizes).all()
+    for k in (3, 9, 15):
+        assert best_fits(runs, fits)[0, k].inertia <= 1.05 * brute_force.best_inertia(x, k)
+
+
+def test_a_huge_offset_leaves_the_inertia_unchanged(spark):
+    x = np.random.default_rng(0).integers(0, 40, (300, 2)) / 4
+    near, far = (sorted(segments.elbow_curve(plane(spark, x + at), PLANE, 2).collect()) for at in (0, 1e9))
+    assert near[0].inertia == pytest.approx(((x - x.mean(axis=0)) ** 2).sum(), rel=1e-12)
+    assert [row.inertia for row in far] == pytest.approx([row.inertia for row in near], rel=1e-3)
+    assert far[0].inertia == pytest.approx(near[0].inertia, rel=1e-12)
+
+
+def test_a_large_category_clusters_like_its_indicators(spark):
+    random = np.random.default_rng(0)
+    a, kinds = random.normal(scale=0.3, size=600), np.minimum(random.geometric(0.3, 600), 99) - 1
+    rows = small_table(spark, zip(a, kinds), "a double, kind bigint")
+    fit = segments.find_clusters(rows, FeatureSpace(["a"], {"kind": list(range(1, 300))}), "a")
+    x = np.column_stack([a, kinds[:, None] == np.arange(1, 300)])
+    labels = brute_force.nearest(x, fit.centres)
+    assert fit.inertia == pytest.approx(brute_force.inertia(x, labels))
+    brute_force.assert_good_clusters(x, labels, numbered_by=0)
+
+
+def test_twelve_thousand_stores(spark, tmp_path):
+    n, folder = 12_000, str(tmp_path)
+    lines = [
+        {"ticket_id": at, "location_id": 7 * at - 70, "order_timestamp": f"2020-05-01 {at % 2}0:00:00"}
+        for at in range(n)
+    ]
+    write_table(tmp_path, TICKET_LINES, lines)
+    flagged = tickets.basket_features(spark, folder).where("ticket_id % 999 = 0").collect()
+    assert [row.store_flags.index(1) for row in flagged] == [row.ticket_id for row in flagged]
+    decoded = tickets.store_indicators(spark, folder).where("ticket_id = 11999").first()
+    assert (len(decoded.indicators), decoded.decoded_store) == (n, lines[-1]["location_id"])
+    baskets = build_baskets(read_table(spark, folder, TICKET_LINES))
+    curve = sorted(segments.elbow_curve(baskets, BASKET_AND_STORE_SPACE, max_clusters=2).collect())
+    assert [row.inertia for row in curve] == pytest.approx([25 * n + n - 1, n - 2])
+
+
+def test_cluster_hours_come_from_the_saved_tickets(spark, awkward_dir, tmp_path):
+    hours = report_cluster_hours(spark, table_path(awkward_dir, TICKET_LINES), str(tmp_path))
+    saved = spark.read.csv(str(tmp_path / "tagged_tickets"), header=True, inferSchema=True)
+    clusters = dict(saved.select("ticket_id", "cluster").collect())
+    baskets, x = brute_force.ticket_points(awkward_dir)
+    labels, expected = np.array([clusters[row["ticket_id"]] for row in baskets]), []
+    for cluster, hour in product(range(3), set(x[:, 4])):
+        members = x[labels == cluster]
+        cell = members[members[:, 4] == hour]
+        counts = {"hour_tickets": int((x[:, 4] == hour).sum()), "n_tickets": len(cell)}
+        inertia = float(((cell - members.mean(axis=0)) ** 2).sum())
+        figures = {"hour_share": len(cell) / len(members), "inertia": inertia}
+        expected.append({"cluster": cluster, "order_hour": int(hour), **counts, **figures})
+    assert_same_rows(hours, expected)
 
 
 def test_tagging_counts_category_indicators_in_the_distance(spark):

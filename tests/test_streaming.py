@@ -1,15 +1,21 @@
 from pathlib import Path
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from growthloom.jobs.streams import follow
+from growthloom.jobs.tickets import fit_ticket_model
+from growthloom.operators.ticket_model import TicketModel
 from growthloom.plans import streams, streams_sql
 from growthloom.sources.csv_files import write_csv
-from growthloom.sources.schemas import CHURN_CUSTOMERS, JOURNEYS
-from growthloom.sources.tables import read_table, stream_input
+from growthloom.sources.keyed_table import KeyedTable
+from growthloom.sources.schemas import CHURN_CUSTOMERS, JOURNEYS, TICKET_LINES
+from growthloom.sources.tables import read_table, stream_input, table_path
 from growthloom.streaming import offers
-from growthloom.streaming.monitors import MONITORS
+from growthloom.streaming.monitors import MONITORS, cluster_monitor
+from growthloom.streaming.sinks import upsert_changes
 from tests import brute_force
 from tests.brute_force import COVARIATES
 from tests.support import as_arrow, assert_same_rows, load_rows, run_sql
@@ -61,6 +67,33 @@ def test_monitor_survives_batching_and_a_crash(spark, awkward_dir, tmp_path, nam
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
+def test_a_table_and_a_checkpoint_of_different_queries_are_refused(spark, awkward_dir, tmp_path):
+    counts = stream_input(spark, table_path(awkward_dir, JOURNEYS), JOURNEYS).groupBy("tier").count()
+    table = KeyedTable(str(tmp_path / "table"), ["tier"])
+    upsert_changes(counts, table, str(tmp_path / "first"), None).awaitTermination()
+    for _ in range(2):
+        with pytest.raises(StreamingQueryException, match="does not belong to this checkpoint"):
+            upsert_changes(counts, table, str(tmp_path / "reset"), None).awaitTermination()
+
+
+def test_a_saved_model_tags_a_stream_with_unknown_stores(spark, sample_dir, awkward_dir, tmp_path):
+    fit_ticket_model(spark, table_path(awkward_dir, TICKET_LINES), str(tmp_path / "model"))
+    model = TicketModel.load(spark, str(tmp_path / "model"))
+    fitted = brute_force.ticket_points(awkward_dir)[1]
+    assert model.centres == pytest.approx(brute_force.lloyd(fitted, model.centres)[0])
+
+    monitor = cluster_monitor(model)
+    output = run_with_a_crash(spark, sample_dir, TICKET_LINES, tmp_path, monitor.start)
+    baskets, x = brute_force.ticket_points(sample_dir)
+    flags = brute_force.matrix(baskets, ["location_id"]) == model.space.levels["location_id"]
+    assert not flags.any(axis=1).all()
+    distances = np.linalg.norm(np.hstack([x[:, :5], flags])[:, None] - model.centres, axis=2)
+    for basket, own in zip(baskets, distances):
+        del basket["store_flags"]
+        basket.update(cluster=int(own.argmin()), distance=float(own.min()))
+    assert_same_rows(monitor.current(spark, output), baskets)
+
+
 def test_a_monitor_follows_csv_files(spark, awkward_dir, tmp_path):
     inbox, output = str(tmp_path / "inbox"), str(tmp_path / "output")
     write_csv(read_table(spark, awkward_dir, JOURNEYS).repartition(3), inbox)
@@ -97,5 +130,12 @@ def test_offers_survive_a_crash_and_keep_their_first_model(spark, awkward_dir, s
     assert_same_rows(offers.current(spark, output), expected_offers(awkward_dir))
 
 
+def test_a_saved_model_remembers_that_it_did_not_converge(spark, sample_dir, tmp_path, caplog):
+    offers.save_model(read_table(spark, sample_dir, CHURN_CUSTOMERS).where("churn_tf = 1"), str(tmp_path))
+    caplog.clear()
+    offers.load_model(spark, str(tmp_path))
+    assert "did not converge" in caplog.text
+
+
 def test_offers_for_a_data_folder(spark, sample_dir):
     assert_same_rows(streams.stream_churn_offers(spark, sample_dir), expected_offers(sample_dir))
