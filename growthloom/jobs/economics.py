@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from growthloom.operators import economics
+from growthloom.operators import economics, reinvestment
 from growthloom.operators.economics import Pricing
 from growthloom.operators.spend import unpack_spend
-from growthloom.sources.reports import save_reports
+from growthloom.sources.reports import save_report, save_reports
 from growthloom.sources.schemas import SUBSCRIBER_TIERS, SUBSCRIBERS, TIER_SPEND
 from growthloom.sources.tables import read_input
-from growthloom.sources.workspace import cached, checkpointed
+from growthloom.sources.workspace import checkpointed
 
 
 def report_tier_economics(
@@ -25,14 +25,42 @@ def report_tier_economics(
 
     Writes ``tier_economics`` (returned), ``channel_costs`` and ``tier_coverage``.
     """
-    accounts = read_input(spark, subscribers_path, SUBSCRIBERS)
+    subscribers = _read_accounts(spark, subscribers_path, economics.TRACKED_CHANNEL)
     tiers = read_input(spark, tiers_path, SUBSCRIBER_TIERS)
     spend = unpack_spend(read_input(spark, spend_path, TIER_SPEND))
-    with cached(accounts.select("subid", "current_sub_tf", economics.TRACKED_CHANNEL)) as subscribers:
-        members = checkpointed(economics.pooled_members(economics.tier_members(subscribers, tiers)))
-        return save_reports(
-            output_dir,
-            tier_economics=economics.tier_economics(members, spend, pricing),
-            channel_costs=economics.channel_tier_cac(members, spend),
-            tier_coverage=economics.tier_coverage(subscribers, tiers),
-        )["tier_economics"]
+    members = checkpointed(economics.pooled_members(economics.tier_members(subscribers, tiers)))
+    return save_reports(
+        output_dir,
+        tier_economics=economics.tier_economics(members, spend, pricing),
+        channel_costs=economics.channel_tier_cac(members, spend),
+        tier_coverage=economics.tier_coverage(subscribers, tiers),
+    )["tier_economics"]
+
+
+def compare_budgets(
+    spark: SparkSession,
+    subscribers_path: str,
+    tiers_path: str,
+    spend_path: str,
+    output_dir: str,
+    pricing: Pricing = Pricing(),
+) -> DataFrame:
+    """Show how far the reinvestment budget moves when survey answers replace technical tracking.
+
+    Writes ``budget_plans`` (returned) and ``budget_shift``: the share of the budget that changes channel,
+    and the subscribers that each plan expects in all.
+    """
+    subscribers = _read_accounts(spark, subscribers_path, *economics.CHANNEL_SOURCES.values())
+    members = economics.tier_members(subscribers, read_input(spark, tiers_path, SUBSCRIBER_TIERS))
+    spend = unpack_spend(read_input(spark, spend_path, TIER_SPEND))
+    plans = save_report(output_dir, "budget_plans", reinvestment.budget_sensitivity(members, spend, pricing))
+    shift = plans.selectExpr(
+        "try_divide(sum(abs(spend_shift)), 2 * max(budget)) AS moved_share",
+        *(f"sum({source}_expected) AS {source}_expected" for source in economics.CHANNEL_SOURCES),
+    )
+    save_report(output_dir, "budget_shift", shift)
+    return plans
+
+
+def _read_accounts(spark: SparkSession, path: str, *channels: str) -> DataFrame:
+    return read_input(spark, path, SUBSCRIBERS, ["subid", "current_sub_tf", *channels])

@@ -216,9 +216,9 @@ def source_agreement(subscribers: DataFrame) -> DataFrame:
     )
 
 
-def pooled_members(members: DataFrame) -> DataFrame:
-    """Members collapsed to one row per tier, tracked channel and status, for several reports to share."""
-    return members.groupBy("tier", TRACKED_CHANNEL, "current_sub_tf").agg(F.sum("entries").alias("entries"))
+def pooled_members(members: DataFrame, channels: Sequence[str] = (TRACKED_CHANNEL,)) -> DataFrame:
+    """Members collapsed to one row per tier, ``channels`` and status, for several reports to share."""
+    return members.groupBy("tier", *channels, "current_sub_tf").agg(F.sum("entries").alias("entries"))
 
 
 def _join_side(subscribers: DataFrame) -> DataFrame:

@@ -2,66 +2,103 @@
 
 from __future__ import annotations
 
+import math
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from growthloom.functions.columns import named, sum_if
-from growthloom.operators.economics import Pricing, channel_history, pooled_members, tier_economics
+from growthloom.functions.columns import group_total, named
+from growthloom.operators import economics
+from growthloom.operators.economics import CHANNEL_SOURCES, Pricing
 from growthloom.sources.workspace import checkpointed
 
-# A plan usually reaches far beyond the spend that was ever tried, so no channel is trusted to respond better
-# than the square root of its spend. A channel with too little history is assumed to do just that.
-MAX_ELASTICITY = 0.5
 
+def reinvestment_budget(members: DataFrame, spend: DataFrame, pricing: Pricing = Pricing()) -> int:
+    """The reinvested share of the profit, rounded down; 0 after a loss.
 
-def response_curves(history: DataFrame, max_elasticity: float = MAX_ELASTICITY) -> DataFrame:
-    """Fit ``subscribers ~ spend ^ elasticity`` to the running totals of a ``channel_history``."""
-    so_far = Window.partitionBy("channel").orderBy("tier")
-    running = history.withColumn("subscribers", F.sum("subscribed").over(so_far))
-    slope = F.coalesce(F.regr_slope(F.ln("subscribers"), F.ln("spend")), F.lit(max_elasticity))
-    return running.groupBy("channel").agg(
-        F.max_by("spend", "tier").alias("past_spend"),
-        F.max("subscribers").alias("past_subscribers"),
-        F.least(F.greatest(slope, F.lit(0.0)), F.lit(max_elasticity)).alias("elasticity"),
-    )
+    Profit is the revenue of all tiers less the last cumulative spend. Adding up the tiers' own profits would
+    charge early spend again in every later tier.
+    """
+    tiers = economics.tier_economics(members, spend, pricing)
+    profit = tiers.selectExpr("sum(revenue) - max_by(cumulative_spend, tier)").first()[0] or 0.0
+    return max(math.floor(round(profit * pricing.reinvested_share, 7)), 0)
 
 
-def spread_budget(curves: DataFrame, budget: float, slices: int = 1000) -> DataFrame:
-    """Give each of ``slices`` equal parts of the budget to the channel where it adds the most subscribers.
+def repeat_best_steps(history: DataFrame, budget: float) -> DataFrame:
+    """Spend a budget on repeating the steps of a ``channel_history``, the cheapest per subscriber first.
 
-    Returns diminish along every curve, so the best slices overall form the best plan. Channels that never
-    spent or never won anybody get nothing.
+    Each step can be bought once more at the cost that was measured for it: that is ``tested_spend``. Money
+    left after all steps is ``untested_spend``. It is shared in inverse proportion to the ``latest_cac`` of
+    each channel and valued at that cost, which is optimistic where returns diminish.
     """
-    slice_size = max(budget, 0.0) / slices
-    past_spend, number = F.col("past_spend"), F.col("slice")
-
-    def subscribers_after(n_slices: Column) -> Column:
-        return F.col("past_subscribers") * F.pow(1 + n_slices * slice_size / past_spend, "elasticity")
-
-    gain = F.when(past_spend > 0, subscribers_after(number) - subscribers_after(number - 1))
-    place = F.row_number().over(Window.orderBy(F.desc("gain"), "slice", "channel"))
-    bought = F.col("bought")
+    rise, cost = F.col("spend_rise"), F.col("cost")
+    earlier = Window.orderBy(cost.asc_nulls_last(), "tier", "channel")
+    left = budget - (F.sum(rise).over(earlier) - rise)
+    bought = F.when(cost.isNotNull(), F.greatest(F.least(rise, left), F.lit(0.0))).otherwise(0.0)
+    totals = named(
+        past_spend=F.max_by("spend", "tier"),
+        tested_spend=F.sum("bought"),
+        tested_subscribers=F.sum(_won_by("bought", "cost")),
+        latest_cac=F.max_by(cost, F.when(rise > 0, F.col("tier"))),
+    )
+    surplus = F.greatest(F.round(budget - group_total("tested_spend"), 6), F.lit(0.0))
     return (
-        curves.withColumn("slice", F.explode(F.sequence(F.lit(1), F.lit(slices))))
-        .withColumn("gain", gain)
-        .withColumn("bought", (F.col("gain") > 0) & (place <= slices))
-        .groupBy(curves.columns)
-        .agg(*named(added_spend=F.count_if(bought) * slice_size, added_subscribers=sum_if(bought, "gain")))
-        .withColumn("expected_cac", F.try_divide("added_spend", "added_subscribers"))
-        .withColumn("spend_multiple", F.try_divide("added_spend", "past_spend"))
-        .withColumn("budget", F.lit(float(budget)))
+        history.withColumn("cost", F.when(rise > 0, F.try_divide(rise, "subscribed")))
+        .withColumn("bought", bought)
+        .groupBy("channel")
+        .agg(*totals)
+        .withColumn("untested_spend", surplus * _cheapness_share("latest_cac"))
+        .withColumn("untested_subscribers", _won_by("untested_spend", "latest_cac"))
     )
 
 
 def reinvestment_plan(members: DataFrame, spend: DataFrame, pricing: Pricing = Pricing()) -> DataFrame:
-    """Spread the reinvested share of the profit over the paid channels, and estimate what it wins.
+    """``repeat_best_steps`` for the reinvestment ``budget``, once for each ``channel_source``."""
+    members = _pooled(members)
+    budget = reinvestment_budget(members, spend, pricing)
+    plans = (
+        repeat_best_steps(economics.channel_history(members, spend, column), budget).select(
+            F.lit(source).alias("channel_source"), "*", F.lit(budget).cast("bigint").alias("budget")
+        )
+        for source, column in CHANNEL_SOURCES.items()
+    )
+    return reduce(DataFrame.unionByName, plans)
 
-    Profit is the revenue of all tiers less the last cumulative spend. Adding up the tiers' own profits would
-    charge early spend again in every later tier. ``spend_multiple`` tells how far an estimate reaches beyond
-    the channel's history.
+
+def budget_sensitivity(members: DataFrame, spend: DataFrame, pricing: Pricing = Pricing()) -> DataFrame:
+    """The reinvestment budget split by tracked and by recalled channels, side by side.
+
+    Each source shares it in inverse proportion to the channels' whole spend per current member, so a cheaper
+    channel always gets more. A channel without spend or without members has no cost and gets nothing.
     """
-    members = checkpointed(pooled_members(members))
-    tiers = tier_economics(members, spend, pricing)
-    profit = tiers.selectExpr("sum(revenue) - max_by(cumulative_spend, tier)").first()[0] or 0.0
-    plan = spread_budget(response_curves(channel_history(members, spend)), profit * pricing.reinvested_share)
-    return plan.withColumn("profit", F.lit(profit))
+    members = _pooled(members)
+    budget = F.lit(reinvestment_budget(members, spend, pricing)).cast("bigint")
+    plans = economics.cac_by_source(members, spend).withColumn("budget", budget)
+    for source in CHANNEL_SOURCES:
+        cac, amount = f"{source}_cac", f"{source}_spend"
+        plans = (
+            plans.withColumn(cac, F.when(F.col(cac) > 0, F.col(cac)))
+            .withColumn(amount, budget * _cheapness_share(cac))
+            .withColumn(f"{source}_expected", _won_by(amount, cac))
+        )
+    return plans.selectExpr(
+        "channel",
+        "budget",
+        *(f"{source}_{figure}" for figure in ("cac", "spend") for source in CHANNEL_SOURCES),
+        "survey_spend - technical_spend AS spend_shift",
+        *(f"{source}_expected" for source in CHANNEL_SOURCES),
+    )
+
+
+def _pooled(members: DataFrame) -> DataFrame:
+    return checkpointed(economics.pooled_members(members, list(CHANNEL_SOURCES.values())))
+
+
+def _cheapness_share(cost: str) -> Column:
+    cheapness = F.coalesce(1 / F.col(cost), F.lit(0.0))
+    return F.coalesce(F.try_divide(cheapness, F.sum(cheapness).over(Window.partitionBy())), F.lit(0.0))
+
+
+def _won_by(amount: str, cost: str) -> Column:
+    return F.coalesce(F.col(amount) / F.col(cost), F.lit(0.0))

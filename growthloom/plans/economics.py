@@ -68,7 +68,7 @@ def attribution_source_agreement(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def profit_reinvestment_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A tenth of the profit spread over the paid channels, with the subscribers that it should add."""
+    """A tenth of the profit spent on the cheapest tested steps, by tracked and by recalled channel."""
     return reinvestment.reinvestment_plan(_members(spark, data_dir), _spend(spark, data_dir))
 
 

@@ -1,5 +1,3 @@
-from itertools import product
-
 import pytest
 
 from growthloom.operators import economics, reinvestment
@@ -8,7 +6,15 @@ from growthloom.plans.economics_sql import TIER_ECONOMICS
 from growthloom.sources.tables import small_table
 from tests.support import run_sql
 
-CURVES = "channel string, past_spend double, past_subscribers long, elasticity double"
+HISTORY = "channel string, tier int, spend double, spend_rise double, subscribed long"
+
+
+def planned(spark, budget, radio_subscribers=20):
+    """Feed wins subscribers at 2 and then at 10 each; radio at 5, unless its response is changed."""
+    history = [("feed", 1, 100.0, 100.0, 50), ("feed", 2, 300.0, 200.0, 20), ("futile", 1, 70.0, 70.0, 0)]
+    history += [("radio", 1, 100.0, 100.0, radio_subscribers), ("radio", 2, 100.0, 0.0, 9)]
+    plan = reinvestment.repeat_best_steps(small_table(spark, history, HISTORY), budget).collect()
+    return [(row.tested_spend, row.tested_subscribers, round(row.untested_spend, 9)) for row in sorted(plan)]
 
 
 def test_worked_tier_economics(spark):
@@ -30,32 +36,21 @@ def test_worked_tier_economics(spark):
         assert second.clv == pytest.approx(4.7343 * 8 - 7111 / 4093)
 
 
-def test_response_curves_recover_a_planted_elasticity(spark):
-    history = [("root", 1, 1.0, 10), ("root", 2, 16.0, 10), ("root", 3, 81.0, 10), ("new", 3, 50.0, 4)]
-    history += [("steep", tier, 10.0 * tier, 10**tier) for tier in (1, 2, 3)] + [("idle", 1, 0.0, 0)]
-    frame = small_table(spark, history, "channel string, tier int, spend double, subscribed long")
-    fitted = {row.channel: row.elasticity for row in reinvestment.response_curves(frame).collect()}
-    assert fitted == pytest.approx({"root": 0.25, "new": 0.5, "steep": 0.5, "idle": 0.5})
-
-
-def test_the_spread_is_the_best_of_all_possible_spreads(spark):
-    curves = [("a", 100.0, 50, 0.5), ("b", 400.0, 120, 0.7), ("c", 50.0, 30, 0.3)]
-    frame = small_table(spark, [*curves, ("free", 0.0, 90, 0.5), ("futile", 70.0, 0, 0.5)], CURVES)
-    plan = sorted(reinvestment.spread_budget(frame, 1000.0, slices=20).collect())
+def test_the_cheapest_measured_steps_are_bought_first(spark):
+    assert planned(spark, 150) == [(100, 50, 0), (0, 0, 0), (50, 10, 0)]
+    assert planned(spark, 150, radio_subscribers=5) == [(150, 55, 0), (0, 0, 0), (0, 0, 0)]
 
-    def gain(amounts):
-        spending = zip(curves, amounts)
-        return sum(won * ((1 + extra / spent) ** power - 1) for (_, spent, won, power), extra in spending)
 
-    spreads = [amounts for amounts in product(range(0, 1001, 50), repeat=3) if sum(amounts) == 1000]
-    best = max(spreads, key=gain)
-    assert [row.added_spend for row in plan] == [*best, 0, 0]
-    assert sum(row.added_subscribers for row in plan) == pytest.approx(gain(best))
+def test_money_beyond_the_tested_steps_is_shown_apart(spark):
+    assert planned(spark, 700) == [(300, 70, 100), (0, 0, 0), (100, 20, 200)]
 
 
 def test_nothing_is_reinvested_after_a_loss(spark):
-    [row] = reinvestment.spread_budget(small_table(spark, [("a", 100.0, 50, 0.5)], CURVES), -500.0).collect()
-    assert (row.added_spend, row.added_subscribers, row.expected_cac) == (0, 0, None)
+    layout = "tier int, attribution_technical string, current_sub_tf boolean, entries long"
+    members = small_table(spark, [(1, "feed", True, 1)], layout)
+    spend = small_table(spark, [(1, "feed", 500.0)], "tier int, channel string, spend double")
+    assert reinvestment.reinvestment_budget(members, spend) == 0
+    assert planned(spark, 0) == [(0, 0, 0)] * 3
 
 
 @pytest.mark.parametrize("folder", ["larger_dir", "awkward_dir"])
@@ -64,6 +59,8 @@ def test_the_plan_spends_a_tenth_of_the_profit(spark, request, folder):
     tiers = sorted(run_sql(data_dir, TIER_ECONOMICS), key=lambda row: row["tier"])
     budget = (sum(row["revenue"] for row in tiers) - tiers[-1]["cumulative_spend"]) / 10
     plan = plans.profit_reinvestment_plan(spark, data_dir).collect()
-    assert [row.budget for row in plan] == pytest.approx([budget] * len(plan))
-    assert sum(row.added_spend for row in plan) == pytest.approx(budget)
-    assert sum(row.added_subscribers for row in plan) > 0
+    assert {row.budget for row in plan} == {int(budget)}
+    for source in economics.CHANNEL_SOURCES:
+        rows = [row for row in plan if row.channel_source == source]
+        assert sum(row.tested_spend + row.untested_spend for row in rows) == pytest.approx(int(budget))
+        assert sum(row.tested_subscribers for row in rows) > 0
