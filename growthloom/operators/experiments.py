@@ -13,7 +13,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from growthloom.functions.columns import as_rows, each_of, named
+from growthloom.functions.columns import as_rows, each_of, group_share, group_total, named
 from growthloom.functions.dates import keep_parsed, strict_date
 from growthloom.functions.distributions import SMALLEST_REPORTED_P, normal_quantile, normal_tail
 from growthloom.functions.draws import digest, digest_bound, fast_draw
@@ -254,6 +254,39 @@ def unique_visitors(usable: DataFrame, by: Sequence[str], precision: int = 14) -
     return usable.groupBy(*by).agg(F.count("*").alias("n_rows"), *estimates)
 
 
+def trial_balance(usable: DataFrame) -> DataFrame:
+    """Each market's exact distinct visitors before the trial and in each arm, and how evenly they were split.
+
+    Visitors who saw both arms during the trial, in whichever markets, are ``n_mixed`` and in neither arm.
+    ``balance_z`` compares the market's treated share with that of all markets.
+    """
+    seen = {"before": "NOT in_trial", "saw_a": "in_trial AND NOT treated", "saw_b": "in_trial AND treated"}
+    # After the first aggregate, even a crawler has only a row per market.
+    visitor = Window.partitionBy("id")
+    counts = {
+        "n_before": "before",
+        "n_a": "saw_a AND NOT mixed",
+        "n_b": "saw_b AND NOT mixed",
+        "n_mixed": "(saw_a OR saw_b) AND mixed",
+    }
+    return (
+        usable.where("id IS NOT NULL AND market IS NOT NULL")
+        .groupBy("id", "market")
+        .agg(*(F.bool_or(F.expr(rows)).alias(name) for name, rows in seen.items()))
+        .withColumn("mixed", F.bool_or("saw_a").over(visitor) & F.bool_or("saw_b").over(visitor))
+        .groupBy("market")
+        .agg(*(F.count_if(F.expr(visitors)).alias(name) for name, visitors in counts.items()))
+        .withColumn("n", F.expr("n_a + n_b"))
+        .withColumn("q", F.try_divide(group_total("n_b"), group_total("n")))
+        .select(
+            "market",
+            *counts,
+            *named(before_share=group_share("n_before"), trial_share=group_share("n")),
+            F.expr("try_divide(n_b - q * n, sqrt(q * (1 - q) * n)) AS balance_z"),
+        )
+    )
+
+
 def _dated(exposures: DataFrame) -> DataFrame:
     return keep_parsed(exposures, "exposure_day", strict_date("exposure_date"))
 

@@ -60,6 +60,11 @@ def subsample_rejection_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return experiments.rejection_rates(_in_markets(spark, data_dir), ["market"])
 
 
+def trial_balance_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each market's trial visitors match the earlier population and were split like the others."""
+    return experiments.trial_balance(experiments.usable_exposures(read_table(spark, data_dir, EXPOSURES)))
+
+
 def approx_unique_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct visitors and buyers per market and arm, to see how repeats inflate the counts."""
     return experiments.unique_visitors(_in_markets(spark, data_dir).where("in_trial"), ["market", "arm"])
