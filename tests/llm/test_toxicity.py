@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 import pytest
 from pyspark.sql import functions as F
 
@@ -76,8 +74,8 @@ def test_nothing_is_learned_without_both_labels(spark, labels):
     assert model.insults == {} and scores(spark, [], model) == []
 
 
-def test_held_out_documents_are_told_apart(spark):
-    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+def test_held_out_documents_are_told_apart(spark, data_root):
+    folder = f"{data_root}/sf0.1"
     labels = plans.read_corpus_table(spark, folder, "labels")
     held = plans.toxicity_scores(spark, folder).join(labels, "doc_id").where("held_out")
     hits, flagged, toxic = held.selectExpr("sum(predicted * toxic)", "sum(predicted)", "sum(toxic)").first()
