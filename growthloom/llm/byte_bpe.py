@@ -8,8 +8,9 @@ from __future__ import annotations
 
 import base64
 import codecs
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import partial
 from itertools import count, pairwise
 from pathlib import Path
 
@@ -20,7 +21,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from growthloom.llm.batches import Worker, binary_rows, bounds_of, flat_bytes, map_slices, whole_text
-from growthloom.llm.tokens import ID_BYTES, word_encoder
+from growthloom.llm.tokens import ID_BYTES, shared_encoder
+from growthloom.llm.word_cache import WordCache
 
 _REPLACEMENT = "\N{REPLACEMENT CHARACTER}".encode()
 
@@ -64,7 +66,8 @@ class ByteBpe:
 
         Offsets count code points. Tokens that share a split character all cover it.
         """
-        return map_slices(whole_text(text), self._encoder, "ids binary, starts array<int>, ends array<int>")
+        start = partial(self._encoder, shared_encoder(self.definition))
+        return map_slices(whole_text(text), start, "ids binary, starts array<int>, ends array<int>")
 
     def decode_bytes(self, ids: Column | str) -> Column:
         """The bytes that packed ids stand for. An unknown id gives U+FFFD."""
@@ -87,8 +90,8 @@ class ByteBpe:
             table[number] = token.translate(byte_of).encode("latin-1")
         return pa.array(table, pa.large_binary())
 
-    def _encoder(self) -> Worker:
-        encoder = word_encoder(self.definition)
+    def _encoder(self, get_encoder: Callable[[], WordCache]) -> Worker:
+        encoder = get_encoder()
         data, token_bounds = flat_bytes(self._token_bytes())
         continues = data & 0xC0 == 0x80
         characters_begun = np.diff(bounds_of(~continues)[token_bounds]).astype(np.int32)

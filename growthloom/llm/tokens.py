@@ -7,12 +7,12 @@ training loaders map into memory, and Spark moves, slices and hashes it without
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import batched
 from pathlib import Path
 
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from tokenizers import Tokenizer
 
 from growthloom.llm.batches import Worker, binary_rows, map_slices, whole_text
@@ -32,17 +32,31 @@ def token_ids(text: Column | str, tokenizer_path: str) -> Column:
 
     The tokenizer's JSON file is read on the submitting machine only. Its tokens must not span words.
     """
-    definition = Path(tokenizer_path).read_text(encoding="utf-8")
+    get_encoder = shared_encoder(Path(tokenizer_path).read_text(encoding="utf-8"))
 
     def start() -> Worker:
-        encoder = word_encoder(definition)
+        encoder = get_encoder()
         return lambda texts: binary_rows(*encoder.encode(texts)).cast(pa.binary())
 
     return map_slices(whole_text(text), start, "binary")
 
 
-def word_encoder(definition: str) -> WordCache:
-    """A task's encoder for the tokenizer with this JSON definition."""
+def shared_encoder(definition: str) -> Callable[[], WordCache]:
+    """A way for tasks to get an encoder for the tokenizer with this JSON definition.
+
+    A Python worker keeps a broadcast value from one task to the next, and with it the remembered words.
+    """
+    vocabulary = SparkSession.active().sparkContext.broadcast({"definition": definition})
+
+    def get_encoder() -> WordCache:
+        if "encoder" not in (kept := vocabulary.value):
+            kept["encoder"] = _word_encoder(kept["definition"])
+        return kept["encoder"]
+
+    return get_encoder
+
+
+def _word_encoder(definition: str) -> WordCache:
     # Spark already runs one task per core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_str(definition)

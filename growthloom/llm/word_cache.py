@@ -3,16 +3,15 @@
 from __future__ import annotations
 
 import string
-from array import array
 from collections.abc import Callable, Iterable, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from growthloom.llm.batches import binary_rows, bounds_of, byte_set, flat_bytes
+from growthloom.llm.batches import binary_rows, byte_set, flat_bytes
 
 CACHE_BYTES = 64 * 2**20
-_BYTES_PER_ENTRY = 160
 
 _SPACE = byte_set(b" \t\n")
 # The first bytes of every Unicode white space character.
@@ -26,7 +25,8 @@ class WordCache:
 
     A word starts at the last character of a run of white space, or at a full stop or comma after a letter,
     so no character is lost. ``encode_words`` must give the same ids for a text as for these parts of it.
-    It is called only for words that are not among the last ``max_bytes`` of remembered ones.
+    It is called only for words that are not remembered. Beyond ``max_bytes`` the later half of the words is
+    forgotten, since common words turn up early.
     """
 
     def __init__(
@@ -34,30 +34,34 @@ class WordCache:
     ):
         self._encode_words = encode_words
         self._max_bytes = max_bytes
-        self._known: dict[bytes, bytes] = {}
-        self._size = 0
+        self._words = self._ids = pa.array([], pa.large_binary())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The unsigned 32-bit ids of all texts, and their bounds."""
         data, bounds = flat_bytes(texts)
         cuts = _word_bounds(data, bounds)
         words = binary_rows(data, cuts).dictionary_encode()
-        distinct = self._look_up(words.dictionary.to_numpy(zero_copy_only=False).tolist())
-        packed, word_bounds = flat_bytes(distinct.take(words.indices))
+        places = self._remember(words.dictionary).take(words.indices.to_numpy())
+        packed, word_bounds = flat_bytes(self._ids.take(places))
         return packed.view(np.uint32), word_bounds[np.searchsorted(cuts, bounds)] // 4
 
-    def _look_up(self, words: list[bytes]) -> pa.Array:
-        known = self._known
-        if self._size > self._max_bytes:
-            known.clear()
-            self._size = 0
-        new = [word for word in words if word not in known]
-        for word, ids in zip(new, self._encode_words([word.decode() for word in new]), strict=True):
-            known[word] = array("I", ids).tobytes()
-            self._size += _BYTES_PER_ENTRY + len(word) + 4 * len(ids)
-        packed = [known[word] for word in words]
-        lengths = np.fromiter(map(len, packed), np.int64, len(packed))
-        return binary_rows(np.frombuffer(b"".join(packed), np.uint8), bounds_of(lengths))
+    def _remember(self, words: pa.Array) -> np.ndarray:
+        """The place of each of some distinct words in the cache."""
+        known, ids = self._words, self._ids
+        if known.nbytes + ids.nbytes > self._max_bytes:
+            known, ids = known[: len(known) // 2], ids[: len(ids) // 2]
+        # The batch's words make the hash table, as they are far fewer than the known ones.
+        matches = pc.index_in(known, value_set=words)
+        places = np.full(len(words), -1)
+        places[matches.drop_null()] = np.flatnonzero(matches.is_valid())
+        new = words.filter(places < 0)
+        places[places < 0] = len(known) + np.arange(len(new))
+
+        texts = new.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
+        encoded = pa.array(self._encode_words(texts), pa.large_list(pa.uint32()))
+        new_ids = binary_rows(encoded.values.to_numpy(), encoded.offsets.to_numpy())
+        self._words, self._ids = pa.concat_arrays([known, new]), pa.concat_arrays([ids, new_ids])
+        return places
 
 
 def _word_bounds(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:

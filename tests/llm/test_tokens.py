@@ -45,13 +45,13 @@ def test_ids_by_word_equal_the_tokenizers_ids_for_whole_texts(spark, texts):
     assert list(map(unpacked, per_text(spark, texts, token_ids("text", path)))) == expected
 
 
-def test_a_full_word_cache_starts_afresh():
+def test_a_full_word_cache_forgets_its_later_words():
     seen = []
-    cache = WordCache(lambda words: seen.extend(words) or [[len(word)] for word in words], max_bytes=400)
-    for text in ["a bb bb", "a bb", "a ccc", "a"]:
+    cache = WordCache(lambda words: seen.extend(words) or [[len(word)] for word in words], max_bytes=60)
+    for text in ["a bb bb", "a bb", "a ccc", "a bb"]:
         ids, bounds = cache.encode(pa.array([text, None]))
         assert ids.sum() == len(text) and bounds.tolist() == [0, len(ids), len(ids)]
-    assert seen == ["a", " bb", " ccc", "a"]
+    assert seen == ["a", " bb", " ccc", " bb"]
 
 
 def test_byte_characters_are_the_usual_alphabet():
