@@ -64,13 +64,12 @@ def report_acquisition_costs(
     reach = checkpointed(_channels_met(journeys, rules))
     credit = checkpointed(_credit_totals(read_credits(spark, output_dir, rules), reach, rules))
     handed_out = credit.groupBy("model").agg(F.sum("conversions").alias("total_credit"))
-    conversions = reach.selectExpr("coalesce(sum(opened_conversions), 0) AS conversions")
     tiers = distinct_levels(reach.where("tier > 0"), "tier")
     saved = save_reports(
         output_dir,
         marginal_cac=acquisition.marginal_cac(credit, spend, tiers),
         average_cac=acquisition.average_cac(credit, spend),
-        credit_balance=attribution.credit_balance(handed_out, conversions, rules),
+        credit_balance=attribution.credit_balance(handed_out, reach, rules, "opened_conversions"),
     )
     write_csv(acquisition.cac_report(saved["marginal_cac"], tiers), f"{output_dir}/cac_by_model", ["model"])
     for model, conversions, total_credit, _ in saved["credit_balance"].where("NOT balanced").collect():

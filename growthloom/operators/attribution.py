@@ -139,8 +139,14 @@ def channel_attribution(journeys: DataFrame, rules: CreditRules = CreditRules())
     )
 
 
-def credit_balance(totals: DataFrame, counted: DataFrame, rules: CreditRules = CreditRules()) -> DataFrame:
-    """Set each model's ``total_credit`` against one row with an independent count of the ``conversions``."""
+def credit_balance(
+    totals: DataFrame, journeys: DataFrame, rules: CreditRules = CreditRules(), converted: str = "convert_tf"
+) -> DataFrame:
+    """Set each model's ``total_credit`` against an independent count of the converted journeys.
+
+    ``converted`` names their flag, or their number where ``journeys`` are aggregated already.
+    """
+    counted = journeys.agg(F.sum(F.col(converted).cast("bigint")).alias("conversions"))
     expected = counted.select(each_of(rules.models).alias("model"), "conversions")
     balanced = F.expr("abs(total_credit - conversions)") <= BALANCE_TOLERANCE * F.col("conversions")
     return expected.join(totals, "model", "left").fillna(0).withColumn("balanced", balanced)
@@ -160,7 +166,7 @@ def credit_audit(journeys: DataFrame, spend: DataFrame, rules: CreditRules = Cre
     )
     per_channel = _sum_credits(flagged, ["channel", "untouched", "untiered"], rules)
     totals = per_channel.join(priced, "channel", "left").groupBy("model").agg(*parts)
-    return credit_balance(totals, journeys.agg(F.count_if("convert_tf").alias("conversions")), rules)
+    return credit_balance(totals, journeys, rules)
 
 
 def top_paths(journeys: DataFrame, places: int = 20, rules: CreditRules = CreditRules()) -> DataFrame:
