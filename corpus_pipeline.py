@@ -42,7 +42,8 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per sequence of at most 4,096 tokens, with its ids and the documents that they come from."""
     pieces = packing.token_pieces(docs, vocabulary_file(PACKING_TOKENIZER), END_OF_DOCUMENT)
-    return packing.sequences(packing.pack(pieces))
+    # Storing the placed pieces frees one shuffle of all tokens before the next begins.
+    return packing.sequences(staged(packing.pack(pieces), "placed-pieces"))
 
 
 STAGES = [
