@@ -33,6 +33,8 @@ def map_slices(values: Column | str, start_worker: Callable[[], Worker], result_
             firsts = run_starts(bounds[:-1] // SLICE_BYTES)
             for first, end in zip(firsts, [*firsts[1:], len(batch)]):
                 yield worker(batch[first:end])
+                # Workers live long, and Arrow would hold on to every buffer size that it has ever needed.
+                pa.default_memory_pool().release_unused()
 
     # Otherwise Catalyst would repeat the work in every filter on its result.
     return F.arrow_udf(work, result_type).asNondeterministic()(values)
