@@ -8,9 +8,10 @@ from __future__ import annotations
 
 import base64
 import codecs
+import json
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 from itertools import count, pairwise
 from pathlib import Path
 
@@ -25,6 +26,7 @@ from growthloom.llm.tokens import ID_BYTES, shared_encoder
 from growthloom.llm.word_cache import WordCache
 
 _REPLACEMENT = "\N{REPLACEMENT CHARACTER}".encode()
+_TOKENS = "ids binary, starts array<int>, ends array<int>"
 
 
 def byte_characters() -> list[str]:
@@ -67,7 +69,15 @@ class ByteBpe:
         Offsets count code points. Tokens that share a split character all cover it.
         """
         start = partial(self._encoder, shared_encoder(self.definition))
-        return map_slices(whole_text(text), start, "ids binary, starts array<int>, ends array<int>")
+        return map_slices(whole_text(text), start, _TOKENS)
+
+    def round_trip(self, text: Column | str) -> Column:
+        """The fields of ``encode``, and the bytes ``decoded`` from the ids, to audit an encoding.
+
+        One Python worker per core does both, where ``decode_bytes`` of ``encode`` would keep two.
+        """
+        start = partial(self._round_tripper, shared_encoder(self.definition))
+        return map_slices(whole_text(text), start, f"{_TOKENS}, decoded binary")
 
     def decode_bytes(self, ids: Column | str) -> Column:
         """The bytes that packed ids stand for. An unknown id gives U+FFFD."""
@@ -81,10 +91,11 @@ class ByteBpe:
         """The text that each token adds. A split character goes to the token that completes it."""
         return map_slices(ids, self._token_decoder, "array<string>")
 
+    @cached_property
     def _token_bytes(self) -> pa.Array:
         """The bytes of each id, followed by those of any unknown id."""
         byte_of = {ord(character): byte for byte, character in enumerate(byte_characters())}
-        vocabulary = Tokenizer.from_str(self.definition).get_vocab()
+        vocabulary = json.loads(self.definition)["model"]["vocab"]
         table = [_REPLACEMENT] * (max(vocabulary.values()) + 2)
         for token, number in vocabulary.items():
             table[number] = token.translate(byte_of).encode("latin-1")
@@ -92,7 +103,7 @@ class ByteBpe:
 
     def _encoder(self, get_encoder: Callable[[], WordCache]) -> Worker:
         encoder = get_encoder()
-        data, token_bounds = flat_bytes(self._token_bytes())
+        data, token_bounds = flat_bytes(self._token_bytes)
         continues = data & 0xC0 == 0x80
         characters_begun = np.diff(bounds_of(~continues)[token_bounds]).astype(np.int32)
         characters_touched = characters_begun + continues[token_bounds[:-1]]
@@ -109,7 +120,7 @@ class ByteBpe:
         return encode
 
     def _decoder(self) -> Worker:
-        table = self._token_bytes()
+        table = self._token_bytes
 
         def decode(packed: pa.Array) -> pa.Array:
             tokens, bounds = _look_up(table, packed)
@@ -118,8 +129,18 @@ class ByteBpe:
 
         return decode
 
+    def _round_tripper(self, get_encoder: Callable[[], WordCache]) -> Worker:
+        encode, decode = self._encoder(get_encoder), self._decoder()
+
+        def round_trip(texts: pa.Array) -> pa.Array:
+            tokens = encode(texts)
+            fields = [*tokens.flatten(), decode(tokens.field("ids"))]
+            return pa.StructArray.from_arrays(fields, [*(field.name for field in tokens.type), "decoded"])
+
+        return round_trip
+
     def _token_decoder(self) -> Worker:
-        table = self._token_bytes()
+        table = self._token_bytes
         decoder = codecs.getincrementaldecoder("utf-8")(errors="replace")
 
         def decode(packed: pa.Array) -> pa.Array:

@@ -74,13 +74,13 @@ def packing_layout(spark: SparkSession, data_dir: str) -> DataFrame:
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document encoded and decoded again, with the characters that its tokens' offsets cover."""
     bpe = ByteBpe.from_rank_file(vocabulary_file(BYTE_BPE_RANKS))
-    encoded = read_corpus_table(spark, data_dir).select("doc_id", bpe.encode("text").alias("tokens"))
+    encoded = read_corpus_table(spark, data_dir).select("doc_id", bpe.round_trip("text").alias("tokens"))
     covered = F.coalesce(F.try_element_at("tokens.ends", F.lit(-1)), F.lit(0)).cast("bigint")
-    return encoded.select("doc_id", "tokens.ids", covered.alias("chars_covered")).select(
+    return encoded.select(
         "doc_id",
-        (F.length("ids") / ID_BYTES).cast("bigint").alias("n_tokens"),
-        *named(ids_sha256=F.sha2("ids", 256), decoded_sha256=F.sha2(bpe.decode_bytes("ids"), 256)),
-        "chars_covered",
+        (F.length("tokens.ids") / ID_BYTES).cast("bigint").alias("n_tokens"),
+        *named(ids_sha256=F.sha2("tokens.ids", 256), decoded_sha256=F.sha2("tokens.decoded", 256)),
+        covered.alias("chars_covered"),
     )
 
 

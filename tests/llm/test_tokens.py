@@ -74,6 +74,12 @@ def test_offsets_equal_the_tokenizers_offsets(spark, bpe):
         assert list(zip(found.starts, found.ends)) == tokenizer.encode(text or "").offsets
 
 
+def test_a_round_trip_encodes_alike_and_gives_the_bytes_back(spark, bpe):
+    both = F.struct(bpe.round_trip("text"), bpe.encode("text"))
+    for text, (trip, encoded) in zip(ODD_TEXTS, per_text(spark, ODD_TEXTS, both), strict=True):
+        assert tuple(trip) == (*encoded, (text or "").encode())
+
+
 def test_split_characters_unknown_ids_and_null_ids(spark, bpe):
     encoded = documents(spark, ["a😀b"]).withColumns({"starts": F.lit(0), "ids": bpe.encode("text").ids})
     cut_short = F.substring("ids", 1, 8)
