@@ -14,12 +14,14 @@ from pyspark.sql import functions as F
 
 from growthloom.functions.columns import named
 from growthloom.llm.batches import whole_text
+from growthloom.operators.ranking import running_totals
 from growthloom.sources.workspace import broadcast_if_small, checkpointed
 
 START, SEPARATOR, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>\n"
 TURNS_PER_PART = 1024
 
 _SPANS = "array<struct<start: int, end: int>>"
+_AFTER_ALL_TURNS = 2**63 - 1
 
 
 def format_chats(
@@ -30,10 +32,12 @@ def format_chats(
     One row per conversation: ``conv_id``, ``part``, ``is_whole``, ``n_messages``, the ``formatted`` text and
     ``loss_spans``, the code points of each text of ``trained_role`` (from 0, the end exclusive).
 
-    A conversation of more than ``turns_per_part`` rows is cut by turn number into numbered parts of about
-    that size, which separate tasks format. Rows of one turn number stay together and are ordered by role and
-    text; null turns come last. A null role or text is empty, repeated rows all count, and the rows with a
-    null ``conv_id`` are one conversation.
+    Turns are whole numbers, with nulls last, and rows of one turn are ordered by role and text. A null role
+    or text is empty, repeated rows all count, and the rows with a null ``conv_id`` are one conversation.
+
+    A conversation of more than ``turns_per_part`` rows is cut into parts of about that size, however its
+    turns are spaced, and separate tasks format them. Rows of one turn stay together unless they alone exceed
+    that size; then they are dealt to neighbouring parts by a hash of role and text.
     """
     turn = F.struct(F.isnull("turn").alias("unnumbered"), "turn", "role", "text")
     rendered = F.transform("messages", lambda one: F.concat(_header(one.role), _body(one.texts), F.lit(END)))
@@ -86,17 +90,20 @@ def unescape(text: Column) -> Column:
 
 
 def _in_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
-    rows = turns.select("conv_id", "turn", *named(role=whole_text("role"), text=whole_text("text")))
-    number = F.col("turn").cast("double")
-    long_chats = (
-        rows.groupBy(F.col("conv_id").alias("long_id"))
-        .agg(*named(n_parts=F.ceil(F.count("*") / turns_per_part), low=F.min(number), high=F.max(number)))
-        .where("n_parts > 1")
-    )
-    part = F.floor((number - F.col("low")) * F.col("n_parts") / (F.col("high") - F.col("low") + 1))
-    return rows.join(
-        broadcast_if_small(checkpointed(long_chats)), F.col("conv_id").eqNullSafe(F.col("long_id")), "left"
-    ).withColumns({"part": F.coalesce(part, "n_parts", F.lit(0)), "is_whole": F.isnull("n_parts")})
+    """Add each row's ``part``, by the rank of its turn. Only long conversations are ranked, without texts."""
+    number = F.coalesce(F.col("turn").cast("bigint"), F.lit(_AFTER_ALL_TURNS))
+    # Unlike a null id, a struct that holds one joins with itself.
+    keys = named(chat=F.struct("conv_id"), number=number)
+    rows = turns.select("conv_id", "turn", *keys, *named(role=whole_text("role"), text=whole_text("text")))
+    long_chats = checkpointed(rows.groupBy("chat").count().where(F.col("count") > turns_per_part))
+    long_rows = rows.join(broadcast_if_small(long_chats), "chat", "left_semi")
+    ties = checkpointed(long_rows.groupBy("chat", "number").agg(F.count("*").alias("tied")))
+    ranks = checkpointed(running_totals(ties, "chat", "number", "tied").drop("total"))
+
+    among_ties = F.when(F.col("tied") > turns_per_part, F.pmod(F.xxhash64("role", "text"), "tied"))
+    part = F.floor((F.col("before") + among_ties.otherwise(0)) / turns_per_part)
+    ranked = rows.join(broadcast_if_small(ranks), ["chat", "number"], "left")
+    return ranked.withColumns({"part": F.coalesce(part, F.lit(0)), "is_whole": F.isnull("tied")})
 
 
 def _merged(roles: Column, texts: Column) -> Column:

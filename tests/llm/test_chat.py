@@ -67,6 +67,23 @@ def test_a_long_conversation_is_formatted_in_parts(spark):
     assert [tuple(turn) for part in parts for turn in part.turns] == [row[2:] for row in rows]
 
 
+def test_parts_stay_small_when_turn_numbers_are_lopsided(spark):
+    numbers = [*range(100), 10**15, None]
+    rows = [(None, turn, "user", str(turn)) for turn in numbers]
+    parts = formatted(spark, rows, turns_per_part=10)
+    assert [len(part.turns) for part in parts] == [10] * 10 + [2]
+    assert [turn.text for part in parts for turn in part.turns] == list(map(str, numbers))
+
+
+def test_a_crowded_turn_is_spread_between_its_neighbours(spark):
+    crowd = [str(number) for number in range(300)]
+    rows = [(1, 0, "user", "first"), *((1, 1, "user", text) for text in crowd), (1, 2, "user", "last")]
+    parts = formatted(spark, rows, turns_per_part=20)
+    first, *middle, last = (turn.text for part in parts for turn in part.turns)
+    assert (first, sorted(middle), last) == ("first", sorted(crowd), "last")
+    assert max(len(part.turns) for part in parts) < 40
+
+
 def test_empty_tables_and_clashing_columns_need_no_python(spark, capsys):
     assert formatted(spark, []) == []
     turns = small_table(spark, [(1, 0, "user", "a", 5, "x", 9)], f"{TURNS}, part int, turns string, low int")
