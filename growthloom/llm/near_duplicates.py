@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,10 +19,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from growthloom.functions.columns import named
+from growthloom.functions.columns import as_rows, named
 from growthloom.functions.sql import quoted
 from growthloom.llm.batches import bounds_of, whole_text
-from growthloom.llm.prefix_join import similar_components
+from growthloom.llm.prefix_join import similar_components, similar_pairs
 from growthloom.llm.shingles import shingle_sets
 from growthloom.llm.text_blocks import BLOCK_BYTES, Census, TextBlocks
 from growthloom.sources.workspace import checkpointed, staged
@@ -48,6 +49,49 @@ class Similarity:
         return Fraction(self.threshold).limit_denominator(10**6)
 
 
+class SimilarityJoin(NamedTuple):
+    """All links of a corpus. Documents with the same shingles are a class, named by its smallest id.
+
+    ``pairs`` has each two linked classes once: ``a_id``, ``b_id`` (the larger) and their ``jaccard``
+    similarity. ``members`` has each row's ``doc_id``, ``class_id`` and ``n_links`` to other rows.
+    """
+
+    pairs: DataFrame
+    members: DataFrame
+
+
+def similarity_join(
+    docs: DataFrame,
+    similarity: Similarity = Similarity(),
+    id_column: str = "doc_id",
+    text_column: str = "text",
+) -> SimilarityJoin:
+    """List every link between different texts, without expanding copies into pairs.
+
+    The work grows with the links, of which a family of n near copies has about n² / 2; where its group is
+    enough, ``near_duplicate_groups`` is cheaper. Rows are treated as there, and null ids sort last.
+    """
+    profiles, sets = _distinct_sets(docs, similarity, id_column, text_column, BLOCK_BYTES)
+    copies = profiles.groupBy("set_key").agg(F.count("*").alias("copies"))
+    classes = checkpointed(sets.select("node", "set_key", "first").join(copies, "set_key"))
+    links = similar_pairs(sets, similarity.fraction)
+    for side in "ab":
+        end = classes.select("node", "first", "copies").toDF(side, f"{side}_first", f"{side}_copies")
+        links = links.join(end, side)
+    links = staged(links, "class-links")
+
+    ends = ({"node": F.col(own), "others": F.col(f"{other}_copies")} for own, other in ("ab", "ba"))
+    partners = links.select(as_rows(ends)).groupBy("node").agg(F.sum("others").alias("others"))
+    linked = profiles.join(classes.join(partners, "node", "left"), "set_key").selectExpr(
+        "identity.doc_id", "first.doc_id AS class_id", "copies - 1 + coalesce(others, 0) AS n_links"
+    )
+    alone = profiles.where("set_key IS NULL").selectExpr(
+        "identity.doc_id", "identity.doc_id AS class_id", "0L AS n_links"
+    )
+    ids = named(a_id=F.least("a_first", "b_first").doc_id, b_id=F.greatest("a_first", "b_first").doc_id)
+    return SimilarityJoin(links.select(*ids, "jaccard"), linked.unionByName(alone))
+
+
 def near_duplicate_groups(
     docs: DataFrame,
     similarity: Similarity = Similarity(),
@@ -86,10 +130,10 @@ def _identity(id_column: str, text_column: str) -> Column:
     return F.struct(*named(anonymous=doc_id.isNull(), doc_id=doc_id, digest=digest))
 
 
-def _leaders(
+def _distinct_sets(
     docs: DataFrame, similarity: Similarity, id_column: str, text_column: str, block_bytes: int
-) -> DataFrame:
-    """Per row: its ``identity``, ``n_shingles``, and the smallest identity of its component, ``leader``."""
+) -> tuple[DataFrame, DataFrame]:
+    """The rows' profiles, and each set that can link as a numbered ``node`` with its ``first`` identity."""
     identity, text = _identity(id_column, text_column), whole_text(quoted(text_column))
     blocks = TextBlocks.deal(docs.select(*named(identity=identity, text=text)), "identity", block_bytes)
     profiles = staged(_profiles(blocks, similarity), "shingle-profiles")
@@ -97,12 +141,18 @@ def _leaders(
     sets = linkable.groupBy("set_key").agg(
         *named(first=F.min("identity"), size=F.max("n_shingles"), shared=F.first("shared", ignorenulls=True))
     )
-    sets = staged(sets.withColumn("node", F.monotonically_increasing_id()), "shingle-sets")
+    return profiles, staged(sets.withColumn("node", F.monotonically_increasing_id()), "shingle-sets")
 
+
+def _leaders(
+    docs: DataFrame, similarity: Similarity, id_column: str, text_column: str, block_bytes: int
+) -> DataFrame:
+    """Per row: its ``identity``, ``n_shingles``, and the smallest identity of its component, ``leader``."""
+    profiles, sets = _distinct_sets(docs, similarity, id_column, text_column, block_bytes)
     components = similar_components(sets, similarity.fraction)
     grouped = checkpointed(sets.select("node", "set_key", "first").join(components, "node"))
     leaders = checkpointed(grouped.groupBy("component").agg(F.min("first").alias("leader")))
-    linked = linkable.join(grouped.join(leaders, "component"), "set_key")
+    linked = profiles.where("set_key IS NOT NULL").join(grouped.join(leaders, "component"), "set_key")
     alone = profiles.where("set_key IS NULL").withColumn("leader", F.col("identity"))
     columns = ["identity", "n_shingles", "leader"]
     return linked.select(columns).unionByName(alone.select(columns))

@@ -1,11 +1,11 @@
-"""The components of an exact Jaccard self-join, by a grouped prefix join (Bouros, Ge and Mamoulis, 2012).
+"""An exact Jaccard self-join and its components, by a grouped prefix join (Bouros, Ge and Mamoulis, 2012).
 
 With the elements of all sets in one order, rarest first, two similar sets share an element of their
 prefixes. Sets with the same prefix and size are one group, so pairs are filtered between groups, by size and
 by the position of the shared element, and only then expanded to members and verified.
 
-A large family of near copies has too many pairs to list. So a first pass verifies each set against a few
-hubs, and the second pass, which is exhaustive, skips the pairs that are connected already.
+A large family of near copies has far more links than its component needs. So for components a first pass
+verifies each set against a few hubs, and the second, which is exhaustive, skips the pairs that are connected.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from growthloom.llm.components import connected_components, renamed
 from growthloom.sources.workspace import checkpointed, staged
 
 COMPONENTS_PER_SALT = 64
+MEMBERS_PER_SALT = 64
 
 
 def similar_components(sets: DataFrame, threshold: Fraction) -> DataFrame:
@@ -28,13 +29,7 @@ def similar_components(sets: DataFrame, threshold: Fraction) -> DataFrame:
     ``sets`` is a stored table with a unique ``node``, the set's ``size``, and those of its elements that
     other sets may have too: ``shared``, rarest first.
     """
-    least_overlap = _div(F.col("size") * threshold.numerator - 1, threshold.denominator) + 1
-    prefix = F.slice("shared", 1, F.greatest(F.size("shared") - least_overlap + 1, F.lit(0)).cast("int"))
-    prefixes = sets.select("node", "size", *named(n_shared=F.size("shared"), prefix=prefix))
-    members = staged(prefixes.withColumn("group", F.xxhash64("size", "prefix")), "prefixes")
-    groups = members.groupBy("group", "size", "n_shared", "prefix").agg(F.min("node").alias("leader"))
-    groups, members = staged(groups, "prefix-groups"), members.select("node", "group")
-
+    members, groups = _prefix_groups(sets, threshold)
     links = _verified(_hub_pairs(members, groups, threshold), sets, threshold)
     members = members.withColumn("component", F.col("node"))
     members = checkpointed(renamed(members, "component", connected_components(links)))
@@ -44,6 +39,40 @@ def similar_components(sets: DataFrame, threshold: Fraction) -> DataFrame:
     return renamed(members.select("node", "component"), "component", connected_components(bridges))
 
 
+def similar_pairs(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each link between the ``sets`` of ``similar_components`` once: nodes ``a``, ``b`` and ``jaccard``."""
+    members, groups = _prefix_groups(sets, threshold)
+    between = _unconnected_pairs(members.withColumn("component", F.col("group")), groups, threshold)
+    pairs = between.select("a", "b").unionByName(_fellow_members(members, groups, threshold))
+    return _linked(staged(pairs, "pairs"), sets, threshold).select("a", "b", "jaccard")
+
+
+def _prefix_groups(sets: DataFrame, threshold: Fraction) -> tuple[DataFrame, DataFrame]:
+    """The ``group`` of every node, and each group's prefix, sizes and first node, its ``leader``."""
+    least_overlap = _div(F.col("size") * threshold.numerator - 1, threshold.denominator) + 1
+    prefix = F.slice("shared", 1, F.greatest(F.size("shared") - least_overlap + 1, F.lit(0)).cast("int"))
+    prefixes = sets.select("node", "size", *named(n_shared=F.size("shared"), prefix=prefix))
+    members = staged(prefixes.withColumn("group", F.xxhash64("size", "prefix")), "prefixes")
+    groups = members.groupBy("group", "size", "n_shared", "prefix").agg(F.min("node").alias("leader"))
+    return members.select("node", "group"), staged(groups, "prefix-groups")
+
+
+def _self_linking(groups: DataFrame, threshold: Fraction) -> DataFrame:
+    """The groups whose members have enough shared elements to link with each other."""
+    return groups.where(F.col("size") <= _largest_partner(F.col("n_shared"), F.col("size"), threshold))
+
+
+def _fellow_members(members: DataFrame, groups: DataFrame, threshold: Fraction) -> DataFrame:
+    """The candidates of each group that passes the filters against itself. Large groups are salted."""
+    members = members.join(_self_linking(groups, threshold), "group", "left_semi")
+    salts = checkpointed(members.groupBy("group").agg(F.ceil(F.count("*") / MEMBERS_PER_SALT).alias("salts")))
+    members = members.join(salts, "group")
+    own_salt, every_salt = F.pmod(F.xxhash64("node"), "salts"), F.sequence(F.lit(0), F.col("salts") - 1)
+    first = members.select("group", *named(a=F.col("node"), salt=own_salt))
+    second = members.select("group", *named(b=F.col("node"), salt=F.explode(every_salt)))
+    return first.join(second, ["group", "salt"]).where("a < b").select("a", "b")
+
+
 def _postings(groups: DataFrame, threshold: Fraction) -> DataFrame:
     """A row per ``element`` of a prefix, with the ``largest`` set that could link if they first meet there.
 
@@ -56,9 +85,8 @@ def _postings(groups: DataFrame, threshold: Fraction) -> DataFrame:
 
 def _hub_pairs(members: DataFrame, groups: DataFrame, threshold: Fraction) -> DataFrame:
     """Members with their own leader, and those of each element's most tolerant and of a random group."""
-    size = F.col("size")
-    self_linking = groups.where(size <= _largest_partner(F.col("n_shared"), size, threshold))
-    within = members.join(self_linking, "group").select(*named(a=F.col("leader"), b=F.col("node")))
+    within = members.join(_self_linking(groups, threshold), "group")
+    within = within.select(*named(a=F.col("leader"), b=F.col("node")))
 
     postings = _postings(groups, threshold)
     entry, draw = F.struct("leader", "size", "largest"), F.xxhash64("leader")
@@ -112,14 +140,18 @@ def _unconnected_pairs(members: DataFrame, groups: DataFrame, threshold: Fractio
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """The pairs of nodes ``a`` and ``b`` that reach the threshold."""
-    joined = pairs = staged(pairs, "pairs")
+    """A stored table of the pairs that link."""
+    return staged(_linked(staged(pairs, "pairs"), sets, threshold).select(pairs.columns), "links")
+
+
+def _linked(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """The pairs of nodes ``a`` and ``b`` that reach the threshold, with their ``jaccard`` similarity."""
     for side in "ab":
         contents = sets.select("node", "size", "shared").toDF(side, f"{side}_size", f"{side}_shared")
-        joined = joined.join(contents, side)
+        pairs = pairs.join(contents, side)
     overlap = F.size(F.array_intersect("a_shared", "b_shared"))
-    linked = joined.where(F.col("b_size") <= _largest_partner(overlap, F.col("a_size"), threshold))
-    return staged(linked.select(pairs.columns), "links")
+    linked = pairs.where(F.col("b_size") <= _largest_partner(overlap, F.col("a_size"), threshold))
+    return linked.withColumn("jaccard", overlap / (F.col("a_size") + F.col("b_size") - overlap))
 
 
 def _largest_partner(overlap: Column, size: Column, threshold: Fraction) -> Column:

@@ -7,22 +7,32 @@ from itertools import combinations
 import pytest
 
 from growthloom.llm.components import connected_components
-from growthloom.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_groups
+from growthloom.llm.near_duplicates import (
+    Similarity,
+    drop_near_duplicates,
+    near_duplicate_groups,
+    similarity_join,
+)
 from growthloom.sources.tables import small_table
 from tests.llm.support import ODD_TEXTS, documents, prose, smallest_reachable, words
 
 
-def all_pairs(texts: list[str | None], similarity: Similarity) -> list[tuple[int, int, int]]:
-    sets, size = [], similarity.shingle_words
-    for text in texts:
-        parts = (text or "").encode().lower().split()
-        sets.append({tuple(parts[at : at + size]) for at in range(max(len(parts) - size + 1, bool(parts)))})
-    links = [
-        (a, b)
+def shingles_of(text: str | None, size: int) -> set[tuple[bytes, ...]]:
+    parts = (text or "").encode().lower().split()
+    return {tuple(parts[at : at + size]) for at in range(max(len(parts) - size + 1, bool(parts)))}
+
+
+def all_links(sets: list[set], similarity: Similarity) -> dict[tuple[int, int], float]:
+    return {
+        (a, b): both / len(sets[a] | sets[b])
         for a, b in combinations(range(len(sets)), 2)
         if (both := len(sets[a] & sets[b])) and both >= similarity.fraction * len(sets[a] | sets[b])
-    ]
-    firsts = smallest_reachable(range(len(sets)), links)
+    }
+
+
+def all_pairs(texts: list[str | None], similarity: Similarity) -> list[tuple[int, int, int]]:
+    sets = [shingles_of(text, similarity.shingle_words) for text in texts]
+    firsts = smallest_reachable(range(len(sets)), list(all_links(sets, similarity)))
     return [(row, len(sets[row]), first) for row, first in firsts.items()]
 
 
@@ -55,6 +65,23 @@ def test_links_that_no_hub_finds_equal_all_pairs(spark):
     assert sorted(near_duplicate_groups(documents(spark, texts), similarity).collect()) == expected
 
 
+def test_the_join_lists_every_link_between_classes_and_counts_those_of_copies(spark):
+    draw, vocabulary = random.Random(2), words(0, 22)
+    texts = [" ".join(draw.sample(vocabulary, draw.randint(5, 11))) for _ in range(200)]
+    # One prefix group that is large enough to be salted.
+    texts += [f"{prose('form letter', 30)} name{number}" for number in range(70)]
+    texts += [*ODD_TEXTS, *ODD_TEXTS, *draw.choices(texts, k=60)]
+    similarity, sets = Similarity(1, 0.65), [shingles_of(text, 1) for text in texts]
+    links = all_links(sets, similarity)
+    classes = [sets.index(own) if own else row for row, own in enumerate(sets)]
+    n_links = Counter(row for pair in links for row in pair)
+
+    pairs, members = similarity_join(documents(spark, texts), similarity)
+    between = [(a, b, share) for (a, b), share in links.items() if (a, b) == (classes[a], classes[b])]
+    assert sorted(pairs.collect()) == between
+    assert sorted(members.collect()) == [(row, first, n_links[row]) for row, first in enumerate(classes)]
+
+
 def test_one_row_of_each_group_stays_despite_null_and_repeated_ids(spark):
     base, other = prose(0, 100), prose(1, 100)
     kept = [(3, base + " more", "a"), (3, other, "b"), (None, "lone", None), (8, None, "c"), (9, "", "d")]
@@ -65,6 +92,7 @@ def test_one_row_of_each_group_stays_despite_null_and_repeated_ids(spark):
 
 def test_no_documents_give_no_groups(spark):
     assert near_duplicate_groups(documents(spark, [])).collect() == []
+    assert [table.collect() for table in similarity_join(documents(spark, []))] == [[], []]
 
 
 @pytest.mark.parametrize("edges_per_task", [20, 10_000])
