@@ -35,14 +35,18 @@ def build_baskets(lines: DataFrame, menu: Sequence[str] = MENU) -> DataFrame:
 
     Repeated items and voids add up.
     """
+    return usable_lines(lines).groupBy("ticket_id").agg(*_basket_figures(menu))
+
+
+def baskets_and_positions(lines: DataFrame, menu: Sequence[str] = MENU) -> DataFrame:
+    """From one scan: the baskets, marked by ``is_basket``, and the ``n_lines`` at each store position."""
+    position = ["store", "lat", "lon"]
     return (
         usable_lines(lines)
-        .groupBy("ticket_id")
-        .agg(
-            F.expr("min(location_id) AS location_id"),
-            F.expr("hour(min(ordered_at)) AS order_hour"),
-            *_units(menu),
-        )
+        .withColumn("store", F.col("location_id"))
+        .groupingSets([["ticket_id"], position], "ticket_id", *position)
+        .agg(*_basket_figures(menu), *named(n_lines=F.count("*"), is_basket=F.grouping("ticket_id") == 0))
+        .drop("store")
     )
 
 
@@ -111,17 +115,26 @@ def store_positions(lines: DataFrame) -> DataFrame:
     return (
         _reported_positions(usable_lines(lines))
         .groupBy("location_id", "lat", "lon")
-        .count()
+        .agg(F.count("*").alias("n_lines"))
         .groupBy("location_id")
-        .agg(F.expr("min(struct(-count, lat, lon)) AS usual"))
+        .agg(F.min(position_rank()).alias("usual"))
         .select("location_id", "usual.lat", "usual.lon")
     )
 
 
+def position_rank() -> Column:
+    """A struct of ``lat`` and ``lon`` that sorts the most ``n_lines`` first; null unless both are finite."""
+    return F.when(all_finite("lat", "lon"), F.struct(-F.col("n_lines"), "lat", "lon"))
+
+
 def _reported_positions(lines: DataFrame) -> DataFrame:
     return lines.where("location_id IS NOT NULL").where(all_finite("lat", "lon"))
 
 
+def _basket_figures(menu: Sequence[str]) -> list[Column]:
+    return [*named(location_id=F.min("location_id"), order_hour=F.hour(F.min("ordered_at"))), *_units(menu)]
+
+
 def _units(menu: Sequence[str]) -> list[Column]:
     name = F.col("item_name")
     return [sum_if(name == item, "item_count").alias(item) for item in menu]

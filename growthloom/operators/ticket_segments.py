@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from growthloom.functions.columns import as_rows, each_of, group_total, named, sum_if
 from growthloom.models.encoding import FeatureSpace
-from growthloom.operators.baskets import MENU
+from growthloom.operators.baskets import MENU, baskets_and_positions, position_rank
 
 BASKET_SPACE = FeatureSpace((*MENU, "order_hour"))
 # With an indicator for each store that the fitted baskets name.
@@ -52,18 +52,21 @@ def segment_profile(
 
 def store_map(tagged: DataFrame, segment: str, positions: DataFrame) -> DataFrame:
     """Each store's most common segment with the store's position. Tied segments are all returned."""
-    return (
-        tagged.groupBy("location_id", segment)
-        .agg(F.count("*").alias("n_tickets"))
-        .selectExpr(
-            "*",
-            "sum(n_tickets) OVER (PARTITION BY location_id) AS store_tickets",
-            "max(n_tickets) OVER (PARTITION BY location_id) AS most",
-        )
-        .where("n_tickets = most")
-        .drop("most")
-        .join(positions, "location_id", "left")
+    counts = tagged.groupBy("location_id", segment).agg(F.count("*").alias("n_tickets"))
+    return _most_common(counts).join(positions, "location_id", "left")
+
+
+def published_store_map(
+    lines: DataFrame, centres: Sequence[Sequence[float]] = PUBLISHED_CENTRES
+) -> DataFrame:
+    """The ``store_map`` of the published segments, from a single scan of the till lines."""
+    counts = (
+        with_published_segment(baskets_and_positions(lines), centres)
+        .groupBy("location_id", "segment")
+        .agg(*named(n_tickets=F.count_if("is_basket"), usual=F.min(position_rank())))
+        .withColumn("usual", F.min("usual").over(Window.partitionBy("location_id")))
     )
+    return _most_common(counts).select("*", "usual.lat", "usual.lon").drop("usual")
 
 
 def cluster_hours(tagged: DataFrame, n_clusters: int, menu: Sequence[str] = MENU) -> DataFrame:
@@ -98,6 +101,13 @@ def cluster_hours(tagged: DataFrame, n_clusters: int, menu: Sequence[str] = MENU
     )
 
 
+def _most_common(counts: DataFrame) -> DataFrame:
+    """The rows with a store's most ``n_tickets``, if it has any, and with all its ``store_tickets``."""
+    most = F.max("n_tickets").over(Window.partitionBy("location_id"))
+    totals = counts.withColumns({"store_tickets": group_total("n_tickets", "location_id"), "most": most})
+    return totals.where("n_tickets = most AND most > 0").drop("most")
+
+
 def _store_totals(tagged: DataFrame, segment: str, n_segments: int, measures: list[str]) -> DataFrame:
     """Tickets ``at_store`` and summed measures for every segment and store, with zeros for absent pairs."""
     is_own = F.col("tagged_as") == F.col(segment)

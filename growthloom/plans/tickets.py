@@ -39,8 +39,7 @@ def ticket_segment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dominant_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each store's most common published segment, with the store's position."""
-    positions = baskets.store_positions(read_table(spark, data_dir, TICKET_LINES))
-    return ticket_segments.store_map(_published(spark, data_dir), "segment", positions)
+    return ticket_segments.published_store_map(read_table(spark, data_dir, TICKET_LINES))
 
 
 def segment_hour_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,9 @@ def test_the_trial_period_and_the_needed_columns_reach_the_scan(spark, sample_di
     assert "ReadSchema: struct<exposure_date:string,arm:string,purchase_tf:boolean,market:string>" in plan
 
 
-@pytest.mark.parametrize("analysis", [experiments.conversion_summary, tickets.segment_hour_mix])
+@pytest.mark.parametrize(
+    "analysis", [experiments.conversion_summary, tickets.segment_hour_mix, tickets.dominant_segment]
+)
 def test_text_is_parsed_once_per_row(spark, sample_dir, analysis):
     assert physical_plan(analysis(spark, sample_dir)).count("RLIKE") == 1
 
