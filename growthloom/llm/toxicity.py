@@ -12,7 +12,7 @@ import regex
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from growthloom.functions.columns import named
+from growthloom.functions.columns import constant_array, named
 from growthloom.functions.draws import fast_draw
 from growthloom.functions.sql import quoted
 from growthloom.llm.abuse_grammar import CLASS_WORDS, SEED_WORDS, Symbol, clause_grammar
@@ -24,10 +24,13 @@ from growthloom.sources.workspace import broadcast_if_small, checkpointed, stage
 MAX_TRAINING_ROWS = 40_000
 MAX_LEXICON_WORDS = 20_000
 SEED_WEIGHTS = {Symbol.INSULT: 0.6, Symbol.HARM: 0.65}
+# A stem is a word's beginning. A form that is known only by its stem takes this share of the stem's weight.
+STEM_LETTERS = range(4, 11)
+STEM_SHARE = 0.6
 
 # A true insult is taken to be one word in 3,000, with nine in ten of its documents labelled toxic.
 _INSULT_ODDS, _INSULT_PRECISION = 1 / 3000, 0.9
-_MIN_WEIGHT = 0.05
+_MIN_WEIGHT, _CERTAIN_WEIGHT = 0.05, 0.99
 _NOMINATIONS_PER_DOCUMENT = 3
 _LONGEST_INSULT = 64
 
@@ -37,14 +40,15 @@ _TOKEN = regex.compile(rf"{_WORD}|\n|\S")
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The weights, from 0 to 1, of learned ``insults``. Without any, the grammar's seed words still apply."""
+    """The weights, from 0 to 1, of learned ``insults`` and ``stems``. The seed words apply in any case."""
 
     insults: Mapping[str, float] = field(default_factory=dict)
+    stems: Mapping[str, float] = field(default_factory=dict)
 
     def score(self, text: Column | str) -> Column:
         """The chance that at least one clause of the whole text is abusive; 0 for a null or empty text."""
         grammar = clause_grammar()
-        return map_slices(whole_text(text), lambda: _Scorer(grammar, self.insults), "double")
+        return map_slices(whole_text(text), lambda: _Scorer(grammar, self), "double")
 
 
 def fit_toxicity(
@@ -62,11 +66,28 @@ def fit_toxicity(
     document then nominates its most telling words, and only those are kept, so that the harmless words of a
     much-copied toxic text stay out. Copies count once. Rows with a null id or a label other than 0 and 1 are
     ignored, and nothing is learned unless both labels occur.
+
+    An insult with many endings may be too rare in each of its forms. So the documents without a certain
+    insult teach up to ``max_words`` stems in the same way, and those also catch forms that were never seen.
     """
     examples = _examples(docs, labels, max_rows, id_column, text_column, label_column)
+    insults = _telling_words(examples, _NOMINATIONS_PER_DOCUMENT, max_words)
+    certain = constant_array([word for word, weight in insults.items() if weight > _CERTAIN_WEIGHT])
+    unexplained = examples.where(~F.arrays_overlap("words", certain.cast("array<string>")))
+    stems = F.array_distinct(F.flatten(F.transform("words", _stems_of)))
+    return ToxicityModel(insults, _telling_words(unexplained.withColumn("words", stems), 1, max_words))
+
+
+def _stems_of(word: Column) -> Column:
+    sizes = F.filter(constant_array(STEM_LETTERS), lambda size: size < F.length(word))
+    return F.transform(sizes, lambda size: F.left(word, size.cast("int")))
+
+
+def _telling_words(examples: DataFrame, nominations: int, max_words: int) -> dict[str, float]:
+    """The weights of the ``words`` that are among the few strongest of some toxic example."""
     n_examples, n_toxic = examples.selectExpr("count(*)", "count_if(toxic)").first()
     if not 0 < n_toxic < n_examples:
-        return ToxicityModel()
+        return {}
 
     mentions = examples.select("example", "toxic", F.explode("words").alias("word"))
     candidates = (
@@ -75,17 +96,17 @@ def fit_toxicity(
         .withColumn("weight", 1 / (1 + F.exp(-F.col("log_odds"))))
         .where((F.col("weight") >= _MIN_WEIGHT) & (F.length("word") <= _LONGEST_INSULT))
     )
-    strongest_first = (F.desc("log_odds"), "word")
+    strongest_first = (F.desc("log_odds"), F.length("word").desc(), "word")
     nominated = (
         mentions.where("toxic")
         .join(broadcast_if_small(checkpointed(candidates)), "word")
         .withColumn("place", F.row_number().over(Window.partitionBy("example").orderBy(*strongest_first)))
-        .where(F.col("place") <= _NOMINATIONS_PER_DOCUMENT)
+        .where(F.col("place") <= nominations)
         .select("word", "weight", "log_odds")
         .distinct()
     )
     lexicon = nominated.orderBy(*strongest_first).take(max_words)
-    return ToxicityModel({entry.word: entry.weight for entry in lexicon})
+    return {entry.word: entry.weight for entry in lexicon}
 
 
 def _examples(
@@ -121,16 +142,18 @@ def _log_odds_of_insult(toxic_share: float) -> Column:
 class _Scorer:
     """Classes the words of a batch of texts, and runs the grammar over the clauses that could match."""
 
-    def __init__(self, grammar: ArcTable, insults: Mapping[str, float]):
+    def __init__(self, grammar: ArcTable, model: ToxicityModel):
         entries = {"": (Symbol.WORD, 0.0), "\n": (Symbol.LINE_END, 0.0)}
-        entries |= {word: (Symbol.INSULT, weight) for word, weight in insults.items()}
+        entries |= {word: (Symbol.INSULT, weight) for word, weight in model.insults.items()}
+        entries |= {f"{stem}-": (Symbol.INSULT, STEM_SHARE * weight) for stem, weight in model.stems.items()}
         for symbol, words in SEED_WORDS.items():
             least = SEED_WEIGHTS[symbol]
-            entries |= {word: (symbol, max(least, insults.get(word, 0))) for word in words.split()}
+            entries |= {word: (symbol, max(least, model.insults.get(word, 0))) for word in words.split()}
         entries |= {word: (symbol, 0.0) for symbol, words in CLASS_WORDS.items() for word in words.split()}
         self._numbers = {word: number for number, word in enumerate(entries)}
         self._symbols = np.array([symbol for symbol, _ in entries.values()], np.uint8)
         self._weights = np.array([weight for _, weight in entries.values()])
+        self._stem_starts = {stem[: STEM_LETTERS.start] for stem in model.stems}
         self._grammar = grammar
         self._words = WordCache(self._entry_numbers)
 
@@ -155,7 +178,17 @@ class _Scorer:
 
     def _entry_numbers(self, words: list[str]) -> Iterator[list[int]]:
         for word in words:
-            yield [self._numbers.get(token, 0) for token in _TOKEN.findall(word.lower().replace("’", "'"))]
+            yield [self._entry_number(token) for token in _TOKEN.findall(word.lower().replace("’", "'"))]
+
+    def _entry_number(self, token: str) -> int:
+        """The token's own entry, or that of a stem of it if this makes it a stronger insult."""
+        own = self._numbers.get(token, 0)
+        if token[: STEM_LETTERS.start] not in self._stem_starts:
+            return own
+        if self._symbols[own] not in (Symbol.WORD, Symbol.INSULT):
+            return own
+        stems = (self._numbers.get(f"{token[:size]}-", 0) for size in STEM_LETTERS if size < len(token))
+        return max((own, *stems), key=self._weights.item)
 
 
 def _containing(bounds: np.ndarray, positions: np.ndarray) -> np.ndarray:

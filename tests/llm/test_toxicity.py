@@ -68,6 +68,21 @@ def test_insults_are_learned_but_not_the_words_of_a_much_copied_text(spark):
     assert targeted > bare > 0.3 > negated
 
 
+def test_unseen_forms_of_an_insult_are_caught_by_their_stem(spark):
+    toxic = [f"{prose(number, 20)} zorbl{ending}" for number, ending in enumerate("abcdefghijkl")]
+    clean = [f"zorbit {prose(-number, 20)}" for number in range(1, 120)]
+    labels = [(number, int(number < len(toxic))) for number in range(len(toxic) + len(clean))]
+    model = fit_toxicity(documents(spark, toxic + clean), small_table(spark, labels, LABELS))
+    assert (model.insults, set(model.stems)) == ({}, {"zorbl"})
+    texts = ["You zorblox", "A zorblox. A zorblum.", "A zorblox", "You are no zorblox", "You zorbit"]
+    targeted, twice, once, negated, unrelated = scores(spark, texts, model)
+    assert targeted > twice > 0.3 > once > negated > unrelated == 0
+
+
+def test_a_stem_leaves_the_words_of_the_grammar_alone(spark):
+    assert scores(spark, ["You shouted"], ToxicityModel(stems={"shou": 1.0})) == [0]
+
+
 @pytest.mark.parametrize("labels", [[], [(0, 1)], [(0, 0)]])
 def test_nothing_is_learned_without_both_labels(spark, labels):
     model = fit_toxicity(documents(spark, ["some text"]), small_table(spark, labels, LABELS))
