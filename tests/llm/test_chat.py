@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+from pyspark.sql import functions as F
+
 from growthloom.llm import chat
 from growthloom.sources.tables import small_table
 
@@ -75,6 +77,12 @@ def test_parts_stay_small_when_turn_numbers_are_lopsided(spark):
     assert [turn.text for part in parts for turn in part.turns] == list(map(str, numbers))
 
 
+def test_a_conversation_too_long_for_one_task_is_ranked_in_ranges(spark):
+    turns = spark.range(110_000).selectExpr("bigint(NULL) conv_id", "id * id turn", "'user' role", "'a' text")
+    sizes = chat.format_chats(turns, turns_per_part=100).select("part", F.size(chat.read_turns("formatted")))
+    assert sorted(sizes.collect()) == [(part, 100) for part in range(1100)]
+
+
 def test_a_crowded_turn_is_spread_between_its_neighbours(spark):
     crowd = [str(number) for number in range(300)]
     rows = [(1, 0, "user", "first"), *((1, 1, "user", text) for text in crowd), (1, 2, "user", "last")]
