@@ -7,6 +7,7 @@ number are reported only where the context speaks for them.
 
 from __future__ import annotations
 
+import ipaddress
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import cycle
@@ -45,7 +46,8 @@ class Recognizer:
     """One kind of personal data.
 
     ``pattern`` proposes leftmost, non-overlapping spans; those that ``confirm`` rejects are dropped without a
-    second try. Every match contains ``clue``, a simpler pattern that picks the texts worth searching.
+    second try. Only a pattern that ``may_overrun`` into the next words is tried at every start, and again
+    without its last words. Every match contains ``clue``, a simpler pattern that picks the texts to search.
     """
 
     kind: str
@@ -54,18 +56,24 @@ class Recognizer:
     confirm: Callable[[str], bool]
     score: float
     supporting_words: str
+    may_overrun: bool = False
 
     def spans(self, text: str) -> Iterator[Span]:
         """The confirmed and scored spans of one text."""
-        for match in regex.finditer(self.pattern, text):
-            if self.confirm(match[0]):
-                start, end = match.span()
+        for match in regex.finditer(self.pattern, text, overlapped=self.may_overrun):
+            if confirmed := self._confirmed_part(match[0]):
+                start, end = match.start(), match.start() + len(confirmed)
                 context = f"{text[max(0, start - CONTEXT_CHARS) : start]} {text[end : end + CONTEXT_CHARS]}"
                 nearby = set(_WORD.findall(context.lower()))
                 support = SUPPORT if nearby.intersection(self.supporting_words.split()) else 0.0
                 doubt = DOUBT if nearby & DOUBTFUL_WORDS else 0.0
                 yield Span(self.kind, start, end, round(min(self.score + support, 1.0) - doubt, 2))
 
+    def _confirmed_part(self, proposed: str) -> str:
+        while proposed and not self.confirm(proposed):
+            proposed = proposed.rpartition(" ")[0] if self.may_overrun else ""
+        return proposed
+
 
 def is_card_number(text: str) -> bool:
     """Whether there are 12 to 19 digits and they pass Luhn's check."""
@@ -97,6 +105,15 @@ def is_ip_address(text: str) -> bool:
     return all(len(part.lstrip("0")) <= 3 and int(part[-3:]) <= 255 for part in text.split("."))
 
 
+def is_ipv6_address(text: str) -> bool:
+    """Whether the groups make an address, with a digit to tell it from words such as ``add::face``."""
+    try:
+        ipaddress.IPv6Address(text)
+    except ValueError:
+        return False
+    return bool(_digits(text))
+
+
 def is_phone_number(text: str) -> bool:
     """Whether there are 9 to 15 digits."""
     return 9 <= len(_digits(text)) <= 15
@@ -107,6 +124,7 @@ def _digits(text: str) -> list[int]:
 
 
 _CARD_WORDS = "card credit debit visa mastercard amex karte kreditkarte carte tarjeta"
+_IP_WORDS = "ip host server client address adresse dirección"
 _PHONE_WORDS = "phone tel telephone mobile call fax telefon téléphone teléfono"
 
 # The look-behinds of the first two patterns change no match; they keep the search linear in long runs.
@@ -125,7 +143,7 @@ RECOGNIZERS = (
         clue=r"\.[0-9]+\.[0-9]",
         confirm=is_ip_address,
         score=0.7,
-        supporting_words="ip host server client address adresse dirección",
+        supporting_words=_IP_WORDS,
     ),
     Recognizer(
         kind="card",
@@ -150,6 +168,15 @@ RECOGNIZERS = (
         confirm=is_iban,
         score=0.9,
         supporting_words="iban account bank konto compte cuenta",
+        may_overrun=True,
+    ),
+    Recognizer(
+        kind="ipv6",
+        pattern=r"\b[0-9A-Fa-f]{1,4}(?:::?[0-9A-Fa-f]{1,4}\b){2,}+",
+        clue=":[0-9A-Fa-f]{0,4}:",
+        confirm=is_ipv6_address,
+        score=0.7,
+        supporting_words=_IP_WORDS,
     ),
 )
 

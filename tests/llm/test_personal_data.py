@@ -61,6 +61,22 @@ def test_checksums_and_context_decide_the_other_kinds(spark):
     assert redacted == [after or before for before, after in expected.items()]
 
 
+def test_an_account_number_ends_where_its_checksum_says(spark):
+    expected = {
+        "ES91 2100 0418 4502 0005 1332 BIC CAIXESBB": "[IBAN] BIC CAIXESBB",
+        "BE68539007547034 1500 EUR": "[IBAN] 1500 EUR",
+        "BE68 5390 0754 7034 BE71 0961 2345 6769": "[IBAN] [IBAN]",
+        "ES92 2100 0418 4502 0005 1332 BIC": "ES92 2100 0418 4502 0005 1332 BIC",
+    }
+    assert per_text(spark, expected, redact("text")) == list(expected.values())
+
+
+def test_ipv6_addresses_are_told_from_times_code_and_key_digests(spark):
+    addresses = ["from 2001:db8::8a2e:370:7334.", "from 2001:DB8:0:0:0:0:2:1."]
+    others = ["at 12:30:45", "add::face:bad", "1:2:3:4", "a1:" * 10**5 + "ff"]
+    assert per_text(spark, addresses + others, redact("text")) == ["from [IPV6]."] * 2 + others
+
+
 def test_context_moves_the_score(spark):
     found = per_text(spark, [f"visa {CARD}", CARD, f"serial {CARD}"], find_spans("text"))
     assert [[span.score for span in spans] for spans in found] == [[1.0], [0.8], [0.6]]
