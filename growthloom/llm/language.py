@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import string
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +16,7 @@ from pyspark.sql import functions as F
 from growthloom.functions.columns import named
 from growthloom.functions.draws import fast_draw
 from growthloom.functions.sql import quoted
-from growthloom.llm.batches import flat_bytes, map_slices, ranges, whole_text
+from growthloom.llm.batches import byte_set, flat_bytes, map_slices, ranges, whole_text
 from growthloom.llm.byte_network import PADDING, ByteNetwork, train
 from growthloom.sources.workspace import broadcast_if_small, checkpointed
 
@@ -24,20 +26,25 @@ MAX_TRAINING_WINDOWS = 40_000
 TRAINING_STEPS = 1500
 MIN_SCORE = 0.4
 
+# The bytes that a letter can start with in UTF-8. Beyond ASCII, they roughly tell its script.
+_LETTER_STARTS = string.ascii_letters.encode() + bytes(range(0xC2, 0xF5))
+
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A network with one class for each of ``languages``."""
+    """A network with one class for each of ``languages``, and the first bytes of letters it never saw."""
 
     languages: Sequence[str]
     network: ByteNetwork | None
+    unseen_starts: bytes = b""
 
     def identify(self, text: Column | str) -> Column:
         """A struct of the likeliest ``lang`` and its ``score``, from the whole text.
 
-        The score is the language's mean probability over the text's windows, weighted by their length. Ties
-        go to the first language in the alphabet. A text that is null or has no letter is ``und`` with score
-        0, as is every text for a model that has seen no labelled text.
+        The score is the language's mean probability over the text's windows, weighted by their length. A
+        softmax is confident even about a script that it never saw, so such characters count as 0. Ties go
+        to the first language in the alphabet. A text that is null or has no letter is ``und`` with score 0,
+        as is every text for a model that has seen no labelled text.
         """
         readable = F.when(whole_text(text).rlike(r"\p{L}"), whole_text(text))
         return map_slices(readable, lambda: self._identify, "lang string, score double")
@@ -48,7 +55,13 @@ class LanguageModel:
             windows, rows, weights = _windows(texts)
             np.add.at(shares[:, 1:], rows, self.network.probabilities(windows) * weights[:, None])
         languages = pa.array([UNDETERMINED, *self.languages]).take(shares.argmax(axis=1))
-        return pa.StructArray.from_arrays([languages, shares.max(axis=1).clip(0, 1)], ["lang", "score"])
+        scores = shares.max(axis=1).clip(0, 1) * self._familiar_shares(texts)
+        return pa.StructArray.from_arrays([languages, scores], ["lang", "score"])
+
+    def _familiar_shares(self, texts: pa.Array) -> np.ndarray:
+        data, bounds = flat_bytes(texts)
+        unseen = np.flatnonzero(byte_set(self.unseen_starts)[data])
+        return 1 - np.diff(np.searchsorted(unseen, bounds)) / pc.utf8_length(texts).fill_null(1).to_numpy()
 
 
 def fit_languages(
@@ -82,7 +95,9 @@ def fit_languages(
     if sample.num_rows == 0:
         return LanguageModel((), None)
     languages, classes = np.unique(sample["lang"].to_numpy(), return_inverse=True)
-    return LanguageModel(tuple(languages), train(_windows(sample["window"])[0], classes, steps))
+    windows, _, _ = _windows(sample["window"])
+    unseen_starts = _LETTER_STARTS.translate(None, delete=windows.tobytes())
+    return LanguageModel(tuple(languages), train(windows, classes, steps), unseen_starts)
 
 
 def keep_identified(

@@ -10,7 +10,7 @@ from growthloom.llm import plans
 from growthloom.llm.byte_network import ByteNetwork
 from growthloom.llm.language import fit_languages, keep_identified
 from growthloom.sources.tables import small_table
-from tests.llm.support import documents, per_text
+from tests.llm.support import documents, per_text, prose
 
 # Two made-up languages with the same letters, so that only their order tells them apart.
 SYLLABLES = {"xa": ["ka", "lo", "mi "], "xb": ["ko", "li", "ma "]}
@@ -78,3 +78,11 @@ def test_held_out_accuracy(spark, larger_dir):
     docs = plans.read_corpus_table(spark, larger_dir)
     found = plans.language_predictions(spark, larger_dir).join(docs, "doc_id")
     assert found.where("held_out").selectExpr("avg(int(lang_pred = lang))").first()[0] > 0.97
+
+
+def test_scripts_that_were_never_seen_are_rejected_but_a_quoted_word_is_not(spark):
+    labelled = documents(spark, [prose(number, 50) for number in range(5)]).withColumn("lang", F.lit("xx"))
+    model = fit_languages(labelled, steps=1)
+    texts = [prose("new", 20), f"{prose('quoting', 20)} 東京", "Это совсем другой язык.", "日本語のテキストです"]
+    kept = keep_identified(documents(spark, texts), model)
+    assert sorted(row.doc_id for row in kept.collect()) == [0, 1]
