@@ -3,17 +3,25 @@
 Each stage takes the session, the documents that the stage before it kept, and the data folder. All but the
 last return the columns of ``documents``. Null and empty texts leave at the first stage, since they have no
 language; rows that repeat an id and text leave at the second.
+
+As a job: ``spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR``.
 """
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Callable, Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from growthloom.llm import language, near_duplicates, packing, personal_data, repeats
 from growthloom.llm.plans import END_OF_DOCUMENT, PACKING_TOKENIZER, read_corpus_table
 from growthloom.llm.tokens import vocabulary_file
-from growthloom.sources.workspace import staged
+from growthloom.session import build_session
+from growthloom.sources.folders import replacing_writer
+from growthloom.sources.workspace import build_once, staged
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,5 +71,36 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def build(spark: SparkSession, data_dir: str, output_dir: str) -> dict[str, DataFrame]:
+    """Like ``run``, but each stage's result is kept in a folder of ``output_dir`` and returned by its name.
+
+    A stage that has finished on the same input files is skipped, so a stopped job resumes where it was.
+    """
+
+    def store(stage: Callable, source: str, target: str) -> None:
+        result = stage(spark, spark.read.parquet(source), data_dir)
+        replacing_writer(result, target).parquet(target, compression="zstd")
+
+    results, source = {}, f"{data_dir.rstrip('/')}/documents.parquet"
+    for name, stage in STAGES:
+        target = f"{output_dir.rstrip('/')}/{name}"
+        build_once(spark, [target], source, name, partial(store, stage, source, target))
+        results[name], source = spark.read.parquet(target), target
+    return results
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run ``build`` from the command line, and print the rows that each stage left."""
+    parser = argparse.ArgumentParser(description="Clean documents and pack them into training sequences.")
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet")
+    parser.add_argument("output_dir", help="gets one folder per stage; the sequences are in 'packing'")
+    for name, result in build(**vars(parser.parse_args(arguments)), spark=build_session("corpus")).items():
+        print(f"{name}: {result.count():,} rows")
+
+
 def _recounted(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+if __name__ == "__main__":
+    main()
