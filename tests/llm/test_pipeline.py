@@ -57,3 +57,29 @@ def test_each_stage_catches_its_cases_and_leaves_clean_documents_alone(spark, sa
 def test_tiny_folders_run_from_end_to_end(spark, tmp_path, rows, n_sequences):
     small_table(spark, rows, DOCUMENTS).write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == n_sequences
+
+
+def test_a_stopped_job_resumes_and_new_input_is_worked_anew(spark, tmp_path, monkeypatch, capsys):
+    calls = []
+
+    def drop_first(spark, docs, sf_dir):
+        calls.append("first")
+        return docs.where("id > 0")
+
+    def fail_once(spark, docs, sf_dir):
+        calls.append("second")
+        if calls.count("second") == 1:
+            raise InterruptedError
+        return docs.where("id > 1")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", drop_first), ("second", fail_once)])
+    folders = [str(tmp_path), f"{tmp_path}/out"]
+    spark.range(5).write.parquet(f"{tmp_path}/documents.parquet")
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.main(folders)
+    corpus_pipeline.main(folders)
+    assert calls == ["first", "second", "second"]
+    assert capsys.readouterr().out == "first: 4 rows\nsecond: 3 rows\n"
+
+    spark.range(5, 7).write.mode("append").parquet(f"{tmp_path}/documents.parquet")
+    assert corpus_pipeline.build(spark, *folders)["second"].count() == 5
