@@ -10,19 +10,23 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from growthloom.functions.sql import quoted
+from growthloom.llm.batches import flat_bytes
 from growthloom.sources.workspace import staged
 
 MIN_CODE_BITS = 256
 # The error bound, in standard deviations of the estimate.
 CONFIDENCE = 3.0
-BLOCK_CELLS = 2**22
+QUERY_BLOCK_BYTES = 128 * 2**20
+SHARD_ROWS = 500_000
 
 _QUERIES_AT_ONCE = 128
 _MATCHES = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
@@ -76,40 +80,36 @@ class VectorIndex:
         confidence: float = CONFIDENCE,
         id_column: str = "vec_id",
         vector_column: str = "embedding",
-        block_cells: int = BLOCK_CELLS,
+        query_block_bytes: int = QUERY_BLOCK_BYTES,
+        shard_rows: int = SHARD_ROWS,
     ) -> DataFrame:
         """Each query's ``k`` best matches with another id: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
         Scores are exact inner products in double precision, and ties go to the smaller id. Queries are
-        cleaned as in ``build_index``. Blocks of queries meet blocks of the index, each of about
-        ``block_cells`` code bits, so neither side has to fit in a task.
+        cleaned as in ``build_index``. A task holds one block of queries with their best matches, of about
+        ``query_block_bytes``, while a shard of the index streams past. So neither side has to fit in a task,
+        and the longer it runs, the fewer vectors it has to score exactly.
         """
-        quantizer = self.quantizer
-        dimension, bits = quantizer.rotation.shape
-        queries = staged(_usable(queries, id_column, vector_column), "queries")
-        n_query_blocks = max(math.ceil(queries.count() * bits / block_cells), 1)
-        n_index_blocks = max(
-            math.ceil(self.rows.count() * bits / block_cells),
-            math.ceil(queries.sparkSession.sparkContext.defaultParallelism / n_query_blocks),
+        quantizer, dimension = self.quantizer, len(self.quantizer.centre)
+        queries = staged(_padded(_usable(queries, id_column, vector_column), dimension), "queries")
+        n_blocks = max(math.ceil(queries.count() * 8 * (dimension + 2 * k) / query_block_bytes), 1)
+        n_shards = max(
+            math.ceil(self.rows.count() / shard_rows),
+            math.ceil(queries.sparkSession.sparkContext.defaultParallelism / n_blocks),
         )
-        partitions = int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        n_tasks = min(n_query_blocks * n_index_blocks, max(partitions, n_index_blocks))
-
-        def tiled(rows: DataFrame, own: str, n_own: int, other: str, n_other: int) -> GroupedData:
-            tile = F.col("query_block").cast("bigint") * n_index_blocks + F.col("index_block")
-            return (
-                rows.withColumn(own, F.pmod(F.xxhash64("id"), F.lit(n_own)))
-                .withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(n_other - 1))))
-                .select(*rows.columns, tile.alias("tile"), (tile % n_tasks).cast("int").alias("task"))
-                .repartitionById(n_tasks, "task")
-                .groupBy("task", "tile")
-            )
+
+        def tiled(rows: DataFrame, own: str, n_own: int, other: str, n_other: int) -> DataFrame:
+            dealt = rows.withColumn(own, F.pmod(F.hash("id"), F.lit(n_own)))
+            copies = dealt.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(n_other - 1))))
+            return copies.select(*rows.columns, (F.col("block") * n_shards + F.col("shard")).alias("tile"))
 
         matches = (
-            tiled(_padded(queries, dimension), "query_block", n_query_blocks, "index_block", n_index_blocks)
-            .cogroup(tiled(self.rows, "index_block", n_index_blocks, "query_block", n_query_blocks))
-            .applyInArrow(
-                lambda asked, indexed: _search_tile(asked, indexed, quantizer, k, confidence),
+            tiled(self.rows, "shard", n_shards, "block", n_blocks)
+            .unionByName(tiled(queries, "block", n_blocks, "shard", n_shards), allowMissingColumns=True)
+            .repartitionById(n_blocks * n_shards, "tile")
+            .sortWithinPartitions(F.isnotnull("code"), "id")
+            .mapInArrow(
+                lambda batches: _search_tile(batches, quantizer, k, confidence),
                 "query_id bigint, vec_id bigint, score double",
             )
         )
@@ -140,51 +140,101 @@ def build_index(
             columns = [*batch.columns, pa.array(map(bytes, codes), pa.binary()), scales, deviations]
             yield pa.record_batch(columns, ["id", "vector", "code", "scale", "deviation"])
 
-    schema = "id bigint, vector array<double>, code binary, scale double, deviation double"
+    vector_type = usable.schema["vector"].dataType.simpleString()
+    schema = f"id bigint, vector {vector_type}, code binary, scale double, deviation double"
     coded = _padded(usable, len(quantizer.centre)).mapInArrow(encode, schema)
     return VectorIndex(staged(coded, "vector-index"), quantizer)
 
 
 def _usable(vectors: DataFrame, id_column: str, vector_column: str) -> DataFrame:
-    rows = vectors.select(
-        F.col(quoted(id_column)).cast("bigint").alias("id"),
-        F.col(quoted(vector_column)).cast("array<double>").alias("vector"),
-    )
+    """Single precision stays as it is until a task computes with it, which halves tables and shuffles."""
+    rows = vectors.select(F.col(quoted(id_column)).cast("bigint"), quoted(vector_column)).toDF("id", "vector")
+    if dict(rows.dtypes)["vector"] != "array<float>":
+        rows = rows.withColumn("vector", F.col("vector").cast("array<double>"))
     finite, non_zero = F.forall("vector", lambda x: F.abs(x) < math.inf), F.exists("vector", lambda x: x != 0)
     usable = rows.where(F.isnotnull("id") & finite & non_zero)
     return usable.groupBy("id").agg(F.min("vector").alias("vector"))
 
 
 def _padded(rows: DataFrame, dimension: int) -> DataFrame:
-    zeros = F.array_repeat(F.lit(0.0), dimension - F.size("vector"))
+    zeros = F.array_repeat(F.lit(0).cast("float"), dimension - F.size("vector"))
     return rows.withColumn("vector", F.concat(F.slice("vector", 1, dimension), zeros))
 
 
 def _matrix(vectors: pa.ListArray) -> np.ndarray:
-    return vectors.flatten().to_numpy().reshape(len(vectors), -1)
+    return vectors.flatten().to_numpy().astype(float).reshape(len(vectors), -1)
 
 
 def _search_tile(
-    asked: pa.Table, indexed: pa.Table, quantizer: Quantizer, k: int, confidence: float
-) -> pa.Table:
-    if not len(asked) or not len(indexed):
-        return _MATCHES.empty_table()
-    queries, vectors = (_matrix(side["vector"].combine_chunks()) for side in (asked, indexed))
-    ids, scales, deviations = (indexed[name].to_numpy() for name in ("id", "scale", "deviation"))
-    codes = np.frombuffer(b"".join(indexed["code"].to_numpy()), np.uint8).reshape(len(ids), -1)
-    # One more than k, as the query itself may be among them.
-    n_first = min(k + 1, len(ids))
-
-    matches = []
-    estimated = quantizer.estimates(queries, codes, scales)
-    for query_id, query, estimates in zip(asked["id"].to_numpy(), queries, estimated):
-        promising = np.argpartition(-estimates, min(2 * n_first, len(ids)) - 1)[: 2 * n_first]
-        to_beat = np.sort(vectors[promising] @ query)[-n_first]
-        contends = estimates + confidence * np.linalg.norm(query) * deviations >= to_beat
-        contends[promising] = True
-        contenders = np.flatnonzero(contends & (ids != query_id))
-        # Summed row by row, equal vectors get equal scores in every block.
-        scores = (vectors[contenders] * query).sum(axis=1)
-        best = np.lexsort((ids[contenders], -scores))[:k]
-        matches.append((np.full(len(best), query_id), ids[contenders[best]], scores[best]))
-    return pa.table([np.concatenate(column) for column in zip(*matches)], schema=_MATCHES)
+    batches: Iterator[pa.RecordBatch], quantizer: Quantizer, k: int, confidence: float
+) -> Iterator[pa.RecordBatch]:
+    """The best matches within a tile, whose queries have no code and come before its indexed rows."""
+    boards: list[_Leaderboard] = []
+    for batch in batches:
+        n_asked = batch["code"].null_count
+        if n_asked:
+            boards.append(_Leaderboard(batch[:n_asked], quantizer, k, confidence))
+        if n_asked < len(batch):
+            candidates = _Candidates.of(batch[n_asked:], k)
+            for board in boards:
+                board.offer(candidates)
+    return (board.matches() for board in boards)
+
+
+class _Candidates(NamedTuple):
+    """A batch of the index, in the order of its ids."""
+
+    ids: np.ndarray
+    vectors: np.ndarray
+    codes: np.ndarray
+    scales: np.ndarray
+    deviations: np.ndarray
+
+    @classmethod
+    def of(cls, batch: pa.RecordBatch, k: int) -> _Candidates:
+        """Copies of a vector tie, so only the first ``k`` can win, or one more where one is the query."""
+        vectors = _matrix(batch["vector"])
+        is_early = pd.Series(map(bytes, vectors)).to_frame("key").groupby("key", sort=False).cumcount() <= k
+        codes = flat_bytes(batch["code"])[0].reshape(len(batch), -1)
+        ids, scales, deviations = (batch[name].to_numpy() for name in ("id", "scale", "deviation"))
+        return cls(*(column[is_early] for column in (ids, vectors, codes, scales, deviations)))
+
+
+class _Leaderboard:
+    """The best matches so far of some queries."""
+
+    def __init__(self, asked: pa.RecordBatch, quantizer: Quantizer, k: int, confidence: float):
+        self._quantizer, self._k = quantizer, k
+        self._query_ids, self._queries = np.array(asked["id"]), _matrix(asked["vector"])
+        self._margins = confidence * np.linalg.norm(self._queries, axis=1)
+        self._ids, self._scores = np.zeros((len(asked), k), np.int64), np.zeros((len(asked), k))
+        self._filled = np.zeros(len(asked), int)
+
+    def offer(self, batch: _Candidates) -> None:
+        """Score the candidates whose error bound reaches a query's last place, and keep the best."""
+        for row, estimates in enumerate(self._quantizer.estimates(self._queries, batch.codes, batch.scales)):
+            contenders = self._contenders(row, estimates, batch)
+            contenders = contenders[batch.ids[contenders] != self._query_ids[row]]
+            # Summed row by row, equal vectors get equal scores in every batch.
+            exact = (batch.vectors[contenders] * self._queries[row]).sum(axis=1)
+            ids = np.concatenate([self._ids[row, : self._filled[row]], batch.ids[contenders]])
+            scores = np.concatenate([self._scores[row, : self._filled[row]], exact])
+            best = np.lexsort((ids, -scores))[: self._k]
+            self._filled[row] = len(best)
+            self._ids[row, : len(best)], self._scores[row, : len(best)] = ids[best], scores[best]
+
+    def matches(self) -> pa.RecordBatch:
+        """A row for each place that is taken."""
+        taken = np.arange(self._k) < self._filled[:, None]
+        columns = [np.repeat(self._query_ids, self._filled), self._ids[taken], self._scores[taken]]
+        return pa.record_batch(columns, schema=_MATCHES)
+
+    def _contenders(self, row: int, estimates: np.ndarray, batch: _Candidates) -> np.ndarray:
+        ceilings = estimates + self._margins[row] * batch.deviations
+        if self._filled[row] == self._k:
+            return np.flatnonzero(ceilings >= self._scores[row, -1])
+        # Until then the best estimates set the bar: one more than k, as the query may be among them.
+        n_first = min(self._k + 1, len(estimates))
+        promising = np.argpartition(-estimates, min(2 * n_first, len(estimates)) - 1)[: 2 * n_first]
+        to_beat = np.sort(batch.vectors[promising] @ self._queries[row])[-n_first]
+        return np.union1d(promising, np.flatnonzero(ceilings >= to_beat))

@@ -24,12 +24,21 @@ def test_estimates_are_unbiased_and_their_errors_as_large_as_stated():
     assert standardised.std() == pytest.approx(1, abs=0.05)
 
 
-def test_recall_and_scores_against_brute_force(spark):
+@pytest.fixture
+def small_batches(spark):
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    spark.conf.set(setting, 64)
+    yield
+    spark.conf.unset(setting)
+
+
+def test_recall_and_scores_against_brute_force(spark, small_batches):
     draw = np.random.default_rng(1)
     vectors = draw.normal(size=(3000, 32)) * draw.uniform(0.5, 2, (3000, 1))
     vectors[::3] = vectors[0] + 0.01 * draw.normal(size=(1000, 32))
     table = small_table(spark, enumerate(vectors.tolist()), VECTORS)
-    found = build_index(table).search(table.where("vec_id % 4 = 0"), k=10, block_cells=2**17).collect()
+    queries = table.where("vec_id % 4 = 0")
+    found = build_index(table).search(queries, k=10, query_block_bytes=2**17, shard_rows=1000).collect()
     products = vectors @ vectors.T
     np.fill_diagonal(products, -np.inf)
     best = np.argsort(-products, axis=1)[:, :10]
@@ -38,6 +47,18 @@ def test_recall_and_scores_against_brute_force(spark):
     assert np.mean([row.vec_id in best[row.query_id] for row in found]) > 0.99
 
 
+@pytest.mark.parametrize("n_others", [0, 600])
+def test_the_first_of_many_copies_win_and_single_precision_is_scored_in_double(spark, n_others):
+    copied = np.float32([3.1, 0.7, -2.3]).tolist()
+    others = np.random.default_rng(2).uniform(-1, 1, (n_others, 3)).tolist()
+    table = small_table(spark, enumerate([copied] * 300 + others), "vec_id bigint, embedding array<float>")
+    index = build_index(table)
+    found = sorted(index.search(table.where("vec_id IN (1, 299)"), k=3).collect())
+    assert [row.vec_id for row in found] == [0, 2, 3, 0, 1, 2]
+    assert {row.score for row in found} == {np.square(copied).sum()}
+    assert dict(index.rows.dtypes)["vector"] == "array<float>"
+
+
 def test_ties_unusable_vectors_and_repeated_rows(spark):
     usable = [(1, [1.0, 2.0]), (4, [2.0, 1.0]), (3, [2.0, 1.0]), (3, [2.0, 1.0]), (2, [-1.0])]
     unusable = [(5, None), (6, [0.0, 0.0]), (7, [1.0, None]), (8, [math.nan, 1.0]), (9, [math.inf]), (10, [])]
