@@ -1,11 +1,12 @@
 """From till lines to one basket per ticket, and the stores that the lines name.
 
-Everything per ticket is a sum, a minimum or a distinct count, which Spark aggregates on both sides of the
-shuffle, so a ticket may have any number of lines. The same code runs on a stream.
+Everything per ticket is a sum, a minimum or a distinct count, which Spark can aggregate on both sides of the
+shuffle, so a ticket may have any number of lines. The same code builds baskets and demand on a stream.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -19,7 +20,9 @@ from growthloom.operators.levels import distinct_levels
 from growthloom.sources.workspace import checkpointed
 
 MENU = ("burger", "fries", "salad", "shake")
+LINES_PER_TASK = 500_000
 
+_TICKET_BUCKETS = 4096
 # What a till line makes a statement about.
 _TIME, _STORE, _NAME = range(3)
 
@@ -83,8 +86,14 @@ def store_indicators(lines: DataFrame) -> DataFrame:
     )
 
 
-def audit_tickets(lines: DataFrame, menu: Sequence[str] = MENU) -> DataFrame:
-    """The tickets that lack one line per menu item, one readable time or one store, with their defects."""
+def audit_tickets(
+    lines: DataFrame, menu: Sequence[str] = MENU, lines_per_task: int = LINES_PER_TASK
+) -> DataFrame:
+    """The tickets that lack one line per menu item, one readable time or one store, with their defects.
+
+    The distinct counts hold nearly a group per line in memory, many times the compressed bytes by which
+    Spark sizes its tasks. So tasks are sized by ``lines_per_task``, on which the result does not depend.
+    """
     about_time, about_store, about_name = (F.col("aspect") == aspect for aspect in (_TIME, _STORE, _NAME))
     n_lines = sum_if(about_time, "lines")
     item_lines = [sum_if(about_time, item) for item in menu]
@@ -97,8 +106,28 @@ def audit_tickets(lines: DataFrame, menu: Sequence[str] = MENU) -> DataFrame:
         "extra_times": _beyond_the_first(F.count("ordered_at")),
         "extra_stores": _beyond_the_first(F.count("store")),
     }
-    audited = _distinct_statements(lines, menu).groupBy("ticket_id").agg(*named(n_lines=n_lines, **defects))
-    return audited.where(F.greatest(*defects) > 0)
+    ordered_at = strict_timestamp("order_timestamp").alias("ordered_at")
+    timed = lines.select("ticket_id", "location_id", "item_name", ordered_at)
+    dealt, crowded = (
+        _distinct_statements(part, menu).groupBy("ticket_id").agg(*named(n_lines=n_lines, **defects))
+        for part in deal_tickets(timed, lines_per_task)
+    )
+    return dealt.unionByName(crowded).where(F.greatest(*defects) > 0)
+
+
+def deal_tickets(lines: DataFrame, lines_per_task: int = LINES_PER_TASK) -> tuple[DataFrame, DataFrame]:
+    """Count the lines and split them in two: whole tickets dealt into even tasks, and the crowded rest.
+
+    Lines are counted per hash bucket of tickets, where a ticket too long for one task stands out. Such a
+    bucket's lines stay where they are, to be aggregated before they are shuffled.
+    """
+    bucket = F.pmod(F.xxhash64("ticket_id"), F.lit(_TICKET_BUCKETS))
+    sizes = dict(lines.groupBy(bucket).count().collect())
+    total = sum(sizes.values())
+    limit = total / _TICKET_BUCKETS + lines_per_task
+    is_crowded = bucket.isin([number for number, size in sizes.items() if size > limit])
+    n_tasks = max(math.ceil(total / lines_per_task), lines.sparkSession.sparkContext.defaultParallelism)
+    return lines.where(~is_crowded).repartition(n_tasks, "ticket_id"), lines.where(is_crowded)
 
 
 def store_directory(lines: DataFrame) -> DataFrame:
@@ -149,7 +178,7 @@ def _distinct_statements(lines: DataFrame, menu: Sequence[str]) -> DataFrame:
     name, aspect = F.col("item_name"), F.col("aspect")
     aspects = F.when(~name.isin(*menu), F.lit([_TIME, _STORE, _NAME])).otherwise(F.lit([_TIME, _STORE]))
     stated = named(
-        ordered_at=F.when(aspect == _TIME, strict_timestamp("order_timestamp")),
+        ordered_at=F.when(aspect == _TIME, F.col("ordered_at")),
         store=F.when(aspect == _STORE, F.col("location_id")),
         other_name=F.when(aspect == _NAME, name),
     )

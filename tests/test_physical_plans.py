@@ -3,11 +3,25 @@
 import pytest
 
 from growthloom.jobs import attribution as jobs
+from growthloom.operators import baskets
 from growthloom.operators.attribution import credit_totals, journey_credits
 from growthloom.plans import attribution, economics, experiments, profiling, subscribers, tickets
-from growthloom.sources.schemas import JOURNEYS
+from growthloom.plans.tickets_sql import TICKET_LINE_AUDIT
+from growthloom.sources.schemas import JOURNEYS, TICKET_LINES
 from growthloom.sources.tables import read_table
-from tests.support import physical_plan
+from tests.support import assert_same_rows, physical_plan, run_sql
+
+
+def task_sizes(df):
+    return [row["count"] for row in df.selectExpr("spark_partition_id() AS t").groupBy("t").count().collect()]
+
+
+def storeless_lines(spark, n_lines, ticket_id="id + 1"):
+    """Made-up till lines. A bare ``id`` would tell Spark that they are partitioned by ticket already."""
+    time = "CAST(timestamp_seconds(id) AS string) AS order_timestamp"
+    return spark.range(n_lines, numPartitions=8).selectExpr(
+        f"{ticket_id} AS ticket_id", time, "CAST(NULL AS bigint) AS location_id", "'fries' AS item_name"
+    )
 
 
 def test_the_trial_period_and_the_needed_columns_reach_the_scan(spark, sample_dir):
@@ -82,3 +96,37 @@ def test_a_hot_subscriber_id_is_spread_over_the_tasks(spark, tmp_path):
     rows_per_task = dict(joined.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect())
     assert sum(rows_per_task.values()) == 1_000_500
     assert max(rows_per_task.values()) < 300_000
+
+
+def test_a_large_audit_is_spread_however_few_the_shuffle_partitions(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 1)
+    sizes = task_sizes(baskets.audit_tickets(storeless_lines(session, 1_200_000)))
+    assert sum(sizes) == 1_200_000
+    assert max(sizes) < 500_000
+
+
+@pytest.mark.parametrize("n_lines", [5_000, 50_000])
+def test_the_tasks_of_an_audit_do_not_grow_with_the_lines(spark, n_lines):
+    audited = baskets.audit_tickets(storeless_lines(spark, n_lines), lines_per_task=1000)
+    assert physical_plan(audited).count("RLIKE") == 1
+    sizes = task_sizes(audited)
+    assert sum(sizes) == n_lines
+    assert max(sizes) < 1200
+
+
+@pytest.mark.parametrize(("written", "ticket_id"), [("7", 7), ("NULL", None)])
+def test_a_very_long_ticket_is_audited_whole_but_not_in_one_task(spark, written, ticket_id):
+    lines = storeless_lines(spark, 16_000, f"IF(id % 2 = 0, id, {written})")
+    sizes = [size for part in baskets.deal_tickets(lines, 1000) for size in task_sizes(part)]
+    assert sum(sizes) == 16_000
+    assert max(sizes) < 1200
+    audited = baskets.audit_tickets(lines, lines_per_task=1000).collect()
+    assert len(audited) == 8001
+    assert (ticket_id, 8000, 7999, 0, 0, 8000, 7999, 0) in audited
+
+
+def test_dealt_and_crowded_tickets_get_the_same_audit(spark, awkward_dir):
+    lines = read_table(spark, awkward_dir, TICKET_LINES)
+    assert not any(part.isEmpty() for part in baskets.deal_tickets(lines, 4))
+    assert_same_rows(baskets.audit_tickets(lines, lines_per_task=4), run_sql(awkward_dir, TICKET_LINE_AUDIT))
