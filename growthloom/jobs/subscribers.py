Count values once for all reports of subscriber_profile_job

Symptom: subscriber_profile_job cached all 30 columns, then unpivoted and counted the rows five times for four reports.
Evidence: On 600,000 rows it took 2,372 CPU seconds a GB, with 5 cache scans and 14.9 MB of shuffle; the value_counts aggregation ran twice.
Fix: Count every column's values in one scan, cache those counts instead of the rows, and let the same four operators work from them.
Effect: at 1 GB of input CPU 463 -> 426 s, shuffle 0.14 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 4.72 -> 2.03 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 2456 -> 1513 s, shuffle 6.34 -> 6.55 GB, spill 0.92 -> 0.00 GB, read 30.06 -> 12.12 GB, longest task 61 -> 31 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 538 -> 383 s, shuffle 0.14 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 4.72 -> 2.03 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -11,6 +11,7 @@ from growthloom.models.kmeans import Clustering
 from growthloom.operators import billing, correlation, distribution, profiling, segments, subscriber_segments
 from growthloom.operators.segments import CLUSTERS
 from growthloom.operators.subscriber_segments import has_full_profile
+from growthloom.operators.tally import tally_values, weighted_rows
 from growthloom.sources.csv_files import read_csv, read_indexed_csv, write_indexed_csv
 from growthloom.sources.folders import replacing_writer
 from growthloom.sources.reports import save_report, save_reports
@@ -23,7 +24,7 @@ from growthloom.sources.schemas import (
     ddl,
 )
 from growthloom.sources.tables import read_input, small_table
-from growthloom.sources.workspace import build_once, cached
+from growthloom.sources.workspace import build_once, cached, cached_aggregate, checkpointed
 
 STATUS = "current_sub_tf"
 
@@ -38,18 +39,26 @@ def export_subscribers(spark: SparkSession, subscribers_path: str, output_dir: s
 
 
 def profile_subscribers(spark: SparkSession, subscribers_path: str, output_dir: str) -> DataFrame:
-    """Profile the raw subscriber file before modelling.
+    """Profile the raw subscriber file before modelling. Its values are counted once for all four reports.
 
     Writes ``columns`` (returned), ``numeric_summary``, ``value_counts`` and ``subscription_rates``.
     """
     categories = [*SUBSCRIBER_CATEGORIES, *(name for name in SUBSCRIBER_FLAGS if name != STATUS)]
-    with cached(read_input(spark, subscribers_path, SUBSCRIBERS)) as subscribers:
+    counted = [*categories, STATUS]
+    subscribers = read_input(spark, subscribers_path, SUBSCRIBERS)
+    with cached_aggregate(tally_values(subscribers, STATUS, categories)) as tally:
+        # Only the column profile needs the ids and dates, which have about as many values as there are rows.
+        features = checkpointed(tally.where(F.col("column_name").isin(*SUBSCRIBER_NUMBERS, *counted)))
+        numbers = weighted_rows(features, subscribers.select(*SUBSCRIBER_NUMBERS).schema)
+        # Rebalanced, a few levels are saved as one file instead of one for each partition of the tally.
+        levels = weighted_rows(features, subscribers.select(*counted).schema).hint("rebalance")
+        by_status = weighted_rows(features, subscribers.select(*categories).schema, STATUS)
         return save_reports(
             output_dir,
-            numeric_summary=distribution.describe(subscribers, SUBSCRIBER_NUMBERS),
-            columns=profiling.column_profile(subscribers),
-            value_counts=profiling.value_counts(subscribers, [*categories, STATUS]),
-            subscription_rates=profiling.mean_by_level(subscribers, categories, STATUS),
+            numeric_summary=distribution.describe(numbers, SUBSCRIBER_NUMBERS, frequency="n_rows"),
+            columns=profiling.column_profile(subscribers, tally),
+            value_counts=profiling.value_counts(levels, counted, frequency="n_rows"),
+            subscription_rates=profiling.mean_by_level(by_status, categories, STATUS, frequency="n_rows"),
         )["columns"]
 
 

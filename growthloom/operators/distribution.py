@@ -27,8 +27,11 @@ SMALLEST_REPORTED_DENSITY = 1e-12
 _KERNEL_REACH = 39
 
 
-def describe(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Count, mean, sample standard deviation, extremes and exact interpolated quartiles of each column."""
+def describe(df: DataFrame, columns: Sequence[str], frequency: str | None = None) -> DataFrame:
+    """Count, mean, sample standard deviation, extremes and exact interpolated quartiles of each column.
+
+    If the values are counted already, ``frequency`` names the column that holds their counts, all above zero.
+    """
     squares = F.expr("IF(min(value) = max(value), 0, sum(copies * pow(value - mean, 2)))")
     spread = named(
         std_dev=F.sqrt(F.try_divide(squares, F.col("n_values") - 1)),
@@ -36,7 +39,7 @@ def describe(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         max_value=F.max("value"),
     )
     summary = (
-        _values_with_quartiles(df, columns)
+        _values_with_quartiles(df, columns, frequency)
         .groupBy("column_name", "n_values", "mean", *QUARTILES)
         .agg(*spread)
         .select("column_name", "n_values", "mean", "std_dev", "min_value", *QUARTILES, "max_value")
@@ -148,11 +151,13 @@ def kernel_density(df: DataFrame, column: str, points: int = 200) -> DataFrame:
     return kernels.unionByName(grid).groupBy("point_no").agg(height.alias("height")).select(curve)
 
 
-def _values_with_quartiles(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+def _values_with_quartiles(df: DataFrame, columns: Sequence[str], frequency: str | None = None) -> DataFrame:
     """Each distinct ``value`` with its ``copies``, beside its column's count, mean and quartiles."""
-    frequencies = checkpointed(
-        stack_finite(df, columns).groupBy("column_name", "value").agg(F.count("*").alias("copies"))
-    )
+    if frequency:
+        counts = stack_finite(df, columns, [frequency]).withColumnRenamed(frequency, "copies")
+    else:
+        counts = stack_finite(df, columns).groupBy("column_name", "value").agg(F.count("*").alias("copies"))
+    frequencies = checkpointed(counts)
     one_per_column = (
         running_totals(frequencies, "column_name", "value", "copies")
         .groupBy("column_name")

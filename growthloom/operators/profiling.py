@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from growthloom.functions.columns import as_rows, named, sum_if
 from growthloom.functions.numeric import all_finite, finite
-from growthloom.functions.sql import quoted
 from growthloom.operators.stacking import stack_as_text, stack_finite
+from growthloom.operators.tally import tally_values
 from growthloom.sources.tables import small_table
 
 INTERVAL_Z = 1.96
@@ -22,16 +22,17 @@ _KINDS = {
 }
 
 
-def column_profile(df: DataFrame) -> DataFrame:
-    """Every column's kind, missing values (null, NaN or empty text) and exact number of distinct values."""
+def column_profile(df: DataFrame, tally: DataFrame | None = None) -> DataFrame:
+    """Every column's kind, missing values (null, NaN or empty text) and exact number of distinct values.
+
+    A caller that has the ``tally_values`` of ``df`` already can pass them as ``tally`` to save the scan.
+    """
     kinds = {name: _KINDS.get(data_type, "text") for name, data_type in df.dtypes}
-    # Adding zero turns -0.0 into 0.0.
-    floats = {name: F.nanvl(quoted(name), F.lit(None)) + 0.0 for name in kinds if kinds[name] == "float"}
     missing = F.expr("value_text IS NULL OR value_text = ''")
     figures = named(
-        n_rows=F.sum("count"), n_missing=sum_if(missing, "count"), n_distinct=F.count_if(~missing)
+        n_rows=F.sum("n_rows"), n_missing=sum_if(missing, "n_rows"), n_distinct=F.count_if(~missing)
     )
-    values = stack_as_text(df.withColumns(floats), df.columns).groupBy("column_name", "value_text").count()
+    values = tally_values(df) if tally is None else tally
     tallies = values.groupBy("column_name").agg(*figures)
     return (
         small_table(df.sparkSession, kinds.items(), "column_name string, kind string")
@@ -46,20 +47,23 @@ def column_profile(df: DataFrame) -> DataFrame:
     )
 
 
-def value_counts(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+def value_counts(
+    df: DataFrame, columns: Sequence[str], by: Sequence[str] = (), frequency: str | None = None
+) -> DataFrame:
     """The frequency of every non-null value of the columns, with its share and its natural logarithm.
 
     With ``by``, values are counted within each non-null group. A column may have as many values as rows, so
-    the totals are joined on instead of being taken over a window.
+    the totals are joined on instead of being taken over a window. If the values are counted already, so
+    that each comes once in its column and group, ``frequency`` names the column that holds their counts.
     """
     keys = [*by, "column_name"]
     grouped = df.dropna(subset=list(by)) if by else df
-    counts = (
-        stack_as_text(grouped, columns, by)
-        .where("value_text IS NOT NULL")
-        .groupBy(*keys, "value_text")
-        .agg(F.count("*").alias("n_rows"))
-    )
+    keep = [*by, frequency] if frequency else by
+    values = stack_as_text(grouped, columns, keep).where("value_text IS NOT NULL")
+    if frequency:
+        counts = values.select(*keys, "value_text", F.col(frequency).alias("n_rows"))
+    else:
+        counts = values.groupBy(*keys, "value_text").agg(F.count("*").alias("n_rows"))
     totals = counts.groupBy(*keys).agg(F.sum("n_rows").alias("total"))
     one_per_column = not by
     return counts.join(F.broadcast(totals) if one_per_column else totals, keys).selectExpr(
@@ -93,17 +97,30 @@ def largest_rows(df: DataFrame, column: str, key: str, places: int) -> DataFrame
     return top.select(F.row_number().over(Window.orderBy(*order)).alias("place"), "*")
 
 
-def mean_intervals(df: DataFrame, by: Sequence[str], value: str) -> DataFrame:
-    """``n_rows``, the ``mean`` of ``value`` and its 95% normal interval (null for one row) per group."""
-    n_rows, mean = F.count(value), F.avg(value)
-    margin = INTERVAL_Z * F.stddev(value) / F.sqrt(n_rows)
+def mean_intervals(df: DataFrame, by: Sequence[str], value: str, frequency: str | None = None) -> DataFrame:
+    """``n_rows``, the ``mean`` of ``value`` and its 95% normal interval (null for one row) per group.
+
+    For rows that are aggregates already, the column ``frequency`` says how many rows each stands for.
+    """
+    if frequency:
+        copies, group = F.when(F.isnotnull(value), F.col(frequency)).otherwise(0), Window.partitionBy(*by)
+        n_rows, total = F.sum(copies), F.sum(copies * F.col(value))
+        df = df.withColumn("_offset", F.col(value) - F.try_divide(total.over(group), n_rows.over(group)))
+        mean = F.try_divide(total, n_rows)
+        deviation = F.sqrt(F.try_divide(F.sum(copies * F.pow("_offset", 2)), n_rows - 1))
+    else:
+        n_rows, mean, deviation = F.count(value), F.avg(value), F.stddev(value)
+    margin = INTERVAL_Z * deviation / F.sqrt(n_rows)
     return df.groupBy(*by).agg(*named(n_rows=n_rows, mean=mean, ci_low=mean - margin, ci_high=mean + margin))
 
 
-def mean_by_level(df: DataFrame, columns: Sequence[str], target: str) -> DataFrame:
+def mean_by_level(
+    df: DataFrame, columns: Sequence[str], target: str, frequency: str | None = None
+) -> DataFrame:
     """``mean_intervals`` of a numeric or boolean target for every non-null level of each column."""
-    levels = stack_as_text(_with_target(df, target), columns, ["_target"]).where("value_text IS NOT NULL")
-    return mean_intervals(levels, ["column_name", "value_text"], "_target")
+    keep = ["_target", frequency] if frequency else ["_target"]
+    levels = stack_as_text(_with_target(df, target), columns, keep).where("value_text IS NOT NULL")
+    return mean_intervals(levels, ["column_name", "value_text"], "_target", frequency)
 
 
 def mean_by_value(df: DataFrame, columns: Sequence[str], target: str) -> DataFrame:

@@ -13,16 +13,22 @@ from growthloom.functions.sql import quoted
 
 
 def stack(
-    df: DataFrame, values: Mapping[str, Column], value_name: str, keep: Sequence[str] = ()
+    df: DataFrame,
+    values: Mapping[str, Column],
+    value_name: str,
+    keep: Sequence[str] = (),
+    numbered: bool = False,
 ) -> DataFrame:
     """One row per row and entry of ``values``: the ``keep`` columns, ``column_name`` and ``value_name``.
 
+    If ``numbered``, the entry's position, ``column_no``, replaces its name as a smaller key to group by.
     For dozens of columns, ``unpivot`` would generate a method too long for the JVM to compile.
     """
+    number, name = F.col("_place"), F.get(constant_array(values), "_place")
     return (
         df.select(*keep, F.array(*values.values()).alias("_values"))
         .select(*keep, F.posexplode_outer("_values").alias("_place", value_name))
-        .select(*keep, F.get(constant_array(values), "_place").alias("column_name"), value_name)
+        .select(*keep, number.alias("column_no") if numbered else name.alias("column_name"), value_name)
     )
 
 
@@ -31,6 +37,9 @@ def stack_finite(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()
     return stack(df, {name: finite(name) for name in columns}, "value", keep).where("value IS NOT NULL")
 
 
-def stack_as_text(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+def stack_as_text(
+    df: DataFrame, columns: Sequence[str], keep: Sequence[str] = (), numbered: bool = False
+) -> DataFrame:
     """All values of the columns, nulls included, as ``value_text``."""
-    return stack(df, {name: F.col(quoted(name)).cast("string") for name in columns}, "value_text", keep)
+    texts = {name: F.col(quoted(name)).cast("string") for name in columns}
+    return stack(df, texts, "value_text", keep, numbered)

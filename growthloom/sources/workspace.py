@@ -17,6 +17,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 MAX_BROADCAST_BYTES = 64 * 2**20
 
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_CACHE_COALESCING_SETTING = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -71,6 +72,23 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
+@contextmanager
+def cached_aggregate(df: DataFrame) -> Iterator[DataFrame]:
+    """Like ``cached``, for a result that ends in a shuffle: its partitions are sized by their bytes.
+
+    Spark would otherwise keep every shuffle partition, however small, and each reader would run a task on it.
+    """
+    conf = df.sparkSession.conf
+    before = conf.get(_CACHE_COALESCING_SETTING)
+    conf.set(_CACHE_COALESCING_SETTING, "true")
+    try:
+        with cached(df):
+            yield df
+    finally:
+        if before != "true":
+            conf.set(_CACHE_COALESCING_SETTING, before)
+
+
 def broadcast_if_small(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """Measure a checkpointed or cached join side, and mark it for broadcast if it fits in ``max_bytes``.
 
